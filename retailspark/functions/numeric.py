@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,3 +75,14 @@ def tie_rounded(value: Value) -> Column:
 def sigmoid(log_odds: Value) -> Column:
     """The probability that belongs to the log odds."""
     return 1 / (1 + F.exp(-as_column(log_odds)))
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles, handed to Spark in one piece rather than value by value."""
+    literals = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"array({literals})")
+
+
+def evenly_spaced_levels(count: int) -> Column:
+    """The quantile levels at the middles of ``count`` equal shares of a distribution."""
+    return double_array((share + 0.5) / count for share in range(count))

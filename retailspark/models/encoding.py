@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.functions.numeric import as_double, ratio_or_null
 from retailspark.operators.orders import UNKNOWN
+from retailspark.session import run_concurrently
 
-# A text column with more distinct values than this shares this many hashed indicators instead.
+# Bounds the width of a model. Values of a text column beyond its most common ones count as unseen.
 MAX_INDICATORS = 256
 
 
@@ -37,6 +39,11 @@ class Scaler:
             means[index], scales[index] = mean or 0.0, scale or 1.0
         return cls(tuple(names), tuple(means), tuple(scales))
 
+    @classmethod
+    def identity(cls, names: Sequence[str]) -> Scaler:
+        """A scaler that keeps the original units, for models that people read."""
+        return cls(tuple(names), (0.0,) * len(names), (1.0,) * len(names))
+
     def columns(self) -> list[Column]:
         """The standardized columns."""
         return [(as_double(name) - mean) / scale for name, mean, scale in zip(self.names, self.means, self.scales)]
@@ -47,27 +54,23 @@ class Indicators:
     """One 0/1 feature per value of a text column. Null is 'Unknown', and an unseen value sets none."""
 
     column: str
-    values: Sequence[str] | None
+    values: Sequence[str]
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> Indicators:
-        """Learn the values in code point order, or fall back to hashing if there are too many."""
-        found = rows.select(F.coalesce(column, F.lit(UNKNOWN))).distinct().take(MAX_INDICATORS + 1)
-        return cls(column, tuple(sorted(row[0] for row in found)) if len(found) <= MAX_INDICATORS else None)
+        """Learn the values, in code point order."""
+        counts = rows.groupBy(F.coalesce(column, F.lit(UNKNOWN)).alias("value")).count()
+        commonest = counts.orderBy(F.desc("count"), "value").take(MAX_INDICATORS)
+        return cls(column, tuple(sorted(row.value for row in commonest)))
 
     @property
     def names(self) -> list[str]:
         """The name of each indicator."""
-        if self.values is None:
-            return [f"{self.column}#{slot}" for slot in range(MAX_INDICATORS)]
         return [f"{self.column}={value}" for value in self.values]
 
     def columns(self) -> list[Column]:
         """The indicator columns."""
         text = F.coalesce(self.column, F.lit(UNKNOWN))
-        if self.values is None:
-            hashed = F.pmod(F.xxhash64(text), F.lit(MAX_INDICATORS))
-            return [as_double(hashed == slot) for slot in range(MAX_INDICATORS)]
         return [as_double(text == value) for value in self.values]
 
 
@@ -78,6 +81,16 @@ class Encoder:
     scaler: Scaler
     indicators: Sequence[Indicators]
 
+    @classmethod
+    def fit(cls, rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], scaled: bool = True) -> Encoder:
+        """Learn the scaling and the text values from training rows."""
+        scaler, *indicators = run_concurrently(
+            rows.sparkSession,
+            lambda: Scaler.fit(rows, numbers) if scaled else Scaler.identity(numbers),
+            *[partial(Indicators.fit, rows, column) for column in texts],
+        )
+        return cls(scaler, indicators)
+
     @classmethod
     def from_dict(cls, saved: dict) -> Encoder:
         """Rebuild an encoder from its ``dataclasses.asdict`` form."""
@@ -88,6 +101,12 @@ class Encoder:
         """The name of each feature."""
         return [name for part in (self.scaler, *self.indicators) for name in part.names]
 
+    @property
+    def sources(self) -> list[tuple[str, str | None]]:
+        """The column behind each feature and, for an indicator, its value."""
+        texts = [(part.column, value) for part in self.indicators for value in part.values]
+        return [(name, None) for name in self.scaler.names] + texts
+
     def features(self) -> Column:
         """The column ``features``, an array of doubles."""
         columns = [column for part in (self.scaler, *self.indicators) for column in part.columns()]

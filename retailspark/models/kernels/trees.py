@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 BINS = 32
 UNLIMITED_DEPTH = 30
-# Work is cut into pieces of about this many array elements, so that it stays in the processor cache.
-PIECE = 1 << 17
+# About this many (tree, row) pairs are handled at a time, so that the arrays stay in the processor cache.
+PAIRS_AT_ONCE = 1 << 16
 # The largest change in log odds that one leaf may ask for, before the learning rate.
 MAX_LOG_ODDS_STEP = 8.0
 
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class TreeSettings(NamedTuple):
     """The settings of an ensemble; the last three only concern boosting."""
@@ -48,7 +51,7 @@ class Trees(NamedTuple):
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
         total = np.zeros(len(features))
-        step = max(1, PIECE // 4 // len(self.roots))
+        step = max(1, PAIRS_AT_ONCE // 4 // len(self.roots))
         for start in range(0, len(features), step):
             rows = np.ascontiguousarray(features[start : start + step])
             row_start = np.arange(0, rows.size, rows.shape[1])[:, None]
@@ -59,8 +62,18 @@ class Trees(NamedTuple):
         return total
 
 
+class _Pairs(NamedTuple):
+    """One entry per row of each tree's sample: the node that it has reached, and what is fitted there."""
+
+    node: np.ndarray
+    row: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+
 class _Nodes(NamedTuple):
     tree: np.ndarray
+    depth: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
@@ -77,20 +90,23 @@ def fit_forests(
 ) -> list[Trees]:
     """Random forests. With ``extra_random``, trees see every row once and cut each feature at random."""
     bins, edges = _binned(features)
+    n_rows = len(target)
+    weight = np.ones(n_rows) if weight is None else weight
+    at_once = max(1, PAIRS_AT_ONCE // n_rows)
     forests = []
     for trial in trials:
         settings, rng = TreeSettings(**trial), np.random.default_rng(seed)
-        n_tried = settings.features_per_split(bins.shape[1])
-        at_once = max(1, PIECE // (len(bins) * n_tried))
+        splitter = partial(_split_by_histograms, bins, settings.features_per_split(len(bins)), extra_random, rng)
         batches = []
         for start in range(0, settings.n_trees, at_once):
-            shape = (min(at_once, settings.n_trees - start), len(bins))
-            tree, row, mass = _sample(shape, weight, None if extra_random else rng)
-            nodes, leaf = _grow(bins, tree, row, target[row], mass, [settings] * shape[0], rng, extra_random)
-            mass = np.ones(len(row)) if mass is None else mass
-            means = _leaf_ratio(nodes, leaf, mass * target[row], mass, 0.0)
-            batches.append((nodes, means / settings.n_trees))
-        forests.append(_assemble(*_concatenate(batches), edges))
+            n_trees = min(at_once, settings.n_trees - start)
+            picks = np.arange(n_rows) if extra_random else rng.integers(n_rows, size=(n_trees, n_rows))
+            copies = np.bincount((picks + n_rows * np.arange(n_trees)[:, None]).ravel())
+            tree, row = np.divmod(np.flatnonzero(copies), n_rows)
+            pairs = _Pairs(tree, row, target[row], copies[copies > 0] * weight[row])
+            nodes, leaf = _grow(bins, pairs, _per_tree([settings] * n_trees), splitter)
+            batches.append((nodes, _per_leaf(nodes, leaf, pairs.weight * pairs.target, pairs.weight * settings.n_trees)))
+        forests.append(_ensemble(*_concatenate(batches), edges))
     return forests
 
 
@@ -99,197 +115,163 @@ def fit_boosted(
 ) -> list[Trees]:
     """Gradient boosting of squared error or, with ``logistic``, of log loss; it then predicts log odds."""
     bins, edges = _binned(features)
-    settings, rng = [TreeSettings(**trial) for trial in trials], np.random.default_rng(seed)
-    each = TreeSettings(*map(np.array, zip(*settings)))
-    share = (target.sum() + 0.5) / (len(target) + 1)
-    start = np.log(share / (1 - share)) if logistic else target.mean()
+    cuts = np.argwhere(np.isfinite(edges) | (np.arange(BINS) == 0))
+    goes_left = (bins[cuts[:, 0]] <= cuts[:, 1:]).T.astype(np.float32, order="C")
+    splitter = partial(_split_by_products, cuts, goes_left)
+    settings, rng = _per_tree([TreeSettings(**trial) for trial in trials]), np.random.default_rng(seed)
+    start = np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5)) if logistic else target.mean()
     fitted = np.full((len(trials), len(target)), start)
     stages = []
-    for stage in range(each.n_trees.max()):
-        used = np.where(stage < each.n_trees, each.subsample, 0.0)
-        drawn = rng.random(fitted.shape) < used[:, None]
+    for stage in range(settings.n_trees.max()):
+        running = (stage < settings.n_trees)[:, None]
+        drawn = running & (rng.random(fitted.shape) < settings.subsample[:, None])
         tree, row = np.nonzero(drawn)
         estimate = 0.5 + 0.5 * np.tanh(fitted[drawn] / 2) if logistic else fitted[drawn]
-        residual = target[row] - estimate
-        curvature = estimate * (1 - estimate) if logistic else np.ones(len(row))
-        nodes, leaf = _grow(bins, tree, row, residual, None, settings, rng)
-        step = _leaf_ratio(nodes, leaf, residual, curvature, each.l2[nodes.tree])
-        if logistic:
-            step = step.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP)
-        step *= each.learning_rate[nodes.tree]
+        pairs = _Pairs(tree, row, target[row] - estimate, np.ones(len(row)))
+        nodes, leaf = _grow(bins, pairs, settings, splitter)
+        curvature = estimate * (1 - estimate) if logistic else pairs.weight
+        step = _per_leaf(nodes, leaf, pairs.target, curvature, settings.l2[nodes.tree])
+        step = step.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if logistic else step
+        step *= settings.learning_rate[nodes.tree]
         fitted[drawn] += step[leaf]
-        left_out = ~drawn & (used > 0)[:, None]
-        fitted[left_out] += step[_descend(nodes, bins, *np.nonzero(left_out))]
-        stages.append((nodes, step + (start if stage == 0 else 0.0)))
-    nodes, value, is_root, stage_of = _concatenate(stages)
-    owned = [(nodes.tree == index) & (stage_of < limit) for index, limit in enumerate(each.n_trees)]
-    return [_assemble(nodes, value, is_root, stage_of, edges, keep) for keep in owned]
+        fitted[running & ~drawn] += step[_descend(nodes, bins, *np.nonzero(running & ~drawn))]
+        owner = np.where(running[nodes.tree, 0], nodes.tree, -1)
+        stages.append((nodes._replace(tree=owner), step + (start if stage == 0 else 0.0)))
+    nodes, value = _concatenate(stages)
+    return [_ensemble(nodes, value, edges, nodes.tree == trial) for trial in range(len(trials))]
+
+
+def _per_tree(settings: Sequence[TreeSettings]) -> TreeSettings:
+    """The settings of several trees, with an array in each field."""
+    return TreeSettings(*map(np.array, zip(*settings)))
 
 
 def _binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bin codes, and each bin's upper edge: halfway between neighbouring values, at the quantiles."""
+    """Per feature, the bin of each row and each bin's upper edge: between two values, at a quantile."""
     edges = np.full((features.shape[1], BINS), np.inf)
     for column, upper in zip(features.T, edges):
         values, counts = np.unique(column, return_counts=True)
-        last = np.arange(len(values))
+        last = np.arange(len(values) - 1)
         if len(values) > BINS:
-            last = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(column) / BINS))
-        last = np.unique(last.clip(max=len(values) - 2)) if len(values) > 1 else last[:0]
+            last = np.unique(np.searchsorted(counts.cumsum()[:-2], np.arange(1, BINS) * len(column) / BINS))
         upper[: len(last)] = (values[last] + values[last + 1]) / 2
-    return np.column_stack([np.searchsorted(upper, column) for column, upper in zip(features.T, edges)]), edges
-
-
-def _sample(
-    shape: tuple[int, int], weight: np.ndarray | None, rng: np.random.Generator | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """The (tree, row) pairs of a batch and their weights: bootstrap samples, or all rows without ``rng``."""
-    n_trees, n_rows = shape
-    if rng is None:
-        tree, row = np.divmod(np.arange(n_trees * n_rows), n_rows)
-        return tree, row, None if weight is None else weight[row]
-    copies = np.bincount((rng.integers(n_rows, size=shape) + n_rows * np.arange(n_trees)[:, None]).ravel())
-    tree, row = np.divmod(np.flatnonzero(copies), n_rows)
-    return tree, row, copies[copies > 0] * (1.0 if weight is None else weight[row])
+    return np.array([np.searchsorted(upper, column) for column, upper in zip(features.T, edges)], np.uint8), edges
 
 
 def _grow(
-    bins: np.ndarray,
-    tree: np.ndarray,
-    row: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray | None,
-    settings: Sequence[TreeSettings],
-    rng: np.random.Generator,
-    random_cuts: bool = False,
+    bins: np.ndarray, pairs: _Pairs, limits: TreeSettings, splitter: Callable[[_Pairs, np.ndarray], Splits]
 ) -> tuple[_Nodes, np.ndarray]:
-    """One least-squares tree per setting on its (tree, row) pairs; returns the nodes and each pair's leaf."""
-    limits = TreeSettings(*map(np.array, zip(*settings)))
-    n_tried = settings[0].features_per_split(bins.shape[1])
-    smallest_parent = np.maximum(limits.min_split, 2 * limits.min_leaf)
-    splits_left = limits.max_leaves - 1
-    owner, node, pair = np.arange(len(settings)), tree, np.arange(len(row))
+    """Grow one least-squares tree from each root; returns all nodes and the leaf of each pair."""
+    owner, node, pair = np.arange(len(limits.n_trees)), pairs.node, np.arange(len(pairs.node))
+    smallest_parent, splits_left = np.maximum(limits.min_split, 2 * limits.min_leaf), limits.max_leaves - 1
     leaf, levels, first = np.empty_like(pair), [], 0
     for depth in itertools.count():
+        width = len(owner)
         leaf[pair] = first + node
-        values, some_value = target[pair], np.zeros(len(owner))
-        some_value[node] = values
+        feature, cut, gain = np.zeros_like(owner), np.zeros_like(owner), np.zeros(width)
         is_open = (depth < limits.max_depth[owner]) & (splits_left[owner] > 0)
-        is_open &= np.bincount(node, minlength=len(owner)) >= smallest_parent[owner]
-        is_open &= np.bincount(node, values != some_value[node], len(owner)) > 0
-
-        feature, cut, gain = np.zeros_like(owner), np.zeros_like(owner), np.zeros(len(owner))
         if is_open.any():
-            inside = is_open[node]
-            pair, node = pair[inside], node[inside]
-            feature[is_open], cut[is_open], gain[is_open] = _best_splits(
-                bins,
-                row[pair],
-                (is_open.cumsum() - 1)[node],
-                target[pair],
-                None if weight is None else weight[pair],
-                limits.min_leaf[owner[is_open]],
-                n_tried,
-                rng,
-                random_cuts,
-            )
+            target, any_target = pairs.target[pair], np.zeros(width)
+            any_target[node] = target
+            is_open &= np.bincount(node, target != any_target[node], width) > 0
+            is_open &= np.bincount(node, minlength=width) >= smallest_parent[owner]
+        if is_open.any():
+            inside = np.flatnonzero(is_open[node])
+            pair, node, target = pair[inside], node[inside], target[inside]
+            slot, weight = (is_open.cumsum() - 1)[node], pairs.weight[pair]
+            # With the target centred in each node, the gain of a cut follows from its left side alone.
+            target -= (np.bincount(slot, weight * target) / np.bincount(slot, weight))[slot]
+            found = splitter(_Pairs(slot, pairs.row[pair], target, weight), limits.min_leaf[owner[is_open]])
+            feature[is_open], cut[is_open], gain[is_open] = found
             # A tree that is about to run out of leaves spends the rest on its best splits.
             best_first = np.lexsort((-gain, owner))
-            gain[best_first[np.arange(len(owner)) - np.searchsorted(owner, owner) >= splits_left[owner]]] = 0.0
+            gain[best_first[np.arange(width) - np.searchsorted(owner, owner) >= splits_left[owner]]] = 0.0
 
         splits = gain > 0
         child = 2 * (splits.cumsum() - 1)
-        left = first + np.where(splits, len(owner) + child, np.arange(len(owner)))
-        levels.append(_Nodes(owner, feature, np.where(splits, cut, BINS - 1), gain, left))
+        left = first + np.where(splits, width + child, np.arange(width))
+        levels.append(_Nodes(owner, np.full(width, depth), feature, np.where(splits, cut, BINS - 1), gain, left))
         if not splits.any():
             return _Nodes(*map(np.concatenate, zip(*levels))), leaf
-        moving = splits[node]
+        moving = np.flatnonzero(splits[node])
         pair, node = pair[moving], node[moving]
-        node = child[node] + (bins.ravel()[row[pair] * bins.shape[1] + feature[node]] > cut[node])
-        splits_left -= np.bincount(owner[splits], minlength=len(settings))
-        first, owner = first + len(owner), owner[splits].repeat(2)
+        node = child[node] + (bins.ravel()[(feature * bins.shape[1])[node] + pairs.row[pair]] > cut[node])
+        splits_left -= np.bincount(owner[splits], minlength=len(splits_left))
+        first, owner = first + width, owner[splits].repeat(2)
+
+
+def _split_by_histograms(
+    bins: np.ndarray, n_tried: int, random_cuts: bool, rng: np.random.Generator, pairs: _Pairs, min_leaf: np.ndarray
+) -> Splits:
+    """Each node's best (feature, cut, gain) among random features. Suits the many nodes of deep trees."""
+    nodes = np.arange(len(min_leaf))
+    tried = rng.random((len(nodes), len(bins))).argsort(axis=1)[:, :n_tried].T
+    amounts = (None, pairs.weight, pairs.weight * pairs.target)
+    first_cell, accumulate = pairs.node * BINS, np.tri(BINS, dtype=np.float32)
+    cuts, gains = np.empty(tried.shape, int), np.empty(tried.shape)
+    for feature, cut, gain in zip(tried, cuts, gains):
+        cell = first_cell + bins.ravel().take((feature * bins.shape[1]).take(pairs.node) + pairs.row)
+        per_bin = (np.bincount(cell, amount, len(nodes) * BINS).astype(np.float32) for amount in amounts)
+        size, weight, excess = (accumulate @ sums.reshape(-1, BINS).T for sums in per_bin)
+        if random_cuts:
+            lowest, highest = (size == 0).sum(axis=0), (size < size[-1]).sum(axis=0)
+            cut[:] = lowest + rng.random(len(nodes)) * (highest - lowest)
+            gain[:] = _gain(size[cut, nodes], weight[cut, nodes], excess[cut, nodes], size[-1], weight[-1], min_leaf)
+        else:
+            at_each_cut = _gain(size, weight, excess, size[-1], weight[-1], min_leaf)
+            cut[:] = at_each_cut.argmax(axis=0)
+            gain[:] = at_each_cut[cut, nodes]
+    best = gains.argmax(axis=0)
+    return tried[best, nodes], cuts[best, nodes], gains[best, nodes]
+
+
+def _split_by_products(cuts: np.ndarray, goes_left: np.ndarray, pairs: _Pairs, min_leaf: np.ndarray) -> Splits:
+    """The same over all cuts of unweighted rows. For the few nodes of boosting a matrix product is faster."""
+    members = np.zeros((2, len(min_leaf) * len(goes_left)), np.float32)
+    position = pairs.node * len(goes_left) + pairs.row
+    members[0, position], members[1, position] = 1.0, pairs.target
+    size, excess = np.split(members.reshape(-1, len(goes_left)) @ goes_left, 2)
+    total = np.bincount(pairs.node).astype(np.float32)[:, None]
+    gains = _gain(size, size, excess, total, total, min_leaf[:, None])
+    return *cuts[gains.argmax(axis=1)].T, gains.max(axis=1)
+
+
+def _gain(
+    size: np.ndarray,
+    weight: np.ndarray,
+    excess: np.ndarray,
+    total_size: np.ndarray,
+    total_weight: np.ndarray,
+    min_leaf: np.ndarray,
+) -> np.ndarray:
+    """The fall in squared error, from the sums on the left of a cut; 0 if either side is too small."""
+    gain = excess * excess
+    gain *= np.minimum(size, total_size - size) >= min_leaf.astype(np.float32)
+    gain /= np.maximum(weight * (1 - weight / total_weight), 1e-6)
+    return gain
 
 
-def _best_splits(
-    bins: np.ndarray,
-    row: np.ndarray,
-    node: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray | None,
-    min_leaf: np.ndarray,
-    n_tried: int,
-    rng: np.random.Generator,
-    random_cuts: bool,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the feature and last left bin that lower the squared error most, and by how much."""
-    n_nodes, n_features = len(min_leaf), bins.shape[1]
-    slots = np.arange(n_nodes * n_tried).reshape(n_nodes, n_tried)
-    if n_tried < n_features:
-        tried = rng.random((n_nodes, n_features)).argsort(axis=1)[:, :n_tried]
-        cell = bins.ravel()[tried.take(node, axis=0) + (row * n_features)[:, None]]
-    else:
-        tried, cell = slots % n_features, bins.take(row, axis=0)
-    cell *= slots.size
-    cell += slots.take(node, axis=0)
-
-    def left_sums(amount: np.ndarray | None) -> np.ndarray:
-        repeated = None if amount is None else amount.repeat(n_tried)
-        per_bin = np.bincount(cell.ravel(), repeated, BINS * slots.size).astype(np.float32)
-        return np.tri(BINS, dtype=np.float32) @ per_bin.reshape(BINS, -1)
-
-    # With the target centred in each node, the gain of a cut follows from its left side alone.
-    mass = np.ones(len(row)) if weight is None else weight
-    node_mass = np.bincount(node, mass)
-    centred = mass * (target - (np.bincount(node, mass * target) / node_mass)[node])
-    size, excess = left_sums(None), left_sums(centred)
-    share = size if weight is None else left_sums(weight)
-    total_size, total_share, cuts = size[-1], share[-1], None
-    if random_cuts:
-        lowest, highest = (size == 0).sum(axis=0), (size < total_size).sum(axis=0)
-        cuts = lowest + (rng.random(slots.size) * (highest - lowest)).astype(int)
-        size, excess, share = (sums[cuts, slots.ravel()][None] for sums in (size, excess, share))
-    needed = min_leaf.repeat(n_tried).astype(np.float32)
-    excess *= excess
-    excess *= (size >= needed) & (size <= total_size - needed)
-    excess /= np.maximum((total_share - share) * share, 1e-9)
-    best_slot = excess.max(axis=0).reshape(slots.shape).argmax(axis=1) + slots[:, 0]
-    gains = excess[:, best_slot]
-    cut = gains.argmax(axis=0) if cuts is None else cuts[best_slot]
-    return tried.ravel()[best_slot], cut, gains.max(axis=0) * node_mass
-
-
-def _leaf_ratio(
-    nodes: _Nodes, leaf: np.ndarray, above: np.ndarray, below: np.ndarray, damping: np.ndarray | float
+def _per_leaf(
+    nodes: _Nodes, leaf: np.ndarray, dividend: np.ndarray, divisor: np.ndarray, damping: np.ndarray | float = 0.0
 ) -> np.ndarray:
-    size = len(nodes.tree)
-    return np.bincount(leaf, above, size) / np.maximum(np.bincount(leaf, below, size) + damping, 1e-12)
+    width = len(nodes.tree)
+    return np.bincount(leaf, dividend, width) / np.maximum(np.bincount(leaf, divisor, width) + damping, 1e-12)
 
 
 def _descend(nodes: _Nodes, bins: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
     while not np.array_equal(left := nodes.left[node], node):
-        node = left + (bins[row, nodes.feature[node]] > nodes.cut[node])
+        node = left + (bins[nodes.feature[node], row] > nodes.cut[node])
     return node
 
 
-def _concatenate(batches: Sequence[tuple[_Nodes, np.ndarray]]) -> tuple[_Nodes, np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes and values of all batches, which of the nodes are roots, and each node's batch."""
-    sizes = np.array([len(value) for _, value in batches])
-    batch = np.arange(len(batches)).repeat(sizes)
-    offset = (sizes.cumsum() - sizes)[batch]
-    nodes = _Nodes(*map(np.concatenate, zip(*[nodes for nodes, _ in batches])))
-    is_root = np.arange(len(batch)) - offset == nodes.tree
-    return nodes._replace(left=nodes.left + offset), np.concatenate([value for _, value in batches]), is_root, batch
-
-
-def _assemble(
-    nodes: _Nodes,
-    value: np.ndarray,
-    is_root: np.ndarray,
-    batch: np.ndarray,
-    edges: np.ndarray,
-    keep: np.ndarray | None = None,
-) -> Trees:
-    keep = np.ones(len(batch), bool) if keep is None else keep
-    position = keep.cumsum() - 1
-    _, feature, cut, gain, left = (column[keep] for column in nodes)
-    importance = np.bincount(feature, gain, len(edges))
-    return Trees(position[keep & is_root], feature, edges[feature, cut], position[left], value[keep], importance)
+def _concatenate(batches: Sequence[tuple[_Nodes, np.ndarray]]) -> tuple[_Nodes, np.ndarray]:
+    starts = itertools.accumulate((len(value) for _, value in batches), initial=0)
+    shifted = [nodes._replace(left=nodes.left + start) for (nodes, _), start in zip(batches, starts)]
+    return _Nodes(*map(np.concatenate, zip(*shifted))), np.concatenate([value for _, value in batches])
+
+
+def _ensemble(nodes: _Nodes, value: np.ndarray, edges: np.ndarray, keep: np.ndarray | None = None) -> Trees:
+    keep = np.ones(len(value), bool) if keep is None else keep
+    _, depth, feature, cut, gain, left = (column[keep] for column in nodes)
+    left, importance = (keep.cumsum() - 1)[left], np.bincount(feature, gain, len(edges))
+    return Trees(np.flatnonzero(depth == 0), feature, edges[feature, cut], left, value[keep], importance)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailspark.functions.numeric import as_double, ratio, ratio_or_null, zero_if_null
+from retailspark.functions.numeric import as_double, evenly_spaced_levels, ratio, ratio_or_null, zero_if_null
 from retailspark.functions.rules import first_match, score_level
 from retailspark.operators.ranking import Distribution, with_best_flag, with_row_number, with_running_totals
 
@@ -118,7 +118,7 @@ def approximate_roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     Either class is stood in for by evenly spaced quantiles of its scores. Unlike fixed-width bins,
     quantiles follow scores that are tied or crowd into a narrow range.
     """
-    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / SKETCH_POINTS}D' for step in range(SKETCH_POINTS))})")
+    levels = evenly_spaced_levels(SKETCH_POINTS)
 
     def sketch(actual: bool) -> Column:
         scores = F.when(F.col("actual") == actual, F.col("probability"))
@@ -203,6 +203,12 @@ def with_review_rank(cases: DataFrame, by: Sequence[str], revenue: str, tie_brea
     return with_row_number(cases, order, "review_rank", [*by, "outcome"]).drop("review_rank_total")
 
 
+def level_cutoffs(scored: DataFrame, score: str) -> dict[str, float | None]:
+    """The exact scores at which the levels High and Medium begin, over all rows."""
+    quantiles = Distribution(scored, {"score": score}).quantile_values(*LEVEL_QUANTILES.values())
+    return {name: values["score"] for name, values in zip(LEVEL_QUANTILES, quantiles)}
+
+
 def level_summary(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cut each group's scores into levels at their quantiles, and compare each level with the outcomes."""
     cutoffs = Distribution(cases, {"score": "probability"}, by).quantiles(LEVEL_QUANTILES).drop("measure")

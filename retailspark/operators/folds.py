@@ -167,12 +167,13 @@ def with_upper_quartile_label(folds: DataFrame) -> DataFrame:
 
 
 def fold_summary(folds: DataFrame, schedule: FoldSchedule) -> DataFrame:
-    """Size, balance and role of each fold. The top quarter's size is known without ranking anything."""
+    """Size, balance and role of each fold. Without labels, the top quarter is counted without ranking it."""
     n_samples = F.count("*")
+    n_positive = F.sum(LABEL) if LABEL in folds.columns else top_count(n_samples)
     summary = folds.groupBy("fold_id", *FOLD_MONTHS).agg(
         n_samples.alias("n_samples"),
-        top_count(n_samples).alias("n_positive"),
-        ratio(top_count(n_samples), n_samples).alias("positive_rate"),
+        n_positive.alias("n_positive"),
+        ratio(n_positive, n_samples).alias("positive_rate"),
         ratio(F.sum("future_3m_revenue"), n_samples).alias("avg_future_revenue"),
     )
     return summary.withColumn("fold_role", schedule.role())

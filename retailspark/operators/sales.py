@@ -71,12 +71,7 @@ def dated_orders(orders: DataFrame, *columns: str) -> DataFrame:
 def sales_lines(orders: DataFrame, items: DataFrame, *order_columns: str) -> DataFrame:
     """The lines of dated orders, with their ``month`` and ``revenue``; missing numbers count as 0."""
     dated = dated_orders(orders, *order_columns).withColumn("month", month_start("order_date"))
-    lines = items.select(
-        "order_id",
-        "product_id",
-        zero_if_null("quantity").alias("quantity"),
-        zero_if_null("unit_price").alias("unit_price"),
-    )
+    lines = items.withColumns({name: zero_if_null(name) for name in ("quantity", "unit_price")})
     revenue = as_money(F.col("quantity") * F.col("unit_price"))
     return lines.join(dated, "order_id").withColumn("revenue", revenue)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retailspark.functions.dates import cyclic, day_of, weekend_flag
 from retailspark.functions.numeric import Value, as_column, as_double, as_money, floor_at_zero, zero_if_null
 from retailspark.operators.sales import dated_orders
-from retailspark.session import materialize
+from retailspark.session import materialize, spread
 
 TARGETS = ("daily_revenue", "daily_orders")
 TRAIN_PERCENT = 80
@@ -23,11 +23,10 @@ AVERAGE_DAYS = 7
 
 BASIC_LAGS = (1, 7, 14)
 BASIC_WINDOWS = (7, 14)
+BASIC_WARM_UP = max(BASIC_LAGS + BASIC_WINDOWS)
+CALENDAR_FEATURES = ("day_index", "day_of_week", "month", "is_weekend")
 BASIC_FEATURES = (
-    "day_index",
-    "day_of_week",
-    "month",
-    "is_weekend",
+    *CALENDAR_FEATURES,
     *[f"lag_{days}" for days in BASIC_LAGS],
     *[f"rolling_{days}" for days in BASIC_WINDOWS],
 )
@@ -87,7 +86,8 @@ def target_series(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     observed = totals.unpivot([*keys, "order_day"], list(TARGETS), "target", "actual")
     days_to_next = F.datediff(F.lead("order_day").over(by_day(keys)), "order_day")
     return (
-        observed.withColumn("_empty_days", zero_if_null(days_to_next - 1))
+        spread(observed, *keys, "target")
+        .withColumn("_empty_days", zero_if_null(days_to_next - 1))
         .withColumn("_ahead", F.explode(F.sequence(F.lit(0), "_empty_days")))
         .select(
             *keys,
@@ -103,14 +103,14 @@ def by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "target").orderBy("order_day")
 
 
-def basic_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Calendar, lag and trailing-mean features, from the first day on which all of them exist."""
+def basic_features(series: DataFrame, keys: Sequence[str] = (), keep_warm_up: bool = False) -> DataFrame:
+    """Calendar, lag and trailing-mean features. The warm-up days before all of them exist are dropped."""
     days = by_day(keys)
     features = _calendar_features(days) | _lags(days, BASIC_LAGS)
     for width in BASIC_WINDOWS:
         features[f"rolling_{width}"] = F.avg("actual").over(days.rowsBetween(-width, -1))
-    featured = series.withColumns(features).where(F.col("day_index") >= max(BASIC_LAGS + BASIC_WINDOWS))
-    return featured.select(*series.columns, *BASIC_FEATURES)
+    featured = series.withColumns(features).select(*series.columns, *BASIC_FEATURES)
+    return featured if keep_warm_up else featured.where(F.col("day_index") >= BASIC_WARM_UP)
 
 
 def extended_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

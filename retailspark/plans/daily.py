@@ -18,6 +18,11 @@ STORE = ("store_id",)
 STORE_SERIES = ("store_id", "target")
 
 
+def read_store_series(spark: SparkSession, inputs: Folders) -> DataFrame:
+    """Each store's daily revenue and order count, from its first to its last order."""
+    return series.target_series(Catalog(spark, inputs)["shop_orders"], STORE)
+
+
 def daily_series(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Chain-wide booked revenue and order count for every calendar day, 0 on days without orders."""
     return series.chain_days(Catalog(spark, inputs)["shop_orders"])
@@ -25,12 +30,12 @@ def daily_series(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def store_lag_features(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Nine calendar, lag and trailing-mean features for each store's daily revenue and order count."""
-    return series.basic_features(_store_series(spark, inputs), STORE)
+    return series.basic_features(read_store_series(spark, inputs), STORE)
 
 
 def store_rolling_features(spark: SparkSession, inputs: Folders) -> DataFrame:
     """32 calendar, lag, rolling and expanding features for each store's daily revenue and order count."""
-    return series.extended_features(_store_series(spark, inputs), STORE)
+    return series.extended_features(read_store_series(spark, inputs), STORE)
 
 
 def store_baseline_forecasts(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -75,10 +80,6 @@ def store_recursive_average(spark: SparkSession, inputs: Folders) -> DataFrame:
     )
 
 
-def _store_series(spark: SparkSession, inputs: Folders) -> DataFrame:
-    return series.target_series(Catalog(spark, inputs)["shop_orders"], STORE)
-
-
 def _baseline_predictions(spark: SparkSession, inputs: Folders) -> DataFrame:
     forecasts = store_baseline_forecasts(spark, inputs)
     return forecasts.unpivot([*STORE_SERIES, "order_day", "actual"], list(series.BASELINES), "model", "predicted")

@@ -78,6 +78,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def spread(frame: DataFrame, *keys: str, n_groups: int | None = None) -> DataFrame:
+    """Partition by ``keys`` for work that is heavy for its size.
+
+    Spark merges shuffle partitions by their bytes, which would put many model fits into one task; a
+    stated partition count is left alone. With ``n_groups``, most groups get a task of their own.
+    """
+    default = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(2 * n_groups if n_groups else default, *keys)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -28,11 +28,15 @@ class StoredTable:
         self._staged = f"{path}_change/rows"
         self._pending = f"{path}_change/pending.json"
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the table's first content, unless an earlier run has done so."""
-        if not files.exists(self.spark, self._pending):
+    def create_if_absent(self, rows: DataFrame | None = None) -> None:
+        """Create the table with ``rows``, or empty, unless an earlier run has done so."""
+        if files.exists(self.spark, self._pending):
+            return
+        if rows is None:
+            files.write_note(self.spark, f"{self.path}/_SUCCESS", "")
+        else:
             self._write_partitions(rows, "static")
-            files.write_note(self.spark, self._pending, "[]")
+        files.write_note(self.spark, self._pending, "[]")
 
     def read(self) -> DataFrame:
         """The current rows."""
