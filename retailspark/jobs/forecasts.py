@@ -17,8 +17,10 @@ from retailspark.functions.numeric import floor_at_zero
 from retailspark.functions.rules import first_match
 from retailspark.models import forecasting
 from retailspark.models.forecasting import VALIDATION_SPLITS, Forecaster, for_models, repeat_feature
+from retailspark.models.kernels.boosting import fit_boosted
+from retailspark.models.kernels.forest import fit_forests
 from retailspark.models.kernels.linear import fit_lasso, fit_ridge
-from retailspark.models.kernels.trees import UNLIMITED_DEPTH, fit_boosted, fit_forests
+from retailspark.models.kernels.trees import UNLIMITED_DEPTH
 from retailspark.models.training import random_settings
 from retailspark.operators import series
 from retailspark.operators.regression_metrics import error_metrics, with_best_model_flag, worst_days

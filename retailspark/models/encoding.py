@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ class Scaler:
 
     def columns(self) -> list[Column]:
         """The standardized columns."""
-        return [(as_double(name) - mean) / scale for name, mean, scale in zip(self.names, self.means, self.scales)]
+        moments = zip(self.names, self.means, self.scales)
+        return [F.expr(f"(double(`{name}`) - {mean!r}D) / {scale!r}D") for name, mean, scale in moments]
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,7 @@ class Encoder:
         texts = [(part.column, value) for part in self.indicators for value in part.values]
         return [(name, None) for name in self.scaler.names] + texts
 
+    @cached_property
     def features(self) -> Column:
         """The column ``features``, an array of doubles."""
         columns = [column for part in (self.scaler, *self.indicators) for column in part.columns()]

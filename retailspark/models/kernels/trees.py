@@ -1,10 +1,9 @@
-"""Forests and boosted trees on binned features, grown a level at a time for many trees at once."""
+"""What forests and boosting share: settings, binned features, and trees as flat arrays."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,22 +11,18 @@ import numpy as np
 BINS = 32
 UNLIMITED_DEPTH = 30
 # About this many (tree, row) pairs are handled at a time, so that the arrays stay in the processor cache.
-PAIRS_AT_ONCE = 1 << 16
-# The largest change in log odds that one leaf may ask for, before the learning rate.
-MAX_LOG_ODDS_STEP = 8.0
-
-Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
+PAIRS_AT_ONCE = 1 << 15
 
 
 class TreeSettings(NamedTuple):
-    """The settings of an ensemble; the last three only concern boosting."""
+    """The settings of an ensemble. Forests use the first five; boosting uses all but the fourth and fifth."""
 
     n_trees: int
     max_depth: int = UNLIMITED_DEPTH
-    max_leaves: int = 1 << UNLIMITED_DEPTH
     min_leaf: int = 1
     min_split: int = 2
     max_features: str | float = 1.0
+    max_leaves: int = 1 << UNLIMITED_DEPTH
     learning_rate: float = 0.1
     subsample: float = 1.0
     l2: float = 0.0
@@ -38,6 +33,32 @@ class TreeSettings(NamedTuple):
         return max(1, int(named[self.max_features] if self.max_features in named else self.max_features * n_features))
 
 
+class Nodes(NamedTuple):
+    """Nodes of trees being grown. Bins up to ``cut`` go to ``left``, the others to the node after it."""
+
+    is_root: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+
+    @classmethod
+    def level(cls, first: int, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray) -> Nodes:
+        """A level whose nodes are numbered from ``first``. Those with a gain get children on the next."""
+        splits, own = gain > 0, first + np.arange(len(gain))
+        left = np.where(splits, first + len(gain) + 2 * (splits.cumsum() - 1), own)
+        return cls(np.full(len(gain), first == 0), feature, np.where(splits, cut, BINS - 1), gain, left)
+
+    @classmethod
+    def chain(cls, parts: Sequence[Nodes]) -> Nodes:
+        """The nodes of all parts, one after another."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def step(self, bins: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Where each row goes from its node; in a leaf it stays."""
+        return self.left[node] + (bins.ravel()[(self.feature * bins.shape[1])[node] + row] > self.cut[node])
+
+
 class Trees(NamedTuple):
     """An ensemble that predicts the sum of its leaves. A leaf is its own left child."""
 
@@ -48,10 +69,23 @@ class Trees(NamedTuple):
     value: np.ndarray
     importance: np.ndarray
 
+    @classmethod
+    def assemble(
+        cls, batches: Sequence[tuple[Nodes, np.ndarray]], edges: np.ndarray, keep: np.ndarray | None = None
+    ) -> Trees:
+        """Join separately numbered batches of nodes and their values; ``keep`` picks whole trees among them."""
+        starts = itertools.accumulate((len(value) for _, value in batches), initial=0)
+        nodes = Nodes.chain([part._replace(left=part.left + start) for (part, _), start in zip(batches, starts)])
+        keep = np.ones(len(nodes.left), bool) if keep is None else keep
+        is_root, feature, cut, gain, left = (column[keep] for column in nodes)
+        value = np.concatenate([value for _, value in batches])[keep]
+        importance = np.bincount(feature, gain, len(edges))
+        return cls(np.flatnonzero(is_root), feature, edges[feature, cut], (keep.cumsum() - 1)[left], value, importance)
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
         total = np.zeros(len(features))
-        step = max(1, PAIRS_AT_ONCE // 4 // len(self.roots))
+        step = max(1, PAIRS_AT_ONCE // 2 // len(self.roots))
         for start in range(0, len(features), step):
             rows = np.ascontiguousarray(features[start : start + step])
             row_start = np.arange(0, rows.size, rows.shape[1])[:, None]
@@ -62,91 +96,7 @@ class Trees(NamedTuple):
         return total
 
 
-class _Pairs(NamedTuple):
-    """One entry per row of each tree's sample: the node that it has reached, and what is fitted there."""
-
-    node: np.ndarray
-    row: np.ndarray
-    target: np.ndarray
-    weight: np.ndarray
-
-
-class _Nodes(NamedTuple):
-    tree: np.ndarray
-    depth: np.ndarray
-    feature: np.ndarray
-    cut: np.ndarray
-    gain: np.ndarray
-    left: np.ndarray
-
-
-def fit_forests(
-    features: np.ndarray,
-    target: np.ndarray,
-    trials: Sequence[Mapping],
-    weight: np.ndarray | None = None,
-    seed: int = 0,
-    extra_random: bool = False,
-) -> list[Trees]:
-    """Random forests. With ``extra_random``, trees see every row once and cut each feature at random."""
-    bins, edges = _binned(features)
-    n_rows = len(target)
-    weight = np.ones(n_rows) if weight is None else weight
-    at_once = max(1, PAIRS_AT_ONCE // n_rows)
-    forests = []
-    for trial in trials:
-        settings, rng = TreeSettings(**trial), np.random.default_rng(seed)
-        splitter = partial(_split_by_histograms, bins, settings.features_per_split(len(bins)), extra_random, rng)
-        batches = []
-        for start in range(0, settings.n_trees, at_once):
-            n_trees = min(at_once, settings.n_trees - start)
-            picks = np.arange(n_rows) if extra_random else rng.integers(n_rows, size=(n_trees, n_rows))
-            copies = np.bincount((picks + n_rows * np.arange(n_trees)[:, None]).ravel())
-            tree, row = np.divmod(np.flatnonzero(copies), n_rows)
-            pairs = _Pairs(tree, row, target[row], copies[copies > 0] * weight[row])
-            nodes, leaf = _grow(bins, pairs, _per_tree([settings] * n_trees), splitter)
-            batches.append((nodes, _per_leaf(nodes, leaf, pairs.weight * pairs.target, pairs.weight * settings.n_trees)))
-        forests.append(_ensemble(*_concatenate(batches), edges))
-    return forests
-
-
-def fit_boosted(
-    features: np.ndarray, target: np.ndarray, trials: Sequence[Mapping], seed: int = 0, logistic: bool = False
-) -> list[Trees]:
-    """Gradient boosting of squared error or, with ``logistic``, of log loss; it then predicts log odds."""
-    bins, edges = _binned(features)
-    cuts = np.argwhere(np.isfinite(edges) | (np.arange(BINS) == 0))
-    goes_left = (bins[cuts[:, 0]] <= cuts[:, 1:]).T.astype(np.float32, order="C")
-    splitter = partial(_split_by_products, cuts, goes_left)
-    settings, rng = _per_tree([TreeSettings(**trial) for trial in trials]), np.random.default_rng(seed)
-    start = np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5)) if logistic else target.mean()
-    fitted = np.full((len(trials), len(target)), start)
-    stages = []
-    for stage in range(settings.n_trees.max()):
-        running = (stage < settings.n_trees)[:, None]
-        drawn = running & (rng.random(fitted.shape) < settings.subsample[:, None])
-        tree, row = np.nonzero(drawn)
-        estimate = 0.5 + 0.5 * np.tanh(fitted[drawn] / 2) if logistic else fitted[drawn]
-        pairs = _Pairs(tree, row, target[row] - estimate, np.ones(len(row)))
-        nodes, leaf = _grow(bins, pairs, settings, splitter)
-        curvature = estimate * (1 - estimate) if logistic else pairs.weight
-        step = _per_leaf(nodes, leaf, pairs.target, curvature, settings.l2[nodes.tree])
-        step = step.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if logistic else step
-        step *= settings.learning_rate[nodes.tree]
-        fitted[drawn] += step[leaf]
-        fitted[running & ~drawn] += step[_descend(nodes, bins, *np.nonzero(running & ~drawn))]
-        owner = np.where(running[nodes.tree, 0], nodes.tree, -1)
-        stages.append((nodes._replace(tree=owner), step + (start if stage == 0 else 0.0)))
-    nodes, value = _concatenate(stages)
-    return [_ensemble(nodes, value, edges, nodes.tree == trial) for trial in range(len(trials))]
-
-
-def _per_tree(settings: Sequence[TreeSettings]) -> TreeSettings:
-    """The settings of several trees, with an array in each field."""
-    return TreeSettings(*map(np.array, zip(*settings)))
-
-
-def _binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per feature, the bin of each row and each bin's upper edge: between two values, at a quantile."""
     edges = np.full((features.shape[1], BINS), np.inf)
     for column, upper in zip(features.T, edges):
@@ -156,122 +106,3 @@ def _binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             last = np.unique(np.searchsorted(counts.cumsum()[:-2], np.arange(1, BINS) * len(column) / BINS))
         upper[: len(last)] = (values[last] + values[last + 1]) / 2
     return np.array([np.searchsorted(upper, column) for column, upper in zip(features.T, edges)], np.uint8), edges
-
-
-def _grow(
-    bins: np.ndarray, pairs: _Pairs, limits: TreeSettings, splitter: Callable[[_Pairs, np.ndarray], Splits]
-) -> tuple[_Nodes, np.ndarray]:
-    """Grow one least-squares tree from each root; returns all nodes and the leaf of each pair."""
-    owner, node, pair = np.arange(len(limits.n_trees)), pairs.node, np.arange(len(pairs.node))
-    smallest_parent, splits_left = np.maximum(limits.min_split, 2 * limits.min_leaf), limits.max_leaves - 1
-    leaf, levels, first = np.empty_like(pair), [], 0
-    for depth in itertools.count():
-        width = len(owner)
-        leaf[pair] = first + node
-        feature, cut, gain = np.zeros_like(owner), np.zeros_like(owner), np.zeros(width)
-        is_open = (depth < limits.max_depth[owner]) & (splits_left[owner] > 0)
-        if is_open.any():
-            target, any_target = pairs.target[pair], np.zeros(width)
-            any_target[node] = target
-            is_open &= np.bincount(node, target != any_target[node], width) > 0
-            is_open &= np.bincount(node, minlength=width) >= smallest_parent[owner]
-        if is_open.any():
-            inside = np.flatnonzero(is_open[node])
-            pair, node, target = pair[inside], node[inside], target[inside]
-            slot, weight = (is_open.cumsum() - 1)[node], pairs.weight[pair]
-            # With the target centred in each node, the gain of a cut follows from its left side alone.
-            target -= (np.bincount(slot, weight * target) / np.bincount(slot, weight))[slot]
-            found = splitter(_Pairs(slot, pairs.row[pair], target, weight), limits.min_leaf[owner[is_open]])
-            feature[is_open], cut[is_open], gain[is_open] = found
-            # A tree that is about to run out of leaves spends the rest on its best splits.
-            best_first = np.lexsort((-gain, owner))
-            gain[best_first[np.arange(width) - np.searchsorted(owner, owner) >= splits_left[owner]]] = 0.0
-
-        splits = gain > 0
-        child = 2 * (splits.cumsum() - 1)
-        left = first + np.where(splits, width + child, np.arange(width))
-        levels.append(_Nodes(owner, np.full(width, depth), feature, np.where(splits, cut, BINS - 1), gain, left))
-        if not splits.any():
-            return _Nodes(*map(np.concatenate, zip(*levels))), leaf
-        moving = np.flatnonzero(splits[node])
-        pair, node = pair[moving], node[moving]
-        node = child[node] + (bins.ravel()[(feature * bins.shape[1])[node] + pairs.row[pair]] > cut[node])
-        splits_left -= np.bincount(owner[splits], minlength=len(splits_left))
-        first, owner = first + width, owner[splits].repeat(2)
-
-
-def _split_by_histograms(
-    bins: np.ndarray, n_tried: int, random_cuts: bool, rng: np.random.Generator, pairs: _Pairs, min_leaf: np.ndarray
-) -> Splits:
-    """Each node's best (feature, cut, gain) among random features. Suits the many nodes of deep trees."""
-    nodes = np.arange(len(min_leaf))
-    tried = rng.random((len(nodes), len(bins))).argsort(axis=1)[:, :n_tried].T
-    amounts = (None, pairs.weight, pairs.weight * pairs.target)
-    first_cell, accumulate = pairs.node * BINS, np.tri(BINS, dtype=np.float32)
-    cuts, gains = np.empty(tried.shape, int), np.empty(tried.shape)
-    for feature, cut, gain in zip(tried, cuts, gains):
-        cell = first_cell + bins.ravel().take((feature * bins.shape[1]).take(pairs.node) + pairs.row)
-        per_bin = (np.bincount(cell, amount, len(nodes) * BINS).astype(np.float32) for amount in amounts)
-        size, weight, excess = (accumulate @ sums.reshape(-1, BINS).T for sums in per_bin)
-        if random_cuts:
-            lowest, highest = (size == 0).sum(axis=0), (size < size[-1]).sum(axis=0)
-            cut[:] = lowest + rng.random(len(nodes)) * (highest - lowest)
-            gain[:] = _gain(size[cut, nodes], weight[cut, nodes], excess[cut, nodes], size[-1], weight[-1], min_leaf)
-        else:
-            at_each_cut = _gain(size, weight, excess, size[-1], weight[-1], min_leaf)
-            cut[:] = at_each_cut.argmax(axis=0)
-            gain[:] = at_each_cut[cut, nodes]
-    best = gains.argmax(axis=0)
-    return tried[best, nodes], cuts[best, nodes], gains[best, nodes]
-
-
-def _split_by_products(cuts: np.ndarray, goes_left: np.ndarray, pairs: _Pairs, min_leaf: np.ndarray) -> Splits:
-    """The same over all cuts of unweighted rows. For the few nodes of boosting a matrix product is faster."""
-    members = np.zeros((2, len(min_leaf) * len(goes_left)), np.float32)
-    position = pairs.node * len(goes_left) + pairs.row
-    members[0, position], members[1, position] = 1.0, pairs.target
-    size, excess = np.split(members.reshape(-1, len(goes_left)) @ goes_left, 2)
-    total = np.bincount(pairs.node).astype(np.float32)[:, None]
-    gains = _gain(size, size, excess, total, total, min_leaf[:, None])
-    return *cuts[gains.argmax(axis=1)].T, gains.max(axis=1)
-
-
-def _gain(
-    size: np.ndarray,
-    weight: np.ndarray,
-    excess: np.ndarray,
-    total_size: np.ndarray,
-    total_weight: np.ndarray,
-    min_leaf: np.ndarray,
-) -> np.ndarray:
-    """The fall in squared error, from the sums on the left of a cut; 0 if either side is too small."""
-    gain = excess * excess
-    gain *= np.minimum(size, total_size - size) >= min_leaf.astype(np.float32)
-    gain /= np.maximum(weight * (1 - weight / total_weight), 1e-6)
-    return gain
-
-
-def _per_leaf(
-    nodes: _Nodes, leaf: np.ndarray, dividend: np.ndarray, divisor: np.ndarray, damping: np.ndarray | float = 0.0
-) -> np.ndarray:
-    width = len(nodes.tree)
-    return np.bincount(leaf, dividend, width) / np.maximum(np.bincount(leaf, divisor, width) + damping, 1e-12)
-
-
-def _descend(nodes: _Nodes, bins: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
-    while not np.array_equal(left := nodes.left[node], node):
-        node = left + (bins[nodes.feature[node], row] > nodes.cut[node])
-    return node
-
-
-def _concatenate(batches: Sequence[tuple[_Nodes, np.ndarray]]) -> tuple[_Nodes, np.ndarray]:
-    starts = itertools.accumulate((len(value) for _, value in batches), initial=0)
-    shifted = [nodes._replace(left=nodes.left + start) for (nodes, _), start in zip(batches, starts)]
-    return _Nodes(*map(np.concatenate, zip(*shifted))), np.concatenate([value for _, value in batches])
-
-
-def _ensemble(nodes: _Nodes, value: np.ndarray, edges: np.ndarray, keep: np.ndarray | None = None) -> Trees:
-    keep = np.ones(len(value), bool) if keep is None else keep
-    _, depth, feature, cut, gain, left = (column[keep] for column in nodes)
-    left, importance = (keep.cumsum() - 1)[left], np.bincount(feature, gain, len(edges))
-    return Trees(np.flatnonzero(depth == 0), feature, edges[feature, cut], left, value[keep], importance)

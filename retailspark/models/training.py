@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailspark.functions.numeric import as_double
 from retailspark.models.encoding import Encoder, balanced_weight
-from retailspark.session import materialize
+from retailspark.session import materialize, run_concurrently
 from retailspark.sources.reports import small_table
 
 SEED = 42
@@ -35,10 +35,10 @@ class TrainingSet:
     @classmethod
     def encode(cls, rows: DataFrame, key: Sequence[str], label: str, encoder: Encoder) -> TrainingSet:
         """Encode and store ``rows`` once, for any number of fits and passes."""
-        encoded = materialize(
-            rows.select(F.xxhash64(*key).alias("row_id"), as_double(label).alias("label"), encoder.features())
-        )
-        return cls(encoded, encoder, *encoded.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+        encoded = rows.select(F.xxhash64(*key).alias("row_id"), as_double(label).alias("label"), encoder.features)
+        counts = encoded.agg(F.count("*"), F.count_if(F.col("label") == 1))
+        stored, (n_rows, n_positive) = run_concurrently(rows.sparkSession, lambda: materialize(encoded), counts.first)
+        return cls(stored, encoder, n_rows, n_positive)
 
     @property
     def n_features(self) -> int:

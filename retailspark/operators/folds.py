@@ -6,6 +6,7 @@ over the dense monthly panel, instead of one scan of the panel per cutoff.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -119,28 +120,20 @@ def in_folds(folds: range) -> Column:
     return F.col("fold_id").between(folds.start, folds.stop - 1)
 
 
-def cutoff_rows(panel: DataFrame, months: MonthRange) -> DataFrame:
-    """Features and outcomes with every month of a dense, priced panel as the cutoff.
-
-    Spark drops the windows behind the columns that a caller does not select.
-    """
-    by_month = Window.partitionBy("product_id").orderBy("fold_id")
-    fold = F.col("fold_id")
-    season = F.month(months.start_of(fold))
-    calendar = {
-        "cutoff_month": months.label_of(fold),
-        "target_start_month": months.label_of(fold + 1),
-        "target_end_month": months.label_of(fold + HORIZON_MONTHS),
-        "cutoff_month_number": season,
-        **cyclic("cutoff_month", season, 12),
-    }
-    return (
-        panel.withColumnRenamed("month_no", "fold_id")
-        .withColumns(_window_figures(by_month))
-        .withColumns(calendar | _monthly_means() | _momentum())
-        .withColumn("hist_demand_cv", ratio("hist_std_monthly_quantity", "hist_mean_monthly_quantity"))
-        .withColumn("hist_revenue_cv", ratio("hist_std_monthly_revenue", "hist_mean_monthly_revenue"))
-    )
+def cutoff_rows(panel: DataFrame, months: MonthRange, columns: Sequence[str]) -> DataFrame:
+    """The given features and outcomes, with every month of a dense, priced panel as the cutoff."""
+    rows = panel.withColumnRenamed("month_no", "fold_id")
+    wanted = set(columns)
+    if wanted & set(FOLD_MONTHS):
+        labels = [months.label_of(F.col("fold_id") + ahead) for ahead in (0, 1, HORIZON_MONTHS)]
+        rows = rows.withColumns(dict(zip(FOLD_MONTHS, labels)))
+    if wanted & set(OUTCOMES):
+        rows = rows.withColumns(_sums("future_3m", _months(1, HORIZON_MONTHS)))
+    if wanted & {*HISTORY_FEATURES, *MOMENTUM_FEATURES}:
+        rows = _with_history(rows)
+    if wanted & set(MOMENTUM_FEATURES):
+        rows = _with_momentum(rows, season=F.month(months.start_of("fold_id")))
+    return rows.select("product_id", "fold_id", *columns)
 
 
 def top_count(n_products: Column) -> Column:
@@ -179,19 +172,9 @@ def fold_summary(folds: DataFrame, schedule: FoldSchedule) -> DataFrame:
     return summary.withColumn("fold_role", schedule.role())
 
 
-def _window_figures(by_month: WindowSpec) -> dict[str, Column]:
-    history = by_month.rowsBetween(Window.unboundedPreceding, 0)
-    active_months = F.count_if(F.col("monthly_quantity") > 0)
-    figures = _sums("hist_total", history) | _sums("future_3m", by_month.rowsBetween(1, HORIZON_MONTHS))
-    figures["hist_std_monthly_quantity"] = F.stddev_samp("monthly_quantity").over(history)
-    figures["hist_std_monthly_revenue"] = F.stddev_samp("monthly_revenue").over(history)
-    figures["hist_max_monthly_quantity"] = F.max("monthly_quantity").over(history)
-    figures["hist_active_months"] = active_months.over(history).cast("int")
-    for width in RECENT_WINDOWS:
-        recent = by_month.rowsBetween(1 - width, 0)
-        figures |= _sums(f"recent_{width}m", recent)
-        figures[f"recent_{width}m_active_months"] = active_months.over(recent).cast("int")
-    return figures
+def _months(first: int, last: int) -> WindowSpec:
+    """A product's months from ``first`` to ``last``, counted from the cutoff."""
+    return Window.partitionBy("product_id").orderBy("fold_id").rowsBetween(first, last)
 
 
 def _sums(prefix: str, months: WindowSpec) -> dict[str, Column]:
@@ -203,23 +186,42 @@ def _sums(prefix: str, months: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _monthly_means() -> dict[str, Column]:
-    means = {
-        "hist_sales_frequency": ratio("hist_active_months", "fold_id"),
-        "estimated_hist_profit": profit_on("hist_total_revenue"),
+def _active_months(months: WindowSpec) -> Column:
+    return F.count_if(F.col("monthly_quantity") > 0).over(months).cast("int")
+
+
+def _with_history(rows: DataFrame) -> DataFrame:
+    history = _months(Window.unboundedPreceding, 0)
+    figures = {
+        **_sums("hist_total", history),
+        "hist_std_monthly_quantity": F.stddev_samp("monthly_quantity").over(history),
+        "hist_std_monthly_revenue": F.stddev_samp("monthly_revenue").over(history),
+        "hist_max_monthly_quantity": F.max("monthly_quantity").over(history),
+        "hist_active_months": _active_months(history),
     }
-    for measure in ("quantity", "revenue"):
-        means[f"hist_mean_monthly_{measure}"] = ratio(f"hist_total_{measure}", "fold_id")
-        for width in RECENT_WINDOWS[1:]:
-            means[f"recent_{width}m_avg_{measure}"] = as_double(f"recent_{width}m_{measure}") / width
-    return means
+    mean_quantity, mean_revenue = ratio("hist_total_quantity", "fold_id"), ratio("hist_total_revenue", "fold_id")
+    return rows.withColumns(figures).withColumns(
+        {
+            "hist_mean_monthly_quantity": mean_quantity,
+            "hist_mean_monthly_revenue": mean_revenue,
+            "hist_demand_cv": ratio("hist_std_monthly_quantity", mean_quantity),
+            "hist_revenue_cv": ratio("hist_std_monthly_revenue", mean_revenue),
+            "hist_sales_frequency": ratio("hist_active_months", "fold_id"),
+            "estimated_hist_profit": profit_on("hist_total_revenue"),
+        }
+    )
 
 
-def _momentum() -> dict[str, Column]:
-    """(recent mean - history mean) / history mean, multiplied out so that the difference is exact."""
-    momentum = {}
+def _with_momentum(rows: DataFrame, season: Column) -> DataFrame:
+    recent = {}
+    for width in RECENT_WINDOWS:
+        months = _months(1 - width, 0)
+        recent |= {**_sums(f"recent_{width}m", months), f"recent_{width}m_active_months": _active_months(months)}
+    derived = {"cutoff_month_number": season, **cyclic("cutoff_month", season, 12)}
     for measure in ("quantity", "revenue"):
-        recent = F.col(f"recent_3m_{measure}") * F.col("fold_id")
-        history = F.col(f"hist_total_{measure}") * 3
-        momentum[f"{measure}_momentum_3m_vs_hist"] = ratio(recent - history, history)
-    return momentum
+        for width in RECENT_WINDOWS[1:]:
+            derived[f"recent_{width}m_avg_{measure}"] = as_double(f"recent_{width}m_{measure}") / width
+        # (recent mean - history mean) / history mean, multiplied out so that the difference is exact.
+        lately, overall = F.col(f"recent_3m_{measure}") * F.col("fold_id"), F.col(f"hist_total_{measure}") * 3
+        derived[f"{measure}_momentum_3m_vs_hist"] = ratio(lately - overall, overall)
+    return rows.withColumns(recent).withColumns(derived)

@@ -13,8 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailspark.functions.numeric import Value, as_double
-from retailspark.session import materialize
+from retailspark.functions.numeric import Value, as_double, zero_if_null
+from retailspark.session import broadcast_if_small, materialize
 
 
 def with_running_totals(
@@ -25,36 +25,12 @@ def with_running_totals(
     ``order`` has to be unique within a group, which also spreads heavy ties over several slices.
     The ``by`` columns must not be null.
     """
-    if not by:
-        whole = frame.withColumn("_whole", F.lit(0))
-        return with_running_totals(whole, order, amounts, ["_whole"]).drop("_whole")
-
-    # Range bounds come from a sample, so the slices are stored before two plans rely on them.
-    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*by, "_slice"]
-
-    # These two windows see at most one row per shuffle partition.
-    all_slices = Window.partitionBy(*by)
-    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(*slice_key).agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
-    offsets = slice_sums.select(
-        *slice_key,
-        *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_before_{name}") for name in amounts],
-        *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
-    )
-
-    in_slice = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumns({name: F.sum(value).over(in_slice) for name, value in amounts.items()})
-        .join(offsets, slice_key)
-        .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
-        .drop("_slice", *[f"_before_{name}" for name in amounts])
-    )
+    return _SortedSlices(frame, order, by).with_running_totals(amounts)
 
 
 def with_row_number(frame: DataFrame, order: Sequence[Value], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``<name>``, which numbers each group's rows from 1, and ``<name>_total``, the group's size."""
-    return with_running_totals(frame, order, {name: F.lit(1)}, by)
+    return _SortedSlices(frame, order, by).with_row_number(name)
 
 
 def with_best_flag(frame: DataFrame, order: Sequence[Value], by: Sequence[str]) -> DataFrame:
@@ -103,6 +79,56 @@ class Distribution:
         return keyed.join(percentiles, [*self._by, "_value"], "left").drop("_value")
 
 
+class _SortedSlices:
+    """Rows in sort order, each with the number of its slice and a position that counts up within it."""
+
+    def __init__(self, frame: DataFrame, order: Sequence[Value], by: Sequence[str]):
+        marks = {"_whole": F.lit(0), "_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        ordered = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        # Range bounds come from a sample, so the slices are stored before two plans rely on them.
+        self._rows = materialize(ordered.withColumns(marks))
+        self._columns = frame.columns
+        self._group = list(by) or ["_whole"]
+        self._key = [*self._group, "_slice"]
+        # Spark merges the slices of a small table into one, which then needs no offsets.
+        self._is_one_slice = self._rows.rdd.getNumPartitions() <= 1
+
+    def with_running_totals(self, amounts: Mapping[str, Value]) -> DataFrame:
+        in_slice = Window.partitionBy(*self._key)
+        so_far = in_slice.orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+        running = {name: F.sum(value).over(so_far) for name, value in amounts.items()}
+        if self._is_one_slice:
+            totals = {f"{name}_total": F.sum(value).over(in_slice) for name, value in amounts.items()}
+            summed = self._rows.withColumns(running | totals)
+        else:
+            shifted = {name: F.col(name) + F.col(f"_before_{name}") for name in amounts}
+            summed = self._rows.withColumns(running).join(self._offsets(amounts), self._key).withColumns(shifted)
+        return summed.select(*self._columns, *amounts, *[f"{name}_total" for name in amounts])
+
+    def with_row_number(self, name: str) -> DataFrame:
+        """Unlike a sum, a row number follows from the position, so the rows are not shuffled again."""
+        if self._is_one_slice:
+            return self.with_running_totals({name: F.lit(1)})
+        number = F.col(f"_before_{name}") + F.col("_position") - F.col("_first_position") + 1
+        placed = self._rows.join(self._offsets({name: F.lit(1)}), self._key)
+        return placed.select(*self._columns, number.alias(name), f"{name}_total")
+
+    def _offsets(self, amounts: Mapping[str, Value]) -> DataFrame:
+        sums = self._rows.groupBy(*self._key).agg(
+            F.min("_position").alias("_first_position"), *[F.sum(value).alias(name) for name, value in amounts.items()]
+        )
+        # These two windows see at most one row per shuffle partition.
+        all_slices = Window.partitionBy(*self._group)
+        earlier = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sums.select(
+            *self._key,
+            "_first_position",
+            *[zero_if_null(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in amounts],
+            *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
+        )
+        return broadcast_if_small(offsets)
+
+
 def _interpolated(level: float) -> Column:
     # A decimal position cannot land a hair beside a whole number, as 0.9 * n can in binary.
     position = F.lit(Decimal(str(level))) * (F.col("rows_total") - 1)

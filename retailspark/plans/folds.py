@@ -55,13 +55,11 @@ class ProductHistory:
 
     def fold_rows(self, *columns: str) -> DataFrame:
         """The given features and outcomes of every product in every fold."""
-        cutoffs = folds.cutoff_rows(self.panel(), self.months)
-        return cutoffs.where(in_folds(self.schedule.folds)).select(*FOLD_KEY, *columns)
+        return folds.cutoff_rows(self.panel(), self.months, columns).where(in_folds(self.schedule.folds))
 
     def latest_rows(self, *columns: str) -> DataFrame:
         """The given features of every product with all months as its history; the outcome is still open."""
-        cutoffs = folds.cutoff_rows(self.panel(), self.months)
-        return cutoffs.where(F.col("fold_id") == self.months.count).select(*FOLD_KEY, *columns)
+        return folds.cutoff_rows(self.panel(), self.months, columns).where(F.col("fold_id") == self.months.count)
 
     def labelled(self, columns: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
         """Category, the given columns, future revenue and the top-quarter label of every fold row."""

@@ -82,7 +82,7 @@ class LabelledFolds:
     def _split(self, earlier: range, later: range, label: str) -> Split:
         train = self.training_set(earlier, label)
         actual = F.col(LABEL) == 1 if label == LABEL else F.col(label)
-        held_out = self.rows.where(in_folds(later)).select(*FOLD_KEY, actual.alias("actual"), train.encoder.features())
+        held_out = self.rows.where(in_folds(later)).select(*FOLD_KEY, actual.alias("actual"), train.encoder.features)
         return Split(train, materialize(held_out))
 
 
@@ -148,7 +148,7 @@ def next_quarter_recommendations(spark: SparkSession, inputs: Folders, output: s
     history = ProductHistory.read(spark, inputs, reused=True)
     train = LabelledFolds.of(history).training_set(history.schedule.folds)
     today = history.latest_rows("category", *FOLD_MONTHS, *HISTORY_FEATURES)
-    today = materialize(today.select(*FOLD_KEY, *FOLD_MONTHS, "hist_total_revenue", train.encoder.features()))
+    today = materialize(today.select(*FOLD_KEY, *FOLD_MONTHS, "hist_total_revenue", train.encoder.features))
     ranked = _ranked(_predictions(_selected_forest(train), today, RECOMMENDATION_THRESHOLD))
     recommendations = materialize(ranked.drop("fold_id"))
     Reports(spark, output, "next_quarter").write_csv({"recommendations": recommendations.orderBy("probability_rank")})

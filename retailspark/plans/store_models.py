@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from retailspark.functions.numeric import double_array, floor_at_zero
 from retailspark.models import forecasting
 from retailspark.models.forecasting import Forecaster, for_models
+from retailspark.models.kernels.boosting import fit_boosted
+from retailspark.models.kernels.forest import fit_forests
 from retailspark.models.kernels.linear import fit_lasso, fit_ridge
-from retailspark.models.kernels.trees import fit_boosted, fit_forests
 from retailspark.operators import series
 from retailspark.operators.ranking import with_best_flag
 from retailspark.operators.series import BASIC_FEATURES, EXTENDED_FEATURES

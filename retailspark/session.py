@@ -11,11 +11,13 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 10
+MAX_BROADCAST_ROWS = 100_000
 
 # Counting distinct orders reuses the partitioning of the order join. Without this setting Spark
 # would rather keep that partitioning than split a hot order.
@@ -78,6 +80,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A lookup table of short rows, marked for broadcast if it proves small and else left to a shuffle."""
+    rows = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_BROADCAST_ROWS:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
+
+
 def spread(frame: DataFrame, *keys: str, n_groups: int | None = None) -> DataFrame:
     """Partition by ``keys`` for work that is heavy for its size.
 
@@ -85,7 +95,7 @@ def spread(frame: DataFrame, *keys: str, n_groups: int | None = None) -> DataFra
     stated partition count is left alone. With ``n_groups``, most groups get a task of their own.
     """
     default = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(2 * n_groups if n_groups else default, *keys)
+    return frame.repartition(4 * n_groups if n_groups else default, *keys)
 
 
 def map_concurrently(

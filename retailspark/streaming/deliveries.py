@@ -52,7 +52,7 @@ class DelayRiskModel:
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """The risk score and level of orders with unfilled delivery features."""
-        encoded = fill_features(inputs, self.medians).select("order_id", "delayed", self.encoder.features())
+        encoded = fill_features(inputs, self.medians).select("order_id", "delayed", self.encoder.features)
         cutoffs = {name: F.lit(value).cast("double") for name, value in self.cutoffs.items()}
         return (
             encoded.withColumn("delay_risk_score", LinearClassifiers([self.coefficients]).probability())

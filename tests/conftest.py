@@ -1,12 +1,15 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from retailspark.plans.delivery_sql import DELIVERY_FEATURES
 from retailspark.session import build_session
 from tests import datasets
+from tests.support import sql_frame
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +50,19 @@ def empty(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def ten_months(tmp_path_factory):
+    """Enough history for two folds, both of which are test folds."""
+    tables = datasets.awkward_tables()
+    early = [order for order in tables["shop_orders"] if (order["order_date"] or datetime.max) < datetime(2024, 10, 15)]
+    return datasets.write_tables(tmp_path_factory.mktemp("ten_months"), **tables | {"shop_orders": early})
+
+
+@pytest.fixture(scope="session")
+def delivery_rows(small):
+    return sql_frame(DELIVERY_FEATURES, small).sort_values("order_id", ignore_index=True)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -58,7 +74,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

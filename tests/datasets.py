@@ -41,7 +41,7 @@ AWKWARD_TEXTS = [
     "tab\tinside",
     "null",
     "Crème brûlée 🍮",
-    "﻿marked",
+    "\ufeffmarked",
     "long " * 3000,
 ]
 
@@ -222,7 +222,7 @@ PRODUCT_HEADER = ",".join(SCHEMAS["products"])
 
 DAMAGED_EXPORTS = {
     "orders/a.csv": [
-        "﻿" + ORDER_HEADER,
+        "\ufeff" + ORDER_HEADER,
         "1,10,2024-01-01 00:00:00,2024-01-01 00:20:00,,On Time,10.005,-10.005,cash,3,4",
         ' 2 ,x,2024-02-30 10:00:00,2024-3-01 10:00:00,2024-03-01T10:00:00," late, very ","1,204.50",1e3,,-3,+4',
         "3,,2024-03-10 02:30:00,2024-03-10 24:00:00,2024-03-10 23:59:60",

@@ -55,7 +55,8 @@ def assert_same_rows(actual, expected):
 def read_report(folder, name):
     """A CSV report, with its part files in name order."""
     parts = sorted((Path(folder) / name).glob("part-*.csv"))
-    return pd.concat([pd.read_csv(part) for part in parts], ignore_index=True)
+    frames = [pd.read_csv(part, float_precision="round_trip") for part in parts]
+    return pd.concat([frame for frame in frames if len(frame)] or frames, ignore_index=True)
 
 
 def report_names(folder):
