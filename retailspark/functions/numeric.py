@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def as_money(value: Value) -> Column:
     return as_column(value).cast(MONEY)
 
 
+def to_cents(amount: Value) -> Column:
+    """An amount as whole cents, which Spark sums as exactly as decimals and much faster."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Value) -> Column:
+    """Whole cents as an amount."""
+    return as_money(as_column(cents) * Decimal("0.01"))
+
+
 def zero_if_null(value: Value) -> Column:
     """The value, or 0 where it is missing."""
     return F.coalesce(value, F.lit(0))

@@ -7,12 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.operators.sales import dense_panel, monthly_sales, selling_months
+from retailspark.operators.sales import demand_panel
 from retailspark.operators.segments import priority_order
 from retailspark.plans import inventory, portfolio
 from retailspark.plans.clusters import INVENTORY_CLUSTERS, PORTFOLIO_CLUSTERS, ClusterSettings, cluster_products
 from retailspark.plans.loading import input_quality
-from retailspark.plans.sales import SALES_TABLES, read_sales
+from retailspark.plans.sales import SALES_TABLES, read_monthly_demand
 from retailspark.session import materialize, run_concurrently
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.reports import Reports
@@ -67,7 +67,7 @@ INVENTORY_COLUMNS = (
 def portfolio_decision_job(spark: SparkSession, inputs: Folders, output: str | None = None) -> DataFrame:
     """Give every product its classes, portfolio priority, cluster and action, and write the reports."""
     catalog = Catalog(spark, inputs, SALES_TABLES)
-    monthly = _monthly_demand(catalog)
+    monthly = read_monthly_demand(catalog)
     scored = portfolio.score_portfolio(catalog["products"], monthly)
     decided, cluster_tables = _decide(scored, portfolio.decide_portfolio, PORTFOLIO_CLUSTERS, PORTFOLIO_COLUMNS)
     Reports(spark, output, "portfolio_decisions").write_csv(
@@ -86,7 +86,7 @@ def portfolio_decision_job(spark: SparkSession, inputs: Folders, output: str | N
 def inventory_decision_job(spark: SparkSession, inputs: Folders, output: str | None = None) -> DataFrame:
     """Give every product its stock position, classes, control priority, cluster and action, with reports."""
     catalog = Catalog(spark, inputs, inventory.STOCK_TABLES)
-    monthly = _monthly_demand(catalog)
+    monthly = read_monthly_demand(catalog)
     scored = inventory.score_inventory(catalog["products"], monthly, catalog["inventory"])
     decided, cluster_tables = _decide(scored, inventory.decide_inventory, INVENTORY_CLUSTERS, INVENTORY_COLUMNS)
     Reports(spark, output, "inventory_decisions").write_csv(
@@ -102,10 +102,6 @@ def inventory_decision_job(spark: SparkSession, inputs: Folders, output: str | N
     return decided
 
 
-def _monthly_demand(catalog: Catalog) -> DataFrame:
-    return materialize(monthly_sales(read_sales(catalog)).drop("monthly_orders"))
-
-
 def _decide(
     scored: DataFrame, decide: Callable[[DataFrame], DataFrame], settings: ClusterSettings, columns: Sequence[str]
 ) -> tuple[DataFrame, Mapping[str, DataFrame]]:
@@ -117,11 +113,9 @@ def _decide(
 
 
 def _input_tables(catalog: Catalog, tables: Sequence[str], monthly: DataFrame) -> dict[str, DataFrame]:
-    measures = ("monthly_quantity", "monthly_revenue")
-    panel = dense_panel(catalog["products"], monthly, selling_months(monthly), measures)
     return {
         "data_quality_summary": input_quality(catalog, tables),
-        "monthly_demand": panel.select("product_id", "order_month", *measures),
+        "monthly_demand": demand_panel(catalog["products"], monthly),
     }
 
 

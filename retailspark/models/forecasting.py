@@ -11,9 +11,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from retailspark.models.kernels.linear import LinearFit
 from retailspark.models.training import Settings
@@ -34,6 +36,15 @@ class Forecaster(NamedTuple):
     trials: Sequence[Settings] = ({},)
     log_scale: bool = False
 
+    def learned(self, days: pa.Table) -> np.ndarray:
+        """The days' values on the scale that the model learns."""
+        values = days["actual"].to_numpy()
+        return np.log1p(values.clip(min=0)) if self.log_scale else values
+
+    def amounts(self, output: np.ndarray) -> np.ndarray:
+        """The model's output on the scale of the series."""
+        return np.expm1(output.clip(max=MAX_LOG_VALUE)) if self.log_scale else output
+
 
 def repeat_feature(feature: str, features: Sequence[str]) -> Forecaster:
     """The baseline whose forecast is one of the features."""
@@ -68,49 +79,51 @@ def validation_errors(
     splits: DataFrame, series: Sequence[str], features: Sequence[str], forecasters: Mapping[str, Forecaster]
 ) -> DataFrame:
     """Per series, model and ``trial``: ``cv_mae`` over the splits, on the scale that the model learns."""
-    group, features = [*series, "model"], list(features)
 
-    def validate(days: pd.DataFrame) -> pd.DataFrame:
-        forecaster, train, test = _prepare(days, forecasters)
+    def validate(forecaster: Forecaster, train: pa.Table, test: pa.Table) -> dict:
         began = time.perf_counter()
-        models = forecaster.fit(train[features].to_numpy(float), _learned(train, forecaster), forecaster.trials)
-        known, wanted = test[features].to_numpy(float), _learned(test, forecaster)
-        errors = [np.abs(wanted - model.predict(known)).mean() for model in models]
-        seconds = (time.perf_counter() - began) / len(errors)
-        return days[group].iloc[[0] * len(errors)].assign(trial=range(len(errors)), mae=errors, seconds=seconds)
-
-    schema = _schema(splits, group, "trial int, mae double, seconds double")
-    errors = splits.groupBy(*group, "split").applyInPandas(validate, schema)
-    return errors.groupBy(*group, "trial").agg(F.avg("mae").alias("cv_mae"), F.sum("seconds").alias("search_seconds"))
+        models = forecaster.fit(_matrix(train, features), forecaster.learned(train), forecaster.trials)
+        known, wanted = _matrix(test, features), forecaster.learned(test)
+        return {
+            "trial": np.arange(len(models), dtype=np.int32),
+            "mae": [np.abs(wanted - model.predict(known)).mean() for model in models],
+            "seconds": np.full(len(models), (time.perf_counter() - began) / len(models)),
+        }
+
+    errors = _per_series(splits, [*series, "split"], forecasters, validate, "trial int, mae double, seconds double")
+    return errors.groupBy(*series, "model", "trial").agg(
+        F.avg("mae").alias("cv_mae"), F.sum("seconds").alias("search_seconds")
+    )
 
 
 def backtest(
     days: DataFrame, series: Sequence[str], features: Sequence[str], forecasters: Mapping[str, Forecaster]
 ) -> DataFrame:
-    """Fit on the training days and predict each test day one day ahead; no training days, no rows.
+    """Fit on the training days and predict each test day one day ahead.
 
     A ``trial`` column picks the settings; without one the first are used.
     """
-    group, features = [*series, "model"], list(features)
 
-    def predict(days: pd.DataFrame) -> pd.DataFrame:
-        forecaster, train, test = _prepare(days, forecasters)
-        if train.empty:
-            return pd.DataFrame()
-        settings = forecaster.trials[days["trial"].iloc[0] if "trial" in days else 0]
+    def predict(forecaster: Forecaster, train: pa.Table, test: pa.Table) -> dict:
+        settings = forecaster.trials[train["trial"][0].as_py() if "trial" in train.column_names else 0]
         began = time.perf_counter()
-        (model,) = forecaster.fit(train[features].to_numpy(float), _learned(train, forecaster), [settings])
+        (model,) = forecaster.fit(_matrix(train, features), forecaster.learned(train), [settings])
         fitted = time.perf_counter()
-        output = model.predict(test[features].to_numpy(float))
-        return test[[*group, "order_day", "actual"]].assign(
-            model_output=output,
-            predicted=np.expm1(output.clip(max=MAX_LOG_VALUE)) if forecaster.log_scale else output,
-            train_seconds=fitted - began,
-            predict_seconds=time.perf_counter() - fitted,
-        )
-
-    results = "model_output double, predicted double, train_seconds double, predict_seconds double"
-    return days.groupBy(*group).applyInPandas(predict, _schema(days, [*group, "order_day", "actual"], results))
+        output = model.predict(_matrix(test, features))
+        return {
+            "order_day": test["order_day"],
+            "actual": test["actual"],
+            "model_output": output,
+            "predicted": forecaster.amounts(output),
+            "train_seconds": np.full(len(output), fitted - began),
+            "predict_seconds": np.full(len(output), time.perf_counter() - fitted),
+        }
+
+    results = """
+        order_day date, actual double, model_output double, predicted double,
+        train_seconds double, predict_seconds double
+    """
+    return _per_series(days, series, forecasters, predict, results)
 
 
 def recursive_forecast(days: DataFrame, series: Sequence[str], forecasters: Mapping[str, Forecaster]) -> DataFrame:
@@ -118,37 +131,50 @@ def recursive_forecast(days: DataFrame, series: Sequence[str], forecasters: Mapp
 
     ``days`` has the basic features and includes the warm-up days. No test value affects any forecast.
     """
-    group = [*series, "model"]
-
-    def forecast(days: pd.DataFrame) -> pd.DataFrame:
-        forecaster, past, future = _prepare(days, forecasters)
-        train = past[past["day_index"] >= BASIC_WARM_UP]
-        if train.empty:
-            return pd.DataFrame()
-        features, values = train[list(BASIC_FEATURES)].to_numpy(float), past["actual"].tolist()
-        (model,) = forecaster.fit(features, train["actual"].to_numpy(), forecaster.trials[:1])
-        for calendar in future[list(CALENDAR_FEATURES)].to_numpy(float):
-            lags, means = [values[-lag] for lag in BASIC_LAGS], [np.mean(values[-width:]) for width in BASIC_WINDOWS]
-            values.append(max(model.predict(np.array([[*calendar, *lags, *means]]))[0], 0.0))
-        steps = range(1, len(future) + 1)
-        return future[[*group, "order_day", "actual"]].assign(step=steps, predicted=values[len(past) :])
-
-    schema = _schema(days, [*group, "order_day", "actual"], "step int, predicted double")
-    return days.groupBy(*group).applyInPandas(forecast, schema)
 
-
-def _prepare(
-    days: pd.DataFrame, forecasters: Mapping[str, Forecaster]
-) -> tuple[Forecaster, pd.DataFrame, pd.DataFrame]:
-    ordered = days.sort_values("order_day")
-    return forecasters[days["model"].iloc[0]], ordered[~ordered["is_test"]], ordered[ordered["is_test"]]
-
-
-def _learned(days: pd.DataFrame, forecaster: Forecaster) -> np.ndarray:
-    values = days["actual"].to_numpy()
-    return np.log1p(values.clip(min=0)) if forecaster.log_scale else values
-
-
-def _schema(days: DataFrame, copied: Sequence[str], added: str) -> str:
-    types = dict(days.dtypes)
-    return ", ".join([*[f"{name} {types[name]}" for name in copied], added])
+    def forecast(forecaster: Forecaster, past: pa.Table, future: pa.Table) -> dict:
+        train, values = past.slice(BASIC_WARM_UP), past["actual"].to_pylist()
+        if not train.num_rows:
+            return {}
+        (model,) = forecaster.fit(_matrix(train, BASIC_FEATURES), forecaster.learned(train), forecaster.trials[:1])
+        for calendar in _matrix(future, CALENDAR_FEATURES):
+            lags, means = [values[-lag] for lag in BASIC_LAGS], [np.mean(values[-width:]) for width in BASIC_WINDOWS]
+            (amount,) = forecaster.amounts(model.predict(np.array([[*calendar, *lags, *means]])))
+            values.append(max(amount, 0.0))
+        return {
+            "order_day": future["order_day"],
+            "actual": future["actual"],
+            "step": np.arange(1, future.num_rows + 1, dtype=np.int32),
+            "predicted": values[past.num_rows :],
+        }
+
+    return _per_series(days, series, forecasters, forecast, "order_day date, actual double, step int, predicted double")
+
+
+def _per_series(
+    days: DataFrame,
+    series: Sequence[str],
+    forecasters: Mapping[str, Forecaster],
+    work: Callable[[Forecaster, pa.Table, pa.Table], dict],
+    result_schema: str,
+) -> DataFrame:
+    """Run ``work`` on the training and test days of each series and model; no training days, no rows."""
+    group, types = [*series, "model"], dict(days.dtypes)
+    schema = StructType.fromDDL(", ".join([*[f"{name} {types[name]}" for name in group], result_schema]))
+    no_rows = to_arrow_schema(schema).empty_table()
+
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        ordered = rows.sort_by("order_day")
+        is_test = ordered["is_test"].to_numpy()
+        train, test = ordered.filter(~is_test), ordered.filter(is_test)
+        result = work(forecasters[key[-1].as_py()], train, test) if train.num_rows else {}
+        if not result:
+            return no_rows
+        n_rows = len(next(iter(result.values())))
+        return pa.table({**{name: pa.repeat(value, n_rows) for name, value in zip(group, key)}, **result})
+
+    return days.groupBy(*group).applyInArrow(run, schema)
+
+
+def _matrix(days: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.array([days[name].to_numpy() for name in features], dtype=float).T

@@ -51,7 +51,9 @@ class _Grower:
         self.cuts = np.flatnonzero(np.isfinite(edges) | (np.arange(BINS) == 0))
         self.unit = 2.0 ** (52 - bins.shape[1].bit_length())
 
-    def grow(self, residual: np.ndarray, drawn: np.ndarray, limits: TreeSettings) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    def grow(
+        self, residual: np.ndarray, drawn: np.ndarray, limits: TreeSettings
+    ) -> tuple[Nodes, np.ndarray, np.ndarray]:
         """One tree per line of ``residual``: the nodes, the tree of each node, and the leaf of every row."""
         n_trees, n_rows = residual.shape
         scale = self.unit / (4 * n_rows * np.abs(residual).max(axis=1).clip(min=1e-12))
@@ -70,7 +72,8 @@ class _Grower:
             node = Nodes.chain(levels).step(self.bins, node, row)
 
             parents = np.flatnonzero(gain)
-            splits_left = (splits_left - np.bincount(tree[parents], minlength=n_trees)) * (len(levels) < limits.max_depth)
+            splits_left -= np.bincount(tree[parents], minlength=n_trees)
+            splits_left[len(levels) >= limits.max_depth] = 0
             first, tree = first + len(tree), tree[parents].repeat(2)
             if not splits_left[tree].any():
                 levels.append(Nodes.level(first, 0 * tree, 0 * tree, np.zeros(len(tree))))

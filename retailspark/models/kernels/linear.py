@@ -39,6 +39,7 @@ def fit_lasso(features: np.ndarray, target: np.ndarray, trials: Sequence[Mapping
 
     Accelerated proximal gradient descent with restarts (O'Donoghue and Candes, 2015), which copes
     with the nearly collinear rolling features and advances all penalties with one matrix product.
+    Features that are equal in training end up with equal weights.
     """
     centre, factor = _standardization(features)
     standard = (features - centre) * factor

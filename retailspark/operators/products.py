@@ -14,7 +14,7 @@ from retailspark.functions.numeric import (
     ratio,
     zero_if_null,
 )
-from retailspark.operators.sales import MonthRange
+from retailspark.operators.sales import MonthRange, revenue_sum
 from retailspark.session import materialize
 
 NUMERIC_ATTRIBUTES = (
@@ -45,10 +45,10 @@ def with_sales_totals(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each product's lifetime sales figures: 0, and null dates, for a product that never sold."""
     totals = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity_sold"),
-        as_money(F.sum("revenue")).alias("total_revenue"),
+        revenue_sum().alias("total_revenue"),
         F.count("*").alias("total_order_lines"),
         F.count_distinct("order_id").alias("total_orders"),
-        ratio(F.sum("unit_price"), F.count("*")).alias("average_selling_price"),
+        ratio(F.sum("price_cents"), 100 * F.count("*")).alias("average_selling_price"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
         whole_days_between(F.min("order_date"), F.max("order_date")).alias("days_between_first_last_sale"),
@@ -67,7 +67,7 @@ def with_demand_profile(products: DataFrame, monthly: DataFrame) -> DataFrame:
         monthly.groupBy("product_id").agg(
             F.sum("monthly_quantity").alias("total_quantity_sold"),
             as_money(F.sum("monthly_revenue")).alias("total_revenue"),
-            ratio(F.sum("unit_price_sum"), F.sum("monthly_order_lines")).alias("average_selling_price"),
+            ratio(F.sum("price_cents_sum"), 100 * F.sum("monthly_order_lines")).alias("average_selling_price"),
             F.count_if(F.col("monthly_quantity") > 0).cast("int").alias("active_months"),
             F.count("*").alias("_months_sold"),
             F.max("monthly_quantity").alias("_peak"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.functions.dates import day_of, month_label, month_start
-from retailspark.functions.numeric import Value, as_column, as_money, zero_if_null
+from retailspark.functions.numeric import Value, as_column, from_cents, to_cents, zero_if_null
 from retailspark.session import materialize
 
 PANEL_MEASURES = ("monthly_quantity", "monthly_revenue", "monthly_order_lines", "monthly_orders")
@@ -69,21 +69,26 @@ def dated_orders(orders: DataFrame, *columns: str) -> DataFrame:
 
 
 def sales_lines(orders: DataFrame, items: DataFrame, *order_columns: str) -> DataFrame:
-    """The lines of dated orders, with their ``month`` and ``revenue``; missing numbers count as 0."""
+    """The lines of dated orders, with their ``month`` and amounts in cents; missing numbers count as 0."""
     dated = dated_orders(orders, *order_columns).withColumn("month", month_start("order_date"))
-    lines = items.withColumns({name: zero_if_null(name) for name in ("quantity", "unit_price")})
-    revenue = as_money(F.col("quantity") * F.col("unit_price"))
-    return lines.join(dated, "order_id").withColumn("revenue", revenue)
+    numbers = {"quantity": zero_if_null("quantity"), "price_cents": zero_if_null(to_cents("unit_price"))}
+    lines = items.withColumns(numbers).drop("unit_price").join(dated, "order_id")
+    return lines.withColumn("revenue_cents", F.col("quantity") * F.col("price_cents"))
+
+
+def revenue_sum() -> Column:
+    """Aggregate: the revenue of sales lines."""
+    return from_cents(F.sum("revenue_cents"))
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """One row per product and month with a sale. Lines without a product form a row of their own."""
     totals = lines.groupBy("product_id", "month").agg(
         F.sum("quantity").alias("monthly_quantity"),
-        as_money(F.sum("revenue")).alias("monthly_revenue"),
+        revenue_sum().alias("monthly_revenue"),
         F.count("*").alias("monthly_order_lines"),
         F.count_distinct("order_id").alias("monthly_orders"),
-        F.sum("unit_price").alias("unit_price_sum"),
+        F.sum("price_cents").alias("price_cents_sum"),
     )
     return totals.withColumn("order_month", month_label("month"))
 
@@ -113,6 +118,13 @@ def dense_panel(
     )
 
 
+def demand_panel(products: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Every product's quantity and revenue in each month from the first to the last sale of anything."""
+    measures = ("monthly_quantity", "monthly_revenue")
+    panel = dense_panel(products, monthly, selling_months(monthly), measures)
+    return panel.select("product_id", "order_month", *measures)
+
+
 def order_coverage(orders: DataFrame) -> DataFrame:
     """Per month with orders: their number, the first and last one, and whether the month is complete."""
     coverage = materialize(

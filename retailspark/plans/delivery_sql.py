@@ -1,4 +1,4 @@
-"""DuckDB statement of the delivery features in :mod:`retailspark.plans.delivery`."""
+"""DuckDB statements of the exact queries in :mod:`retailspark.plans.delivery`."""
 
 from retailspark.operators.orders import DELIVERY_NUMBERS, DELIVERY_TEXTS
 
@@ -15,6 +15,12 @@ TIMED_ORDERS = """
     FROM shop_orders
 """
 
+DELIVERY_STATUS_COUNTS = f"""
+    SELECT delivery_status, delayed, count(*) AS n_orders, count(*) / sum(count(*)) OVER () AS share
+    FROM ({TIMED_ORDERS})
+    GROUP BY delivery_status, delayed
+"""
+
 _FILLED_FEATURES = [
     *[f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER (), 0) AS {name}" for name in DELIVERY_NUMBERS],
     *[f"coalesce({name}, 'Unknown') AS {name}" for name in DELIVERY_TEXTS],

@@ -45,7 +45,7 @@ class ProductHistory:
         catalog = Catalog(spark, inputs, SALES_TABLES)
         monthly = monthly_sales(read_sales(catalog))
         if reused or not complete_months_only:
-            monthly = materialize(monthly.drop("unit_price_sum", "order_month"))
+            monthly = materialize(monthly.drop("price_cents_sum", "order_month"))
         months = complete_months(catalog["shop_orders"]) if complete_months_only else selling_months(monthly)
         return cls(catalog, monthly, months, FoldSchedule(months.count, embargo))
 

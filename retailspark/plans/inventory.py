@@ -9,7 +9,7 @@ from retailspark.functions.dates import day_of
 from retailspark.functions.numeric import floor_at_zero, tie_rounded
 from retailspark.functions.rules import first_match
 from retailspark.operators import segments
-from retailspark.operators.products import priced_catalogue, with_sales_totals, with_stock_position
+from retailspark.operators.products import NUMERIC_ATTRIBUTES, priced_catalogue, with_sales_totals, with_stock_position
 from retailspark.operators.sales import monthly_sales
 from retailspark.operators.segments import Criterion
 from retailspark.operators.series import last_week, recursive_average
@@ -105,13 +105,13 @@ def inventory_priority(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def inventory_actions(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Damage, perishability and variability flags and one recommended action per product."""
-    decided = decide_inventory(_scored(spark, inputs).drop("product_name", "category", "brand"))
+    decided = decide_inventory(_scored(spark, inputs))
     return decided.select("product_id", "abc_class", "xyz_class", *RISK_FLAGS, "recommended_action")
 
 
 def category_inventory_summary(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Sales, damage rate and inventory priority per category."""
-    return summarize_categories(_levelled(spark, inputs))
+    return summarize_categories(_levelled(spark, inputs, "category"))
 
 
 def stock_cover_forecast(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -138,13 +138,14 @@ def stock_cover_forecast(spark: SparkSession, inputs: Folders) -> DataFrame:
     )
 
 
-def _scored(spark: SparkSession, inputs: Folders) -> DataFrame:
+def _scored(spark: SparkSession, inputs: Folders, *texts: str) -> DataFrame:
     catalog = Catalog(spark, inputs, STOCK_TABLES)
-    return score_inventory(catalog["products"], monthly_sales(read_sales(catalog)), catalog["inventory"])
+    products = catalog["products"].select("product_id", *texts, *NUMERIC_ATTRIBUTES)
+    return score_inventory(products, monthly_sales(read_sales(catalog)), catalog["inventory"])
 
 
-def _levelled(spark: SparkSession, inputs: Folders) -> DataFrame:
-    scored = _scored(spark, inputs)
+def _levelled(spark: SparkSession, inputs: Folders, *texts: str) -> DataFrame:
+    scored = _scored(spark, inputs, *texts)
     return segments.with_priority_level(scored, segments.rounded_distribution(scored, "priority_score"))
 
 

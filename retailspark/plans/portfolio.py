@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.functions.numeric import as_double, as_money, log_scale, tie_rounded
+from retailspark.functions.numeric import as_double, log_scale, tie_rounded
 from retailspark.functions.rules import first_match
 from retailspark.operators import segments
-from retailspark.operators.products import priced_catalogue, profit_on, with_demand_profile, with_sales_totals
+from retailspark.operators.products import (
+    NUMERIC_ATTRIBUTES,
+    priced_catalogue,
+    profit_on,
+    with_demand_profile,
+    with_sales_totals,
+)
 from retailspark.operators.profiling import histogram
 from retailspark.operators.ranking import Distribution
-from retailspark.operators.sales import monthly_sales
+from retailspark.operators.sales import monthly_sales, revenue_sum
 from retailspark.operators.segments import Criterion
 from retailspark.operators.summaries import summarize_products
 from retailspark.plans.sales import SALES_TABLES, read_sales
@@ -31,6 +37,10 @@ CRITERIA = (
     Criterion("margin_percentage", 0.05),
 )
 
+# The figures that products are ranked by, and those that the action rules cut at a quartile.
+RANKED = ("demand_cv", "priority_score")
+CUT_AT_QUARTILES = ("margin_percentage", "shelf_life_days", "discount_rate", "total_revenue")
+
 ABC_COLUMNS = ("product_id", "total_revenue", "revenue_share", "cumulative_revenue_share", "abc_class")
 
 
@@ -53,12 +63,10 @@ def score_portfolio(products: DataFrame, monthly: DataFrame) -> DataFrame:
 
 def decide_portfolio(scored: DataFrame) -> DataFrame:
     """Add both classes, the priority level and the recommended action to scored products."""
-    ranked = ("demand_cv", "priority_score")
-    cut_at_quartiles = ("margin_percentage", "shelf_life_days", "discount_rate", "total_revenue")
     classed, distribution = run_concurrently(
         scored.sparkSession,
         lambda: segments.with_abc_class(scored),
-        lambda: segments.rounded_distribution(scored, *ranked, *cut_at_quartiles),
+        lambda: segments.rounded_distribution(scored, *RANKED, *CUT_AT_QUARTILES),
     )
     classed = segments.with_priority_level(segments.with_xyz_class(classed, distribution), distribution)
     return classed.withColumn("recommended_action", _recommended_action(distribution))
@@ -83,10 +91,11 @@ def summarize_levels(levelled: DataFrame) -> DataFrame:
     return summarize_products(levelled, ["priority_level"], figures)
 
 
-def read_scored_portfolio(spark: SparkSession, inputs: Folders) -> DataFrame:
-    """The scored products of the input tables."""
+def read_scored_portfolio(spark: SparkSession, inputs: Folders, *texts: str) -> DataFrame:
+    """The scored products of the input tables, with only the given text columns."""
     catalog = Catalog(spark, inputs, SALES_TABLES)
-    return score_portfolio(catalog["products"], monthly_sales(read_sales(catalog)))
+    products = catalog["products"].select("product_id", *texts, *NUMERIC_ATTRIBUTES)
+    return score_portfolio(products, monthly_sales(read_sales(catalog)))
 
 
 def abc_classes(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -103,7 +112,7 @@ def store_abc_classes(spark: SparkSession, inputs: Folders) -> DataFrame:
         read_sales(catalog, "store_id")
         .where(F.col("store_id").isNotNull())
         .groupBy("store_id", "product_id")
-        .agg(as_money(F.sum("revenue")).alias("total_revenue"))
+        .agg(revenue_sum().alias("total_revenue"))
         .join(catalog["products"].select("product_id"), "product_id")
     )
     return segments.with_abc_class(revenues, ["store_id"]).select("store_id", *ABC_COLUMNS)
@@ -124,13 +133,22 @@ def portfolio_priority(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def portfolio_actions(spark: SparkSession, inputs: Folders) -> DataFrame:
     """One recommended action per product, from its classes, margin, shelf life, discount and revenue."""
-    decided = decide_portfolio(read_scored_portfolio(spark, inputs).drop("product_name", "category", "brand"))
+    decided = decide_portfolio(read_scored_portfolio(spark, inputs).select("product_id", *RANKED, *CUT_AT_QUARTILES))
     return decided.select("product_id", "abc_class", "xyz_class", "recommended_action")
 
 
+def portfolio_quartiles(spark: SparkSession, inputs: Folders) -> DataFrame:
+    """The quartiles at which the action rules call a margin high, a shelf life short, and so on."""
+    catalog = Catalog(spark, inputs, SALES_TABLES)
+    products = with_sales_totals(priced_catalogue(catalog["products"]), read_sales(catalog))
+    quartiles = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
+    return segments.rounded_distribution(products, *CUT_AT_QUARTILES).quantiles(quartiles)
+
+
 def top_priority_products(spark: SparkSession, inputs: Folders) -> DataFrame:
     """A manager's short list: the 30 products with the highest portfolio priority."""
-    decided = decide_portfolio(read_scored_portfolio(spark, inputs))
+    scored = read_scored_portfolio(spark, inputs, "product_name", "category")
+    decided = decide_portfolio(scored.select("product_id", "product_name", "category", *RANKED, *CUT_AT_QUARTILES))
     shown = ("product_name", "category", "total_revenue", "priority_score", "abc_class", "xyz_class")
     leaders = segments.top_by_priority(decided.select("product_id", *shown, "recommended_action"), SHORT_LIST_LENGTH)
     return leaders.select("product_id", "priority_rank", *shown, "recommended_action")
@@ -138,7 +156,7 @@ def top_priority_products(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def category_portfolio_summary(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Sales, profit, pricing and priority per category."""
-    return summarize_categories(_levelled(spark, inputs))
+    return summarize_categories(_levelled(spark, inputs, "category"))
 
 
 def priority_level_summary(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -167,8 +185,8 @@ def priority_score_histogram(spark: SparkSession, inputs: Folders) -> DataFrame:
     return histogram(read_scored_portfolio(spark, inputs), "priority_score", HISTOGRAM_BINS, "n_products")
 
 
-def _levelled(spark: SparkSession, inputs: Folders) -> DataFrame:
-    scored = read_scored_portfolio(spark, inputs)
+def _levelled(spark: SparkSession, inputs: Folders, *texts: str) -> DataFrame:
+    scored = read_scored_portfolio(spark, inputs, *texts)
     return segments.with_priority_level(scored, segments.rounded_distribution(scored, "priority_score"))
 
 

@@ -95,6 +95,18 @@ PORTFOLIO_PRIORITY = f"SELECT product_id, priority_score, priority_level FROM ({
 
 PORTFOLIO_ACTIONS = f"SELECT product_id, abc_class, xyz_class, recommended_action FROM ({PORTFOLIO_DECISIONS})"
 
+PORTFOLIO_QUARTILES = f"""
+    SELECT measure, quantile_cont(figure, 0.25) AS lower_quartile, quantile_cont(figure, 0.5) AS median,
+           quantile_cont(figure, 0.75) AS upper_quartile
+    FROM (
+        UNPIVOT (
+            SELECT round(COLUMNS(['margin_percentage', 'shelf_life_days', 'discount_rate', 'total_revenue'])::DOUBLE, 9)
+            FROM ({PRODUCT_FIGURES})
+        ) ON COLUMNS(*) INTO NAME measure VALUE figure
+    )
+    GROUP BY measure
+"""
+
 TOP_PRIORITY_PRODUCTS = f"""
     SELECT product_id,
            row_number() OVER (ORDER BY round(priority_score, 9) DESC, total_revenue DESC, product_id)::INT

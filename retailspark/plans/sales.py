@@ -10,11 +10,13 @@ from retailspark.operators.products import priced_catalogue, profit_on, with_dem
 from retailspark.operators.sales import (
     PANEL_COLUMNS,
     complete_months,
+    demand_panel,
     dense_panel,
     monthly_sales,
     order_coverage,
     sales_lines,
 )
+from retailspark.session import materialize
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.reports import Reports
 
@@ -29,6 +31,11 @@ def read_sales(catalog: Catalog, *order_columns: str) -> DataFrame:
     return sales_lines(catalog["shop_orders"], catalog["order_items"], *order_columns)
 
 
+def read_monthly_demand(catalog: Catalog) -> DataFrame:
+    """Monthly sales without the costly count of distinct orders, stored for reuse."""
+    return materialize(monthly_sales(read_sales(catalog)).drop("monthly_orders"))
+
+
 def product_sales_totals(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Lifetime quantity, revenue, orders and selling period of every catalogue product."""
     catalog = Catalog(spark, inputs, SALES_TABLES)
@@ -73,6 +80,12 @@ def monthly_sales_panel(spark: SparkSession, inputs: Folders, output: str | None
     return Reports(spark, output, "monthly_sales_panel").store("monthly_sales_panel", panel.select(*PANEL_COLUMNS))
 
 
+def monthly_demand_panel(spark: SparkSession, inputs: Folders) -> DataFrame:
+    """The zero-filled months behind the demand figures; unlike the modelling panel it keeps the end months."""
+    catalog = Catalog(spark, inputs, SALES_TABLES)
+    return demand_panel(catalog["products"], read_monthly_demand(catalog))
+
+
 def approx_category_reach(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Estimate the distinct orders and customers of each category, per month and over 'all' months.
 

@@ -44,6 +44,11 @@ MONTHLY_SALES_PANEL = f"""
     FROM ({COMPLETE_MONTHS_PANEL})
 """
 
+MONTHLY_DEMAND_PANEL = f"""
+    SELECT product_id, strftime(month, '%Y-%m') AS order_month, monthly_quantity, monthly_revenue
+    FROM ({SELLING_MONTHS_PANEL})
+"""
+
 PRODUCT_MONTH_SALES = f"""
     SELECT product_id, strftime(month, '%Y-%m') AS order_month,
            sum(quantity)::BIGINT AS monthly_quantity,

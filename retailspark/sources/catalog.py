@@ -58,8 +58,8 @@ class Catalog:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a glob that matches it.
         parent, _, leaf = source.path.rpartition("/")
-        rows = reader.options(**source.options).load(f"{parent}/{{{leaf}}}")
-        return _typed(rows, name).select(*SCHEMAS[name])
+        path = source.path if files.is_folder(self.spark, source.path) else f"{parent}/{{{leaf}}}"
+        return _typed(reader.options(**source.options).load(path), name).select(*SCHEMAS[name])
 
     def _source(self, name: str) -> _Source:
         if name not in self._sources:

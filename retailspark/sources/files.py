@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern``."""
     file_system, location = _resolve(spark, pattern)

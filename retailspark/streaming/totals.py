@@ -9,7 +9,7 @@ from retailspark.functions.dates import day_of, month_label
 from retailspark.functions.numeric import as_money, zero_if_null
 from retailspark.functions.rules import delayed_flag
 from retailspark.operators.products import with_stock_gaps
-from retailspark.operators.sales import sales_lines
+from retailspark.operators.sales import revenue_sum, sales_lines
 from retailspark.session import output_folder
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.stored_table import StoredTable
@@ -62,7 +62,7 @@ def stream_monthly_sales(
         .groupBy("product_id", month_label("month").alias("order_month"))
         .agg(
             F.sum("quantity").alias("monthly_quantity"),
-            as_money(F.sum("revenue")).alias("monthly_revenue"),
+            revenue_sum().alias("monthly_revenue"),
             F.count_if("is_line").alias("monthly_order_lines"),
             F.count_if(~F.col("is_line")).alias("monthly_orders"),
         )
@@ -73,7 +73,10 @@ def stream_monthly_sales(
 def stream_stock_alerts(
     spark: SparkSession, inputs: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the list of under- and overstocked products current from the streams of receipts and lines."""
+    """Keep the list of under- and overstocked products current from the streams of receipts and lines.
+
+    A later change to the catalogue shows in a product's alert with its next receipt or sale.
+    """
     catalog = Catalog(spark, inputs, ["products", "shop_orders", "order_items", "inventory"])
     usable = zero_if_null("stock_received").cast("bigint") - zero_if_null("damaged_stock")
     received = catalog.stream("inventory", files_per_batch).select("product_id", usable.alias("units"))

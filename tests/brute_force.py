@@ -22,7 +22,7 @@ def ridge(train, target, test, alpha):
 
 
 def lasso(train, target, test, alpha):
-    """Predictions by cyclic coordinate descent."""
+    """Predictions by coordinate descent. Features that are equal in training share their weight equally."""
     train, test = standardize(train, test)
     target = np.asarray(target, float)
     gram, pull = train.T @ train / len(train), train.T @ (target - target.mean()) / len(train)
@@ -34,7 +34,8 @@ def lasso(train, target, test, alpha):
             weights[index] = np.sign(free) * max(abs(free) - alpha, 0)
         if np.allclose(before, weights, rtol=0, atol=1e-8):
             break
-    return target.mean() + test @ weights
+    twins = np.sign(gram) * np.isclose(np.abs(gram), 1, rtol=0, atol=1e-12)
+    return target.mean() + test @ (twins @ weights / np.abs(twins).sum(axis=1))
 
 
 def balanced_logistic(train, labels, test, c):

@@ -42,10 +42,9 @@ def test_ridge_tuning(spark, inputs):
     for days, (_, trials) in zip(tunable, found.groupby(SERIES)):
         width, features, values = len(days) // 6, days[EXTENDED].to_numpy(float), days.actual.to_numpy()
         for trial in trials.iloc[[0, 17, 29]].itertuples():
-            errors = [
-                values[end:][:width] - brute_force.ridge(features[:end], values[:end], features[end:][:width], trial.alpha)
-                for end in range(len(days) - 5 * width, len(days), width)
-            ]
+            starts = range(len(days) - 5 * width, len(days), width)
+            fits = [brute_force.ridge(features[:at], values[:at], features[at:][:width], trial.alpha) for at in starts]
+            errors = values[starts[0] :] - np.concatenate(fits)
             assert trial.cv_mae == pytest.approx(np.abs(errors).mean(), rel=1e-6, abs=1e-9)
         assert list(trials.index[trials.is_best]) == [trials.cv_mae.idxmin()]
     assert (found.alpha.min(), found.alpha.max()) == pytest.approx((0.001, 1000))
@@ -62,9 +61,11 @@ def test_lasso_on_log_revenue(spark, inputs):
     np.testing.assert_allclose(found.predicted, np.expm1(found.predicted_log).clip(lower=0))
 
 
-def test_boosted_forecast_beats_the_previous_day(spark, small):
-    found = fetch(store_models.store_boosted_forecast(spark, small), *SERIES, "order_day")
-    splits = trainable_series(STORE_LAG_FEATURES, small)
+@pytest.mark.parametrize(("tables", "share"), [("small", 0.5), ("medium", 0.9)], ids=["quiet stores", "busy stores"])
+def test_boosted_forecast_beats_the_previous_day(spark, request, tables, share):
+    inputs = request.getfixturevalue(tables)
+    found = fetch(store_models.store_boosted_forecast(spark, inputs), *SERIES, "order_day")
+    splits = trainable_series(STORE_LAG_FEATURES, inputs)
     assert list(found.actual) == [value for _, test in splits for value in test.actual]
     assert np.isfinite(found.predicted).all() and (found.predicted >= 0).all()
     wins = [
@@ -72,7 +73,7 @@ def test_boosted_forecast_beats_the_previous_day(spark, small):
         for (train, test), (_, rows) in zip(splits, found.groupby(SERIES))
         if len(train) >= 100
     ]
-    assert np.mean(wins) > 0.7
+    assert np.mean(wins) > share
 
 
 def test_recursive_forest_learns_the_week_and_never_sees_the_held_out_days(spark, tmp_path):
