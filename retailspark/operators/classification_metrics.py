@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailspark.functions.numeric import as_double, evenly_spaced_levels, ratio, ratio_or_null, zero_if_null
 from retailspark.functions.rules import first_match, score_level
 from retailspark.operators.ranking import Distribution, with_best_flag, with_row_number, with_running_totals
+from retailspark.session import broadcast_if_small, materialize
 
 # The decision thresholds that are tried, in percent.
 LOWEST_THRESHOLD_PCT = 10
@@ -178,6 +179,7 @@ def sweep_thresholds(cases: DataFrame, by: Sequence[str]) -> DataFrame:
             zero_if_null(F.sum(F.when(passes, F.col("positives")))).alias("tp"),
             zero_if_null(F.sum(F.when(passes, F.col("negatives")))).alias("fp"),
             zero_if_null(F.sum(F.when(~passes, F.col("positives")))).alias("fn"),
+            zero_if_null(F.sum(F.when(~passes, F.col("negatives")))).alias("tn"),
         )
     )
     preference = [F.desc("f1"), F.desc("recall"), F.desc("precision"), "threshold_pct"]
@@ -211,10 +213,11 @@ def level_cutoffs(scored: DataFrame, score: str) -> dict[str, float | None]:
 
 def level_summary(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cut each group's scores into levels at their quantiles, and compare each level with the outcomes."""
-    cutoffs = Distribution(cases, {"score": "probability"}, by).quantiles(LEVEL_QUANTILES).drop("measure")
-    scores = _class_counts(cases, [*by, "probability"]).join(cutoffs, list(by))
-    level = score_level(F.col("probability"), F.col("high_cutoff"), F.col("medium_cutoff"))
+    counts = materialize(_class_counts(cases, [*by, "probability"]))
     size = F.col("positives") + F.col("negatives")
+    cutoffs = Distribution(counts, {"score": "probability"}, by, size).quantiles(LEVEL_QUANTILES).drop("measure")
+    scores = counts.join(broadcast_if_small(cutoffs), list(by))
+    level = score_level(F.col("probability"), F.col("high_cutoff"), F.col("medium_cutoff"))
     return scores.groupBy(*by, level.alias("score_level")).agg(
         F.sum(size).alias("n_cases"),
         ratio(F.sum("positives"), F.sum(size)).alias("actual_rate"),

@@ -42,17 +42,20 @@ class Distribution:
     """The exact distributions of several measures, counted in one pass. Nulls are left out.
 
     Equal values are counted before anything is sorted, so a value that most rows share is one row.
+    If the rows are counts already, ``copies`` says how many rows each stands for.
     """
 
-    def __init__(self, frame: DataFrame, measures: Mapping[str, Value], by: Sequence[str] = ()):
+    def __init__(
+        self, frame: DataFrame, measures: Mapping[str, Value], by: Sequence[str] = (), copies: Column | None = None
+    ):
         self._by = list(by)
         self._measures = {name: as_double(value) for name, value in measures.items()}
         counts = (
-            frame.select(*by, *[value.alias(name) for name, value in self._measures.items()])
-            .unpivot(self._by, list(measures), "measure", "_value")
+            frame.withColumns({**self._measures, "_copies": F.lit(1) if copies is None else copies})
+            .unpivot([*by, "_copies"], list(measures), "measure", "_value")
             .where(F.col("_value").isNotNull())
             .groupBy(*by, "measure", "_value")
-            .agg(F.count("*").alias("ties"))
+            .agg(F.sum("_copies").alias("ties"))
         )
         self._steps = with_running_totals(counts, ["_value"], {"rows": "ties"}, [*by, "measure"])
 

@@ -45,9 +45,9 @@ def store_orders(orders: DataFrame, path: str) -> StoredTable:
 
 def merge_order_updates(table: StoredTable, updates: DataFrame) -> None:
     """Apply the updates that are newer than the stored rows, so batches may come in any order."""
-    stored = table.read().select(
-        "order_id", F.col("last_update_id").alias("stored_update_id"), F.col("order_month").alias("stored_month")
-    )
+    # Narrowing the table to the updated orders first spares it a shuffle when the batch is small.
+    stored = table.read().join(updates.select("order_id").distinct(), "order_id", "left_semi")
+    stored = stored.selectExpr("order_id", "last_update_id AS stored_update_id", "order_month AS stored_month")
     changes = materialize(
         newest_updates(updates)
         .join(stored, "order_id", "left")
@@ -65,10 +65,12 @@ def refresh_monthly_sales(table: StoredTable, orders: DataFrame, items: DataFram
     the stored table reflects. An update that keeps the month changes no sales and costs nothing.
     """
     newest = materialize(newest_updates(updates).select("order_id", "order_date"))
-    originals = newest.select("order_id").join(orders.select("order_id", "order_date").distinct(), "order_id", "left")
-    versions = originals.unionByName(updates.select("order_id", "order_date"))
-    months = versions.groupBy("order_id").agg(F.collect_set(_month()).alias("months"))
-    moves = months.where(F.size("months") > 1).select(F.explode("months").alias("order_month"))
+    originals = orders.join(newest, "order_id", "left_semi").withColumn("is_original", F.lit(True))
+    versions = originals.unionByName(updates.drop("update_id").withColumn("is_original", F.lit(False)))
+    histories = versions.groupBy("order_id").agg(
+        F.collect_set(_month()).alias("months"), F.bool_or("is_original").alias("was_known")
+    )
+    moves = histories.where("size(months) > 1 OR NOT was_known").select(F.explode("months").alias("order_month"))
     affected = [month for month in table.partitions_of(moves) if month != UNDATED]
 
     in_affected = _month().isin(*affected)

@@ -52,22 +52,23 @@ def top_fraction_lift(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Try the thresholds 0.10 to 0.90 for each model and fold, and mark the best by F1."""
-    return metrics.sweep_thresholds(read_cases(spark, inputs), MODEL_FOLD)
+    return metrics.sweep_thresholds(read_cases(spark, inputs), MODEL_FOLD).drop("tn")
 
 
 def threshold_model_selection(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Fix each model's threshold on the fold before the three test folds, then pick the best model."""
-    cases = materialize(read_cases(spark, inputs).drop("case_id"))
-    latest = cases.select("fold_id").distinct().orderBy(F.desc("fold_id")).take(TEST_FOLDS + 1)
+    sweep = materialize(metrics.sweep_thresholds(read_cases(spark, inputs), MODEL_FOLD))
+    latest = sweep.select("fold_id").distinct().orderBy(F.desc("fold_id")).take(TEST_FOLDS + 1)
     fold_ids = [row.fold_id for row in latest]
-    validation = cases.where(F.col("fold_id").isin(fold_ids[TEST_FOLDS:]))
-    chosen = metrics.sweep_thresholds(validation, MODEL).where("is_best")
+    chosen = sweep.where(F.col("is_best") & F.col("fold_id").isin(fold_ids[TEST_FOLDS:])).select(
+        "model", F.col("threshold_pct").alias("chosen_pct"), F.col("f1").alias("validation_f1")
+    )
     tested = materialize(
-        cases.where(F.col("fold_id").isin(fold_ids[:TEST_FOLDS]))
-        .join(chosen.select("model", "threshold_pct", F.col("f1").alias("validation_f1")), "model", "left")
-        .fillna({"threshold_pct": metrics.DEFAULT_THRESHOLD_PCT})
+        sweep.where(F.col("fold_id").isin(fold_ids[:TEST_FOLDS]))
+        .join(chosen, "model", "left")
+        .where(F.col("threshold_pct") == F.coalesce("chosen_pct", F.lit(metrics.DEFAULT_THRESHOLD_PCT)))
         .groupBy("model", "threshold_pct", "validation_f1")
-        .agg(*metrics.confusion_counts(F.col("threshold_pct") / 100))
+        .agg(*[F.sum(count).alias(count) for count in ("tn", "fp", "fn", "tp")])
         .withColumn("test_f1", metrics.precision_recall_f1()["f1"])
     )
     winners = [row.model for row in tested.orderBy(F.desc("test_f1"), "model").take(1)]

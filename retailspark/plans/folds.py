@@ -17,7 +17,7 @@ from retailspark.operators.products import priced_catalogue
 from retailspark.operators.ranking import with_row_number
 from retailspark.operators.sales import MonthRange, complete_months, dense_panel, monthly_sales, selling_months
 from retailspark.plans.sales import SALES_TABLES, read_sales
-from retailspark.session import materialize, run_concurrently
+from retailspark.session import broadcast_if_small, materialize, run_concurrently
 from retailspark.sources.catalog import Catalog, Folders
 
 FOLD_KEY = ("product_id", "fold_id")
@@ -105,7 +105,7 @@ def product_training_matrix(spark: SparkSession, inputs: Folders) -> DataFrame:
     rows, numbered = run_concurrently(
         spark,
         lambda: materialize(history.labelled().fillna({"category": UNKNOWN})),
-        lambda: with_row_number(categories, ["category"], "category_no"),
+        lambda: broadcast_if_small(with_row_number(categories, ["category"], "category_no")),
     )
     is_train = in_folds(history.schedule.train)
     scaler, (n_train, n_positive) = run_concurrently(

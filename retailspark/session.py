@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 10
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 # Counting distinct orders reuses the partitioning of the order join. Without this setting Spark
 # would rather keep that partitioning than split a hot order.
@@ -81,9 +82,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """A lookup table of short rows, marked for broadcast if it proves small and else left to a shuffle."""
+    """A lookup table, marked for broadcast if it proves small and else left to a shuffle."""
     rows = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS:
+    if rows.num_rows > MAX_BROADCAST_ROWS or rows.nbytes > MAX_BROADCAST_BYTES:
         return lookup
     return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.functions.rules import first_match
+from retailspark.session import broadcast_if_small
 from retailspark.sources.schemas import SCHEMAS, TIME
 
 
@@ -70,7 +71,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
             F.array(*[F.array_position("names", name).cast("int") for name in schema]).alias("positions"),
         )
     )
-    split = lines.where(F.col("line_no") > 1).join(layouts, "file_name")
+    split = lines.where(F.col("line_no") > 1).join(broadcast_if_small(layouts), "file_name")
     split = split.withColumn("fields", _raw_fields(F.col("line_text")))
     picked = split.withColumns(
         {name: F.try_element_at("fields", F.col("positions")[index]) for index, name in enumerate(schema)}

@@ -25,13 +25,17 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.partition_column = partition_column
+        self._claim = f"{path}_change/claimed"
         self._staged = f"{path}_change/rows"
         self._pending = f"{path}_change/pending.json"
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Create the table with ``rows``, or empty, unless an earlier run has done so."""
+        """Create the table with ``rows``, or empty, unless an earlier run has done so. Foreign data is refused."""
         if files.exists(self.spark, self._pending):
             return
+        if files.exists(self.spark, self.path) and not files.exists(self.spark, self._claim):
+            raise FileExistsError(f"'{self.path}' already holds something else.")
+        files.write_note(self.spark, self._claim, "")
         if rows is None:
             files.write_note(self.spark, f"{self.path}/_SUCCESS", "")
         else:

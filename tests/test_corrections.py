@@ -66,3 +66,11 @@ def test_a_refresh_rewrites_only_the_months_that_an_order_entered_or_left(spark,
     moved_back = {"update_id": 3, "order_id": 2, "order_date": datetime(2024, 2, 5)}
     datasets.add_file(three_orders, "order_updates", [moved_back])
     assert refresh() == ({"2024-01": 1, "2024-02": 2, "2024-03": 3}, january_files)
+
+
+def test_a_folder_with_other_data_is_left_alone(spark, three_orders, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        corrections.orders_upsert(spark, three_orders, str(tmp_path))
+    assert (tmp_path / "orders" / "notes.txt").read_text() == "keep me"
