@@ -14,6 +14,8 @@ Value = Column | str
 
 # Computed ratios are compared at this many decimals, so that rounding noise cannot break a tie.
 TIE_DECIMALS = 9
+# Smaller magnitudes are rounding noise.
+NEGLIGIBLE = 1e-9
 
 
 def as_column(value: Value) -> Column:
@@ -83,6 +85,11 @@ def tie_rounded(value: Value) -> Column:
     return F.round(value, TIE_DECIMALS)
 
 
+def denoised(name: str) -> Column:
+    """A double column with rounding noise, such as the sine of pi, shown as the 0 that it stands for."""
+    return F.expr(f"if(abs(`{name}`) < {NEGLIGIBLE}, 0D, `{name}`)")
+
+
 def sigmoid(log_odds: Value) -> Column:
     """The probability that belongs to the log odds."""
     return 1 / (1 + F.exp(-as_column(log_odds)))

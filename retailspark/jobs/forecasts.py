@@ -23,12 +23,13 @@ from retailspark.models.kernels.linear import fit_lasso, fit_ridge
 from retailspark.models.kernels.trees import UNLIMITED_DEPTH
 from retailspark.models.training import random_settings
 from retailspark.operators import series
+from retailspark.operators.frames import small_table
 from retailspark.operators.regression_metrics import error_metrics, with_best_model_flag, worst_days
 from retailspark.operators.series import BASELINES, BASIC_FEATURES, EXTENDED_FEATURES, TARGETS
 from retailspark.plans.store_models import RIDGE_ALPHAS
 from retailspark.session import materialize, spread
 from retailspark.sources.catalog import Catalog, Folders
-from retailspark.sources.reports import Reports, small_table
+from retailspark.sources.reports import Reports
 
 SERIES = ("target",)
 PREDICTION_COLUMNS = ("target", "model", "order_day", "actual", "predicted", "error", "is_best")

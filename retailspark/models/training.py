@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from retailspark.functions.numeric import as_double
 from retailspark.models.encoding import Encoder, balanced_weight
+from retailspark.operators.frames import small_table
 from retailspark.session import materialize, run_concurrently
-from retailspark.sources.reports import small_table
 
 SEED = 42
 

@@ -91,7 +91,7 @@ def main_lines(items: DataFrame) -> DataFrame:
 def delivery_inputs(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, trips: DataFrame
 ) -> DataFrame:
-    """The late flag and the unfilled features of ``orders``, which are distinct and may be a stream."""
+    """The late flag and the unfilled features of ``orders``, which have to be distinct."""
     joined = (
         orders.join(main_lines(items), "order_id", "left")
         .join(trips.groupBy("order_id").agg(F.max("distance_km").alias("distance_km")), "order_id", "left")

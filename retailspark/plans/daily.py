@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailspark.operators import series
+from retailspark.operators.frames import without_noise
 from retailspark.operators.regression_metrics import (
     error_metrics,
     with_best_model_flag,
@@ -35,7 +36,7 @@ def store_lag_features(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def store_rolling_features(spark: SparkSession, inputs: Folders) -> DataFrame:
     """32 calendar, lag, rolling and expanding features for each store's daily revenue and order count."""
-    return series.extended_features(read_store_series(spark, inputs), STORE)
+    return without_noise(series.extended_features(read_store_series(spark, inputs), STORE))
 
 
 def store_baseline_forecasts(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -46,13 +47,13 @@ def store_baseline_forecasts(spark: SparkSession, inputs: Folders) -> DataFrame:
 def store_forecast_metrics(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Error metrics of the five baselines for each store and target, with the best one marked."""
     metrics = error_metrics(_baseline_predictions(spark, inputs), [*STORE_SERIES, "model"])
-    return with_lowest_mae_flag(metrics, STORE_SERIES, list(series.BASELINES))
+    return with_lowest_mae_flag(without_noise(metrics), STORE_SERIES, list(series.BASELINES))
 
 
 def store_top_error_days(spark: SparkSession, inputs: Folders) -> DataFrame:
     """The ten days on which each store's best baseline was furthest off."""
     flagged = with_best_model_flag(_baseline_predictions(spark, inputs), STORE_SERIES, list(series.BASELINES))
-    return worst_days(flagged, STORE_SERIES)
+    return without_noise(worst_days(flagged, STORE_SERIES))
 
 
 def store_recursive_average(spark: SparkSession, inputs: Folders) -> DataFrame:

@@ -12,6 +12,7 @@ from retailspark.models.encoding import Scaler, balanced_weight
 from retailspark.operators import folds
 from retailspark.operators.classification_metrics import lift_at_cuts, ranking_quality
 from retailspark.operators.folds import FOLD_MONTHS, HISTORY_FEATURES, LABEL, OUTCOMES, FoldSchedule, in_folds
+from retailspark.operators.frames import without_noise
 from retailspark.operators.orders import UNKNOWN
 from retailspark.operators.products import priced_catalogue
 from retailspark.operators.ranking import with_row_number
@@ -73,7 +74,7 @@ def rolling_cutoff_features(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def recent_momentum_features(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Every product's last 1, 3 and 6 months, its momentum and the season at each cutoff."""
-    return ProductHistory.read(spark, inputs).fold_rows(*folds.MOMENTUM_FEATURES)
+    return without_noise(ProductHistory.read(spark, inputs).fold_rows(*folds.MOMENTUM_FEATURES))
 
 
 def future_performance_labels(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -113,7 +114,7 @@ def product_training_matrix(spark: SparkSession, inputs: Folders) -> DataFrame:
         lambda: Scaler.fit(rows.where(is_train), HISTORY_FEATURES),
         lambda: rows.where(is_train).agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first(),
     )
-    return (
+    return without_noise(
         rows.where(F.lit(n_train > 0))
         .join(numbered, "category")
         .select(

@@ -22,13 +22,13 @@ from retailspark.models.neighbours import NearestNeighbours
 from retailspark.models.training import Fitted, Settings, TrainingSet, importance_table
 from retailspark.operators.classification_metrics import RECOMMENDATION_THRESHOLD
 from retailspark.operators.folds import FOLD_MONTHS, HISTORY_FEATURES, LABEL, FoldSchedule, in_folds
-from retailspark.operators.profiling import union_all
+from retailspark.operators.frames import small_table, union_all
 from retailspark.operators.ranking import with_row_number
 from retailspark.operators.regression_metrics import error_metrics
 from retailspark.plans.folds import FOLD_KEY, ProductHistory
 from retailspark.session import map_concurrently, materialize
 from retailspark.sources.catalog import Folders
-from retailspark.sources.reports import Reports, small_table
+from retailspark.sources.reports import Reports
 
 # The settings selected for everyday use.
 SELECTED_FOREST = {"n_trees": 300, "max_depth": 12, "min_leaf": 5, "max_features": "log2"}

@@ -14,6 +14,7 @@ from retailspark.models.kernels.boosting import fit_boosted
 from retailspark.models.kernels.forest import fit_forests
 from retailspark.models.kernels.linear import fit_lasso, fit_ridge
 from retailspark.operators import series
+from retailspark.operators.frames import without_noise
 from retailspark.operators.ranking import with_best_flag
 from retailspark.operators.series import BASIC_FEATURES, EXTENDED_FEATURES
 from retailspark.plans.daily import STORE, STORE_SERIES, read_store_series, store_lag_features, store_rolling_features
@@ -34,7 +35,7 @@ FORECASTERS = {
 def store_ridge_forecast(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Predict each store's test days one day ahead by ridge regression on the nine basic features."""
     predictions = _backtest(store_lag_features(spark, inputs), BASIC_FEATURES, "ridge")
-    return predictions.select(*STORE_SERIES, "order_day", "actual", "predicted")
+    return without_noise(predictions.select(*STORE_SERIES, "order_day", "actual", "predicted"))
 
 
 def store_ridge_tuning(spark: SparkSession, inputs: Folders) -> DataFrame:

@@ -31,6 +31,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
     file_system, location = _resolve(spark, path)

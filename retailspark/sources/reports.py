@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from retailspark.session import map_concurrently, output_folder
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with outer spaces, line breaks inside text and microseconds left as they are.
 CSV_DIALECT = {
     "header": True,
@@ -65,12 +66,6 @@ class Reports:
     def _write(self, tables: Mapping[str, DataFrame], file_format: str, options: Mapping) -> None:
         def write(name: str) -> None:
             tables[name].write.format(file_format).mode("overwrite").options(**options).save(self.path(name))
+            logger.info("Wrote %s", self.path(name))
 
         map_concurrently(self.spark, write, tables)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of facts about a run, such as its models' settings, whose size Spark knows."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

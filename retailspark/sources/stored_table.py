@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,15 +37,16 @@ class StoredTable:
             raise FileExistsError(f"'{self.path}' already holds something else.")
         files.write_note(self.spark, self._claim, "")
         if rows is None:
-            files.write_note(self.spark, f"{self.path}/_SUCCESS", "")
+            files.make_folder(self.spark, self.path)
         else:
             self._write_partitions(rows, "static")
         files.write_note(self.spark, self._pending, "[]")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions."""
         self._finish_pending_change()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return rows if partitions is None else rows.where(F.col(self.partition_column).isin(list(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
@@ -59,26 +60,14 @@ class StoredTable:
             files.write_note(self.spark, self._pending, json.dumps(list(partitions)))
             self._finish_pending_change()
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        partitions: Sequence[str] | None = None,
-        keep: Column | None = None,
-    ) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], partitions: Sequence[str] | None = None) -> None:
         """Replace the rows that share ``keys`` with ``changes`` and add the others.
 
         ``partitions`` is needed only when a row may move: it then lists the old and the new ones.
-        A changed row that fails ``keep`` leaves the table.
         """
         partitions = self.partitions_of(changes) if partitions is None else partitions
-        unchanged = (
-            self.read()
-            .where(F.col(self.partition_column).isin(*partitions))
-            .join(changes.select(*keys), list(keys), "left_anti")
-        )
-        arriving = changes if keep is None else changes.where(keep)
-        self.replace_partitions(partitions, unchanged.unionByName(arriving.select(*self.schema.names)))
+        unchanged = self.read(partitions).join(changes.select(*keys), list(keys), "left_anti")
+        self.replace_partitions(partitions, unchanged.unionByName(changes.select(*self.schema.names)))
 
     def _finish_pending_change(self) -> None:
         try:

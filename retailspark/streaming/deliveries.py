@@ -18,7 +18,12 @@ from retailspark.plans import delivery
 from retailspark.session import output_folder
 from retailspark.sources import files
 from retailspark.sources.catalog import Catalog, Folders
-from retailspark.streaming.runner import append_rows, first_copies
+from retailspark.streaming.runner import Batch, append_rows, first_copies, for_each_batch
+
+_SCORED_SCHEMA = """
+    order_id bigint, delayed int, delay_risk_score double, delay_risk_level string,
+    high_cutoff double, medium_cutoff double
+"""
 
 
 @dataclass(frozen=True)
@@ -89,6 +94,14 @@ def stream_delay_risk_scores(
     catalog = Catalog(spark, inputs, delivery.DELIVERY_TABLES)
     folder = output_folder(spark, output, "delay_risk_scores")
     model = DelayRiskModel.load_or_fit(catalog, f"{folder}/model")
-    arriving = first_copies(catalog.stream("shop_orders", files_per_batch), "order_id")
-    described = delivery_inputs(arriving, *[catalog[name] for name in delivery.LOOKUP_TABLES])
-    return append_rows(model.score(described), folder, "scored_orders")
+    table = f"{folder}/scored_orders"
+    files.make_folder(spark, table)
+
+    def apply(batch: Batch) -> None:
+        items, trips = batch.narrow(catalog["order_items"]), batch.narrow(catalog["deliveries"])
+        described = delivery_inputs(batch.rows, items, catalog["products"], catalog["customer_profiles"], trips)
+        # Each batch has a partition of its own, which a replay fills again rather than adds to.
+        model.score(described).write.mode("overwrite").parquet(f"{table}/batch={batch.number}")
+
+    for_each_batch(first_copies(catalog.stream("shop_orders", files_per_batch), "order_id"), folder, apply)
+    return spark.read.schema(_SCORED_SCHEMA).parquet(table).drop("batch")

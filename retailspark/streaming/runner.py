@@ -8,13 +8,18 @@ history, and is kept on disk by RocksDB and checkpointed beside the output.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from retailspark.session import materialize
+# A batch of at most this many rows has its order ids broadcast.
+SMALL_BATCH_ROWS = 500_000
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +30,22 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
+
+class Batch(NamedTuple):
+    """One micro-batch. A replayed batch has the same number and rows as the first time."""
+
+    number: int
+    rows: DataFrame
+    n_rows: int
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """For a small batch, only the rows of its orders, so that a large table is scanned but not shuffled."""
+        if self.n_rows > SMALL_BATCH_ROWS:
+            return table
+        return table.join(F.broadcast(self.rows.select("order_id")), "order_id", "left_semi")
+
 
 def first_copies(rows: DataFrame, *key: str) -> DataFrame:
     """Each row of a stream once, given that rows with the same ``key`` are copies.
@@ -40,13 +61,20 @@ def first_copies(rows: DataFrame, *key: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))
 
 
-def apply_changes(totals: DataFrame, folder: str, apply: Callable[[DataFrame], None]) -> None:
-    """Hand the new totals of the keys that each batch changed to ``apply``.
+def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[Batch], None], output_mode: str = "append") -> None:
+    """Hand each micro-batch to ``apply``, which has to tolerate seeing the last one again after a stop.
 
-    They are totals and not increments, so a batch that is replayed after a stop does no harm.
+    Spark does not split hot keys within a stateful stream. So a batch is written out and read back
+    as an ordinary table of known size, and is only then joined with stored tables.
     """
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(materialize(batch)))
-    _catch_up(totals.sparkSession, writer, folder)
+    spark, path, schema = rows.sparkSession, f"{folder}/current_batch", rows.schema
+
+    def stage(batch_rows: DataFrame, number: int) -> None:
+        batch_rows.write.mode("overwrite").parquet(path)
+        staged = spark.read.schema(schema).parquet(path)
+        apply(Batch(number, staged, staged.count()))
+
+    _catch_up(spark, rows.writeStream.outputMode(output_mode).foreachBatch(stage), folder)
 
 
 def append_rows(rows: DataFrame, folder: str, table: str) -> DataFrame:
@@ -57,16 +85,22 @@ def append_rows(rows: DataFrame, folder: str, table: str) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    # A query copies the session's settings as it starts, so the session is left as it was found.
+    with _start_lock, _state_defaults(spark):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session can be left as it was found."""
     unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
     try:
         for key in unset:
             spark.conf.set(key, STATE_DEFAULTS[key])
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailspark.functions.dates import day_of, month_label
 from retailspark.functions.numeric import as_money, zero_if_null
 from retailspark.functions.rules import delayed_flag
 from retailspark.operators.products import with_stock_gaps
 from retailspark.operators.sales import revenue_sum, sales_lines
-from retailspark.session import output_folder
+from retailspark.session import materialize, output_folder
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.stored_table import StoredTable
-from retailspark.streaming.runner import apply_changes, first_copies
+from retailspark.streaming.runner import Batch, first_copies, for_each_batch
 
-ALERT_BUCKETS = 8
-ALERT_COLUMNS = ("product_id", "estimated_net_stock", "stock_shortage_amount", "overstock_amount")
+STOCK_BUCKETS = 8
+
+_SALES_SCHEMA = """
+    product_id bigint, order_month string, monthly_quantity bigint, monthly_revenue decimal(18,2),
+    monthly_order_lines bigint, monthly_orders bigint, last_batch bigint
+"""
+_STOCK_SCHEMA = "product_id bigint, bucket string, estimated_net_stock bigint, last_batch bigint"
 
 
 def stream_store_daily_totals(
@@ -41,7 +47,11 @@ def stream_store_daily_totals(
         )
         .withColumn("order_month", month_label("order_day"))
     )
-    return _keep_by_month(totals, ["store_id", "order_day"], output, "store_daily_totals").drop("order_month")
+    folder = output_folder(spark, output, "store_daily_totals")
+    table = StoredTable(spark, f"{folder}/store_daily_totals", totals.schema, "order_month")
+    table.create_if_absent()
+    for_each_batch(totals, folder, lambda batch: table.upsert(batch.rows, ["store_id", "order_day"]), "update")
+    return table.read().drop("order_month")
 
 
 def stream_monthly_sales(
@@ -49,7 +59,7 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Keep product-by-month sales current from the stream of order lines; their orders are already stored.
 
-    A stream cannot count distinct values, so the first line of each product and order adds one order.
+    Distinct counts do not add up over batches, so the stream marks the first line of each product and order.
     """
     catalog = Catalog(spark, inputs, ["shop_orders", "order_items"])
     items = catalog.stream("order_items", files_per_batch).where(F.col("product_id").isNotNull())
@@ -57,60 +67,77 @@ def stream_monthly_sales(
     events = items.withColumn("is_line", F.lit(True)).unionByName(
         new_orders.withColumn("is_line", F.lit(False)), allowMissingColumns=True
     )
-    totals = (
-        sales_lines(catalog["shop_orders"], events)
-        .groupBy("product_id", month_label("month").alias("order_month"))
-        .agg(
+    folder = output_folder(spark, output, "monthly_sales")
+    table = StoredTable(spark, f"{folder}/monthly_sales", StructType.fromDDL(_SALES_SCHEMA), "order_month")
+    table.create_if_absent()
+
+    def apply(batch: Batch) -> None:
+        lines = sales_lines(batch.narrow(catalog["shop_orders"]), batch.rows)
+        increments = lines.groupBy("product_id", "month").agg(
             F.sum("quantity").alias("monthly_quantity"),
             revenue_sum().alias("monthly_revenue"),
             F.count_if("is_line").alias("monthly_order_lines"),
             F.count_if(~F.col("is_line")).alias("monthly_orders"),
         )
-    )
-    return _keep_by_month(totals, ["product_id", "order_month"], output, "monthly_sales")
+        _add_once(table, increments.withColumn("order_month", month_label("month")), batch.number)
+
+    for_each_batch(events, folder, apply)
+    return table.read().drop("last_batch")
 
 
 def stream_stock_alerts(
     spark: SparkSession, inputs: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the list of under- and overstocked products current from the streams of receipts and lines.
-
-    A later change to the catalogue shows in a product's alert with its next receipt or sale.
-    """
+    """Keep the list of under- and overstocked products current from the streams of receipts and lines."""
     catalog = Catalog(spark, inputs, ["products", "shop_orders", "order_items", "inventory"])
     usable = zero_if_null("stock_received").cast("bigint") - zero_if_null("damaged_stock")
     received = catalog.stream("inventory", files_per_batch).select("product_id", usable.alias("units"))
-    lines = sales_lines(catalog["shop_orders"], catalog.stream("order_items", files_per_batch))
-    movements = received.unionByName(lines.select("product_id", (-F.col("quantity").cast("bigint")).alias("units")))
-    stock = movements.groupBy("product_id").agg(F.sum("units").alias("estimated_net_stock"))
+    events = received.unionByName(catalog.stream("order_items", files_per_batch), allowMissingColumns=True)
 
-    products = catalog["products"]
     folder = output_folder(spark, output, "stock_alerts")
-    # A product that neither stream ever mentions has no stock, which may already be too little.
-    unstocked = _stock_levels(products.withColumn("estimated_net_stock", F.lit(0).cast("bigint")))
-    table = StoredTable(spark, f"{folder}/stock_alerts", unstocked.schema, "bucket")
-    table.create_if_absent(unstocked.where(_needs_attention()))
-
-    def apply(changed: DataFrame) -> None:
-        table.upsert(_stock_levels(products.join(changed, "product_id")), ["product_id"], keep=_needs_attention())
-
-    apply_changes(stock, folder, apply)
-    return table.read().select(*ALERT_COLUMNS)
-
-
-def _keep_by_month(totals: DataFrame, keys: list[str], output: str | None, name: str) -> DataFrame:
-    spark = totals.sparkSession
-    folder = output_folder(spark, output, name)
-    table = StoredTable(spark, f"{folder}/{name}", totals.schema, "order_month")
-    table.create_if_absent()
-    apply_changes(totals, folder, lambda changed: table.upsert(changed, keys))
-    return table.read()
-
-
-def _stock_levels(products: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(ALERT_BUCKETS)).cast("string")
-    return with_stock_gaps(products).select(*ALERT_COLUMNS, bucket.alias("bucket"))
+    stock = StoredTable(spark, f"{folder}/net_stock", StructType.fromDDL(_STOCK_SCHEMA), "bucket")
+    stock.create_if_absent()
+    initial_alerts = _alerts(catalog["products"], stock.read())
+    alerts = StoredTable(spark, f"{folder}/stock_alerts", initial_alerts.schema, "bucket")
+    alerts.create_if_absent(initial_alerts)
+
+    def apply(batch: Batch) -> None:
+        # Receipts have no order, so they drop out of the join and are added as they are.
+        sold = sales_lines(batch.narrow(catalog["shop_orders"]), batch.rows)
+        movements = sold.select("product_id", (-F.col("quantity").cast("bigint")).alias("units")).unionByName(
+            batch.rows.where(F.col("units").isNotNull()).select("product_id", "units")
+        )
+        increments = movements.groupBy("product_id").agg(F.sum("units").alias("estimated_net_stock"))
+        _add_once(stock, increments.withColumn("bucket", _bucket()), batch.number)
+        alerts.replace_partitions(list(map(str, range(STOCK_BUCKETS))), _alerts(catalog["products"], stock.read()))
+
+    for_each_batch(events, folder, apply)
+    return alerts.read().drop("bucket")
+
+
+def _add_once(table: StoredTable, increments: DataFrame, batch_number: int) -> None:
+    """Add a batch's increments to a table's figures per product, unless the table shows that it has them."""
+    increments = materialize(increments.withColumn("last_batch", F.lit(batch_number)).select(*table.schema.names))
+    partitions = table.partitions_of(increments)
+    stored = table.read(partitions)
+    if not stored.where(F.col("last_batch") >= batch_number).isEmpty():
+        return
+    key = ["product_id", table.partition_column]
+    merged = [
+        (F.max if field.name == "last_batch" else F.sum)(field.name).cast(field.dataType).alias(field.name)
+        for field in table.schema
+        if field.name not in key
+    ]
+    table.replace_partitions(partitions, stored.unionByName(increments).groupBy(*key).agg(*merged))
+
+
+def _alerts(products: DataFrame, stock: DataFrame) -> DataFrame:
+    """A product that neither stream has mentioned has no stock, which may already be too little."""
+    levels = with_stock_gaps(products.join(stock, "product_id", "left").fillna(0, ["estimated_net_stock"]))
+    return levels.where("stock_shortage_amount > 0 OR overstock_amount > 0").select(
+        "product_id", "estimated_net_stock", "stock_shortage_amount", "overstock_amount", _bucket().alias("bucket")
+    )
 
 
-def _needs_attention() -> Column:
-    return (F.col("stock_shortage_amount") > 0) | (F.col("overstock_amount") > 0)
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(STOCK_BUCKETS)).cast("string")

@@ -1,6 +1,7 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from retailspark.plans.delivery_sql import DELIVERY_FEATURES
 from retailspark.session import build_session
 from tests import datasets
-from tests.support import sql_frame
+from tests.support import changed_settings, sql_frame
 
 
 @pytest.fixture(scope="session")
@@ -66,16 +67,5 @@ def delivery_rows(small):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(options):
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda options: changes.enter_context(changed_settings(spark, options))

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB statements and with brute-force calculations."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,25 @@ import pyarrow as pa
 
 from retailspark.sources.schemas import SCHEMAS
 
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def changed_settings(spark, options):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def run_sql(statement, folder):
     """The result of a DuckDB statement over the tables in ``folder``, as an Arrow table."""

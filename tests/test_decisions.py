@@ -5,10 +5,10 @@ import pytest
 
 from retailspark.jobs import decisions
 from retailspark.models import clustering
+from retailspark.operators.frames import small_table
 from retailspark.plans import clusters
 from retailspark.plans.inventory_sql import INVENTORY_DECISIONS
 from retailspark.plans.portfolio_sql import PORTFOLIO_DECISIONS
-from retailspark.sources.reports import small_table
 from tests import brute_force, datasets
 from tests.support import assert_matches_sql, fetch, read_report, sql_frame
 

@@ -6,18 +6,17 @@ import pytest
 
 from retailspark import cli, session
 from retailspark.operators.orders import order_master
-from retailspark.operators.sales import monthly_sales
+from retailspark.operators.sales import monthly_sales, sales_lines
 from retailspark.plans import daily, folds, sales
 from retailspark.plans.delivery import DELIVERY_TABLES
 from retailspark.sources.catalog import Catalog
-from tests.support import read_report
+from tests.support import MANY_TASKS, NO_BROADCASTS, read_report
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    **MANY_TASKS,
 }
 
 
@@ -36,7 +35,7 @@ def final_plan(capsys):
 def test_a_hot_order_is_split_in_the_sales_join(spark, awkward, settings, final_plan):
     settings(NO_BROADCASTS | TINY_SKEW_LIMITS)
     catalog = Catalog(spark, awkward)
-    lines = sales.sales_lines(catalog["shop_orders"], catalog["order_items"].repartition(8))
+    lines = sales_lines(catalog["shop_orders"], catalog["order_items"].repartition(8))
     assert "skew=true" in final_plan(monthly_sales(lines))
 
 

@@ -8,11 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from retailspark import session
+from retailspark.operators.frames import small_table
 from retailspark.operators.ranking import Distribution, with_row_number, with_running_totals
-from retailspark.sources.reports import small_table
-from tests.support import fetch
-
-MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import MANY_TASKS, fetch
 
 tied_rows = st.lists(st.tuples(st.sampled_from("aab"), st.integers(-3, 3)), min_size=1, max_size=60)
 few_examples = hypothesis_settings(
@@ -27,7 +25,7 @@ def numbered(spark, rows):
 @few_examples
 @given(rows=tied_rows)
 def test_running_totals_match_a_cumulative_sum(spark, settings, rows):
-    settings(MANY_SLICES)
+    settings(MANY_TASKS)
     found = fetch(with_running_totals(numbered(spark, rows), [F.desc("amount"), "key"], {"sum": "amount"}, ["shop"]))
     found = found.sort_values(["amount", "key"], ascending=[False, True])
     assert list(found["sum"]) == list(found.groupby("shop").amount.cumsum())
@@ -37,7 +35,7 @@ def test_running_totals_match_a_cumulative_sum(spark, settings, rows):
 @few_examples
 @given(rows=tied_rows)
 def test_quantiles_and_percentiles_match_pandas(spark, settings, rows):
-    settings(MANY_SLICES)
+    settings(MANY_TASKS)
     frame = numbered(spark, rows)
     distribution = Distribution(frame, {"amount": "amount"}, ["shop"])
     ranked = fetch(distribution.with_percentile(frame, "amount", "percentile"))
@@ -60,7 +58,7 @@ def test_quantiles_interpolate_and_skip_empty_measures(spark):
 
 
 def test_a_group_of_equal_values_is_shared_out_over_tasks(spark, settings):
-    settings(MANY_SLICES)
+    settings(MANY_TASKS)
     tied = spark.range(40_000).withColumns({"shop": F.lit("a"), "amount": F.lit(1)})
     found = fetch(with_row_number(tied, ["amount", "id"], "place", ["shop"]).withColumn("task", F.spark_partition_id()))
     assert (found.place == found.id + 1).all()
@@ -68,7 +66,7 @@ def test_a_group_of_equal_values_is_shared_out_over_tasks(spark, settings):
 
 
 def test_offsets_that_are_too_many_to_broadcast_are_joined(spark, settings, monkeypatch):
-    settings(MANY_SLICES)
+    settings(MANY_TASKS)
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
     found = fetch(with_row_number(spark.range(900).withColumn("shop", F.col("id") % 30), ["id"], "place", ["shop"]))
     assert len(found) == 900

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from retailspark.plans import delivery, sales_sql
 from retailspark.sources.catalog import Catalog
 from retailspark.sources.stored_table import StoredTable
-from retailspark.streaming import deliveries, deliveries_sql, totals, totals_sql
+from retailspark.streaming import deliveries, deliveries_sql, runner, totals, totals_sql
 from tests import datasets
 from tests.support import assert_matches_sql, assert_same_rows, fetch, roc_auc
 
@@ -17,6 +17,7 @@ STREAMS = [
     (totals.stream_stock_alerts, totals_sql.STOCK_ALERTS, ["order_items", "inventory"]),
     (deliveries.stream_order_deliveries, deliveries_sql.DELIVERED_ORDERS, ["shop_orders", "deliveries"]),
 ]
+STREAM_NAMES = [stream.__name__ for stream, _, _ in STREAMS]
 
 
 @pytest.fixture(autouse=True)
@@ -37,7 +38,7 @@ def first_third(folder, streamed):
     return add_the_rest
 
 
-@pytest.mark.parametrize(("stream", "statement", "streamed"), STREAMS, ids=[entry[0].__name__ for entry in STREAMS])
+@pytest.mark.parametrize(("stream", "statement", "streamed"), STREAMS, ids=STREAM_NAMES)
 def test_resuming_with_later_files(spark, tmp_path, stream, statement, streamed):
     inputs, output = f"{tmp_path}/in", f"{tmp_path}/out"
     add_the_rest = first_third(inputs, streamed)
@@ -47,18 +48,19 @@ def test_resuming_with_later_files(spark, tmp_path, stream, statement, streamed)
     assert_matches_sql(stream(spark, inputs, output), statement, inputs)
 
 
-def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward, tmp_path, monkeypatch):
-    upsert = StoredTable.upsert
+@pytest.mark.parametrize(("stream", "statement"), [entry[:2] for entry in STREAMS[:3]], ids=STREAM_NAMES[:3])
+def test_a_stored_but_uncommitted_batch_counts_once(spark, awkward, tmp_path, monkeypatch, stream, statement):
+    replace_partitions = StoredTable.replace_partitions
 
     def store_then_stop(*arguments):
-        upsert(*arguments)
+        replace_partitions(*arguments)
         raise InterruptedError
 
+    monkeypatch.setattr(runner, "SMALL_BATCH_ROWS", 0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "upsert", store_then_stop)
-        totals.stream_store_daily_totals(spark, awkward, str(tmp_path))
-    resumed = totals.stream_store_daily_totals(spark, awkward, str(tmp_path))
-    assert_matches_sql(resumed, totals_sql.STORE_DAILY_TOTALS, awkward)
+        patch.setattr(StoredTable, "replace_partitions", store_then_stop)
+        stream(spark, awkward, str(tmp_path))
+    assert_matches_sql(stream(spark, awkward, str(tmp_path)), statement, awkward)
 
 
 def test_later_orders_are_scored_once_by_the_saved_model(spark, tmp_path):
