@@ -71,13 +71,13 @@ class LabelledFolds:
         return self._split(self.schedule.train, self.schedule.test, label)
 
     def validation_splits(self) -> list[Split]:
-        """Each validation fold, with only the folds before it to learn from; none without products."""
+        """Each validation fold, with only the folds before it to learn from, if those hold both classes."""
         splits = map_concurrently(
             self.rows.sparkSession,
             lambda fold: self._split(self.schedule.before(fold), range(fold, fold + 1), LABEL),
             self.schedule.validation,
         )
-        return [split for split in splits if split.train.n_rows]
+        return [split for split in splits if split.train.has_both_classes]
 
     def _split(self, earlier: range, later: range, label: str) -> Split:
         train = self.training_set(earlier, label)

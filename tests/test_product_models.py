@@ -7,7 +7,7 @@ from retailspark.operators.folds import HISTORY_FEATURES, LABEL, FoldSchedule
 from retailspark.plans import product_models
 from retailspark.plans.folds_sql import FUTURE_PERFORMANCE_LABELS, PRODUCT_TRAINING_MATRIX
 from retailspark.plans.sales_sql import MONTHLY_SALES_PANEL
-from tests import brute_force
+from tests import brute_force, datasets
 from tests.brute_force import product_features
 from tests.support import f1_score, fetch, read_report, roc_auc, sql_frame
 
@@ -150,3 +150,8 @@ def test_revenue_models_beat_the_training_mean(spark, small, tmp_path):
 )
 def test_without_training_folds_there_are_no_rows(spark, ten_months, query):
     assert query(spark, ten_months).collect() == []
+
+
+def test_a_single_class_leaves_nothing_to_tune(spark, tmp_path):
+    one_product = datasets.awkward_tables() | {"products": [{"product_id": datasets.HOT_PRODUCT}]}
+    assert product_models.logistic_fold_tuning(spark, datasets.write_tables(tmp_path, **one_product)).collect() == []
