@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from retailspark.jobs import classifiers, decisions, delivery_risk, forecasts, master_table
 from retailspark.plans import clusters, corrections, delivery, evaluation, loading, product_models, sales
 from retailspark.session import build_session
 from retailspark.sources.catalog import MissingTableError
+from retailspark.sources.reports import Reports
 from retailspark.sources.schemas import MissingColumnError
 from retailspark.streaming import deliveries, totals
 
@@ -55,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("retailspark").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
-        JOBS[options.job](spark, options.input, options.output)
+        options.job(spark, options.input, options.output)
     except (MissingTableError, MissingColumnError) as problem:
         parser.exit(1, f"{problem}\n")
 
@@ -68,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", type=_job, metavar="JOB", help="a job below, or a query such as portfolio.abc_classes")
     parser.add_argument("--input", nargs="+", required=True, metavar="FOLDER", help="searched in order for each table")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="where the job writes its tables")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
@@ -76,6 +81,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _job(name: str) -> Callable[[SparkSession, Sequence[str], str], object]:
+    """The named job, or one that writes the result of the query ``<module>.<function>`` as CSV."""
+    if name in JOBS:
+        return JOBS[name]
+    try:
+        query = pkgutil.resolve_name(f"retailspark.plans.{name}")
+    except (AttributeError, ValueError):
+        query = None
+    if not inspect.isfunction(query) or list(inspect.signature(query).parameters)[:2] != ["spark", "inputs"]:
+        raise argparse.ArgumentTypeError(f"'{name}' is neither a job nor a query; see --help")
+
+    def export(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+        Reports(spark, output, query.__name__).write_csv({query.__name__: query(spark, inputs)})
+
+    return export
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

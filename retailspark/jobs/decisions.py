@@ -29,7 +29,7 @@ _ATTRIBUTES = (
 )
 _SALES = ("total_quantity_sold", "total_revenue", "estimated_profit")
 _DEMAND = ("mean_monthly_demand", "std_monthly_demand", "demand_cv")
-_VERDICTS = (
+_DECISIONS = (
     "abc_class",
     "xyz_class",
     "priority_score",
@@ -46,7 +46,7 @@ PORTFOLIO_COLUMNS = (
     *_DEMAND,
     "active_months",
     "sales_frequency_score",
-    *_VERDICTS,
+    *_DECISIONS,
 )
 INVENTORY_COLUMNS = (
     *_ATTRIBUTES,
@@ -60,7 +60,7 @@ INVENTORY_COLUMNS = (
     "estimated_net_stock",
     "stock_shortage_amount",
     "overstock_amount",
-    *_VERDICTS,
+    *_DECISIONS,
 )
 
 

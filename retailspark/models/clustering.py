@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailspark.functions.numeric import double_array
-from retailspark.models.passes import matrix, sum_over_rows
+from retailspark.models.passes import Passes, matrix
 from retailspark.models.training import SEED
-from retailspark.session import materialize, spread
+from retailspark.session import broadcast_if_small, spread
 
 START_BLOCK_ROWS = 4_096
 # A start has converged when its centres move less than this, in summed squared distance.
@@ -37,14 +36,14 @@ def fit_kmeans(
     """Per number of clusters, the centres of the start with the lowest sum of squared distances."""
     runs = _starting_centres(points, n_points, cluster_counts, n_starts, max_iterations)
     costs, moving = np.zeros(len(runs)), list(range(len(runs)))
-    features = points.select("features")
-    for _ in range(max_iterations):
-        for run, sums in zip(list(moving), _sums_by_run(features, [runs[run] for run in moving])):
-            before, runs[run], costs[run] = runs[run], _moved_centres(runs[run], sums), sums[:, -1].sum()
-            if ((runs[run] - before) ** 2).sum() <= CENTRE_TOLERANCE:
-                moving.remove(run)
-        if not moving:
-            break
+    with Passes(points.select("features")) as features:
+        for _ in range(max_iterations):
+            for run, sums in zip(list(moving), _sums_by_run(features, [runs[run] for run in moving])):
+                before, runs[run], costs[run] = runs[run], _moved_centres(runs[run], sums), sums[:, -1].sum()
+                if ((runs[run] - before) ** 2).sum() <= CENTRE_TOLERANCE:
+                    moving.remove(run)
+            if not moving:
+                break
     cheapest_first = [runs[run] for run in costs.argsort(kind="stable")]
     return {k: next(centres for centres in cheapest_first if len(centres) == k) for k in cluster_counts}
 
@@ -52,15 +51,12 @@ def fit_kmeans(
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number of the centre that lies closest to ``features``."""
 
-    def squared_distance(centre: Column) -> Column:
-        gaps = F.zip_with("features", centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+    def squared_distance(centre: np.ndarray) -> Column:
+        gaps = [f"(features[{index}] - {value!r}D)" for index, value in enumerate(centre.tolist())]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)).alias("distance")
 
-    numbered = F.transform(
-        F.array(*map(double_array, centres)),
-        lambda centre, number: F.struct(squared_distance(centre).alias("distance"), number.alias("number")),
-    )
-    return F.array_min(numbered).number
+    numbered = [F.struct(squared_distance(one), F.lit(number).alias("number")) for number, one in enumerate(centres)]
+    return F.least(*numbered).number
 
 
 def silhouettes(labelled: DataFrame) -> DataFrame:
@@ -70,13 +66,14 @@ def silhouettes(labelled: DataFrame) -> DataFrame:
     The panels differ from block to block, so their errors cancel in the mean. A labelling with a
     single label has null silhouettes.
     """
-    sizes = materialize(labelled.groupBy("labelling", "label").count())
-    n_points = sizes.groupBy("labelling").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] or 1
+    sizes = broadcast_if_small(labelled.groupBy("labelling", "label").count())
+    counts = sizes.collect()
+    n_points = sum(size["count"] for size in counts if size.labelling == counts[0].labelling) or 1
     n_blocks = max(min(math.ceil(n_points / PANEL_ROWS), SILHOUETTE_BLOCKS), n_points // MAX_SILHOUETTE_BLOCK_ROWS)
     n_panels = F.greatest(F.floor(F.col("count") / PANEL_ROWS), F.lit(1))
     scored = labelled.withColumns({"block": F.pmod("row_id", F.lit(n_blocks)), "in_panel": F.lit(False)})
     panels = (
-        labelled.join(F.broadcast(sizes), ["labelling", "label"])
+        labelled.join(sizes, ["labelling", "label"])
         .withColumn("panel", F.pmod(F.xxhash64("row_id"), n_panels))
         .where(F.col("panel") < n_blocks)
         .withColumn("block", F.explode(F.sequence("panel", F.lit(n_blocks - 1), n_panels)))
@@ -118,12 +115,12 @@ def _kmeans_on_block(features: np.ndarray, k: int, max_iterations: int, rng: np.
     return centres
 
 
-def _sums_by_run(features: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _sums_by_run(features: Passes, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
     def statistic(batch: pa.RecordBatch) -> np.ndarray:
         return np.vstack([_cluster_sums(matrix(batch["features"]), centres) for centres in runs])
 
     ends = np.cumsum([len(centres) for centres in runs])
-    return np.split(sum_over_rows(features, statistic).reshape(ends[-1], -1), ends[:-1])
+    return np.split(features.sum(statistic).reshape(ends[-1], -1), ends[:-1])
 
 
 def _cluster_sums(features: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ SEARCH_GRIDS = {
 
 
 class Split(NamedTuple):
-    """Rows to fit on, and later rows to judge: those have their key, ``actual`` and ``features``."""
+    """Rows to fit on, and later rows to evaluate: those have their key, ``actual`` and ``features``."""
 
     train: TrainingSet
     held_out: DataFrame
@@ -101,18 +101,18 @@ def candidates(family: str) -> list[Settings]:
 
 
 def search(family: str, splits: Sequence[Split]) -> list[Trial]:
-    """Fit and judge all of a family's candidates on every split; without splits there is nothing to judge."""
+    """Fit and evaluate all of a family's candidates on every split; without splits there is nothing to evaluate."""
     if not splits:
         return []
     settings = candidates(family)
 
-    def judge(split: Split) -> list[Row]:
+    def evaluate(split: Split) -> list[Row]:
         scored = CLASSIFIERS[family](split.train, settings).score(split.held_out)
         sweep = sweep_thresholds(scored.withColumnRenamed("score", "probability"), ["trial"])
         sweep = sweep.withColumn("is_default", F.col("threshold_pct") == DEFAULT_THRESHOLD_PCT)
         return sweep.where("is_default OR is_best").collect()
 
-    sweeps = map_concurrently(splits[0].held_out.sparkSession, judge, splits)
+    sweeps = map_concurrently(splits[0].held_out.sparkSession, evaluate, splits)
     f1 = [{cut.trial: cut.f1 for cut in sweep if cut.is_default} for sweep in sweeps]
     best_cuts = {cut.trial: cut for cut in sweeps[-1] if cut.is_best}
     return [Trial(one, [scores[number] for scores in f1], best_cuts[number]) for number, one in enumerate(settings)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # At most this many partial sums leave the cluster after a pass.
 MAX_PARTIAL_SUMS = 32
@@ -23,25 +25,51 @@ def array_column(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def sum_over_rows(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """One pass over stored rows: the sum of a fixed-size statistic of each batch. It comes back flat.
+class Passes:
+    """Repeated passes over stored rows, each of which sums a statistic of fixed size.
 
-    Each task adds up its own batches, and the sums of many tasks are added up by a few more.
+    Within the ``with`` block the rows stay on the executors as ready-made Arrow batches, so that only
+    the first pass reads and converts them. Batches that are lost are made again from the stored rows.
     """
-    sums = _add_up(rows, statistic)
-    if rows.rdd.getNumPartitions() > MAX_PARTIAL_SUMS:
-        sums = _add_up(sums.repartition(MAX_PARTIAL_SUMS), _total_of_sums)
-    return sum(np.frombuffer(row.total) for row in sums.collect())
 
+    def __init__(self, rows: DataFrame):
+        # Spark shares the cache of equal plans; the tag keeps one fit from releasing that of another.
+        self._packed = rows.mapInArrow(_pack, "batch binary").withColumn("tag", F.lit(uuid.uuid4().hex))
+        self._n_partitions = rows.rdd.getNumPartitions()
 
-def _add_up(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(statistic(batch) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+    def __enter__(self) -> Passes:
+        self._packed.persist()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._packed.unpersist()
+
+    def sum(self, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+        """The statistic summed over all batches, flattened. The sums of many tasks are added up by a few more."""
+
+        def of_packed(packed: pa.Buffer) -> np.ndarray:
+            return statistic(pa.ipc.open_stream(packed).read_next_batch())
+
+        sums = _add_up(self._packed, of_packed)
+        if self._n_partitions > MAX_PARTIAL_SUMS:
+            sums = _add_up(sums.repartition(MAX_PARTIAL_SUMS), np.frombuffer)
+        return sum(np.frombuffer(row.total) for row in sums.collect())
 
-    return rows.mapInArrow(add_batches, "total binary")
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+
+def _add_up(blobs: DataFrame, evaluate: Callable[[pa.Buffer], np.ndarray]) -> DataFrame:
+    """One row per task, with the sum of ``evaluate`` over its rows."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(evaluate(blob.as_buffer()) for batch in batches for blob in batch.column(0))
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
 
-def _total_of_sums(batch: pa.RecordBatch) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in batch["total"])
+    return blobs.mapInArrow(add, "total binary")

@@ -1,4 +1,4 @@
-"""Judging binary classifiers. Cases have a boolean ``actual`` and a ``probability``, neither null.
+"""Evaluating binary classifiers. Cases have a boolean ``actual`` and a ``probability``, neither null.
 
 Everything is exact unless its name says otherwise, and no group has to fit into one task.
 """

@@ -75,7 +75,7 @@ class FoldSchedule:
     """Which folds a calendar allows, and which of them train, validate and test.
 
     The three target months of neighbouring folds overlap. An ``embargo`` of two folds keeps every
-    training label clear of the months that a later fold is judged on.
+    training label clear of the months that a later fold is evaluated on.
     """
 
     n_months: int
@@ -102,7 +102,7 @@ class FoldSchedule:
         return [fold for fold in self.train[-VALIDATION_FOLDS:] if self.before(fold)]
 
     def before(self, fold: int) -> range:
-        """The folds that a model may learn from if it is to be judged on ``fold``."""
+        """The folds that a model may learn from if it is to be evaluated on ``fold``."""
         return range(MIN_HISTORY_MONTHS, fold - self.embargo)
 
     def role(self) -> Column:

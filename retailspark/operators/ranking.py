@@ -94,23 +94,24 @@ class _SortedSlices:
         self._group = list(by) or ["_whole"]
         self._key = [*self._group, "_slice"]
         # Spark merges the slices of a small table into one, which then needs no offsets.
-        self._is_one_slice = self._rows.rdd.getNumPartitions() <= 1
+        self._n_slices = self._rows.rdd.getNumPartitions()
 
     def with_running_totals(self, amounts: Mapping[str, Value]) -> DataFrame:
         in_slice = Window.partitionBy(*self._key)
         so_far = in_slice.orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
         running = {name: F.sum(value).over(so_far) for name, value in amounts.items()}
-        if self._is_one_slice:
+        if self._n_slices <= 1:
             totals = {f"{name}_total": F.sum(value).over(in_slice) for name, value in amounts.items()}
             summed = self._rows.withColumns(running | totals)
         else:
             shifted = {name: F.col(name) + F.col(f"_before_{name}") for name in amounts}
-            summed = self._rows.withColumns(running).join(self._offsets(amounts), self._key).withColumns(shifted)
+            in_place = self._rows.repartitionById(self._n_slices, "_slice").withColumns(running)
+            summed = in_place.join(self._offsets(amounts), self._key).withColumns(shifted)
         return summed.select(*self._columns, *amounts, *[f"{name}_total" for name in amounts])
 
     def with_row_number(self, name: str) -> DataFrame:
         """Unlike a sum, a row number follows from the position, so the rows are not shuffled again."""
-        if self._is_one_slice:
+        if self._n_slices <= 1:
             return self.with_running_totals({name: F.lit(1)})
         number = F.col(f"_before_{name}") + F.col("_position") - F.col("_first_position") + 1
         placed = self._rows.join(self._offsets({name: F.lit(1)}), self._key)

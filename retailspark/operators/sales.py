@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailspark.functions.dates import day_of, month_label, month_start
 from retailspark.functions.numeric import Value, as_column, from_cents, to_cents, zero_if_null
-from retailspark.session import materialize
+from retailspark.session import materialize, spread
 
 PANEL_MEASURES = ("monthly_quantity", "monthly_revenue", "monthly_order_lines", "monthly_orders")
 PANEL_COLUMNS = ("product_id", "order_month", *PANEL_MEASURES)
@@ -108,7 +108,8 @@ def dense_panel(
         .agg(F.map_from_entries(F.collect_list(entry)).alias("_history"))
     )
     return (
-        products.join(histories, "product_id", "left")
+        spread(products, "product_id")
+        .join(histories, "product_id", "left")
         .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(months.count))))
         .where(F.lit(months.count > 0))
         .withColumn("_sales", F.try_element_at("_history", months.start_of("month_no")))

@@ -83,7 +83,8 @@ def cluster_products(scored: DataFrame, settings: ClusterSettings) -> Clusters:
     scores = materialize(by_cluster.groupBy(F.col("labelling").alias("k")).agg(overall.alias("silhouette_score")))
     k, score = scores.orderBy(F.desc("silhouette_score"), "k").first() or (0, 0.0)
 
-    chosen = {"k": F.lit(k), "silhouette_score": F.lit(score), "kmeans_cluster": cluster_by_k[k]}
+    cluster = nearest_centre(centres[k]) if k else F.lit(0)
+    chosen = {"k": F.lit(k), "silhouette_score": F.lit(score), "kmeans_cluster": cluster}
     assigned = featured.where(F.lit(k > 0)).withColumns(chosen)
     summary = summarize_products(assigned, ["k", "kmeans_cluster"], [*PROFILE_MEANS, f"avg_{settings.rate}"])
     most_urgent_first = Window.partitionBy("k").orderBy(F.desc("avg_priority_score"), "kmeans_cluster")

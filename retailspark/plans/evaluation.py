@@ -21,8 +21,8 @@ TIE_BREAKERS = ("fold_id", "case_id")
 def read_cases(spark: SparkSession, inputs: Folders, *columns: str) -> DataFrame:
     """Each case that has an outcome and a score, once, with the given further columns."""
     scored = Catalog(spark, inputs)["scored_cases"]
-    judged = scored.where(F.col("actual").isNotNull() & F.col("probability").isNotNull())
-    return judged.select(*MODEL, *TIE_BREAKERS, "actual", "probability", *columns).distinct()
+    evaluated = scored.where(F.col("actual").isNotNull() & F.col("probability").isNotNull())
+    return evaluated.select(*MODEL, *TIE_BREAKERS, "actual", "probability", *columns).distinct()
 
 
 def classification_metrics(spark: SparkSession, inputs: Folders) -> DataFrame:

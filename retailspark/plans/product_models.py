@@ -1,4 +1,4 @@
-"""Models of how products will sell in the next three months, judged on the latest folds."""
+"""Models of how products will sell in the next three months, evaluated on the latest folds."""
 
 from __future__ import annotations
 
@@ -134,7 +134,7 @@ def logistic_fold_tuning(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 
 def forest_random_search(spark: SparkSession, inputs: Folders) -> DataFrame:
-    """Judge eight random settings of the forest by F1 on the last three training folds."""
+    """Evaluate eight random settings of the forest by F1 on the last three training folds."""
     return _search_table(
         _read_folds(spark, inputs),
         "random_forest",

@@ -39,13 +39,13 @@ def store_ridge_forecast(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 
 def store_ridge_tuning(spark: SparkSession, inputs: Folders) -> DataFrame:
-    """Judge 30 ridge penalties per series on five expanding splits of its training days."""
+    """Evaluate 30 ridge penalties per series on five expanding splits of its training days."""
     days = series.with_time_split(store_rolling_features(spark, inputs), STORE)
     splits = for_models(forecasting.validation_splits(days, STORE_SERIES), ["ridge_search"])
     errors = forecasting.validation_errors(splits, STORE_SERIES, EXTENDED_FEATURES, FORECASTERS)
     alpha = double_array(RIDGE_ALPHAS)[F.col("trial")]
-    judged = errors.select(*STORE_SERIES, F.col("trial").alias("alpha_index"), alpha.alias("alpha"), "cv_mae")
-    return with_best_flag(judged, ["cv_mae", "alpha_index"], STORE_SERIES)
+    evaluated = errors.select(*STORE_SERIES, F.col("trial").alias("alpha_index"), alpha.alias("alpha"), "cv_mae")
+    return with_best_flag(evaluated, ["cv_mae", "alpha_index"], STORE_SERIES)
 
 
 def store_lasso_log_forecast(spark: SparkSession, inputs: Folders) -> DataFrame:

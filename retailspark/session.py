@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
@@ -33,15 +34,23 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Sized for one machine: a task per core even for small files, and a collector that favours throughput.
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master`` the launcher's choice stands."""
-    builder = SparkSession.builder.appName("retailspark")
+    builder = SparkSession.builder.appName("retailspark").config(map=STARTUP_DEFAULTS | RUNTIME_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**STARTUP_DEFAULTS, **RUNTIME_DEFAULTS, **(options or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local(master) else {})
+    return builder.config(map=dict(options or {})).getOrCreate()
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
@@ -60,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="retailspark-")
         if context.getCheckpointDir() is None:
@@ -99,9 +108,7 @@ def spread(frame: DataFrame, *keys: str, n_groups: int | None = None) -> DataFra
     return frame.repartition(4 * n_groups if n_groups else default, *keys)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
@@ -111,3 +118,7 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Call unrelated actions side by side and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -42,7 +42,7 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its kind, the required columns its header lacks, its line count and the verdict."""
+    """Per file: its kind, the required columns its header lacks, its line count and if it is accepted."""
     return _headers(lines).select("file_name", "kind", "missing_columns", "n_lines", "accepted")
 
 

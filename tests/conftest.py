@@ -15,11 +15,12 @@ from tests.support import changed_settings, sql_frame
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any wall-clock arithmetic that leaks through the session zone.
     options = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any wall-clock arithmetic that leaks through the session zone.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
+        # As on a cluster, Python workers cannot import the library from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -21,6 +21,7 @@ ARROW_TYPES = {
     TIME: pa.timestamp("us"),
 }
 
+# Made up for the tests: text that trips up CSV writers and readers.
 AWKWARD_TEXTS = [
     None,
     "",
@@ -213,13 +214,14 @@ def _cases(rng):
     return cases + [
         {"case_id": 1, "model": "only negatives", "fold_id": 8, "actual": False, "probability": 0.7},
         {"case_id": 1, "model": "only positives", "fold_id": 2, "actual": True, "probability": 0.0},
-        {"case_id": 1, "model": "never judged", "fold_id": 9, "probability": 0.7},
+        {"case_id": 1, "model": "never evaluated", "fold_id": 9, "probability": 0.7},
     ]
 
 
 ORDER_HEADER = ",".join(SCHEMAS["shop_orders"])
 PRODUCT_HEADER = ",".join(SCHEMAS["products"])
 
+# Made up for the tests: exports that are deliberately corrupted in every way the loader knows.
 DAMAGED_EXPORTS = {
     "orders/a.csv": [
         "\ufeff" + ORDER_HEADER,

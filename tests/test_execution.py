@@ -87,3 +87,16 @@ def test_the_command_line_names_a_missing_table(spark, tmp_path, monkeypatch, ca
     with pytest.raises(SystemExit) as ended:
         cli.main(["daily-forecast", "--input", str(tmp_path), "--output", str(tmp_path)])
     assert ended.value.code == 1 and "shop_orders" in capsys.readouterr().err
+
+
+def test_the_command_line_exports_any_query(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, options: spark)
+    cli.main(["sales.month_coverage", "--input", tiny, "--output", str(tmp_path)])
+    assert len(read_report(tmp_path, "month_coverage")) == sales.month_coverage(spark, tiny).count()
+
+
+@pytest.mark.parametrize("name", ["no-such-job", "sales.nothing", "sales.SALES_TABLES", "sales.read_sales"])
+def test_the_command_line_refuses_other_names(name, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([name, "--input", "in", "--output", "out"])
+    assert "neither a job nor a query" in capsys.readouterr().err

@@ -80,11 +80,11 @@ def test_logistic_tuning_rescales_on_the_earlier_folds(spark, small):
     numbers, indicators = np.split(product_features(train), [len(HISTORY_FEATURES)], axis=1)
     assert len(found) == 18 and set(found.validation_fold) == set(sorted(set(train.fold_id))[-3:])
     for row in found.itertuples():
-        earlier, judged = train.fold_id < row.validation_fold, train.fold_id == row.validation_fold
+        earlier, evaluated = train.fold_id < row.validation_fold, train.fold_id == row.validation_fold
         features = np.hstack([brute_force.standardize(numbers[earlier], numbers)[1], indicators])
-        chance = brute_force.balanced_logistic(features[earlier], train[LABEL][earlier], features[judged], row.c)
-        assert (row.n_train, row.n_validation) == (earlier.sum(), judged.sum())
-        assert row.f1 == pytest.approx(f1_score(train[LABEL][judged], chance >= 0.5))
+        chance = brute_force.balanced_logistic(features[earlier], train[LABEL][earlier], features[evaluated], row.c)
+        assert (row.n_train, row.n_validation) == (earlier.sum(), evaluated.sum())
+        assert row.f1 == pytest.approx(f1_score(train[LABEL][evaluated], chance >= 0.5))
     np.testing.assert_allclose(found.mean_f1, found.groupby("c").f1.transform("mean"))
     assert set(found.c[found.is_best]) == {found.c[found.mean_f1.idxmax()]}
 
