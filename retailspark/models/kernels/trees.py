@@ -97,12 +97,17 @@ class Trees(NamedTuple):
 
 
 def binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per feature, the bin of each row and each bin's upper edge: between two values, at a quantile."""
+    """Per feature, the bin of each row and each bin's upper edge: between two values, at a quantile.
+
+    Sums taken in another order change the last bits of a feature. So that they change no tree, values
+    are told apart in single precision only, and an edge lies just past halfway, clear of round values.
+    """
+    features = features.astype(np.float32).astype(np.float64)
     edges = np.full((features.shape[1], BINS), np.inf)
     for column, upper in zip(features.T, edges):
         values, counts = np.unique(column, return_counts=True)
         last = np.arange(len(values) - 1)
         if len(values) > BINS:
             last = np.unique(np.searchsorted(counts.cumsum()[:-2], np.arange(1, BINS) * len(column) / BINS))
-        upper[: len(last)] = (values[last] + values[last + 1]) / 2
+        upper[: len(last)] = 0.499 * values[last] + 0.501 * values[last + 1]
     return np.array([np.searchsorted(upper, column) for column, upper in zip(features.T, edges)], np.uint8), edges

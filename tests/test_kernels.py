@@ -116,3 +116,17 @@ def test_lasso_equals_coordinate_descent_and_drops_noise():
     weak, strong = fit_lasso(features, target, [{"alpha": 0.01}, {"alpha": 1.0}])
     np.testing.assert_allclose(weak.predict(unseen), brute_force.lasso(features, target, unseen, 0.01), atol=1e-5)
     assert list(np.flatnonzero(strong.slopes)) == [0, 1]
+
+
+@every_ensemble
+def test_rounding_noise_in_the_features_changes_no_prediction(fit):
+    rng = np.random.default_rng(0)
+    (features, target), between_known_values = sample(), sample(seed=1)[0] + 0.5
+
+    def predictions():
+        def noisy(values):
+            return values * (1 + 1e-15 * rng.normal(size=values.shape))
+
+        return fit(noisy(features), target, [{"n_trees": 10, "max_depth": 5}])[0].predict(noisy(between_known_values))
+
+    assert list(predictions()) == list(predictions())
