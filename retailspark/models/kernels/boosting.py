@@ -25,12 +25,14 @@ def fit_boosted(
     for stage in range(n_trees.max()):
         running = np.flatnonzero(stage < n_trees)
         settings = TreeSettings(*[values[running] for values in by_trial])
-        estimate = 0.5 + 0.5 * np.tanh(fitted[running] / 2) if logistic else fitted[running]
-        drawn = rng.random(estimate.shape) < settings.subsample[:, None]
-        residual, curvature = drawn * (target - estimate), drawn * (estimate * (1 - estimate) if logistic else 1.0)
+        drawn = rng.random((len(running), len(target))) < settings.subsample[:, None]
+        residual, curvature = (drawn * amount for amount in _derivatives(fitted[running], target, logistic))
         nodes, tree, leaf = grower.grow(residual, drawn, settings)
-        pull, stiffness = (np.bincount(leaf.ravel(), amount.ravel(), len(tree)) for amount in (residual, curvature))
-        step = pull / np.maximum(stiffness + settings.l2[tree], 1e-12)
+
+        # Each leaf takes one Newton step on the loss of its rows.
+        residual_sum = np.bincount(leaf.ravel(), residual.ravel(), len(tree))
+        curvature_sum = np.bincount(leaf.ravel(), curvature.ravel(), len(tree))
+        step = residual_sum / np.maximum(curvature_sum + settings.l2[tree], 1e-12)
         step = settings.learning_rate[tree] * (step.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if logistic else step)
         fitted[running] += step[leaf]
         stages.append((nodes, step + (start if stage == 0 else 0.0)))
@@ -38,6 +40,14 @@ def fit_boosted(
     return [Trees.assemble(stages, grower.edges, np.concatenate(owners) == trial) for trial in range(len(trials))]
 
 
+def _derivatives(fitted: np.ndarray, target: np.ndarray, logistic: bool) -> tuple[np.ndarray, np.ndarray | float]:
+    """The negative slope of the loss at the fitted values, and its curvature."""
+    if not logistic:
+        return target - fitted, 1.0
+    probability = 0.5 + 0.5 * np.tanh(fitted / 2)
+    return target - probability, probability * (1 - probability)
+
+
 class _Grower:
     """Grows least-squares trees on fixed binned features.
 
@@ -47,8 +57,10 @@ class _Grower:
 
     def __init__(self, bins: np.ndarray, edges: np.ndarray):
         self.bins, self.edges = bins, edges
+        # The histogram cell of each row and feature, and the cells after which a feature can be cut.
         self.cells = np.ascontiguousarray(bins.T + BINS * np.arange(len(bins)))
         self.cuts = np.flatnonzero(np.isfinite(edges) | (np.arange(BINS) == 0))
+        # As large as it can be while a sum over all rows stays exact in a double.
         self.unit = 2.0 ** (52 - bins.shape[1].bit_length())
 
     def grow(
@@ -58,6 +70,7 @@ class _Grower:
         n_trees, n_rows = residual.shape
         scale = self.unit / (4 * n_rows * np.abs(residual).max(axis=1).clip(min=1e-12))
         entry = (self.unit + np.rint(residual * scale[:, None])).ravel()
+        # node and row have an element per (tree, row) pair; tree has one per node of the current level.
         node, row = np.arange(n_trees).repeat(n_rows), np.tile(np.arange(n_rows), n_trees)
         tree, splits_left = np.arange(n_trees), limits.max_leaves - 1
         sums = self._left_sums(node, row, entry, np.flatnonzero(drawn), n_trees)
@@ -76,7 +89,7 @@ class _Grower:
             splits_left[len(levels) >= limits.max_depth] = 0
             first, tree = first + len(tree), tree[parents].repeat(2)
             if not splits_left[tree].any():
-                levels.append(Nodes.level(first, 0 * tree, 0 * tree, np.zeros(len(tree))))
+                levels.append(Nodes.level(first, np.zeros_like(tree), np.zeros_like(tree), gain=np.zeros(len(tree))))
                 return Nodes.chain(levels), np.concatenate([*trees, tree]), node.reshape(n_trees, n_rows)
 
             # Only the smaller child is counted; its sibling is what remains of the parent.
@@ -84,7 +97,7 @@ class _Grower:
             is_counted = np.zeros(first + len(tree), bool)
             is_counted[first + smaller] = splits_left[tree[smaller]] > 0
             counted = np.flatnonzero(is_counted[node] & drawn.ravel())
-            part = self._left_sums((node - first) >> 1, row, entry, counted, len(parents))
+            part = self._left_sums((node - first) // 2, row, entry, counted, len(parents))
             rest, sums = sums[parents] - part, np.empty((len(tree), sums.shape[1]))
             sums[smaller], sums[smaller ^ 1] = part, rest
 
@@ -102,10 +115,11 @@ class _Grower:
     def _best_splits(self, sums: np.ndarray, min_leaf: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per node: the best feature and cut, its gain, and whether the right side has fewer rows."""
         counts = np.rint(sums * (1 / self.unit))
-        pulls, counts = (sums - counts * self.unit).astype(np.float32), counts.astype(np.float32)
+        residuals, counts = (sums - counts * self.unit).astype(np.float32), counts.astype(np.float32)
         size, total = counts[:, :-1], counts[:, -1:].clip(min=1)
-        excess = pulls[:, :-1] - size * (pulls[:, -1:] / total)
+        excess = residuals[:, :-1] - size * (residuals[:, -1:] / total)
         excess *= np.minimum(size, total - size) >= min_leaf[:, None].astype(np.float32)
         gains = excess * excess / np.maximum(size * (total - size), 1)
-        best = np.arange(len(sums)), gains.argmax(axis=1)
-        return *np.divmod(self.cuts[best[1]], BINS), gains[best] * total[:, 0], 2 * size[best] > total[:, 0]
+        nodes, best = np.arange(len(sums)), gains.argmax(axis=1)
+        feature, cut = np.divmod(self.cuts[best], BINS)
+        return feature, cut, gains[nodes, best] * total[:, 0], 2 * size[nodes, best] > total[:, 0]

@@ -15,13 +15,15 @@ PAIRS_AT_ONCE = 1 << 15
 
 
 class TreeSettings(NamedTuple):
-    """The settings of an ensemble. Forests use the first five; boosting uses all but the fourth and fifth."""
+    """The settings of an ensemble."""
 
     n_trees: int
     max_depth: int = UNLIMITED_DEPTH
     min_leaf: int = 1
+    # For forests only.
     min_split: int = 2
     max_features: str | float = 1.0
+    # For boosting only.
     max_leaves: int = 1 << UNLIMITED_DEPTH
     learning_rate: float = 0.1
     subsample: float = 1.0

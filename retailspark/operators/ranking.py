@@ -93,7 +93,6 @@ class _SortedSlices:
         self._columns = frame.columns
         self._group = list(by) or ["_whole"]
         self._key = [*self._group, "_slice"]
-        # Spark merges the slices of a small table into one, which then needs no offsets.
         self._n_slices = self._rows.rdd.getNumPartitions()
 
     def with_running_totals(self, amounts: Mapping[str, Value]) -> DataFrame:
@@ -101,6 +100,7 @@ class _SortedSlices:
         so_far = in_slice.orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
         running = {name: F.sum(value).over(so_far) for name, value in amounts.items()}
         if self._n_slices <= 1:
+            # Spark has merged the slices of a small table into one, which needs no offsets.
             totals = {f"{name}_total": F.sum(value).over(in_slice) for name, value in amounts.items()}
             summed = self._rows.withColumns(running | totals)
         else:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,7 @@ class ProductHistory:
         cls,
         spark: SparkSession,
         inputs: Folders,
+        *,
         complete_months_only: bool = True,
         reused: bool = False,
         embargo: int = 0,
@@ -62,9 +62,9 @@ class ProductHistory:
         """The given features of every product with all months as its history; the outcome is still open."""
         return folds.cutoff_rows(self.panel(), self.months, columns).where(F.col("fold_id") == self.months.count)
 
-    def labelled(self, columns: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
-        """Category, the given columns, future revenue and the top-quarter label of every fold row."""
-        return folds.with_top_quarter_label(self.fold_rows("category", *columns, "future_3m_revenue"))
+    def labelled(self) -> DataFrame:
+        """Category, history features, future revenue and the top-quarter label of every fold row."""
+        return folds.with_top_quarter_label(self.fold_rows("category", *HISTORY_FEATURES, "future_3m_revenue"))
 
 
 def rolling_cutoff_features(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -131,6 +131,7 @@ def product_training_matrix(spark: SparkSession, inputs: Folders) -> DataFrame:
 def history_baseline_backtest(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Backtest the rule that past best sellers stay on top: the yardstick for the product classifiers."""
     rows = ProductHistory.read(spark, inputs).fold_rows("hist_total_revenue", "future_3m_revenue")
+    # The ranking metrics use only the order of the scores, so revenue can stand in for a probability.
     cases = materialize(
         folds.with_top_quarter_label(rows).select(
             *FOLD_KEY, F.col("hist_total_revenue").alias("probability"), (F.col(LABEL) == 1).alias("actual")

@@ -104,8 +104,11 @@ def spread(frame: DataFrame, *keys: str, n_groups: int | None = None) -> DataFra
     Spark merges shuffle partitions by their bytes, which would put many model fits into one task; a
     stated partition count is left alone. With ``n_groups``, most groups get a task of their own.
     """
-    default = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(4 * n_groups if n_groups else default, *keys)
+    if n_groups:
+        return frame.repartition(4 * n_groups, *keys)
+    conf = frame.sparkSession.conf
+    before_merging = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return frame.repartition(int(before_merging or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -7,7 +7,7 @@ import pytest
 from retailspark import cli, session
 from retailspark.operators.orders import order_master
 from retailspark.operators.sales import monthly_sales, sales_lines
-from retailspark.plans import daily, folds, sales
+from retailspark.plans import daily, folds, portfolio, sales
 from retailspark.plans.delivery import DELIVERY_TABLES
 from retailspark.sources.catalog import Catalog
 from tests.support import MANY_TASKS, NO_BROADCASTS, read_report
@@ -64,6 +64,15 @@ def test_store_series_are_shuffled_once_for_all_their_windows(spark, tiny, final
     assert plan.count("Exchange") == 3 and "SinglePartition" not in plan
 
 
+def test_ranks_stay_right_when_all_shuffle_output_is_lost(spark, awkward, settings):
+    settings(MANY_TASKS)
+    classes = portfolio.store_abc_classes(spark, awkward)
+    before = sorted(classes.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(classes.collect()) == before
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
