@@ -128,7 +128,7 @@ def cutoff_rows(panel: DataFrame, months: MonthRange, columns: Sequence[str]) ->
         labels = [months.label_of(F.col("fold_id") + ahead) for ahead in (0, 1, HORIZON_MONTHS)]
         rows = rows.withColumns(dict(zip(FOLD_MONTHS, labels)))
     if wanted & set(OUTCOMES):
-        rows = rows.withColumns(_sums("future_3m", _months(1, HORIZON_MONTHS)))
+        rows = rows.withColumns(_sums(rows, "future_3m", _months(1, HORIZON_MONTHS)))
     if wanted & {*HISTORY_FEATURES, *MOMENTUM_FEATURES}:
         rows = _with_history(rows)
     if wanted & set(MOMENTUM_FEATURES):
@@ -177,13 +177,15 @@ def _months(first: int, last: int) -> WindowSpec:
     return Window.partitionBy("product_id").orderBy("fold_id").rowsBetween(first, last)
 
 
-def _sums(prefix: str, months: WindowSpec) -> dict[str, Column]:
-    # An order lies in one month, so distinct orders add up over months.
-    return {
+def _sums(rows: DataFrame, prefix: str, months: WindowSpec) -> dict[str, Column]:
+    sums = {
         f"{prefix}_quantity": F.sum("monthly_quantity").over(months),
         f"{prefix}_revenue": as_money(F.sum("monthly_revenue").over(months)),
-        f"{prefix}_orders": F.sum("monthly_orders").over(months),
     }
+    if "monthly_orders" in rows.columns:
+        # An order lies in one month, so distinct orders add up over months.
+        sums[f"{prefix}_orders"] = F.sum("monthly_orders").over(months)
+    return sums
 
 
 def _active_months(months: WindowSpec) -> Column:
@@ -193,7 +195,7 @@ def _active_months(months: WindowSpec) -> Column:
 def _with_history(rows: DataFrame) -> DataFrame:
     history = _months(Window.unboundedPreceding, 0)
     figures = {
-        **_sums("hist_total", history),
+        **_sums(rows, "hist_total", history),
         "hist_std_monthly_quantity": F.stddev_samp("monthly_quantity").over(history),
         "hist_std_monthly_revenue": F.stddev_samp("monthly_revenue").over(history),
         "hist_max_monthly_quantity": F.max("monthly_quantity").over(history),
@@ -216,7 +218,8 @@ def _with_momentum(rows: DataFrame, season: Column) -> DataFrame:
     recent = {}
     for width in RECENT_WINDOWS:
         months = _months(1 - width, 0)
-        recent |= {**_sums(f"recent_{width}m", months), f"recent_{width}m_active_months": _active_months(months)}
+        recent |= _sums(rows, f"recent_{width}m", months)
+        recent[f"recent_{width}m_active_months"] = _active_months(months)
     derived = {"cutoff_month_number": season, **cyclic("cutoff_month", season, 12)}
     for measure in ("quantity", "revenue"):
         for width in RECENT_WINDOWS[1:]:

@@ -15,7 +15,14 @@ from retailspark.operators.frames import without_noise
 from retailspark.operators.orders import UNKNOWN
 from retailspark.operators.products import priced_catalogue
 from retailspark.operators.ranking import with_row_number
-from retailspark.operators.sales import MonthRange, complete_months, dense_panel, monthly_sales, selling_months
+from retailspark.operators.sales import (
+    PANEL_MEASURES,
+    MonthRange,
+    complete_months,
+    dense_panel,
+    monthly_sales,
+    selling_months,
+)
 from retailspark.plans.sales import SALES_TABLES, read_sales
 from retailspark.session import broadcast_if_small, materialize, run_concurrently
 from retailspark.sources.catalog import Catalog, Folders
@@ -39,20 +46,27 @@ class ProductHistory:
         inputs: Folders,
         *,
         complete_months_only: bool = True,
+        count_orders: bool = True,
         reused: bool = False,
         embargo: int = 0,
     ) -> ProductHistory:
-        """Read the input tables. With ``reused`` the monthly sales are computed once, for several results."""
+        """Read the input tables. With ``reused`` the monthly sales are computed once, for several results.
+
+        Distinct orders are the costliest figure, and can be left out where only revenue matters.
+        """
         catalog = Catalog(spark, inputs, SALES_TABLES)
-        monthly = monthly_sales(read_sales(catalog))
+        monthly = monthly_sales(read_sales(catalog)).drop("price_cents_sum", "order_month")
+        if not count_orders:
+            monthly = monthly.drop("monthly_orders")
         if reused or not complete_months_only:
-            monthly = materialize(monthly.drop("price_cents_sum", "order_month"))
+            monthly = materialize(monthly)
         months = complete_months(catalog["shop_orders"]) if complete_months_only else selling_months(monthly)
         return cls(catalog, monthly, months, FoldSchedule(months.count, embargo))
 
     def panel(self) -> DataFrame:
         """Every priced product in every month."""
-        return dense_panel(priced_catalogue(self.catalog["products"]), self.monthly, self.months)
+        measures = [name for name in PANEL_MEASURES if name in self.monthly.columns]
+        return dense_panel(priced_catalogue(self.catalog["products"]), self.monthly, self.months, measures)
 
     def fold_rows(self, *columns: str) -> DataFrame:
         """The given features and outcomes of every product in every fold."""
@@ -85,14 +99,14 @@ def future_performance_labels(spark: SparkSession, inputs: Folders) -> DataFrame
 
 def quartile_labels(spark: SparkSession, inputs: Folders) -> DataFrame:
     """At each cutoff, label the products whose next three months reach the upper revenue quartile."""
-    history = ProductHistory.read(spark, inputs, complete_months_only=False)
+    history = ProductHistory.read(spark, inputs, complete_months_only=False, count_orders=False)
     labelled = folds.with_upper_quartile_label(history.fold_rows("cutoff_month", "future_3m_revenue"))
     return labelled.select(*FOLD_KEY, "cutoff_month", "future_3m_revenue", "revenue_threshold", LABEL)
 
 
 def label_distribution(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Size, class balance, mean outcome and role of every fold, to check before training."""
-    history = ProductHistory.read(spark, inputs)
+    history = ProductHistory.read(spark, inputs, count_orders=False)
     return folds.fold_summary(history.fold_rows(*FOLD_MONTHS, "future_3m_revenue"), history.schedule)
 
 
@@ -130,7 +144,7 @@ def product_training_matrix(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def history_baseline_backtest(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Backtest the rule that past best sellers stay on top: the yardstick for the product classifiers."""
-    rows = ProductHistory.read(spark, inputs).fold_rows("hist_total_revenue", "future_3m_revenue")
+    rows = ProductHistory.read(spark, inputs, count_orders=False).fold_rows("hist_total_revenue", "future_3m_revenue")
     # The ranking metrics use only the order of the scores, so revenue can stand in for a probability.
     cases = materialize(
         folds.with_top_quarter_label(rows).select(

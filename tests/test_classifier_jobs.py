@@ -83,6 +83,15 @@ def test_momentum_study_skips_a_failing_family(spark, awkward, tmp_path, monkeyp
     assert (skipped.model, skipped.reason) == ("extra_trees", "ArithmeticError: made to fail")
 
 
+def test_an_embargo_keeps_training_labels_clear_of_the_test_months(spark, awkward, tmp_path):
+    study = replace(classifiers.TUNED_STUDY, families=["naive_bayes"], embargo=2)
+    train = study.run(spark, awkward, str(tmp_path)).contest.split.train
+    folds = read_report(tmp_path, "label_distribution")
+    fitted_on = folds[folds.fold_role.isin(["train", "validation"])]
+    assert train.n_rows == fitted_on.n_samples.sum()
+    assert fitted_on.target_end_month.max() < folds.target_start_month[folds.fold_role == "test"].min()
+
+
 def test_a_study_fails_if_every_family_does(spark, awkward, monkeypatch):
     monkeypatch.setitem(families.CLASSIFIERS, "logistic", broken_learner)
     with pytest.raises(ExceptionGroup, match="Every classifier family failed"):
