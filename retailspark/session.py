@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -63,7 +65,7 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, removed at exit.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -72,6 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not _is_local(context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="retailspark-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -90,6 +93,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def store(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``frame`` as a new Parquet table in the shared folder and read it back.
+
+    Unlike a checkpoint, the table can be pruned by column and partition, and Spark knows its true size.
+    """
+    spark = frame.sparkSession
+    folder = output_folder(spark, None, name)
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """A lookup table, marked for broadcast if it proves small and else left to a shuffle."""
     rows = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
