@@ -37,11 +37,10 @@ def token_pieces(
     id are left out, and rows that repeat an id are one document, whose text is the one with the lowest
     hash. An empty table gives no rows.
     """
-    # As a broadcast, the tokenizer and the words that it remembers last as long as the Python worker.
-    tokenizer = documents.sparkSession.sparkContext.broadcast(WordCachingTokenizer(tokenizer_file))
+    tokenizer = WordCachingTokenizer(documents.sparkSession.sparkContext, tokenizer_file)
 
     def cut(texts: pa.Array) -> pa.Array:
-        encoded = tokenizer.value.encode(texts)
+        encoded = tokenizer.encode(texts)
         ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
         first_pieces = offsets_of(encoded.lengths // capacity + 1)
         lengths = np.full(first_pieces[-1], capacity)

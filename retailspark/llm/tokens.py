@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from retailspark.llm.arrays import Ragged, text_bytes
@@ -26,18 +27,18 @@ class WordCachingTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level BPE tokenizer starts a new token at every space that follows anything but white space.
-    Texts are cut there, and the tokenizer is asked only about words that this task has not met yet.
+    Texts are cut there, and the tokenizer is asked only about words that the worker has not met yet.
     """
 
-    def __init__(self, path: str | os.PathLike):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
+    def __init__(self, context: SparkContext, path: str | os.PathLike):
+        definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(definition)
         splits_words = _WORD_SPLITTER.items() <= (settings["pre_tokenizer"] or {}).items()
         spans_words = any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
         if not splits_words or spans_words or any(settings[step] for step in ("normalizer", "truncation", "padding")):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+        # A Python worker keeps its copy of a broadcast, and so its remembered words, from task to task.
+        self._shared = context.broadcast((Tokenizer.from_str(definition), {}))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of every text as little-endian unsigned 32-bit numbers. Null counts as empty."""
@@ -52,16 +53,16 @@ class WordCachingTokenizer:
         return Ragged(ids.values.view(_ID), ids.offsets[np.searchsorted(cuts, offsets)] // _ID.itemsize)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        found = list(map(self._known.get, words))
+        tokenizer, known = self._shared.value
+        found = list(map(known.get, words))
         for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
             new_words = [words[place].decode() for place in places]
-            encoded = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
+            encoded = tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
             packed = np.array(encoded.ids, _ID).tobytes()
             bounds = _ID.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(places) + 1))
-            has_room = len(self._known) < _MAX_REMEMBERED_WORDS
+            has_room = len(known) < _MAX_REMEMBERED_WORDS
             for place, (start, stop) in zip(places, pairwise(bounds.tolist())):
                 found[place] = packed[start:stop]
                 if has_room and len(words[place]) <= _MAX_REMEMBERED_LENGTH:
-                    self._known[words[place]] = found[place]
+                    known[words[place]] = found[place]
         return found
