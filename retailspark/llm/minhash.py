@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_offsets, struct_array, word_hashes
@@ -153,6 +153,18 @@ def near_duplicate_texts(
     )
 
 
+def drop_near_duplicates(
+    documents: DataFrame, method: MinHash = MinHash(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row, with all its columns, for every document that ``near_duplicate_texts`` keeps."""
+    dropped = near_duplicate_texts(documents, method, key, text).where(~F.col("kept"))
+    rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.struct("*").alias("row"))
+    # The window and the join share one shuffle, before which every task has dropped its own repeats.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
+    once = rows.dropna(subset="doc_id").withColumn("place", place).where("place = 1")
+    return once.join(dropped, "doc_id", "left_anti").select("row.*")
+
+
 def _candidate_clusters(sketches: DataFrame, method: MinHash) -> DataFrame:
     """``id`` and ``component`` of the documents that share a band with one whose signature is close."""
     bands = sketches.select("id", "signature", F.explode(F.lit(list(range(method.n_bands)))).alias("band"))

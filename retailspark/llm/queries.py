@@ -10,13 +10,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailspark.llm.context_mixing import fit_context_mixing
+from retailspark.llm.credentials import BASE_RULES, EXAMPLE, LIVE, find_secrets, is_base, is_reported, with_findings
 from retailspark.llm.language import fit_language_identifier
+from retailspark.llm.merge_dropout import PieceCodec
 from retailspark.llm.minhash import near_duplicate_texts
+from retailspark.llm.neighbours import nearest_neighbours
 from retailspark.llm.packing import pack_pieces, token_pieces
+from retailspark.llm.quality import fit_quality_model
 from retailspark.llm.sampling import in_fold
+from retailspark.llm.unigrams import unigram_scores
+from retailspark.llm.vector_dedup import near_duplicate_vectors
 from retailspark.llm.vocabularies import BYTE_PAIR_TOKENIZER, PIECE_MODEL, tokenizer_file
 from retailspark.session import apply_runtime_defaults
 
@@ -45,3 +52,78 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     documents = read_table(spark, folder, "documents")
     return pack_pieces(token_pieces(documents, tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizers)))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and 0/1 verdict, learned from the labels of two thirds of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = in_fold("doc_id", 3, 1)
+    model = fit_quality_model(documents, read_table(spark, folder, "labels").where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("found")).select(
+        "doc_id",
+        "held_out",
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        F.size("found.lines").alias("n_lines"),
+        F.size(F.filter("found.lines", lambda line: line["good"] < 0.5)).alias("n_bad_lines"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability and bits per byte, beside a unigram score; learned from six sevenths."""
+    documents = read_table(spark, folder, "documents")
+    held_out = in_fold("doc_id", 7, 2)
+    training = documents.where(~held_out)
+    mixed = fit_context_mixing(training).score("text")
+    scored = documents.select("doc_id", held_out.alias("held_out"), mixed.alias("mixed"), "text")
+    return unigram_scores(scored, training).select(
+        "row.doc_id",
+        "row.held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        F.col("row.mixed.log10_probability").alias("score"),
+        "row.mixed.bits_per_byte",
+    )
+
+
+def dropout_encodings(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids with a tenth of the merges dropped, and whether they decode to its text."""
+    codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizers))
+    encoded = read_table(spark, folder, "documents").select("doc_id", "text", codec.encode("text", "doc_id").alias("ids"))
+    lossless = codec.decode("ids").eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), lossless.alias("lossless"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document, as counts and spans. Each document is a repository, owned by its source."""
+    documents = read_table(spark, folder, "documents")
+    found = with_findings(documents, find_secrets(documents, repository="doc_id", owner="source"))
+
+    def count(field: str, value: str) -> Column:
+        return F.size(F.filter("findings", lambda finding: finding[field] == value)).cast("long").alias(f"n_{value}")
+
+    def spans(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return found.select(
+        "row.doc_id",
+        *[count("kind", rule.kind) for rule in BASE_RULES],
+        F.sha2(spans(F.filter("findings", is_base)), 256).alias("base_sha256"),
+        spans(F.filter("findings", is_reported)).alias("spans"),
+        count("verdict", LIVE),
+        count("verdict", EXAMPLE),
+        spans(F.filter("findings", lambda finding: finding["verdict"] == LIVE)).alias("live_spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every embedding whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links (same label, cosine 0.98), its group of near duplicates and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), within="label")
