@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates by ``keys``, made to be joined back to rows among which a key may be hot.
+
+    Spark splits a skewed join only if it shuffles both sides for that join. Grouping by the keys' hash as well
+    changes no group, but keeps the join from taking over the partitioning of this aggregation.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
 def without_noise(frame: DataFrame) -> DataFrame:
     """The frame with 0 in place of rounding noise in every double column."""
     return frame.withColumns({name: denoised(name) for name, kind in frame.dtypes if kind == "double"})
