@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.llm.license_templates import CUES, RIGHTS_RESERVED, TEMPLATES
+from retailspark.operators.frames import per_key
 from retailspark.session import materialize
 
 # SPDX's word for a licence that is there but was not recognised.
@@ -50,8 +51,7 @@ def scan_licenses(
     without a repository or a path neither inherits nor hands down. Every row gets one result, whether or not
     it is repeated or has an id. An empty table gives no rows.
     """
-    rows = files.select(*[F.col(column).alias(name) for name, column in
-                          {"doc_id": key, "repository": repository, "path": path, "text": text}.items()])
+    rows = files.select(key, repository, path, text).toDF("doc_id", "repository", "path", "text")
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     rows = rows.withColumns(
         {
@@ -112,7 +112,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
         .agg(F.round(F.sum(F.col("weight") * F.col("template_weight") / F.col("norm")), 9).alias("similarity"))
     )
     nearest = F.min_by(F.struct("license", "similarity"), F.struct(-F.col("similarity"), "license"))
-    return cosines.groupBy("passage").agg(nearest.alias("nearest")).select("passage", "nearest.*")
+    return per_key(cosines, ["passage"], nearest.alias("nearest")).select("passage", "nearest.*")
 
 
 def _passages(cues: Sequence[str]) -> Column:
@@ -156,10 +156,10 @@ def _template_index(templates: Sequence[tuple[str, str]]) -> tuple[pa.Table, pa.
 def _nearest_license_files(files: DataFrame) -> DataFrame:
     """Per ``repository`` and ``folders``, what is ``inherited`` there. Directories are joined, not their files."""
     preference = F.struct(F.col("own.license") == UNRECOGNISED, -F.col("own.similarity"), "own.license", "path")
-    declared = (
-        files.where("is_license_file")
-        .groupBy("repository", F.col("folders").alias("ancestor"))
-        .agg(F.min_by(F.col("own").withField("origin", F.lit("inherited")), preference).alias("inherited"))
+    declared = per_key(
+        files.where("is_license_file").withColumnRenamed("folders", "ancestor"),
+        ["repository", "ancestor"],
+        F.min_by(F.col("own").withField("origin", F.lit("inherited")), preference).alias("inherited"),
     )
     ancestors = (
         files.select("repository", "folders")
@@ -169,4 +169,4 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
         .withColumn("ancestor", F.slice("folders", 1, F.col("depth")))
     )
     reached = ancestors.join(declared, ["repository", "ancestor"])
-    return reached.groupBy("repository", "folders").agg(F.max_by("inherited", "depth").alias("inherited"))
+    return per_key(reached, ["repository", "folders"], F.max_by("inherited", "depth").alias("inherited"))

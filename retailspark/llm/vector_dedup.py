@@ -17,6 +17,7 @@ from retailspark.llm.batches import map_tiles
 from retailspark.llm.blocks import Matches, matching_components, pair_tiles
 from retailspark.llm.components import with_component
 from retailspark.llm.vectors import clean_vectors, to_matrix, unit_rows
+from retailspark.operators.frames import per_key
 from retailspark.session import materialize
 
 _ROWS_PER_PROJECTION = 1024
@@ -125,7 +126,7 @@ def near_duplicate_vectors(
         method.matcher,
     )
 
-    linked = with_component(originals.drop("vector"), components).join(_link_counts(originals, components, method), "id", "left")
+    linked = with_component(originals, components).join(_link_counts(originals, components, method), "id", "left")
     return rows.select(F.col("id").alias("vec_id"), "digest").join(linked, "digest").select(
         "vec_id",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
@@ -143,7 +144,7 @@ def _link_counts(originals: DataFrame, components: DataFrame, method: StableHash
     marked = materialize(members.mapInArrow(method.mark_cores, members.drop("centre").withColumn("core", F.lit(True)).schema))
 
     cores = marked.where("core")
-    totals = cores.groupBy("group").agg(F.sum("copies").alias("in_core"))
+    totals = per_key(cores, ["group"], F.sum("copies").alias("in_core"))
     by_geometry = cores.join(totals, "group").select("id", (F.col("in_core") - F.col("copies")).alias("n_links"))
     tiles = pair_tiles(marked.withColumn("weight", F.lit(1 / method.block_vectors)))
     by_cosine = map_tiles(tiles.drop("group", "core", "weight"), method.count_links, "id long, n_links long")
