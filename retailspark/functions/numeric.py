@@ -96,11 +96,21 @@ def sigmoid(log_odds: Value) -> Column:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array of finite doubles, handed to Spark in one piece rather than value by value."""
-    literals = ", ".join(f"{float(value)!r}D" for value in values)
-    return F.expr(f"array({literals})")
+    """A constant array of doubles, handed to Spark as one literal however many values it has."""
+    listed = ",".join(repr(float(value)) for value in values)
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<double>")
+
+
+def checksum(hashes: Value) -> Column:
+    """Aggregate: the exact sum of row hashes, or of such sums. It ignores row order but counts repeats."""
+    return F.sum(as_column(hashes).cast("decimal(38,0)"))
+
+
+def array_sum(values: Value) -> Column:
+    """The sum of an array of doubles, taken in order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def evenly_spaced_levels(count: int) -> Column:
     """The quantile levels at the middles of ``count`` equal shares of a distribution."""
-    return double_array((share + 0.5) / count for share in range(count))
+    return F.expr(f"array({', '.join(f'{(share + 0.5) / count!r}D' for share in range(count))})")

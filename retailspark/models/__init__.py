@@ -1,8 +1,8 @@
 """Forecasters, classifiers and clustering.
 
-Spark ML is used where it has the model. Where it does not, Spark cuts the work into pieces of
-bounded size (one daily series, one block of rows) and the helpers in ``kernels`` do the arithmetic
-on a piece.
+Trees, forests and boosting over a whole table are Spark ML's. The models that it lacks sum their
+statistics over all rows, pass by pass. A daily series, whose length the calendar bounds, is fitted in
+one task by the helpers in ``kernels``.
 """
 
 import sys

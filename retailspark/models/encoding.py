@@ -1,20 +1,27 @@
-"""Turning table columns into model features: standardized numbers and indicators for text."""
+"""Turning table columns into model features: standardized numbers and sparse indicators for text.
+
+An encoded row has a struct ``features`` of ``numbers`` and ``codes``. There is one code per text column:
+the position, among all indicators, of the one that is set. A value that was not seen in training has
+the position just past the last, and sets none. A row is thus as small with a million values as with two.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailspark.functions.numeric import as_double, ratio_or_null
+from retailspark.functions.numeric import ratio_or_null
+from retailspark.operators.frames import small_table
 from retailspark.operators.orders import UNKNOWN
 from retailspark.session import run_concurrently
 
-# Bounds the width of a model. Values of a text column beyond its most common ones count as unseen.
-MAX_INDICATORS = 256
+# A model has a weight per text value. A column with more values than this is refused, never cut.
+MAX_TEXT_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -28,16 +35,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> Scaler:
         """Measure all columns in one pass."""
-        values = rows.select(F.posexplode(F.array(*map(as_double, names))).alias("index", "value"))
-        is_constant = F.min("value") == F.max("value")
-        moments = values.groupBy("index").agg(
-            F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-            F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")).alias("scale"),
-        )
-        means, scales = [0.0] * len(names), [1.0] * len(names)
-        for index, mean, scale in moments.collect():
-            means[index], scales[index] = mean or 0.0, scale or 1.0
-        return cls(tuple(names), tuple(means), tuple(scales))
+        figures = [[f"{of}(double(`{name}`))" for of in ("min", "max", "avg", "stddev_pop")] for name in names]
+        measured = rows.selectExpr(*[f"array({', '.join(own)})" for own in figures]).first()
+        moments = [(low or 0.0, 1.0) if low == high else (mean, spread or 1.0) for low, high, mean, spread in measured]
+        return cls(tuple(names), *zip(*moments))
 
     @classmethod
     def identity(cls, names: Sequence[str]) -> Scaler:
@@ -59,21 +60,17 @@ class Indicators:
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> Indicators:
-        """Learn the values, in code point order."""
-        counts = rows.groupBy(F.coalesce(column, F.lit(UNKNOWN)).alias("value")).count()
-        commonest = counts.orderBy(F.desc("count"), "value").take(MAX_INDICATORS)
-        return cls(column, tuple(sorted(row.value for row in commonest)))
+        """Learn all the values, in code point order."""
+        values = rows.select(F.coalesce(column, F.lit(UNKNOWN))).distinct().limit(MAX_TEXT_VALUES + 1).toArrow()[0]
+        if len(values) > MAX_TEXT_VALUES:
+            raise ValueError(f"The column '{column}' has more than {MAX_TEXT_VALUES:,} values, too many for a model.")
+        return cls(column, tuple(sorted(values.to_pylist())))
 
     @property
     def names(self) -> list[str]:
         """The name of each indicator."""
         return [f"{self.column}={value}" for value in self.values]
 
-    def columns(self) -> list[Column]:
-        """The indicator columns."""
-        text = F.coalesce(self.column, F.lit(UNKNOWN))
-        return [as_double(text == value) for value in self.values]
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -108,11 +105,36 @@ class Encoder:
         texts = [(part.column, value) for part in self.indicators for value in part.values]
         return [(name, None) for name in self.scaler.names] + texts
 
-    @cached_property
-    def features(self) -> Column:
-        """The column ``features``, an array of doubles."""
-        columns = [column for part in (self.scaler, *self.indicators) for column in part.columns()]
-        return F.array(*columns).alias("features")
+    @property
+    def n_numbers(self) -> int:
+        """How many features are numbers; they come first."""
+        return len(self.scaler.names)
+
+    @property
+    def n_indicators(self) -> int:
+        """How many features are indicators. This is also the code of an unseen value."""
+        return sum(len(part.values) for part in self.indicators)
+
+    @property
+    def code_ranges(self) -> list[range]:
+        """The codes that belong to each text column."""
+        return [range(*ends) for ends in pairwise(accumulate((len(part.values) for part in self.indicators), initial=0))]
+
+    def value(self, feature: Column) -> Column:
+        """The value that an encoded row has for the feature with this number."""
+        is_set = F.array_contains("features.codes", feature - self.n_numbers).cast("double")
+        return F.when(feature < self.n_numbers, F.get("features.numbers", feature)).otherwise(is_set)
+
+    def encode(self, rows: DataFrame, *kept: Column | str) -> DataFrame:
+        """The ``kept`` columns of every row, and its ``features``."""
+        codes = []
+        for part, own_codes in zip(self.indicators, self.code_ranges):
+            value, code = f"_{part.column}_value", f"_{part.column}_code"
+            lookup = small_table(rows.sparkSession, zip(part.values, own_codes), f"{value} string, {code} int")
+            rows = rows.join(lookup, F.coalesce(part.column, F.lit(UNKNOWN)) == F.col(value), "left")
+            codes.append(F.coalesce(code, F.lit(self.n_indicators)))
+        parts = F.array(*self.scaler.columns()).alias("numbers"), F.array(*codes).cast("array<int>").alias("codes")
+        return rows.select(*kept, F.struct(*parts).alias("features"))
 
 
 def balanced_weight(label: str, n_rows: int, n_positive: int) -> Column:

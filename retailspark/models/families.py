@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from statistics import fmean
 from typing import NamedTuple
@@ -10,9 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from retailspark.models import ensembles, margins, spark_ml
+from retailspark.models import ensembles, margins
+from retailspark.models.decision_tree import fit_decision_tree
 from retailspark.models.naive_bayes import fit_naive_bayes
 from retailspark.models.neighbours import NearestNeighbours
+from retailspark.models.network import fit_network
 from retailspark.models.training import Learner, Settings, TrainingSet, random_settings
 from retailspark.operators.classification_metrics import DEFAULT_THRESHOLD_PCT, sweep_thresholds
 from retailspark.session import map_concurrently
@@ -22,45 +24,49 @@ TRIALS_PER_FAMILY = 8
 CLASSIFIERS: dict[str, Learner] = {
     "logistic": margins.fit_logistic,
     "linear_svm": margins.fit_linear_svm,
-    "decision_tree": spark_ml.fit_decision_tree,
+    "decision_tree": fit_decision_tree,
     "random_forest": ensembles.fit_forest,
     "extra_trees": partial(ensembles.fit_forest, extra_random=True),
     "gradient_boosting": ensembles.fit_boosting,
     "hist_boosting": ensembles.fit_boosting,
     "naive_bayes": fit_naive_bayes,
     "nearest_neighbours": NearestNeighbours,
-    "neural_net": spark_ml.fit_neural_net,
+    "neural_net": fit_network,
 }
 
 # The values that the search draws each family's settings from.
-FOREST_GRID = {
-    "n_trees": [200, 300, 500],
-    "max_depth": [5, 8, 12, 30],
-    "min_leaf": [3, 5, 10],
-    "max_features": ["sqrt", "log2", 1.0],
-}
 SEARCH_GRIDS = {
     "logistic": {"c": [0.05, 0.1, 0.3, 1.0, 3.0, 10.0]},
     "linear_svm": {"c": [0.05, 0.1, 0.3, 1.0, 3.0]},
-    "decision_tree": {"max_depth": [3, 5, 8, 12], "min_leaf": [5, 10, 20]},
-    "random_forest": FOREST_GRID,
-    "extra_trees": FOREST_GRID,
-    "gradient_boosting": {
-        "n_trees": [100, 200, 300],
-        "learning_rate": [0.03, 0.05, 0.1],
-        "max_depth": [2, 3, 4],
-        "subsample": [0.8, 1.0],
-    },
-    "hist_boosting": {
-        "n_trees": [100, 200, 300],
-        "learning_rate": [0.03, 0.05, 0.1],
-        "max_leaves": [15, 31, 63],
-        "l2": [0.0, 0.01, 0.1],
-        "min_leaf": [20],
-    },
+    "decision_tree": {"max_depth": [3, 5, 8, 12], "min_leaf": [5, 10, 20], "min_split": [10, 20, 40]},
     "naive_bayes": {"smoothing": [1e-9, 1e-8, 1e-7, 1e-6]},
     "nearest_neighbours": {"k": [5, 9, 15, 21], "weighted": [False, True], "p": [1, 2]},
-    "neural_net": {"hidden_layers": [(64,), (128,), (64, 32)]},
+    "neural_net": {
+        "hidden_layers": [(64,), (128,), (64, 32)],
+        "l2": [0.0001, 0.001, 0.01],
+        "learning_rate": [0.001, 0.0003],
+    },
+}
+
+# All sizes of one shape of ensemble come from a single fit, while every further shape costs another. So each
+# family sets many shallow trees against fewer deep ones, and tries both at several sizes.
+ENSEMBLE_SHAPES = {
+    "random_forest": [
+        {"n_trees": [200, 300, 500], "max_depth": 5, "min_leaf": 10, "max_features": "sqrt"},
+        {"n_trees": [100, 200, 300], "max_depth": 12, "min_leaf": 5, "max_features": "log2"},
+    ],
+    "extra_trees": [
+        {"n_trees": [200, 300, 500], "max_depth": 5, "min_leaf": 3, "max_features": "sqrt"},
+        {"n_trees": [100, 200, 300], "max_depth": 12, "min_leaf": 10, "max_features": "log2"},
+    ],
+    "gradient_boosting": [
+        {"n_trees": [100, 200, 300], "learning_rate": 0.05, "max_depth": 2, "subsample": 0.8},
+        {"n_trees": [25, 50, 100], "learning_rate": 0.1, "max_depth": 4, "subsample": 1.0},
+    ],
+    "hist_boosting": [
+        {"n_trees": [100, 200, 300], "learning_rate": 0.03, "max_depth": 3, "min_leaf": 20, "n_bins": 64},
+        {"n_trees": [25, 50, 100], "learning_rate": 0.1, "max_depth": 5, "min_leaf": 20, "n_bins": 64},
+    ],
 }
 
 
@@ -83,9 +89,10 @@ class Choice(NamedTuple):
 
 
 class Trial(NamedTuple):
-    """Settings, their F1 on each split at the default threshold, and their best threshold on the last."""
+    """Settings, their training facts and default-threshold F1 on each split, and their best threshold on the last."""
 
     settings: Settings
+    facts_by_split: list[Mapping[str, int]]
     f1_by_split: list[float]
     best_cut: Row
 
@@ -97,25 +104,30 @@ class Trial(NamedTuple):
 
 def candidates(family: str) -> list[Settings]:
     """The settings that the search tries for a family."""
+    if family in ENSEMBLE_SHAPES:
+        return [shape | {"n_trees": size} for shape in ENSEMBLE_SHAPES[family] for size in shape["n_trees"]]
     return random_settings(SEARCH_GRIDS[family], TRIALS_PER_FAMILY)
 
 
-def search(family: str, splits: Sequence[Split]) -> list[Trial]:
-    """Fit and evaluate all of a family's candidates on every split; without splits there is nothing to evaluate."""
+def search(family: str, splits: Sequence[Split], settings: Sequence[Settings] | None = None) -> list[Trial]:
+    """Fit and evaluate a family's candidates on every split; without splits there is nothing to evaluate."""
     if not splits:
         return []
-    settings = candidates(family)
+    settings = settings or candidates(family)
 
-    def evaluate(split: Split) -> list[Row]:
-        scored = CLASSIFIERS[family](split.train, settings).score(split.held_out)
-        sweep = sweep_thresholds(scored.withColumnRenamed("score", "probability"), ["trial"])
+    def evaluate(split: Split) -> tuple[list[Mapping[str, int]], list[Row]]:
+        fitted = CLASSIFIERS[family](split.train, settings)
+        sweep = sweep_thresholds(fitted.score(split.held_out).withColumnRenamed("score", "probability"), ["trial"])
         sweep = sweep.withColumn("is_default", F.col("threshold_pct") == DEFAULT_THRESHOLD_PCT)
-        return sweep.where("is_default OR is_best").collect()
+        return list(map(fitted.training_facts, range(len(settings)))), sweep.where("is_default OR is_best").collect()
 
-    sweeps = map_concurrently(splits[0].held_out.sparkSession, evaluate, splits)
+    facts, sweeps = zip(*map_concurrently(splits[0].held_out.sparkSession, evaluate, splits))
     f1 = [{cut.trial: cut.f1 for cut in sweep if cut.is_default} for sweep in sweeps]
     best_cuts = {cut.trial: cut for cut in sweeps[-1] if cut.is_best}
-    return [Trial(one, [scores[number] for scores in f1], best_cuts[number]) for number, one in enumerate(settings)]
+    return [
+        Trial(one, [known[number] for known in facts], [scores[number] for scores in f1], best_cuts[number])
+        for number, one in enumerate(settings)
+    ]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
@@ -123,9 +135,9 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return max(trials, key=lambda trial: trial.mean_f1, default=None)
 
 
-def choose(family: str, splits: Sequence[Split]) -> Choice:
-    """The best trial's settings and threshold; the first settings if there are too few folds to validate."""
-    best = best_trial(search(family, splits))
+def choose(family: str, trials: Sequence[Trial]) -> Choice:
+    """The best trial's settings and threshold; the first settings if there were too few folds to validate."""
+    best = best_trial(trials)
     if best is None:
         return Choice(candidates(family)[0])
     cut = best.best_cut

@@ -1,4 +1,4 @@
-"""NumPy arithmetic that a Spark task runs on one daily series or one bounded block of rows.
+"""NumPy arithmetic that a Spark task runs on one daily series, whose length the calendar bounds.
 
 Every ``fit_*`` function takes a feature matrix, a target and a list of settings, and returns one
 model per setting, so that the settings of a search share the work that they have in common.

@@ -6,48 +6,35 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from retailspark.models.kernels.trees import BINS, Nodes, Trees, TreeSettings, binned
-
-# The largest change in log odds that one leaf may ask for, before the learning rate.
-MAX_LOG_ODDS_STEP = 8.0
+from retailspark.models.kernels.trees import DEFAULT_BINS, Nodes, Trees, TreeSettings, binned
 
 
 def fit_boosted(
-    features: np.ndarray, target: np.ndarray, trials: Sequence[Mapping], seed: int = 0, logistic: bool = False
+    features: np.ndarray, target: np.ndarray, trials: Sequence[Mapping], seed: int = 0, n_bins: int = DEFAULT_BINS
 ) -> list[Trees]:
-    """Boost squared error or, with ``logistic``, log loss; the trees then predict log odds."""
-    grower, rng = _Grower(*binned(features)), np.random.default_rng(seed)
+    """Boost squared error with trees that cut each feature between at most ``n_bins`` quantile bins."""
+    grower, rng = _Grower(*binned(features, n_bins)), np.random.default_rng(seed)
     by_trial = [np.array(values) for values in zip(*[TreeSettings(**trial) for trial in trials])]
     n_trees = TreeSettings(*by_trial).n_trees
-    start = np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5)) if logistic else target.mean()
+    start = target.mean()
     fitted = np.full((len(trials), len(target)), start)
     stages, owners = [], []
     for stage in range(n_trees.max()):
         running = np.flatnonzero(stage < n_trees)
         settings = TreeSettings(*[values[running] for values in by_trial])
         drawn = rng.random((len(running), len(target))) < settings.subsample[:, None]
-        residual, curvature = (drawn * amount for amount in _derivatives(fitted[running], target, logistic))
+        residual = drawn * (target - fitted[running])
         nodes, tree, leaf = grower.grow(residual, drawn, settings)
 
-        # Each leaf takes one Newton step on the loss of its rows.
         residual_sum = np.bincount(leaf.ravel(), residual.ravel(), len(tree))
-        curvature_sum = np.bincount(leaf.ravel(), curvature.ravel(), len(tree))
-        step = residual_sum / np.maximum(curvature_sum + settings.l2[tree], 1e-12)
-        step = settings.learning_rate[tree] * (step.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if logistic else step)
+        n_rows = np.bincount(leaf.ravel(), drawn.ravel(), len(tree))
+        step = settings.learning_rate[tree] * (residual_sum / np.maximum(n_rows + settings.l2[tree], 1e-12))
         fitted[running] += step[leaf]
         stages.append((nodes, step + (start if stage == 0 else 0.0)))
         owners.append(running[tree])
     return [Trees.assemble(stages, grower.edges, np.concatenate(owners) == trial) for trial in range(len(trials))]
 
 
-def _derivatives(fitted: np.ndarray, target: np.ndarray, logistic: bool) -> tuple[np.ndarray, np.ndarray | float]:
-    """The negative slope of the loss at the fitted values, and its curvature."""
-    if not logistic:
-        return target - fitted, 1.0
-    probability = 0.5 + 0.5 * np.tanh(fitted / 2)
-    return target - probability, probability * (1 - probability)
-
-
 class _Grower:
     """Grows least-squares trees on fixed binned features.
 
@@ -56,10 +43,10 @@ class _Grower:
     """
 
     def __init__(self, bins: np.ndarray, edges: np.ndarray):
-        self.bins, self.edges = bins, edges
+        self.bins, self.edges, self.n_bins = bins, edges, edges.shape[1]
         # The histogram cell of each row and feature, and the cells after which a feature can be cut.
-        self.cells = np.ascontiguousarray(bins.T + BINS * np.arange(len(bins)))
-        self.cuts = np.flatnonzero(np.isfinite(edges) | (np.arange(BINS) == 0))
+        self.cells = np.ascontiguousarray(bins.T + self.n_bins * np.arange(len(bins)))
+        self.cuts = np.flatnonzero(np.isfinite(edges) | (np.arange(self.n_bins) == 0))
         # As large as it can be while a sum over all rows stays exact in a double.
         self.unit = 2.0 ** (52 - bins.shape[1].bit_length())
 
@@ -109,8 +96,8 @@ class _Grower:
         cell = self.cells.take(row[chosen], axis=0)
         cell += (slot[chosen] * width)[:, None]
         per_bin = np.bincount(cell.ravel(), entry[chosen].repeat(len(self.bins)), n_slots * width)
-        running = per_bin.reshape(-1, BINS) @ np.tri(BINS).T
-        return running.reshape(n_slots, width).take(np.append(self.cuts, BINS - 1), axis=1)
+        running = per_bin.reshape(-1, self.n_bins) @ np.tri(self.n_bins).T
+        return running.reshape(n_slots, width).take(np.append(self.cuts, self.n_bins - 1), axis=1)
 
     def _best_splits(self, sums: np.ndarray, min_leaf: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per node: the best feature and cut, its gain, and whether the right side has fewer rows."""
@@ -121,5 +108,5 @@ class _Grower:
         excess *= np.minimum(size, total - size) >= min_leaf[:, None].astype(np.float32)
         gains = excess * excess / np.maximum(size * (total - size), 1)
         nodes, best = np.arange(len(sums)), gains.argmax(axis=1)
-        feature, cut = np.divmod(self.cuts[best], BINS)
+        feature, cut = np.divmod(self.cuts[best], self.n_bins)
         return feature, cut, gains[nodes, best] * total[:, 0], 2 * size[nodes, best] > total[:, 0]

@@ -1,8 +1,4 @@
-"""Random forests and extra trees, grown a level at a time for many trees at once.
-
-Least squares on 0/1 labels picks the same splits as Gini impurity, so one kind of tree serves both
-regression and classification.
-"""
+"""Random forests and extra trees for regression, grown a level at a time for many trees at once."""
 
 from __future__ import annotations
 
@@ -10,21 +6,20 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from retailspark.models.kernels.trees import BINS, PAIRS_AT_ONCE, Nodes, Trees, TreeSettings, binned
+from retailspark.models.kernels.trees import DEFAULT_BINS, PAIRS_AT_ONCE, Nodes, Trees, TreeSettings, binned
 
 
 def fit_forests(
     features: np.ndarray,
     target: np.ndarray,
     trials: Sequence[Mapping],
-    weight: np.ndarray | None = None,
     seed: int = 0,
     extra_random: bool = False,
+    n_bins: int = DEFAULT_BINS,
 ) -> list[Trees]:
     """Random forests. With ``extra_random``, trees see every row once and cut each feature at random."""
-    bins, edges = binned(features)
+    bins, edges = binned(features, n_bins)
     n_rows = len(target)
-    weight = np.ones(n_rows) if weight is None else weight
     at_once = max(1, PAIRS_AT_ONCE // n_rows)
     forests = []
     for trial in trials:
@@ -34,7 +29,7 @@ def fit_forests(
             picks = np.arange(n_rows) if extra_random else rng.integers(n_rows, size=(n_trees, n_rows))
             copies = np.bincount((picks + n_rows * np.arange(n_trees)[:, None]).ravel())
             tree, row = np.divmod(np.flatnonzero(copies), n_rows)
-            nodes, means = _grow(bins, target, tree, row, copies[copies > 0] * weight[row], settings, extra_random, rng)
+            nodes, means = _grow(bins, n_bins, target, tree, row, 1.0 * copies[copies > 0], settings, extra_random, rng)
             batches.append((nodes, means / settings.n_trees))
         forests.append(Trees.assemble(batches, edges))
     return forests
@@ -42,6 +37,7 @@ def fit_forests(
 
 def _grow(
     bins: np.ndarray,
+    n_bins: int,
     target: np.ndarray,
     node: np.ndarray,
     row: np.ndarray,
@@ -65,7 +61,7 @@ def _grow(
         node, row, weight = node[inside], row[inside], weight[inside]
         if len(node):
             excess, slot = weight * (value[inside] - mean[node]), (is_open.cumsum() - 1)[node]
-            best = _best_splits(bins, slot, row, weight, excess, settings, extra_random, rng)
+            best = _best_splits(bins, n_bins, slot, row, weight, excess, settings, extra_random, rng)
             feature[is_open], cut[is_open], gain[is_open] = best
         levels.append(Nodes.level(first, feature, cut, gain))
         means.append(mean)
@@ -78,6 +74,7 @@ def _grow(
 
 def _best_splits(
     bins: np.ndarray,
+    n_bins: int,
     node: np.ndarray,
     row: np.ndarray,
     weight: np.ndarray,
@@ -92,12 +89,12 @@ def _best_splits(
     """
     nodes = np.arange(node.max() + 1)
     tried = rng.random((len(nodes), len(bins))).argsort(axis=1)[:, : settings.features_per_split(len(bins))].T
-    first_cell, accumulate = node * BINS, np.tri(BINS, dtype=np.float32)
+    first_cell, accumulate = node * n_bins, np.tri(n_bins, dtype=np.float32)
     cuts, gains = np.empty(tried.shape, int), np.empty(tried.shape)
     for feature, cut, gain in zip(tried, cuts, gains):
         cell = first_cell + bins.ravel()[(feature * bins.shape[1])[node] + row]
-        per_bin = [np.bincount(cell, amount, len(nodes) * BINS).astype(np.float32) for amount in (None, weight, excess)]
-        size, mass, pull = (accumulate @ sums.reshape(-1, BINS).T for sums in per_bin)
+        per_bin = [np.bincount(cell, each, len(nodes) * n_bins).astype(np.float32) for each in (None, weight, excess)]
+        size, mass, pull = (accumulate @ sums.reshape(-1, n_bins).T for sums in per_bin)
         total_size, total_mass = size[-1], mass[-1]
         if extra_random:
             lowest, highest = (size == 0).sum(axis=0), (size < total_size).sum(axis=0)

@@ -54,10 +54,10 @@ def fit_lasso(features: np.ndarray, target: np.ndarray, trials: Sequence[Mapping
         moved -= moved.clip(-shrinkage, shrinkage)
         descent, progress, weights = moved - ahead, moved - weights, moved
         if np.abs(descent).max() <= tolerance:
-            break
+            return [LinearFit(centre, weight * factor, target.mean()) for weight in weights]
         streak = (streak + 1) * ((descent * progress).sum(axis=1, keepdims=True) >= 0)
         ahead = weights + streak / (streak + 3) * progress
-    return [LinearFit(centre, weight * factor, target.mean()) for weight in weights]
+    raise ArithmeticError(f"The lasso did not converge in {MAX_LASSO_STEPS} steps.")
 
 
 def _standardization(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
+DEFAULT_BINS, MAX_BINS = 32, 256
 UNLIMITED_DEPTH = 30
 # About this many (tree, row) pairs are handled at a time, so that the arrays stay in the processor cache.
 PAIRS_AT_ONCE = 1 << 15
@@ -49,7 +49,7 @@ class Nodes(NamedTuple):
         """A level whose nodes are numbered from ``first``. Those with a gain get children on the next."""
         splits, own = gain > 0, first + np.arange(len(gain))
         left = np.where(splits, first + len(gain) + 2 * (splits.cumsum() - 1), own)
-        return cls(np.full(len(gain), first == 0), feature, np.where(splits, cut, BINS - 1), gain, left)
+        return cls(np.full(len(gain), first == 0), feature, np.where(splits, cut, MAX_BINS - 1), gain, left)
 
     @classmethod
     def chain(cls, parts: Sequence[Nodes]) -> Nodes:
@@ -82,7 +82,8 @@ class Trees(NamedTuple):
         is_root, feature, cut, gain, left = (column[keep] for column in nodes)
         value = np.concatenate([value for _, value in batches])[keep]
         importance = np.bincount(feature, gain, len(edges))
-        return cls(np.flatnonzero(is_root), feature, edges[feature, cut], (keep.cumsum() - 1)[left], value, importance)
+        threshold = edges[feature, np.minimum(cut, edges.shape[1] - 1)]
+        return cls(np.flatnonzero(is_root), feature, threshold, (keep.cumsum() - 1)[left], value, importance)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
@@ -98,18 +99,20 @@ class Trees(NamedTuple):
         return total
 
 
-def binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def binned(features: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Per feature, the bin of each row and each bin's upper edge: between two values, at a quantile.
 
     Sums taken in another order change the last bits of a feature. So that they change no tree, values
     are told apart in single precision only, and an edge lies just past halfway, clear of round values.
     """
+    if not 2 <= n_bins <= MAX_BINS:
+        raise ValueError(f"The number of bins must be from 2 to {MAX_BINS}.")
     features = features.astype(np.float32).astype(np.float64)
-    edges = np.full((features.shape[1], BINS), np.inf)
+    edges = np.full((features.shape[1], n_bins), np.inf)
     for column, upper in zip(features.T, edges):
         values, counts = np.unique(column, return_counts=True)
         last = np.arange(len(values) - 1)
-        if len(values) > BINS:
-            last = np.unique(np.searchsorted(counts.cumsum()[:-2], np.arange(1, BINS) * len(column) / BINS))
+        if len(values) > n_bins:
+            last = np.unique(np.searchsorted(counts.cumsum()[:-2], np.arange(1, n_bins) * len(column) / n_bins))
         upper[: len(last)] = 0.499 * values[last] + 0.501 * values[last + 1]
     return np.array([np.searchsorted(upper, column) for column, upper in zip(features.T, edges)], np.uint8), edges

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,25 @@ def array_column(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
+class Features(NamedTuple):
+    """The ``features`` of some encoded rows as two matrices."""
+
+    numbers: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array | pa.ChunkedArray) -> Features:
+        """Convert a column of one or more rows."""
+        return cls(*map(matrix, column.flatten()))
+
+    def indicator_gaps(self, others: Features, unseen: int) -> np.ndarray:
+        """Rows by other rows: how many indicators differ. Every value of the others has been seen."""
+        gaps = np.zeros((len(self.codes), len(others.codes)))
+        for own, theirs in zip(self.codes.T, others.codes.T):
+            gaps += (own[:, None] != theirs) * (2.0 - (own == unseen))[:, None]
+        return gaps
+
+
 class Passes:
     """Repeated passes over stored rows, each of which sums a statistic of fixed size.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from retailspark.functions.numeric import as_double
 from retailspark.models.encoding import Encoder, balanced_weight
 from retailspark.operators.frames import small_table
-from retailspark.session import materialize, run_concurrently
+from retailspark.session import materialize
 
 SEED = 42
+# Training rows are shared out over all cores, as long as each task gets between these many.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_192, 131_072
 
 Settings = Mapping[str, Any]
 
@@ -34,16 +37,18 @@ class TrainingSet:
 
     @classmethod
     def encode(cls, rows: DataFrame, key: Sequence[str], label: str, encoder: Encoder) -> TrainingSet:
-        """Encode and store ``rows`` once, for any number of fits and passes."""
-        encoded = rows.select(F.xxhash64(*key).alias("row_id"), as_double(label).alias("label"), encoder.features)
-        counts = encoded.agg(F.count("*"), F.count_if(F.col("label") == 1))
-        stored, (n_rows, n_positive) = run_concurrently(rows.sparkSession, lambda: materialize(encoded), counts.first)
+        """Encode and store ``rows`` once, in an order that depends only on their keys, for any number of fits."""
+        n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(1, math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, n_rows // MIN_ROWS_PER_TASK))
+        encoded = encoder.encode(rows, F.xxhash64(*key).alias("row_id"), as_double(label).alias("label"))
+        stored = materialize(encoded.repartition(n_tasks, "row_id").sortWithinPartitions("row_id"))
         return cls(stored, encoder, n_rows, n_positive)
 
     @property
     def n_features(self) -> int:
         """The length of the feature vector."""
-        return len(self.encoder.names)
+        return self.encoder.n_numbers + self.encoder.n_indicators
 
     @property
     def has_both_classes(self) -> bool:
@@ -75,6 +80,10 @@ class Fitted(ABC):
         """How much each feature matters to the first trial's model, if the model can tell."""
         return None
 
+    def training_facts(self, trial: int = 0) -> Mapping[str, int]:
+        """What is worth reporting about how a trial's training went, such as its number of passes."""
+        return {}
+
 
 Learner = Callable[[TrainingSet, Sequence[Settings]], Fitted]
 
@@ -91,6 +100,13 @@ def random_settings(grid: Mapping[str, Sequence], count: int, seed: int = SEED)
     return [combinations[index] for index in sorted(drawn)]
 
 
+def spread_settings(grid: Mapping[str, Sequence], count: int, seed: int = SEED) -> list[dict[str, Any]]:
+    """``count`` random combinations in which no value comes again before all others of its setting have come."""
+    rng = random.Random(seed)
+    columns = [[value for _ in range(count) for value in rng.sample(values, len(values))] for values in grid.values()]
+    return [dict(zip(grid, values)) for values in itertools.islice(zip(*columns), count)]
+
+
 def importance_table(train: TrainingSet, fitted: Fitted | None) -> DataFrame:
     """The features by falling importance; no rows for a model that has no such measure."""
     values = fitted.importances() if fitted else None

@@ -105,6 +105,15 @@ class FoldSchedule:
         """The folds that a model may learn from if it is to be evaluated on ``fold``."""
         return range(MIN_HISTORY_MONTHS, fold - self.embargo)
 
+    def uses(self) -> list[tuple[str, int, str]]:
+        """For each validation and for the test: the folds that are fitted on, left out and judged."""
+        judged = {f"validation_{fold}": range(fold, fold + 1) for fold in self.validation} | {"test": self.test}
+        return [
+            (step, fold, "judged" if fold in later else "fitted" if fold in self.before(later.start) else "left_out")
+            for step, later in judged.items()
+            for fold in range(self.folds.start, later.stop)
+        ]
+
     def role(self) -> Column:
         """The role of each row's fold."""
         return first_match(
@@ -141,7 +150,7 @@ def top_count(n_products: Column) -> Column:
     return F.ceil(n_products * TOP_SHARE)
 
 
-def with_top_quarter_label(folds: DataFrame) -> DataFrame:
+def with_future_rank(folds: DataFrame) -> DataFrame:
     """Rank each fold's products by future revenue and label exactly the top quarter, rounded up."""
     order = [F.desc("future_3m_revenue"), "product_id"]
     ranked = with_row_number(folds, order, "future_revenue_rank", ["fold_id"])
@@ -149,11 +158,20 @@ def with_top_quarter_label(folds: DataFrame) -> DataFrame:
     return ranked.withColumn(LABEL, flag(is_top)).drop("future_revenue_rank_total")
 
 
+def with_top_quarter_label(folds: DataFrame) -> DataFrame:
+    """The label of ``with_future_rank`` for stored, wide rows, of which only three columns are shuffled."""
+    place = F.struct((-F.col("future_3m_revenue")).alias("shortfall"), "product_id")
+    ranked = with_future_rank(folds.select("fold_id", "product_id", "future_3m_revenue"))
+    cuts = materialize(ranked.where(F.col(LABEL) == 1).groupBy("fold_id").agg(F.max(place).alias("_last_place")))
+    # One row per fold, so the calendar bounds the broadcast.
+    compared = folds.join(F.broadcast(cuts), "fold_id")
+    return compared.select(*folds.columns, flag(place <= F.col("_last_place")).alias(LABEL))
+
+
 def with_upper_quartile_label(folds: DataFrame) -> DataFrame:
-    """Label the products whose future revenue reaches their fold's upper quartile; ties share a label."""
-    folds = materialize(folds)
+    """Label the stored rows whose future revenue reaches their fold's upper quartile; ties share a label."""
     revenues = Distribution(folds, {"revenue": "future_3m_revenue"}, ["fold_id"])
-    thresholds = revenues.quantiles({"revenue_threshold": 1 - TOP_SHARE}).drop("measure")
+    thresholds = materialize(revenues.quantiles({"revenue_threshold": 1 - TOP_SHARE}).drop("measure"))
     # One row per fold, so the calendar bounds the broadcast.
     compared = folds.join(F.broadcast(thresholds), "fold_id")
     return compared.withColumn(LABEL, flag(as_double("future_3m_revenue") >= F.col("revenue_threshold")))

@@ -24,7 +24,7 @@ from retailspark.operators.sales import (
     selling_months,
 )
 from retailspark.plans.sales import SALES_TABLES, read_sales
-from retailspark.session import broadcast_if_small, materialize, run_concurrently
+from retailspark.session import broadcast_if_small, materialize, run_concurrently, store
 from retailspark.sources.catalog import Catalog, Folders
 
 FOLD_KEY = ("product_id", "fold_id")
@@ -76,9 +76,13 @@ class ProductHistory:
         """The given features of every product with all months as its history; the outcome is still open."""
         return folds.cutoff_rows(self.panel(), self.months, columns).where(F.col("fold_id") == self.months.count)
 
+    def stored_fold_rows(self, *columns: str) -> DataFrame:
+        """``fold_rows`` computed once, as a table from which any split reads only its own folds and columns."""
+        return store(self.fold_rows(*columns), "folds", partition_by=["fold_id"])
+
     def labelled(self) -> DataFrame:
-        """Category, history features, future revenue and the top-quarter label of every fold row."""
-        return folds.with_top_quarter_label(self.fold_rows("category", *HISTORY_FEATURES, "future_3m_revenue"))
+        """Category, history features, future revenue and the top-quarter label of every stored fold row."""
+        return folds.with_top_quarter_label(self.stored_fold_rows("category", *HISTORY_FEATURES, "future_3m_revenue"))
 
 
 def rolling_cutoff_features(spark: SparkSession, inputs: Folders) -> DataFrame:
@@ -93,14 +97,14 @@ def recent_momentum_features(spark: SparkSession, inputs: Folders) -> DataFrame:
 
 def future_performance_labels(spark: SparkSession, inputs: Folders) -> DataFrame:
     """At each cutoff, label the quarter of products that earn the most in the next three months."""
-    labelled = folds.with_top_quarter_label(ProductHistory.read(spark, inputs).fold_rows(*FOLD_MONTHS, *OUTCOMES))
+    labelled = folds.with_future_rank(ProductHistory.read(spark, inputs).fold_rows(*FOLD_MONTHS, *OUTCOMES))
     return labelled.select(*FOLD_KEY, *FOLD_MONTHS, *OUTCOMES, "future_revenue_rank", LABEL)
 
 
 def quartile_labels(spark: SparkSession, inputs: Folders) -> DataFrame:
     """At each cutoff, label the products whose next three months reach the upper revenue quartile."""
     history = ProductHistory.read(spark, inputs, complete_months_only=False, count_orders=False)
-    labelled = folds.with_upper_quartile_label(history.fold_rows("cutoff_month", "future_3m_revenue"))
+    labelled = folds.with_upper_quartile_label(materialize(history.fold_rows("cutoff_month", "future_3m_revenue")))
     return labelled.select(*FOLD_KEY, "cutoff_month", "future_3m_revenue", "revenue_threshold", LABEL)
 
 
@@ -119,7 +123,7 @@ def product_training_matrix(spark: SparkSession, inputs: Folders) -> DataFrame:
     categories = history.catalog["products"].select("category").fillna(UNKNOWN).distinct()
     rows, numbered = run_concurrently(
         spark,
-        lambda: materialize(history.labelled().fillna({"category": UNKNOWN})),
+        lambda: history.labelled().fillna({"category": UNKNOWN}),
         lambda: broadcast_if_small(with_row_number(categories, ["category"], "category_no")),
     )
     is_train = in_folds(history.schedule.train)
@@ -147,7 +151,7 @@ def history_baseline_backtest(spark: SparkSession, inputs: Folders) -> DataFrame
     rows = ProductHistory.read(spark, inputs, count_orders=False).fold_rows("hist_total_revenue", "future_3m_revenue")
     # The ranking metrics use only the order of the scores, so revenue can stand in for a probability.
     cases = materialize(
-        folds.with_top_quarter_label(rows).select(
+        folds.with_future_rank(rows).select(
             *FOLD_KEY, F.col("hist_total_revenue").alias("probability"), (F.col(LABEL) == 1).alias("actual")
         )
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from retailspark.functions.numeric import as_double
 from retailspark.functions.rules import flag
-from retailspark.models import ensembles, families, spark_ml
+from retailspark.models import ensembles, spark_ml
 from retailspark.models.encoding import Encoder
 from retailspark.models.families import Split
 from retailspark.models.margins import fit_logistic
 from retailspark.models.naive_bayes import fit_naive_bayes
 from retailspark.models.neighbours import NearestNeighbours
-from retailspark.models.training import Fitted, Settings, TrainingSet, importance_table
+from retailspark.models.training import Fitted, TrainingSet, importance_table
 from retailspark.operators.classification_metrics import RECOMMENDATION_THRESHOLD
 from retailspark.operators.folds import FOLD_MONTHS, HISTORY_FEATURES, LABEL, FoldSchedule, in_folds
 from retailspark.operators.frames import small_table, union_all
@@ -44,7 +44,10 @@ REVENUE_MODELS = {
     "random_forest": (partial(ensembles.fit_forest, classify=False), REVENUE_FOREST),
     "extra_trees": (partial(ensembles.fit_forest, classify=False, extra_random=True), REVENUE_FOREST),
     "gradient_boosting": (partial(ensembles.fit_boosting, classify=False), {**REVENUE_BOOSTING, "max_depth": 3}),
-    "hist_boosting": (partial(ensembles.fit_boosting, classify=False), {**REVENUE_BOOSTING, "max_leaves": 31}),
+    "hist_boosting": (
+        partial(ensembles.fit_boosting, classify=False),
+        {**REVENUE_BOOSTING, "max_depth": 4, "n_bins": 255},
+    ),
 }
 
 
@@ -55,40 +58,50 @@ class LabelledFolds:
     rows: DataFrame
     schedule: FoldSchedule
     features: Sequence[str] = HISTORY_FEATURES
+    scaled: bool = True
 
     @classmethod
     def of(cls, history: ProductHistory) -> LabelledFolds:
         """The history features and top-quarter labels of all folds."""
-        return cls(materialize(history.labelled()), history.schedule)
+        return cls(history.labelled(), history.schedule)
+
+    def unscaled(self) -> LabelledFolds:
+        """The same folds with features in their original units, for models that people read."""
+        return replace(self, scaled=False)
 
     def training_set(self, folds: range, label: str = LABEL) -> TrainingSet:
         """The given folds, with scaling and indicators learned from them alone."""
         rows = self.rows.where(in_folds(folds))
-        return TrainingSet.encode(rows, FOLD_KEY, label, Encoder.fit(rows, self.features, ["category"]))
+        return TrainingSet.encode(rows, FOLD_KEY, label, Encoder.fit(rows, self.features, ["category"], self.scaled))
 
     def test_split(self, label: str = LABEL) -> Split:
         """All training folds, and the test folds."""
         return self._split(self.schedule.train, self.schedule.test, label)
 
-    def validation_splits(self) -> list[Split]:
+    def validation_splits(self) -> dict[int, Split]:
         """Each validation fold, with only the folds before it to learn from, if those hold both classes."""
         splits = map_concurrently(
             self.rows.sparkSession,
             lambda fold: self._split(self.schedule.before(fold), range(fold, fold + 1), LABEL),
             self.schedule.validation,
         )
-        return [split for split in splits if split.train.has_both_classes]
+        return {fold: split for fold, split in zip(self.schedule.validation, splits) if split.train.has_both_classes}
 
     def _split(self, earlier: range, later: range, label: str) -> Split:
         train = self.training_set(earlier, label)
         actual = F.col(LABEL) == 1 if label == LABEL else F.col(label)
-        held_out = self.rows.where(in_folds(later)).select(*FOLD_KEY, actual.alias("actual"), train.encoder.features)
+        held_out = train.encoder.encode(self.rows.where(in_folds(later)), *FOLD_KEY, actual.alias("actual"))
         return Split(train, materialize(held_out))
 
 
+def read_folds(spark: SparkSession, inputs: Folders) -> LabelledFolds:
+    """The labelled folds of the input tables."""
+    return LabelledFolds.of(ProductHistory.read(spark, inputs))
+
+
 def product_logistic_scores(spark: SparkSession, inputs: Folders, output: str | None = None) -> DataFrame:
     """Score the test folds by class-balanced logistic regression, and write its absolute weights."""
-    train, test = _read_folds(spark, inputs).test_split()
+    train, test = read_folds(spark, inputs).test_split()
     fitted = fit_logistic(train, [SELECTED_LOGISTIC]) if train.has_both_classes else None
     weights = importance_table(train, fitted).orderBy("importance_rank")
     Reports(spark, output, "product_logistic").write_csv({"feature_weights": weights})
@@ -97,20 +110,20 @@ def product_logistic_scores(spark: SparkSession, inputs: Folders, output: str |
 
 def product_forest_scores(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Score the test folds with the selected random forest, and rank the products of each fold."""
-    train, test = _read_folds(spark, inputs).test_split()
+    train, test = read_folds(spark, inputs).test_split()
     return _ranked(_predictions(_selected_forest(train), _with_label(test), RECOMMENDATION_THRESHOLD))
 
 
 def forest_feature_importance(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Rank the features by their share of the impurity that the selected forest removes."""
-    folds = _read_folds(spark, inputs)
+    folds = read_folds(spark, inputs)
     train = folds.training_set(folds.schedule.train)
     return importance_table(train, _selected_forest(train))
 
 
 def product_naive_bayes_scores(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Score the test folds by Gaussian naive Bayes, as log odds."""
-    train, test = _read_folds(spark, inputs).test_split()
+    train, test = read_folds(spark, inputs).test_split()
     log_odds = fit_naive_bayes(train, [SELECTED_NAIVE_BAYES]).log_odds() if train.has_both_classes else F.lit(0.0)
     scored = _with_label(test).where(F.lit(train.has_both_classes)).withColumn("log_odds", log_odds)
     return scored.drop("features").withColumn("predicted", flag(F.col("log_odds") > 0))
@@ -118,7 +131,7 @@ def product_naive_bayes_scores(spark: SparkSession, inputs: Folders) -> DataFram
 
 def product_knn_scores(spark: SparkSession, inputs: Folders) -> DataFrame:
     """Score the test folds by the labels of each row's five nearest training rows, found approximately."""
-    train, test = _read_folds(spark, inputs).test_split()
+    train, test = read_folds(spark, inputs).test_split()
     model = NearestNeighbours(train, [SELECTED_NEIGHBOURS])
     return model.with_neighbours(_with_label(test).where(F.lit(train.n_rows > 0))).select(
         *FOLD_KEY,
@@ -128,27 +141,12 @@ def product_knn_scores(spark: SparkSession, inputs: Folders) -> DataFrame:
     )
 
 
-def logistic_fold_tuning(spark: SparkSession, inputs: Folders) -> DataFrame:
-    """Choose the logistic regression's penalty by validation that only ever trains on earlier folds."""
-    return _search_table(_read_folds(spark, inputs), "logistic", "c double", lambda settings: [settings["c"]])
-
-
-def forest_random_search(spark: SparkSession, inputs: Folders) -> DataFrame:
-    """Evaluate eight random settings of the forest by F1 on the last three training folds."""
-    return _search_table(
-        _read_folds(spark, inputs),
-        "random_forest",
-        "n_trees int, max_depth int, min_leaf int, max_features string",
-        lambda forest: [forest["n_trees"], forest["max_depth"], forest["min_leaf"], str(forest["max_features"])],
-    )
-
-
 def next_quarter_recommendations(spark: SparkSession, inputs: Folders, output: str | None = None) -> DataFrame:
     """Train the selected forest on all folds, and rank today's products by their chance next quarter."""
     history = ProductHistory.read(spark, inputs, reused=True)
     train = LabelledFolds.of(history).training_set(history.schedule.folds)
     today = history.latest_rows("category", *FOLD_MONTHS, *HISTORY_FEATURES)
-    today = materialize(today.select(*FOLD_KEY, *FOLD_MONTHS, "hist_total_revenue", train.encoder.features))
+    today = train.encoder.encode(today, *FOLD_KEY, *FOLD_MONTHS, "hist_total_revenue")
     ranked = _ranked(_predictions(_selected_forest(train), today, RECOMMENDATION_THRESHOLD))
     recommendations = materialize(ranked.drop("fold_id"))
     Reports(spark, output, "next_quarter").write_csv({"recommendations": recommendations.orderBy("probability_rank")})
@@ -157,7 +155,7 @@ def next_quarter_recommendations(spark: SparkSession, inputs: Folders, output: s
 
 def future_revenue_regression(spark: SparkSession, inputs: Folders, output: str | None = None) -> DataFrame:
     """Predict the test folds' revenue in the next three months with five models, and write their errors."""
-    train, test = _read_folds(spark, inputs).test_split("future_3m_revenue")
+    train, test = read_folds(spark, inputs).test_split("future_3m_revenue")
 
     def run(model: str) -> tuple[DataFrame, tuple]:
         learner, settings = REVENUE_MODELS[model]
@@ -176,10 +174,6 @@ def future_revenue_regression(spark: SparkSession, inputs: Folders, output: str
     return predictions.withColumn("error", error).withColumnRenamed("actual", "future_3m_revenue")
 
 
-def _read_folds(spark: SparkSession, inputs: Folders) -> LabelledFolds:
-    return LabelledFolds.of(ProductHistory.read(spark, inputs))
-
-
 def _selected_forest(train: TrainingSet) -> Fitted | None:
     return ensembles.fit_forest(train, [SELECTED_FOREST]) if train.n_rows else None
 
@@ -203,20 +197,3 @@ def _ranked(predictions: DataFrame) -> DataFrame:
     order = [F.desc("probability"), "product_id"]
     ranked = with_row_number(materialize(predictions), order, "probability_rank", ["fold_id"])
     return ranked.select(*predictions.columns, "probability_rank")
-
-
-def _search_table(
-    folds: LabelledFolds, family: str, settings_schema: str, describe: Callable[[Settings], Sequence]
-) -> DataFrame:
-    """One row per trial and validation fold."""
-    splits = folds.validation_splits()
-    trials = families.search(family, splits)
-    best = families.best_trial(trials)
-    sizes = [(split.train.n_rows, split.held_out.count()) for split in splits]
-    rows = [
-        (*describe(trial.settings), fold, *size, f1, trial.mean_f1, trial is best)
-        for trial in trials
-        for fold, size, f1 in zip(folds.schedule.validation, sizes, trial.f1_by_split)
-    ]
-    results = "validation_fold int, n_train bigint, n_validation bigint, f1 double, mean_f1 double, is_best boolean"
-    return small_table(folds.rows.sparkSession, rows, f"{settings_schema}, {results}")

@@ -40,7 +40,7 @@ class DelayRiskModel:
         """A class-balanced logistic regression on all orders; with a single class every order scores 0.5."""
         medians = feature_medians(inputs)
         train = delivery.encode_orders(fill_features(inputs, medians))
-        neutral = LinearClassifiers([[0.0] * (train.n_features + 1)])
+        neutral = LinearClassifiers(train.encoder.n_numbers, [[0.0] * (train.n_features + 1)])
         fitted = fit_logistic(train, [{"c": 1.0}]) if train.has_both_classes else neutral
         cutoffs = level_cutoffs(fitted.score(train.rows), "score")
         return cls(medians, train.encoder, list(map(float, fitted.coefficients[0])), cutoffs)
@@ -57,10 +57,11 @@ class DelayRiskModel:
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """The risk score and level of orders with unfilled delivery features."""
-        encoded = fill_features(inputs, self.medians).select("order_id", "delayed", self.encoder.features)
+        encoded = self.encoder.encode(fill_features(inputs, self.medians), "order_id", "delayed")
+        classifier = LinearClassifiers(self.encoder.n_numbers, [self.coefficients])
         cutoffs = {name: F.lit(value).cast("double") for name, value in self.cutoffs.items()}
         return (
-            encoded.withColumn("delay_risk_score", LinearClassifiers([self.coefficients]).probability())
+            encoded.withColumn("delay_risk_score", classifier.probability())
             .withColumn("delay_risk_level", score_level(F.col("delay_risk_score"), **cutoffs))
             .withColumns(cutoffs)
             .drop("features")

@@ -13,6 +13,12 @@ from tests import datasets
 from tests.support import changed_settings, sql_frame
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {
@@ -29,17 +35,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tiny():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

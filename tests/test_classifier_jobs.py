@@ -9,9 +9,8 @@ from retailspark.jobs import classifiers
 from retailspark.models import families
 from retailspark.operators.classification_metrics import CASE_TABLES
 from retailspark.operators.folds import HISTORY_FEATURES, LABEL, MOMENTUM_FEATURES
-from retailspark.plans.folds import ProductHistory
 from retailspark.plans.folds_sql import PRODUCT_TRAINING_MATRIX, QUARTILE_LABELS, RECENT_MOMENTUM_FEATURES
-from retailspark.plans.product_models import LabelledFolds
+from retailspark.plans.product_models import read_folds
 from tests import brute_force
 from tests.support import f1_score, fetch, read_report, roc_auc, sql_frame
 
@@ -22,9 +21,25 @@ def broken_learner(train, trials):
     raise ArithmeticError("made to fail")
 
 
-def test_benchmark(spark, small, tmp_path, monkeypatch):
-    assert [len(families.candidates(name)) for name in families.CLASSIFIERS] == [6, 5, 8, 8, 8, 8, 8, 4, 8, 3]
+@pytest.fixture
+def short_searches(monkeypatch):
+    """All families take part, but with two settings each and small ensembles."""
     monkeypatch.setattr(families, "TRIALS_PER_FAMILY", 2)
+    for family, (shallow, _) in list(families.ENSEMBLE_SHAPES.items()):
+        monkeypatch.setitem(families.ENSEMBLE_SHAPES, family, [shallow | {"n_trees": [5, 10]}])
+        monkeypatch.setitem(classifiers.FIXED_SETTINGS[family], "n_trees", 10)
+
+
+def history_baseline(folder):
+    test = sql_frame(PRODUCT_TRAINING_MATRIX, folder).query("split == 'test'")
+    return roc_auc(test[LABEL], test.z_hist_mean_monthly_revenue)
+
+
+def test_each_family_tries_up_to_eight_settings():
+    assert [len(families.candidates(name)) for name in families.CLASSIFIERS] == [6, 5, 8, 6, 6, 6, 6, 4, 8, 8]
+
+
+def test_benchmark(spark, small, tmp_path, short_searches):
     found = fetch(classifiers.classifier_benchmark_job(spark, small, str(tmp_path)), "model", *KEY)
     test = sql_frame(PRODUCT_TRAINING_MATRIX, small).query("split == 'test'").sort_values(KEY)
     results = read_report(tmp_path, "model_results").set_index("model")
@@ -51,7 +66,8 @@ def test_benchmark(spark, small, tmp_path, monkeypatch):
 
 
 def test_the_threshold_is_the_best_on_the_last_training_fold(spark, small):
-    choice = families.choose("logistic", LabelledFolds.of(ProductHistory.read(spark, small)).validation_splits())
+    splits = read_folds(spark, small).validation_splits()
+    choice = families.choose("logistic", families.search("logistic", list(splits.values())))
     train = sql_frame(PRODUCT_TRAINING_MATRIX, small).query("split == 'train'")
     last = train.fold_id == train.fold_id.max()
     numbers, indicators = np.split(brute_force.product_features(train), [len(HISTORY_FEATURES)], axis=1)
@@ -61,6 +77,40 @@ def test_the_threshold_is_the_best_on_the_last_training_fold(spark, small):
     assert (choice.threshold, choice.validation_f1) == pytest.approx((max(f1, key=f1.get), max(f1.values())))
 
 
+def test_tuned_study_keeps_up_with_the_history_baseline(spark, small, tmp_path, short_searches):
+    found = fetch(classifiers.tuned_classifier_job(spark, small, str(tmp_path)))
+    results = read_report(tmp_path, "model_results").set_index("model").loc[list(classifiers.FIXED_SETTINGS)]
+    assert set(zip(found.model, found.threshold)) == {(results.f1.idxmax(), results.threshold[results.f1.idxmax()])}
+    assert list(found.predicted) == list(found.probability >= found.threshold)
+    assert roc_auc(found[LABEL], found.probability) >= history_baseline(small) - 0.05
+
+
+def test_momentum_study_keeps_up_with_recent_revenue(spark, small, tmp_path, short_searches):
+    found = fetch(classifiers.momentum_classifier_job(spark, small, str(tmp_path)))
+    assert set(read_report(tmp_path, "model_results").model) == set(classifiers.FIXED_SETTINGS)
+    assert roc_auc(found[LABEL], found.probability) >= roc_auc(found[LABEL], found.recent_3m_revenue) - 0.05
+
+
+def test_quartile_study_keeps_up_with_the_history_baseline(spark, small, tmp_path, short_searches):
+    found = fetch(classifiers.quartile_classifier_job(spark, small, str(tmp_path)))
+    history = found[KEY].merge(read_report(tmp_path, "labelled_dataset")).hist_mean_monthly_revenue
+    assert set(read_report(tmp_path, "model_results").model) == set(classifiers.FIXED_SETTINGS)
+    assert roc_auc(found[LABEL], found.probability) >= roc_auc(found[LABEL], history) - 0.05
+
+
+def test_embargoed_study_leaves_two_folds_out_of_every_fit(spark, small, tmp_path, short_searches):
+    found = fetch(classifiers.embargoed_classifier_job(spark, small, str(tmp_path)))
+    assert set(found.model) == set(classifiers.FIXED_SETTINGS) and set(found.last_train_fold) == {found.fold_id.min() - 3}
+    baseline = history_baseline(small)
+    for (_, is_best), rows in found.groupby(["model", "is_best"]):
+        assert roc_auc(rows[LABEL], rows.probability) >= baseline - (0.05 if is_best else 0.10)
+    uses = read_report(tmp_path, "fold_uses")
+    assert uses.step.nunique() == 4
+    for _, step in uses.groupby("step"):
+        folds = step.groupby("use").fold_id
+        assert folds.max()["fitted"] == folds.min()["judged"] - 3 and folds.size()["left_out"] == 2
+
+
 def test_quartile_study_on_awkward_tables(spark, awkward, tmp_path):
     found = fetch(classifiers.quartile_classifier_job(spark, awkward, str(tmp_path)), *KEY)
     labels = sql_frame(QUARTILE_LABELS, awkward).query("fold_id > fold_id.max() - 3")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from retailspark.models.kernels import linear
 from retailspark.models.kernels.boosting import fit_boosted
 from retailspark.models.kernels.forest import fit_forests
 from retailspark.models.kernels.linear import fit_lasso, fit_ridge
@@ -61,13 +62,6 @@ def test_boosted_trees_keep_their_leaf_limits():
     assert leaf_sizes(model, features).min() >= 60
 
 
-def test_logistic_boosting_converges_to_the_class_rates():
-    features = np.repeat([[0.0], [1.0]], 100, axis=0)
-    labels = np.concatenate([np.arange(100) < 10, np.arange(100) < 70]).astype(float)
-    (model,) = fit_boosted(features, labels, [{"n_trees": 200, "max_depth": 2}], logistic=True)
-    np.testing.assert_allclose(1 / (1 + np.exp(-model.predict(features[[0, -1]]))), [0.1, 0.7], atol=1e-4)
-
-
 def test_forest_trees_keep_their_depth_and_leaf_size():
     features, target = sample(2000)
     (model,) = fit_forests(features, target, [{"n_trees": 1, "max_depth": 4, "min_leaf": 50}], extra_random=True)
@@ -75,10 +69,12 @@ def test_forest_trees_keep_their_depth_and_leaf_size():
     assert leaf_sizes(model, features).min() >= 50
 
 
-def test_forest_leaves_hold_weighted_means():
-    features, labels = np.zeros((4, 1)), np.array([1.0, 0, 0, 0])
-    (model,) = fit_forests(features, labels, [{"n_trees": 3}], np.array([3.0, 1, 1, 1]), extra_random=True)
-    np.testing.assert_allclose(model.predict(features), 0.5)
+@pytest.mark.parametrize("fit", [fit_forests, fit_boosted])
+def test_more_bins_allow_finer_cuts(fit):
+    features = np.arange(200.0).repeat(10)[:, None]
+    target, stump = 1.0 * (features[:, 0] > 102), [{"n_trees": 1, "max_depth": 1, "learning_rate": 1.0}]
+    coarse, fine = (fit(features, target, stump, n_bins=n_bins)[0].predict(features) for n_bins in (32, 256))
+    assert np.allclose(fine, target) and not np.allclose(coarse, target)
 
 
 @every_ensemble
@@ -130,3 +126,9 @@ def test_rounding_noise_in_the_features_changes_no_prediction(fit):
         return fit(noisy(features), target, [{"n_trees": 10, "max_depth": 5}])[0].predict(noisy(between_known_values))
 
     assert list(predictions()) == list(predictions())
+
+
+def test_an_unconverged_lasso_is_an_error(monkeypatch):
+    monkeypatch.setattr(linear, "MAX_LASSO_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_lasso(*sample(), [{"alpha": 0.01}])

@@ -1,11 +1,14 @@
 """The product models against textbook fits on the training matrix, and against the history baseline."""
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from retailspark.operators.folds import HISTORY_FEATURES, LABEL, FoldSchedule
-from retailspark.plans import product_models
-from retailspark.plans.folds_sql import FUTURE_PERFORMANCE_LABELS, PRODUCT_TRAINING_MATRIX
+from retailspark.plans import product_models, product_searches
+from retailspark.plans.folds_sql import FUTURE_PERFORMANCE_LABELS, PRODUCT_TRAINING_MATRIX, ROLLING_CUTOFF_FEATURES
+from retailspark.plans.sales import SALES_TABLES
 from retailspark.plans.sales_sql import MONTHLY_SALES_PANEL
 from tests import brute_force, datasets
 from tests.brute_force import product_features
@@ -14,7 +17,16 @@ from tests.support import f1_score, fetch, read_report, roc_auc, sql_frame
 KEY = ["product_id", "fold_id"]
 
 
-@pytest.fixture(params=["awkward", "small"])
+@pytest.fixture(scope="module")
+def many_categories(small, tmp_path_factory):
+    """The sample tables with the products dealt into 320 categories."""
+    folder = tmp_path_factory.mktemp("many_categories")
+    tables = {name: pq.read_table(f"{small}/{name}.parquet").to_pylist() for name in SALES_TABLES}
+    products = [product | {"category": f"aisle {number % 320}"} for number, product in enumerate(tables["products"])]
+    return datasets.write_tables(folder, **tables | {"products": products})
+
+
+@pytest.fixture(params=["awkward", "small", "many_categories"])
 def inputs(request):
     return request.getfixturevalue(request.param)
 
@@ -74,8 +86,17 @@ def test_nearest_neighbours(spark, inputs):
     np.testing.assert_allclose(found.probability[is_clear], votes, atol=1e-9)
 
 
+def test_neighbours_stay_near_among_ten_times_the_rows(spark, medium):
+    found = fetch(product_models.product_knn_scores(spark, medium), *KEY)[::30]
+    train, test = train_and_test(medium)
+    known = product_features(train)
+    fifth = np.array([np.partition(np.abs(known - row).sum(axis=1), 4)[4] for row in product_features(test)[::30]])
+    assert (found.neighbour_distance >= fifth - 1e-9).all()
+    assert (found.neighbour_distance <= 1.25 * fifth + 1e-9).mean() >= 0.97
+
+
 def test_logistic_tuning_rescales_on_the_earlier_folds(spark, small):
-    found = fetch(product_models.logistic_fold_tuning(spark, small), "c", "validation_fold")
+    found = fetch(product_searches.logistic_fold_tuning(spark, small), "c", "validation_fold")
     train, _ = train_and_test(small)
     numbers, indicators = np.split(product_features(train), [len(HISTORY_FEATURES)], axis=1)
     assert len(found) == 18 and set(found.validation_fold) == set(sorted(set(train.fold_id))[-3:])
@@ -104,13 +125,66 @@ def test_the_forest_relies_on_past_revenue(spark, small):
 
 
 def test_forest_search_marks_the_best_of_eight_settings(spark, awkward):
-    found = fetch(product_models.forest_random_search(spark, awkward))
+    found = fetch(product_searches.forest_random_search(spark, awkward))
     settings = found.groupby(["n_trees", "max_depth", "min_leaf", "max_features"])
     assert list(settings.validation_fold.nunique()) == [3] * 8
     np.testing.assert_allclose(found.mean_f1, settings.f1.transform("mean"))
     assert list(found.mean_f1[found.is_best]) == [found.mean_f1.max()] * 3
 
 
+def test_network_search(spark, small, tmp_path):
+    found = fetch(product_searches.product_network_search(spark, small, str(tmp_path)), *KEY)
+    _, test = train_and_test(small)
+    assert roc_auc(found[LABEL], found.probability) >= roc_auc(test[LABEL], test.z_hist_mean_monthly_revenue) - 0.05
+    assert list(found.predicted) == list(found.probability >= found.threshold)
+    assert set(found.n_passes - found.best_pass) == {11}
+    setting, searched = ["hidden_layers", "l2", "learning_rate"], read_report(tmp_path, "search_results")
+    assert list(searched.groupby(setting).size()) == [3] * 8 and searched.n_passes.between(12, 600).all()
+    assert (searched[setting].nunique() > 1).all()
+    assert list(searched.loc[searched.mean_f1.idxmax(), setting]) == list(found.loc[0, setting])
+    assert read_report(tmp_path, "model_results").f1[0] == pytest.approx(f1_score(found[LABEL], found.predicted))
+
+
+def split_gains(values, labels, weights, min_leaf):
+    """The fall in weighted Gini impurity at every allowed cut of one feature, by the number of rows on its left."""
+    order = values.argsort()
+    weight, positive = weights[order].cumsum(), (weights * labels)[order].cumsum()
+    sizes = np.flatnonzero(np.diff(values[order]) > 1e-9 * np.abs(values[order][1:])) + 1
+    sizes = sizes[(sizes >= min_leaf) & (sizes <= len(values) - min_leaf)]
+    left, whole = (positive[sizes - 1], weight[sizes - 1]), (positive[-1], weight[-1])
+    sides = (whole, left, (whole[0] - left[0], whole[1] - left[1]))
+    before, *after = (2 * part * (total - part) / total for part, total in sides)
+    return dict(zip(sizes, before - sum(after)))
+
+
+def test_tree_search_returns_a_greedy_tree_within_its_limits(spark, small, tmp_path):
+    nodes = fetch(product_searches.product_tree_search(spark, small, str(tmp_path)), "node_no")
+    categories = sql_frame("SELECT product_id, coalesce(category, 'Unknown') AS category FROM products", small)
+    plain = sql_frame(ROLLING_CUTOFF_FEATURES, small).merge(categories)
+    train, test = (rows.merge(plain) for rows in train_and_test(small))
+    features, unseen = (pd.get_dummies(rows[[*HISTORY_FEATURES, "category"]], prefix_sep="=").astype(float) for rows in (train, test))
+    labels, weights = train[LABEL].to_numpy(), train.class_weight.to_numpy() / len(train)
+    reached, chances = {1: (np.ones(len(train), bool), np.ones(len(test), bool))}, np.zeros(len(test))
+    for node in nodes.itertuples():
+        own, asked = reached.pop(node.node_no)
+        assert (node.n_rows, node.n_positive) == (own.sum(), labels[own].sum())
+        gains = {name: split_gains(features[name].to_numpy()[own], labels[own], weights[own], node.min_leaf) for name in features}
+        may_split, gain = node.node_no < 2**node.max_depth and node.n_rows >= node.min_split, 0
+        chances[asked] = np.average(labels[own], weights=weights[own])
+        if node.feature:
+            left, asked_left = (rows[node.feature].to_numpy() <= node.split_value for rows in (features, unseen))
+            reached[2 * node.node_no] = own & left, asked & asked_left
+            reached[2 * node.node_no + 1] = own & ~left, asked & ~asked_left
+            gain = gains[node.feature][(own & left).sum()]
+            assert may_split
+        assert not may_split or max(max(cuts.values(), default=0) for cuts in gains.values()) <= gain + 0.005
+    assert not reached
+    np.testing.assert_allclose(read_report(tmp_path, "predictions").sort_values(KEY).probability, chances, atol=1e-9)
+    searched = read_report(tmp_path, "search_results")
+    assert list(searched.groupby(["max_depth", "min_leaf", "min_split"]).size()) == [3] * 8
+    assert (searched.min_split > 2 * searched.min_leaf).any()
+
+
 def test_next_quarter_is_scored_from_all_complete_months(spark, small, tmp_path):
     found = fetch(product_models.next_quarter_recommendations(spark, small, str(tmp_path)), "product_id")
     panel = sql_frame(MONTHLY_SALES_PANEL, small)
@@ -144,7 +218,9 @@ def test_revenue_models_beat_the_training_mean(spark, small, tmp_path):
         product_models.product_forest_scores,
         product_models.product_naive_bayes_scores,
         product_models.product_knn_scores,
-        product_models.logistic_fold_tuning,
+        product_searches.logistic_fold_tuning,
+        product_searches.product_network_search,
+        product_searches.product_tree_search,
         product_models.future_revenue_regression,
     ],
 )
@@ -154,4 +230,4 @@ def test_without_training_folds_there_are_no_rows(spark, ten_months, query):
 
 def test_a_single_class_leaves_nothing_to_tune(spark, tmp_path):
     one_product = datasets.awkward_tables() | {"products": [{"product_id": datasets.HOT_PRODUCT}]}
-    assert product_models.logistic_fold_tuning(spark, datasets.write_tables(tmp_path, **one_product)).collect() == []
+    assert product_searches.logistic_fold_tuning(spark, datasets.write_tables(tmp_path, **one_product)).collect() == []
