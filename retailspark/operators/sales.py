@@ -81,7 +81,7 @@ def revenue_sum() -> Column:
     return from_cents(F.sum("revenue_cents"))
 
 
-def monthly_sales(lines: DataFrame) -> DataFrame:
+def monthly_sales(lines: DataFrame, *further_figures: Column) -> DataFrame:
     """One row per product and month with a sale. Lines without a product form a row of their own."""
     totals = lines.groupBy("product_id", "month").agg(
         F.sum("quantity").alias("monthly_quantity"),
@@ -89,6 +89,7 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
         F.count("*").alias("monthly_order_lines"),
         F.count_distinct("order_id").alias("monthly_orders"),
         F.sum("price_cents").alias("price_cents_sum"),
+        *further_figures,
     )
     return totals.withColumn("order_month", month_label("month"))
 

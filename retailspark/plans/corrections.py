@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.functions.dates import month_label
+from retailspark.functions.numeric import checksum
 from retailspark.operators.orders import newest_updates
-from retailspark.operators.sales import PANEL_COLUMNS, monthly_sales, sales_lines
+from retailspark.operators.sales import PANEL_COLUMNS, dated_orders, monthly_sales, sales_lines
 from retailspark.session import materialize, output_folder
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.stored_table import StoredTable
@@ -24,7 +25,7 @@ def orders_upsert(spark: SparkSession, inputs: Folders, output: str | None = Non
 
 
 def monthly_sales_refresh(spark: SparkSession, inputs: Folders, output: str | None = None) -> DataFrame:
-    """Store monthly product sales, rebuild the months that order updates affect, and return the table."""
+    """Store monthly product sales, rebuild the months whose orders or lines have changed, and return the table."""
     catalog = Catalog(spark, inputs, ["shop_orders", "order_items", "order_updates"])
     orders, items = catalog["shop_orders"], catalog["order_items"]
     initial = _product_months(orders, items)
@@ -32,14 +33,15 @@ def monthly_sales_refresh(spark: SparkSession, inputs: Folders, output: str | No
     table = StoredTable(spark, path, initial.schema, "order_month")
     table.create_if_absent(initial)
     refresh_monthly_sales(table, orders, items, catalog["order_updates"])
-    return table.read()
+    return table.read().drop("lines_checksum")
 
 
 def store_orders(orders: DataFrame, path: str) -> StoredTable:
-    """The order table at ``path``, partitioned by month; ``orders`` fill it if it is new."""
+    """The order table at ``path``, partitioned by month, after adding those of ``orders`` that it lacks."""
     rows = orders.distinct().withColumns({"last_update_id": F.lit(None).cast("bigint"), "order_month": _month()})
     table = StoredTable(orders.sparkSession, path, rows.schema, "order_month")
-    table.create_if_absent(rows)
+    if not table.create_if_absent(rows):
+        table.upsert(materialize(rows.join(table.read(), "order_id", "left_anti")), ["order_id"])
     return table
 
 
@@ -59,29 +61,33 @@ def merge_order_updates(table: StoredTable, updates: DataFrame) -> None:
 
 
 def refresh_monthly_sales(table: StoredTable, orders: DataFrame, items: DataFrame, updates: DataFrame) -> None:
-    """Rebuild the months that an order has entered or left. ``updates`` are all updates so far.
+    """Rebuild the months whose sales lines differ from those stored. ``updates`` are all updates so far.
 
-    Every month that such an order ever had is rebuilt, so it does not matter which of its versions
-    the stored table reflects. An update that keeps the month changes no sales and costs nothing.
+    Every stored row keeps a checksum of its lines. Summed per month and held against the input, it shows
+    moved, new and withdrawn orders and lines alike. Finding them shuffles one number per order, not the lines.
     """
-    newest = materialize(newest_updates(updates).select("order_id", "order_date"))
-    originals = orders.join(newest, "order_id", "left_semi").withColumn("is_original", F.lit(True))
-    versions = originals.unionByName(updates.drop("update_id").withColumn("is_original", F.lit(False)))
-    histories = versions.groupBy("order_id").agg(
-        F.collect_set(_month()).alias("months"), F.bool_or("is_original").alias("was_known")
+    newest = newest_updates(updates).select("order_id", "order_date")
+    current = orders.select(*newest.columns).join(newest, "order_id", "left_anti").unionByName(newest)
+    current = materialize(dated_orders(current))
+    by_order = _sold_lines(items).groupBy("order_id").agg(checksum("line_hash").alias("lines_checksum"))
+    wanted, stored = (
+        dict(rows.groupBy("order_month").agg(checksum("lines_checksum")).collect())
+        for rows in (by_order.join(current, "order_id").withColumn("order_month", _month()), table.read())
     )
-    moves = histories.where("size(months) > 1 OR NOT was_known").select(F.explode("months").alias("order_month"))
-    affected = [month for month in table.partitions_of(moves) if month != UNDATED]
-
-    in_affected = _month().isin(*affected)
-    untouched = orders.where(in_affected).select(*newest.columns).join(newest, "order_id", "left_anti")
-    table.replace_partitions(affected, _product_months(untouched.unionByName(newest.where(in_affected)), items))
+    affected = sorted(month for month in wanted.keys() | stored.keys() if wanted.get(month) != stored.get(month))
+    table.replace_partitions(affected, _product_months(current.where(_month().isin(*affected)), items))
 
 
 def _month() -> Column:
     return F.coalesce(month_label("order_date"), F.lit(UNDATED))
 
 
+def _sold_lines(items: DataFrame) -> DataFrame:
+    # A hash passes over nulls, so without the flag a lone quantity and a lone price could hash alike.
+    line_hash = F.xxhash64(*items.columns, F.col("quantity").isNull())
+    return items.where(F.col("product_id").isNotNull()).withColumn("line_hash", line_hash)
+
+
 def _product_months(orders: DataFrame, items: DataFrame) -> DataFrame:
-    lines = sales_lines(orders, items.where(F.col("product_id").isNotNull()))
-    return monthly_sales(lines).select(*PANEL_COLUMNS)
+    monthly = monthly_sales(sales_lines(orders, _sold_lines(items)), checksum("line_hash").alias("lines_checksum"))
+    return monthly.select(*PANEL_COLUMNS, "lines_checksum")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,6 +46,14 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_json_note(spark: SparkSession, path: str, default: Any) -> Any:
+    """The value in a small JSON file; ``default`` if there is none, or if writing it was cut short."""
+    try:
+        return json.loads(read_note(spark, path)) if exists(spark, path) else default
+    except json.JSONDecodeError:
+        return default
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small metadata file."""
     file_system, location = _resolve(spark, path)

@@ -29,10 +29,10 @@ class StoredTable:
         self._staged = f"{path}_change/rows"
         self._pending = f"{path}_change/pending.json"
 
-    def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Create the table with ``rows``, or empty, unless an earlier run has done so. Foreign data is refused."""
+    def create_if_absent(self, rows: DataFrame | None = None) -> bool:
+        """Create the table with ``rows``, or empty; False if an earlier run has done so. Foreign data is refused."""
         if files.exists(self.spark, self._pending):
-            return
+            return False
         if files.exists(self.spark, self.path) and not files.exists(self.spark, self._claim):
             raise FileExistsError(f"'{self.path}' already holds something else.")
         files.write_note(self.spark, self._claim, "")
@@ -41,6 +41,7 @@ class StoredTable:
         else:
             self._write_partitions(rows, "static")
         files.write_note(self.spark, self._pending, "[]")
+        return True
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -70,11 +71,8 @@ class StoredTable:
         self.replace_partitions(partitions, unchanged.unionByName(changes.select(*self.schema.names)))
 
     def _finish_pending_change(self) -> None:
-        try:
-            pending = json.loads(files.read_note(self.spark, self._pending))
-        except json.JSONDecodeError:
-            # The note is written just before and just after the table changes, never meanwhile.
-            pending = []
+        # The note is written just before and just after the table changes, so a torn one means no change.
+        pending = files.read_json_note(self.spark, self._pending, [])
         if not pending:
             return
         staged = self.spark.read.schema(self.schema).parquet(self._staged)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailspark.functions.dates import day_of, month_label
-from retailspark.functions.numeric import as_money, zero_if_null
+from retailspark.functions.numeric import as_money, checksum, zero_if_null
 from retailspark.functions.rules import delayed_flag
 from retailspark.operators.products import with_stock_gaps
 from retailspark.operators.sales import revenue_sum, sales_lines
 from retailspark.session import materialize, output_folder
+from retailspark.sources import files
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.stored_table import StoredTable
 from retailspark.streaming.runner import Batch, first_copies, for_each_batch
 
-STOCK_BUCKETS = 8
+# Unless told otherwise, a new stock table gets a bucket per this many products, within these limits.
+PRODUCTS_PER_BUCKET = 1_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4_096
 
 _SALES_SCHEMA = """
     product_id bigint, order_month string, monthly_quantity bigint, monthly_revenue decimal(18,2),
@@ -86,20 +93,32 @@ def stream_monthly_sales(
 
 
 def stream_stock_alerts(
-    spark: SparkSession, inputs: Folders, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Folders,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the list of under- and overstocked products current from the streams of receipts and lines."""
+    """Keep the list of under- and overstocked products current from the streams of receipts and lines.
+
+    Products are hashed into ``n_buckets`` buckets, a number that the first run stores. A batch rewrites only
+    the buckets that it touches, and a run those whose products or stock limits have changed since the last.
+    """
     catalog = Catalog(spark, inputs, ["products", "shop_orders", "order_items", "inventory"])
     usable = zero_if_null("stock_received").cast("bigint") - zero_if_null("damaged_stock")
     received = catalog.stream("inventory", files_per_batch).select("product_id", usable.alias("units"))
     events = received.unionByName(catalog.stream("order_items", files_per_batch), allowMissingColumns=True)
 
     folder = output_folder(spark, output, "stock_alerts")
+    bucket = _stored_bucket(catalog["products"], f"{folder}/settings.json", n_buckets)
+    limits = catalog["products"].select("product_id", "min_stock_level", "max_stock_level", bucket)
     stock = StoredTable(spark, f"{folder}/net_stock", StructType.fromDDL(_STOCK_SCHEMA), "bucket")
     stock.create_if_absent()
-    initial_alerts = _alerts(catalog["products"], stock.read())
-    alerts = StoredTable(spark, f"{folder}/stock_alerts", initial_alerts.schema, "bucket")
-    alerts.create_if_absent(initial_alerts)
+    alerts = StoredTable(spark, f"{folder}/stock_alerts", _alerts(limits, stock.read()).schema, "bucket")
+    alerts.create_if_absent()
+
+    def recompute(buckets: list[str]) -> None:
+        alerts.replace_partitions(buckets, _alerts(limits.where(F.col("bucket").isin(buckets)), stock.read(buckets)))
 
     def apply(batch: Batch) -> None:
         # Receipts have no order, so they drop out of the join and are added as they are.
@@ -108,20 +127,45 @@ def stream_stock_alerts(
             batch.rows.where(F.col("units").isNotNull()).select("product_id", "units")
         )
         increments = movements.groupBy("product_id").agg(F.sum("units").alias("estimated_net_stock"))
-        _add_once(stock, increments.withColumn("bucket", _bucket()), batch.number)
-        alerts.replace_partitions(list(map(str, range(STOCK_BUCKETS))), _alerts(catalog["products"], stock.read()))
+        recompute(_add_once(stock, increments.select("*", bucket), batch.number))
 
+    _follow_catalogue(limits, f"{folder}/catalogue_checksums.json", recompute)
     for_each_batch(events, folder, apply)
     return alerts.read().drop("bucket")
 
 
-def _add_once(table: StoredTable, increments: DataFrame, batch_number: int) -> None:
-    """Add a batch's increments to a table's figures per product, unless the table shows that it has them."""
+def _stored_bucket(products: DataFrame, path: str, requested: int | None) -> Column:
+    """A product's ``bucket``, by the number of buckets noted at ``path``; the first run notes it."""
+    spark = products.sparkSession
+    settings = files.read_json_note(spark, path, {})
+    if not settings:
+        fitting = min(max(math.ceil(products.count() / PRODUCTS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+        settings = {"n_buckets": requested or fitting}
+        files.write_note(spark, path, json.dumps(settings))
+    if requested not in (None, settings["n_buckets"]):
+        raise ValueError(f"The stored tables have {settings['n_buckets']} buckets; use a new folder for {requested}.")
+    return F.pmod(F.xxhash64("product_id"), F.lit(settings["n_buckets"])).cast("string").alias("bucket")
+
+
+def _follow_catalogue(limits: DataFrame, path: str, recompute: Callable[[list[str]], None]) -> None:
+    """Recompute the buckets whose checksum differs from the one noted at ``path``."""
+    spark = limits.sparkSession
+    row_hash = F.xxhash64("product_id", zero_if_null("min_stock_level"), zero_if_null("max_stock_level"))
+    current = dict(limits.groupBy("bucket").agg(checksum(row_hash).cast("string")).collect())
+    noted = files.read_json_note(spark, path, {})
+    if changed := sorted(bucket for bucket in current.keys() | noted.keys() if current.get(bucket) != noted.get(bucket)):
+        files.write_note(spark, path, json.dumps(noted | dict.fromkeys(changed, "changing")))
+        recompute(changed)
+        files.write_note(spark, path, json.dumps(current))
+
+
+def _add_once(table: StoredTable, increments: DataFrame, batch_number: int) -> list[str]:
+    """Add a batch's increments per product, unless the table shows that it has them. Returns their partitions."""
     increments = materialize(increments.withColumn("last_batch", F.lit(batch_number)).select(*table.schema.names))
     partitions = table.partitions_of(increments)
     stored = table.read(partitions)
     if not stored.where(F.col("last_batch") >= batch_number).isEmpty():
-        return
+        return partitions
     key = ["product_id", table.partition_column]
     merged = [
         (F.max if field.name == "last_batch" else F.sum)(field.name).cast(field.dataType).alias(field.name)
@@ -129,15 +173,11 @@ def _add_once(table: StoredTable, increments: DataFrame, batch_number: int) -> N
         if field.name not in key
     ]
     table.replace_partitions(partitions, stored.unionByName(increments).groupBy(*key).agg(*merged))
+    return partitions
 
 
 def _alerts(products: DataFrame, stock: DataFrame) -> DataFrame:
     """A product that neither stream has mentioned has no stock, which may already be too little."""
-    levels = with_stock_gaps(products.join(stock, "product_id", "left").fillna(0, ["estimated_net_stock"]))
-    return levels.where("stock_shortage_amount > 0 OR overstock_amount > 0").select(
-        "product_id", "estimated_net_stock", "stock_shortage_amount", "overstock_amount", _bucket().alias("bucket")
-    )
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("product_id"), F.lit(STOCK_BUCKETS)).cast("string")
+    levels = products.join(stock.drop("bucket"), "product_id", "left").fillna(0, ["estimated_net_stock"])
+    alerting = with_stock_gaps(levels).where("stock_shortage_amount > 0 OR overstock_amount > 0")
+    return alerting.select("product_id", "estimated_net_stock", "stock_shortage_amount", "overstock_amount", "bucket")

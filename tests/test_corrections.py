@@ -74,3 +74,25 @@ def test_a_folder_with_other_data_is_left_alone(spark, three_orders, tmp_path):
     with pytest.raises(FileExistsError):
         corrections.orders_upsert(spark, three_orders, str(tmp_path))
     assert (tmp_path / "orders" / "notes.txt").read_text() == "keep me"
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "table"),
+    [
+        (corrections.orders_upsert, CORRECTED_ORDERS, "orders"),
+        (corrections.monthly_sales_refresh, CORRECTED_MONTHLY_SALES, "monthly_sales"),
+    ],
+    ids=["orders", "monthly_sales"],
+)
+def test_a_rerun_takes_in_new_orders_and_lines_and_spares_other_months(spark, three_orders, tmp_path, job, statement, table):
+    job(spark, three_orders, f"{tmp_path}/out")
+    march = tmp_path / "out" / table / "order_month=2024-03"
+    march_files = set(march.iterdir())
+    new_orders = [{"order_id": 4, "order_date": datetime(2024, 1, 20)}, {"order_id": 5, "order_date": datetime(2024, 5, 1)}]
+    datasets.add_file(three_orders, "shop_orders", [*new_orders, *new_orders, {"order_id": 6}])
+    line = {"product_id": 1, "quantity": 1, "unit_price": Decimal(2)}
+    datasets.add_file(three_orders, "order_items", [line | {"order_id": number} for number in (4, 5, 6)])
+    assert_matches_sql(job(spark, three_orders, f"{tmp_path}/out"), statement, three_orders)
+    datasets.add_file(three_orders, "order_items", [line | {"order_id": 1}] * 2)
+    assert_matches_sql(job(spark, three_orders, f"{tmp_path}/out"), statement, three_orders)
+    assert set(march.iterdir()) == march_files

@@ -54,7 +54,8 @@ def test_a_stored_but_uncommitted_batch_counts_once(spark, awkward, tmp_path, mo
 
     def store_then_stop(*arguments):
         replace_partitions(*arguments)
-        raise InterruptedError
+        if spark.streams.active:
+            raise InterruptedError
 
     monkeypatch.setattr(runner, "SMALL_BATCH_ROWS", 0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -63,6 +64,25 @@ def test_a_stored_but_uncommitted_batch_counts_once(spark, awkward, tmp_path, mo
     assert_matches_sql(stream(spark, awkward, str(tmp_path)), statement, awkward)
 
 
+def test_stock_alerts_rewrite_only_the_buckets_that_changed(spark, tmp_path):
+    inputs, output = datasets.write_tables(tmp_path / "in", **datasets.awkward_tables()), tmp_path / "out"
+
+    def rewritten_folders():
+        before = set(output.glob("*/bucket=*/*.parquet"))
+        assert_matches_sql(totals.stream_stock_alerts(spark, inputs, str(output)), totals_sql.STOCK_ALERTS, inputs)
+        changed = {path.parent for path in before ^ set(output.glob("*/bucket=*/*.parquet"))}
+        return sorted(folder.parent.name for folder in changed)
+
+    totals.stream_stock_alerts(spark, inputs, str(output), n_buckets=5)
+    assert len(list(output.glob("net_stock/bucket=*"))) == 5
+    datasets.add_file(inputs, "order_items", [{"order_id": datasets.HOT_ORDER, "product_id": 3, "quantity": 9_999}])
+    assert rewritten_folders() == ["net_stock", "stock_alerts"]
+    datasets.add_file(inputs, "products", [{"product_id": 77_777, "min_stock_level": 4}])
+    assert rewritten_folders() == ["stock_alerts"]
+    with pytest.raises(ValueError, match="have 5 buckets"):
+        totals.stream_stock_alerts(spark, inputs, str(output), n_buckets=6)
+
+
 def test_later_orders_are_scored_once_by_the_saved_model(spark, tmp_path):
     inputs, output = f"{tmp_path}/in", f"{tmp_path}/out"
     add_the_rest = first_third(inputs, ["shop_orders"])
