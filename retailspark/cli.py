@@ -11,9 +11,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from retailspark.jobs import classifiers, decisions, delivery_risk, forecasts, master_table
-from retailspark.plans import clusters, corrections, delivery, evaluation, loading, product_models, sales
+from retailspark.plans import (
+    clusters,
+    corrections,
+    delivery,
+    evaluation,
+    loading,
+    product_models,
+    product_searches,
+    sales,
+)
 from retailspark.session import build_session
-from retailspark.sources.catalog import MissingTableError
+from retailspark.sources.catalog import MissingTableError, MultiLineRecordError
 from retailspark.sources.reports import Reports
 from retailspark.sources.schemas import MissingColumnError
 from retailspark.streaming import deliveries, totals
@@ -33,6 +42,9 @@ JOBS = {
     "tuned-classifier": classifiers.tuned_classifier_job,
     "momentum-classifier": classifiers.momentum_classifier_job,
     "classifier-benchmark": classifiers.classifier_benchmark_job,
+    "embargoed-classifier": classifiers.embargoed_classifier_job,
+    "network-search": product_searches.product_network_search,
+    "tree-search": product_searches.product_tree_search,
     "next-quarter": product_models.next_quarter_recommendations,
     "future-revenue": product_models.future_revenue_regression,
     "error-cases": evaluation.error_case_tables,
@@ -61,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(options.conf))
     try:
         options.job(spark, options.input, options.output)
-    except (MissingTableError, MissingColumnError) as problem:
+    except (MissingTableError, MissingColumnError, MultiLineRecordError) as problem:
         parser.exit(1, f"{problem}\n")
 
 

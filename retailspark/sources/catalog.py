@@ -15,11 +15,23 @@ from retailspark.sources.schemas import SCHEMAS, require_columns
 
 Folders = str | os.PathLike | Sequence[str | os.PathLike]
 
+# The session setting that lists, separated by commas, the CSV tables whose records may span lines.
+# Such a file cannot be split, and is read by one task.
+MULTI_LINE_SETTING = "spark.retailspark.csv.multiLineTables"
+DEFAULT_MULTI_LINE_TABLES = "products"
+
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}$'
+
 
 class MissingTableError(FileNotFoundError):
     """None of the input folders holds a table that the work needs."""
 
 
+class MultiLineRecordError(ValueError):
+    """A record spans lines in a CSV table that is read line by line."""
+
+
 class _Source(NamedTuple):
     path: str
     format: str
@@ -68,11 +80,22 @@ class Catalog:
 
     def _open(self, name: str) -> _Source:
         path, file_format = self._locate(name)
-        options = _csv_options(name) if file_format == "csv" else {}
+        options = self._csv_options(name, path) if file_format == "csv" else {}
         raw = self.spark.read.format(file_format).options(**options).load(path)
         require_columns(raw, SCHEMAS[name], name)
         return _Source(path, file_format, options, raw)
 
+    def _csv_options(self, name: str, path: str) -> dict[str, str | bool]:
+        listed = self.spark.conf.get(MULTI_LINE_SETTING, DEFAULT_MULTI_LINE_TABLES)
+        multi_line = name in map(str.strip, listed.split(","))
+        if not multi_line:
+            lines = self.spark.read.text(path).where(F.col("value").contains('"'))
+            if broken := lines.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).select(F.input_file_name()).first():
+                raise MultiLineRecordError(
+                    f"A quoted field spans lines in {broken[0]}. To allow that, list '{name}' in {MULTI_LINE_SETTING}."
+                )
+        return {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+
     def _locate(self, name: str) -> tuple[str, str]:
         for folder in self.folders:
             path = f"{folder}/{name}"
@@ -84,12 +107,6 @@ class Catalog:
         raise MissingTableError(f"Table '{name}' is in none of the folders: {', '.join(self.folders)}")
 
 
-def _csv_options(name: str) -> dict[str, str | bool]:
-    # Only text can hold a line break; files of the all-numeric fact tables stay splittable.
-    has_text = "string" in SCHEMAS[name].values()
-    return {"header": True, "escape": '"', "enforceSchema": False, "multiLine": has_text}
-
-
 def _typed(raw: DataFrame, name: str) -> DataFrame:
     stored = dict(raw.dtypes)
     casts = {

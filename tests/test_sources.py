@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from retailspark.plans import loading
-from retailspark.sources.catalog import Catalog, MissingTableError
+from retailspark.sources.catalog import MULTI_LINE_SETTING, Catalog, MissingTableError, MultiLineRecordError
 from retailspark.sources.reports import Reports
 from retailspark.sources.schemas import SCHEMAS, MissingColumnError
 from tests import datasets
@@ -51,6 +51,31 @@ def test_a_csv_table_reads_like_its_parquet_form(spark, tiny, tmp_path, table):
     assert_same_rows(Catalog(spark, tmp_path)[table].toArrow(), stored)
 
 
+def write_orders_csv(folder, methods):
+    with open(folder / "shop_orders.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, SCHEMAS["shop_orders"])
+        writer.writeheader()
+        writer.writerows({"order_id": number, "payment_method": method} for number, method in enumerate(methods))
+
+
+def test_one_csv_file_with_text_is_read_by_many_tasks(spark, tmp_path, settings):
+    methods = ["card", 'say "cheese", twice', '"', '5" coin'] * 1_000
+    write_orders_csv(tmp_path, methods)
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    orders = Catalog(spark, tmp_path)["shop_orders"]
+    assert orders.rdd.getNumPartitions() > 4
+    assert [row.payment_method for row in sorted(orders.collect())] == methods
+
+
+@pytest.mark.parametrize("method", ["line\nbreak", 'quote "" then\n7,8 break'])
+def test_a_record_that_spans_lines_fails_unless_the_table_is_listed(spark, tmp_path, settings, method):
+    write_orders_csv(tmp_path, ["card", method])
+    with pytest.raises(MultiLineRecordError, match="shop_orders.csv"):
+        Catalog(spark, tmp_path, ["shop_orders"])
+    settings({MULTI_LINE_SETTING: "products, shop_orders"})
+    assert [row.payment_method for row in Catalog(spark, tmp_path)["shop_orders"].collect()] == ["card", method]
+
+
 def test_writing_a_report_again_replaces_only_that_table(spark, tmp_path):
     reports = Reports(spark, str(tmp_path), "test")
     reports.write_csv({"first": spark.range(100), "second": spark.range(5)})
