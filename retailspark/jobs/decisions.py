@@ -17,16 +17,8 @@ from retailspark.session import materialize, run_concurrently
 from retailspark.sources.catalog import Catalog, Folders
 from retailspark.sources.reports import Reports
 
-_ATTRIBUTES = (
-    "product_id",
-    "product_name",
-    "category",
-    "brand",
-    "price",
-    "mrp",
-    "margin_percentage",
-    "shelf_life_days",
-)
+_TEXTS = ("product_name", "category", "brand")
+_ATTRIBUTES = ("product_id", *_TEXTS, "price", "mrp", "margin_percentage", "shelf_life_days")
 _SALES = ("total_quantity_sold", "total_revenue", "estimated_profit")
 _DEMAND = ("mean_monthly_demand", "std_monthly_demand", "demand_cv")
 _DECISIONS = (
@@ -68,8 +60,9 @@ def portfolio_decision_job(spark: SparkSession, inputs: Folders, output: str | N
     """Give every product its classes, portfolio priority, cluster and action, and write the reports."""
     catalog = Catalog(spark, inputs, SALES_TABLES)
     monthly = read_monthly_demand(catalog)
-    scored = portfolio.score_portfolio(catalog["products"], monthly)
-    decided, cluster_tables = _decide(scored, portfolio.decide_portfolio, PORTFOLIO_CLUSTERS, PORTFOLIO_COLUMNS)
+    scored = portfolio.score_portfolio(catalog["products"].drop(*_TEXTS), monthly)
+    decided, cluster_tables = _decide(scored, portfolio.decide_portfolio, PORTFOLIO_CLUSTERS)
+    decided = _described(decided, catalog, PORTFOLIO_COLUMNS)
     Reports(spark, output, "portfolio_decisions").write_csv(
         {
             **_input_tables(catalog, SALES_TABLES, monthly),
@@ -87,8 +80,9 @@ def inventory_decision_job(spark: SparkSession, inputs: Folders, output: str | N
     """Give every product its stock position, classes, control priority, cluster and action, with reports."""
     catalog = Catalog(spark, inputs, inventory.STOCK_TABLES)
     monthly = read_monthly_demand(catalog)
-    scored = inventory.score_inventory(catalog["products"], monthly, catalog["inventory"])
-    decided, cluster_tables = _decide(scored, inventory.decide_inventory, INVENTORY_CLUSTERS, INVENTORY_COLUMNS)
+    scored = inventory.score_inventory(catalog["products"].drop(*_TEXTS), monthly, catalog["inventory"])
+    decided, cluster_tables = _decide(scored, inventory.decide_inventory, INVENTORY_CLUSTERS)
+    decided = _described(decided, catalog, INVENTORY_COLUMNS)
     Reports(spark, output, "inventory_decisions").write_csv(
         {
             **_input_tables(catalog, inventory.STOCK_TABLES, monthly),
@@ -103,13 +97,19 @@ def inventory_decision_job(spark: SparkSession, inputs: Folders, output: str | N
 
 
 def _decide(
-    scored: DataFrame, decide: Callable[[DataFrame], DataFrame], settings: ClusterSettings, columns: Sequence[str]
+    scored: DataFrame, decide: Callable[[DataFrame], DataFrame], settings: ClusterSettings
 ) -> tuple[DataFrame, Mapping[str, DataFrame]]:
+    """Three products still get three clusters; with fewer, both cluster columns are null."""
     decided, clusters = run_concurrently(
-        scored.sparkSession, lambda: materialize(decide(scored)), lambda: cluster_products(scored, settings)
+        scored.sparkSession, lambda: decide(scored), lambda: cluster_products(scored, settings, min_products=3)
     )
     members = clusters.members.select("product_id", "kmeans_cluster", "cluster_priority_rank")
-    return materialize(decided.join(members, "product_id", "left").select(*columns)), clusters.report_tables()
+    return decided.join(members, "product_id", "left"), clusters.report_tables()
+
+
+def _described(decided: DataFrame, catalog: Catalog, columns: Sequence[str]) -> DataFrame:
+    """Names can be long, so they join the figures only after all ranking is done."""
+    return materialize(decided.join(catalog["products"].select("product_id", *_TEXTS), "product_id").select(*columns))
 
 
 def _input_tables(catalog: Catalog, tables: Sequence[str], monthly: DataFrame) -> dict[str, DataFrame]:

@@ -65,15 +65,15 @@ class Clusters(NamedTuple):
         }
 
 
-def cluster_products(scored: DataFrame, settings: ClusterSettings) -> Clusters:
+def cluster_products(scored: DataFrame, settings: ClusterSettings, min_products: int = 4) -> Clusters:
     """Cluster scored products for each k, keep the k with the best silhouette and rank its clusters.
 
-    With fewer than four products there is nothing to choose from, and all three tables are empty.
+    With fewer than ``min_products`` all three tables are empty. Up to four products, k is the smallest one.
     """
     featured = _with_features(scored, settings.rate)
     points = materialize(featured.select("row_id", "features"))
     n_products = points.count()
-    counts = [k for k in CLUSTER_COUNTS if k < n_products]
+    counts = [k for k in CLUSTER_COUNTS if k <= max(n_products - 1, CLUSTER_COUNTS[0]) and n_products >= min_products]
     centres = fit_kmeans(points, n_products, counts, settings.n_starts, settings.max_iterations) if counts else {}
     cluster_by_k = F.map_from_arrays(F.lit(counts), F.array(*[nearest_centre(centres[k]) for k in counts]))
     cluster_by_k = cluster_by_k.cast("map<int, int>")

@@ -83,7 +83,14 @@ def test_decision_job(spark, awkward, tmp_path, job, statement, rate):
     assert read_report(tmp_path, "category_summary").n_products.sum() == found.category.notna().sum()
 
 
-def test_three_products_get_decisions_but_no_clusters(spark, tmp_path):
-    inputs = datasets.write_tables(tmp_path, products=[{"product_id": number} for number in range(3)])
+def test_two_products_get_decisions_but_no_clusters(spark, tmp_path):
+    inputs = datasets.write_tables(tmp_path, products=[{"product_id": number} for number in range(2)])
     decided = decisions.portfolio_decision_job(spark, inputs).collect()
-    assert [(row.abc_class, row.xyz_class, row.kmeans_cluster) for row in decided] == [("C", "Y", None)] * 3
+    assert [(row.abc_class, row.xyz_class, row.kmeans_cluster) for row in decided] == [("C", "Z", None)] * 2
+
+
+def test_three_products_get_three_clusters(spark, tmp_path):
+    products = [{"product_id": number, "shelf_life_days": number} for number in range(3)]
+    decided = sorted(decisions.portfolio_decision_job(spark, datasets.write_tables(tmp_path, products=products)).collect())
+    assert sorted(row.kmeans_cluster for row in decided) == [0, 1, 2]
+    assert [row.cluster_priority_rank for row in decided] == [1, 2, 3]

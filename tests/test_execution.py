@@ -3,12 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailspark import cli, session
+from retailspark.jobs.decisions import portfolio_decision_job
+from retailspark.operators.frames import per_key
 from retailspark.operators.orders import order_master
+from retailspark.operators.ranking import Distribution
 from retailspark.operators.sales import monthly_sales, sales_lines
 from retailspark.plans import daily, folds, portfolio, sales
 from retailspark.plans.delivery import DELIVERY_TABLES
+from retailspark.plans.product_models import read_folds
 from retailspark.sources.catalog import Catalog
 from tests.support import MANY_TASKS, NO_BROADCASTS, read_report
 
@@ -59,6 +64,44 @@ def test_the_dense_panel_is_never_shuffled(spark, tiny, settings, final_plan):
     assert "Window" in after_zero_filling and "Exchange" not in after_zero_filling
 
 
+@pytest.mark.parametrize(
+    ("run", "wide_columns"),
+    [(read_folds, ["category", "hist_total_revenue"]), (portfolio_decision_job, ["product_name", "brand"])],
+    ids=["labels", "decisions"],
+)
+def test_features_and_texts_stay_out_of_range_shuffles(spark, tiny, monkeypatch, run, wide_columns):
+    frame_type, shuffled = type(spark.range(0)), set()
+    by_range = frame_type.repartitionByRange
+
+    def recording(frame, *order):
+        shuffled.update(frame.columns)
+        return by_range(frame, *order)
+
+    monkeypatch.setattr(frame_type, "repartitionByRange", recording)
+    run(spark, tiny)
+    assert "product_id" in shuffled and shuffled.isdisjoint(wide_columns)
+
+
+def test_a_value_that_most_products_share_is_split_in_the_percentile_join(spark, settings, final_plan):
+    settings(NO_BROADCASTS | TINY_SKEW_LIMITS)
+    products = spark.range(6_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, 0) AS demand_cv")
+    ranked = Distribution(products, {"demand_cv": "demand_cv"}).with_percentile(products, "demand_cv", "percentile")
+    assert "skew=true" in final_plan(ranked)
+
+
+def test_a_hot_key_is_split_where_it_meets_its_own_aggregate(spark, settings, final_plan):
+    settings(NO_BROADCASTS | TINY_SKEW_LIMITS)
+    rows = spark.range(6_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    assert "skew=true" in final_plan(rows.join(per_key(rows, ["key"], F.min("id")), "key"))
+
+
+def test_guests_are_split_in_the_customer_join(spark, awkward, settings, final_plan):
+    settings(NO_BROADCASTS | TINY_SKEW_LIMITS)
+    orders, *lookups = (Catalog(spark, awkward)[name].repartition(8) for name in DELIVERY_TABLES)
+    mostly_guests = orders.withColumn("customer_id", F.expr("if(order_id % 5 = 0, customer_id, NULL)"))
+    assert "(skew=true) [customer_id" in final_plan(order_master(mostly_guests, *lookups))
+
+
 def test_store_series_are_shuffled_once_for_all_their_windows(spark, tiny, final_plan):
     plan = final_plan(daily.store_rolling_features(spark, tiny))
     assert plan.count("Exchange") == 3 and "SinglePartition" not in plan

@@ -105,3 +105,69 @@ def test_classification_metrics_of_804_cases(spark):
     assert metrics.ranking_quality(cases, ["model"]).first().roc_auc == pytest.approx(found.balanced_accuracy)
     cuts = {row.cut: (row.k, row.hits) for row in metrics.lift_at_cuts(cases, ["model"], ["case_id"]).collect()}
     assert cuts == {"top_10": (81, 0), "top_25": (201, 109), "positives": (201, 109)}
+
+
+def test_every_portfolio_action(spark):
+    # Revenue sums to 1,000: three A products (80%), three B (95%) and six C. The upper quartiles of margin and
+    # discount are 9.25 and 0.0925; the lower ones of shelf life and revenue are 37.5 and 8.75.
+    products = [
+        (400, 0.01, 1, 120, 0.01, "Core product"),
+        (250, 0.05, 2, 110, 0.02, "High-value volatile product"),
+        (150, 0.12, 12, 10, 0.03, "High-value volatile product"),
+        (60, 0.02, 11, 20, 0.04, "Growth candidate"),
+        (50, 0.11, 9, 30, 0.05, "Shelf-life attention"),
+        (40, 0.10, 3, 40, 0.06, "Standard management"),
+        (12, 0.03, 10, 50, 0.07, "Low contribution"),
+        (10, 0.04, 4, 60, 0.08, "Low contribution"),
+        (9, 0.06, 5, 70, 0.12, "Low contribution"),
+        (8, 0.07, 6, 80, 0.11, "Pricing review"),
+        (6, 0.08, 7, 90, 0.09, "Low contribution"),
+        (5, 0.09, 8, 100, 0.10, "Review candidate"),
+    ]
+    rows = [(number, 0.0, Decimal(revenue), *figures) for number, (revenue, *figures, _) in enumerate(products)]
+    schema = """
+        product_id bigint, priority_score double, total_revenue decimal(18,2), demand_cv double,
+        margin_percentage double, shelf_life_days int, discount_rate double
+    """
+    decided = portfolio.decide_portfolio(small_table(spark, rows, schema))
+    assert by_product(decided, "recommended_action") == [action for *_, action in products]
+
+
+def test_every_inventory_action(spark):
+    # Four A products, three B and five C. The last four of demand_cv are Z. A product is spoiling from a damage
+    # rate of 0.0925 upward, or with at most 37.5 days of shelf life.
+    products = [
+        (300, 0.12, 0.01, 120, 0, 0, "Critical control"),
+        (200, 0.01, 0.12, 110, 0, 0, "Critical control"),
+        (160, 0.02, 0.02, 10, 0, 0, "Critical control"),
+        (140, 0.08, 0.09, 40, 5, 0, "High replenishment priority"),
+        (60, 0.03, 0.11, 100, 5, 0, "Replenishment warning"),
+        (50, 0.11, 0.03, 90, 0, 5, "Standard control"),
+        (40, 0.04, 0.10, 80, 0, 0, "Monitor spoilage"),
+        (14, 0.10, 0.04, 20, 0, 5, "Overstock risk"),
+        (12, 0.09, 0.05, 30, 0, 0, "Low priority or rationalize"),
+        (10, 0.05, 0.06, 70, 0, 0, "Standard control"),
+        (8, 0.06, 0.07, 60, 5, 0, "Replenishment warning"),
+        (6, 0.07, 0.08, 50, 0, 5, "Standard control"),
+    ]
+    rows = [(number, 0.0, Decimal(revenue), *figures) for number, (revenue, *figures, _) in enumerate(products)]
+    schema = """
+        product_id bigint, priority_score double, total_revenue decimal(18,2), demand_cv double, damage_rate double,
+        shelf_life_days int, stock_shortage_amount bigint, overstock_amount bigint
+    """
+    decided = inventory.decide_inventory(small_table(spark, rows, schema))
+    assert by_product(decided, "recommended_action") == [action for *_, action in products]
+
+
+@pytest.mark.parametrize(
+    ("criteria", "scores"),
+    [
+        (portfolio.CRITERIA, [0.50, 0.45, 0.40, 0.10, 0.10, 0.25]),
+        (inventory.CRITERIA, [0.35, 0.30, 0.30, 0.25, 0.00, 0.20]),
+    ],
+    ids=["portfolio", "inventory"],
+)
+def test_priority_of_products_that_are_highest_in_one_figure_each(spark, criteria, scores):
+    rows = [(number, *[7.0 * (number == place) for place in range(6)]) for number in range(6)]
+    products = small_table(spark, rows, ", ".join(["product_id bigint", *[f"{one.column} double" for one in criteria]]))
+    assert by_product(segments.with_priority_score(products, criteria), "priority_score") == pytest.approx(scores)
