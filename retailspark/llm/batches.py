@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from retailspark.llm.arrays import run_offsets
 from retailspark.session import spread
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 SLICE_BYTES = 1 << 20
 BUFFER_ROWS = 1 << 16
 COUNT_BUFFER_ROWS = 1 << 21
@@ -31,6 +34,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(*bounds) for bounds in pairwise(run_offsets(np.cumsum(sizes) // slice_bytes).tolist()))
 
 
+def row_slices(rows: Rows, n_rows: int) -> Iterator[Rows]:
+    """Cut an array or a batch into parts of at most ``n_rows`` rows."""
+    return (rows.slice(start, n_rows) for start in range(0, len(rows), n_rows))
+
+
 def map_texts(
     function: Callable[..., pa.Array], schema: str, text: Column | str, *more: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:

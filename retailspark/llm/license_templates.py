@@ -51,11 +51,11 @@ _BSD_THIRD_CLAUSE = (
 _BSD_DISCLAIMER = (
     'This software is provided by the copyright holders and contributors "as is" and any express or implied '
     "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
-    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, "
-    "incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute "
-    "goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory of "
-    "liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way "
-    "out of the use of this software, even if advised of the possibility of such damage."
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement "
+    "of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on "
+    "any theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) "
+    "arising in any way out of the use of this software, even if advised of the possibility of such damage."
 )
 
 # Standard file headers, and the titles or granting paragraphs of the licence texts.
@@ -64,17 +64,18 @@ _PASSAGES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:"
     ],
     "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
     "BSD-2-Clause": [f"{_BSD_GRANT} {_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"],
     "Apache-2.0": [
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-        "with the License. You may obtain a copy of the License at",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
     "MPL-2.0": [

@@ -62,7 +62,8 @@ def measure_lines(texts: pa.Array) -> Lines:
     starts, lengths = word_spans(data)
     first_words = np.searchsorted(starts, all_lines)
     filled = np.flatnonzero(np.diff(first_words))
-    words = Ragged(hash_spans(translate(data, LOWER_CASE), starts, lengths), np.append(first_words[filled], len(starts)))
+    hashes = hash_spans(translate(data, LOWER_CASE), starts, lengths)
+    words = Ragged(hashes, np.append(first_words[filled], len(starts)))
     first_lines = np.searchsorted(all_lines, text_offsets)
     offsets = np.searchsorted(filled, first_lines)
 

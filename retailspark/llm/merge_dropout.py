@@ -19,13 +19,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retailspark.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, text_bytes
-from retailspark.llm.batches import map_texts
+from retailspark.llm.batches import map_texts, row_slices
 from retailspark.llm.vocabularies import read_piece_model
 
 # Runs up to these lengths have their agendas worked off side by side; longer ones get a heap each.
 _WIDTHS = (4, 8, 12, 16, 32, 64)
 _NO_MERGE = np.iinfo(np.int32).max
 _SLICE_BYTES = 1 << 18
+_DECODED_AT_ONCE = 256
 
 
 class PieceCodec:
@@ -83,7 +84,7 @@ class PieceCodec:
             return pc.if_else(lists.is_valid(), spelled, None)
 
         def spell_slices(lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([spell(lists[start : start + 256]) for start in range(0, len(lists), 256)])
+            return pa.concat_arrays([spell(part) for part in row_slices(lists, _DECODED_AT_ONCE)])
 
         typed = (F.col(ids) if isinstance(ids, str) else ids).cast("array<int>")
         return F.make_valid_utf8(F.arrow_udf(spell_slices, "binary")(typed).cast("string"))
@@ -119,7 +120,7 @@ class PieceCodec:
 
     def merge_one(self, left: int, right: int) -> tuple[int, int]:
         """``merge`` for a single pair."""
-        pair = left << 32 | right
+        pair = int(left) << 32 | int(right)
         merged = self._merged[self._pairs.get_loc(pair) if pair in self._pairs else -1]
         return int(merged), int(self._ranks[merged])
 
@@ -180,7 +181,7 @@ class _Agenda:
                 continue
             self._join(left)
             for changed in {left, int(self._before[left])} - {-1}:
-                merged, rank = self._codec.merge_one(int(self.symbols[changed]), int(self.symbols[self._after[changed]]))
+                merged, rank = self._codec.merge_one(self.symbols[changed], self.symbols[self._after[changed]])
                 self._candidates[changed] = merged
                 heapq.heappush(heap, (rank, changed, merged))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.llm.arrays import ranges, run_offsets
-from retailspark.llm.batches import BUFFER_ROWS, buffered, map_tiles
+from retailspark.llm.batches import BUFFER_ROWS, buffered, map_tiles, row_slices
 from retailspark.llm.projection_forest import ProjectionForest, grow_forest
 from retailspark.llm.vectors import clean_vectors, to_matrix
 from retailspark.session import materialize
@@ -88,13 +88,15 @@ def exact_neighbours(rows: DataFrame, queries: pa.RecordBatch, k: int, block_row
     """The true neighbours of one bounded block of queries, in one pass. Both sides have ``id`` and ``vector``."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
+        blocks = (block for batch in batches for block in row_slices(batch, block_rows))
         return map(partial(_keep_nearest, k), buffered((_rerank(k, block, queries) for block in blocks), BUFFER_ROWS))
 
     return _ranked(rows.mapInArrow(scan, _FOUND), k)
 
 
-def _search(rows: DataFrame, queries: DataFrame, n_rows: int, dimensions: int, k: int, search: ForestSearch) -> DataFrame:
+def _search(
+    rows: DataFrame, queries: DataFrame, n_rows: int, dimensions: int, k: int, search: ForestSearch
+) -> DataFrame:
     sample = to_matrix(_hashed_sample(rows, n_rows, max(1, search.max_sample_values // dimensions))["vector"])
     depth = max(0, min(round(math.log2(n_rows / search.leaf_size)), int(math.log2(len(sample) / _MIN_SAMPLE_PER_LEAF))))
     forest = grow_forest(sample, search.n_trees, depth, search.seed)
@@ -160,7 +162,8 @@ def _probes_for_recall(
     if not needed:
         return search.n_trees
     # Two standard errors allow for the other queries being harder than the measured ones.
-    level = min(1, search.target_recall + 2 * math.sqrt(search.target_recall * (1 - search.target_recall) / len(needed)))
+    standard_error = math.sqrt(search.target_recall * (1 - search.target_recall) / len(needed))
+    level = min(1, search.target_recall + 2 * standard_error)
     n_probes = max(search.n_trees, int(np.quantile(needed, level, method="higher")))
     recall = np.mean(np.array(needed) <= n_probes)
     log.info("Visiting %d of %d leaves; recall of %d queries: %.3f.", n_probes, forest.n_leaves, len(measured), recall)
@@ -172,9 +175,10 @@ def _leaf_tiles(
 ) -> DataFrame:
     """Cut the rows and the queries of every visited leaf into blocks, and let each pair of blocks meet in a tile."""
     visited = np.flatnonzero(queries_per_leaf)
-    n_blocks = {"row_blocks": rows_per_leaf[visited], "query_blocks": queries_per_leaf[visited]}
-    layout = {"leaf": visited} | {name: np.ceil(counts / block_rows).astype(np.int64) for name, counts in n_blocks.items()}
-    layout = F.broadcast(index.sparkSession.createDataFrame(pa.table(layout)))
+    row_blocks, query_blocks = np.ceil(np.stack([rows_per_leaf, queries_per_leaf])[:, visited] / block_rows).astype(int)
+    blocks = pa.table({"leaf": visited, "row_blocks": row_blocks, "query_blocks": query_blocks})
+    # One row per leaf, so the size of the forest bounds the broadcast.
+    layout = F.broadcast(index.sparkSession.createDataFrame(blocks))
 
     def place(filed: DataFrame, own: str, other: str) -> DataFrame:
         return (

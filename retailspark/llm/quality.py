@@ -64,7 +64,7 @@ def fit_quality_model(
     id, with another label or without a word teach nothing, and a repeated label counts once. With nothing
     to learn from, every line is good with probability 0.5.
     """
-    labelled = labels.select(F.col(key).alias("id"), F.col(label).try_cast("int").alias("label")).where("label IN (0, 1)")
+    labelled = labels.select(key, F.col(label).try_cast("int")).toDF("id", "label").where("label IN (0, 1)")
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sample = rows.join(F.broadcast(sample_per_class(labelled, max_documents_per_class)), "id")
     measured = map_texts(_training_lines, "features array<double>, labelled array<boolean>", "text")

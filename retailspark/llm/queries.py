@@ -1,9 +1,9 @@
 """The corpus operators applied to whole tables, with production settings.
 
 Every query takes a session and the folder that holds ``documents.parquet`` (``doc_id``, ``text``,
-``lang``, ``source``), ``labels.parquet`` (``doc_id``, ``quality``) or ``embeddings.parquet``
-(``vec_id``, ``embedding``, ``label``). Queries that learn leave out one fold of the documents and mark
-it ``held_out``, so that their result can be used to measure them.
+``lang``, ``source``), ``labels.parquet`` (``doc_id``, ``quality``), ``embeddings.parquet`` (``vec_id``,
+``embedding``, ``label``) or ``files.parquet`` (``doc_id``, ``repository``, ``path``, ``text``). Queries that
+learn leave out one fold of the documents and mark it ``held_out``, so that their result measures them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retailspark.llm.context_mixing import fit_context_mixing
 from retailspark.llm.credentials import BASE_RULES, EXAMPLE, LIVE, find_secrets, is_base, is_reported, with_findings
 from retailspark.llm.language import fit_language_identifier
+from retailspark.llm.licenses import scan_licenses
 from retailspark.llm.merge_dropout import PieceCodec
 from retailspark.llm.minhash import near_duplicate_texts
 from retailspark.llm.neighbours import nearest_neighbours
@@ -91,11 +92,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def dropout_encodings(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids with a tenth of the merges dropped, and whether they decode to its text."""
     codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizers))
-    encoded = read_table(spark, folder, "documents").select("doc_id", "text", codec.encode("text", "doc_id").alias("ids"))
+    documents = read_table(spark, folder, "documents")
+    encoded = documents.select("doc_id", "text", codec.encode("text", "doc_id").alias("ids"))
     lossless = codec.decode("ids").eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), lossless.alias("lossless"))
 
 
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every file: from its own notice, or from the nearest licence file above it."""
+    return scan_licenses(read_table(spark, folder, "files"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document, as counts and spans. Each document is a repository, owned by its source."""
     documents = read_table(spark, folder, "documents")
@@ -105,7 +112,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("findings", lambda finding: finding[field] == value)).cast("long").alias(f"n_{value}")
 
     def spans(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        listed = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(listed, ",")
 
     return found.select(
         "row.doc_id",

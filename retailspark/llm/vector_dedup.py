@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.llm.arrays import GOLDEN, mix
-from retailspark.llm.batches import map_tiles
+from retailspark.llm.batches import map_tiles, row_slices
 from retailspark.llm.blocks import Matches, matching_components, pair_tiles
 from retailspark.llm.components import with_component
 from retailspark.llm.vectors import clean_vectors, to_matrix, unit_rows
@@ -127,7 +127,8 @@ def near_duplicate_vectors(
     )
 
     linked = with_component(originals, components).join(_link_counts(originals, components, method), "id", "left")
-    return rows.select(F.col("id").alias("vec_id"), "digest").join(linked, "digest").select(
+    everyone = rows.select(F.col("id").alias("vec_id"), "digest").join(linked, "digest")
+    return everyone.select(
         "vec_id",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         F.col("component").alias("component_id"),
@@ -141,7 +142,8 @@ def _link_counts(originals: DataFrame, components: DataFrame, method: StableHash
     centres = roots.join(originals, "id").select("component", F.col("vector").alias("centre"))
     members = components.unionByName(roots).join(originals, "id").join(centres, "component")
     members = members.select(F.col("component").alias("group"), "id", "copies", "vector", "centre")
-    marked = materialize(members.mapInArrow(method.mark_cores, members.drop("centre").withColumn("core", F.lit(True)).schema))
+    schema = members.drop("centre").withColumn("core", F.lit(True)).schema
+    marked = materialize(members.mapInArrow(method.mark_cores, schema))
 
     cores = marked.where("core")
     totals = per_key(cores, ["group"], F.sum("copies").alias("in_core"))
@@ -155,5 +157,4 @@ def _of_equal_length(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
         for length in lengths.unique():
-            alike = batch.filter(pc.equal(lengths, length))
-            yield from (alike.slice(start, _ROWS_PER_PROJECTION) for start in range(0, len(alike), _ROWS_PER_PROJECTION))
+            yield from row_slices(batch.filter(pc.equal(lengths, length)), _ROWS_PER_PROJECTION)

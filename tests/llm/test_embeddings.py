@@ -78,10 +78,12 @@ def test_pairs_at_the_threshold_share_buckets_and_unrelated_ones_hardly_ever():
 def test_the_query_equals_all_pairs_within_labels(spark, tmp_path):
     centres, angles = gaussian(30, 16), np.arange(15) * 0.15
     arc = np.outer(np.cos(angles), np.eye(16)[0]) + np.outer(np.sin(angles), np.eye(16)[1])
-    points = as_stored(np.vstack([centres.repeat(8, axis=0) + 0.13 * gaussian(240, 16, 1), centres, centres, 5 * centres, arc]))
+    near = centres.repeat(8, axis=0) + 0.13 * gaussian(240, 16, 1)
+    points = as_stored(np.vstack([near, centres, centres, 5 * centres, arc]))
     labels = [None if number % 11 == 0 else number % 2 for number in range(330)] + [0] * 15
     table = embeddings(spark, points.tolist() + UNUSABLE * 2, labels + [0] * 12)
-    found = sorted(map(tuple, queries.near_duplicate_embeddings(spark, write_tables(tmp_path, embeddings=table)).collect()))
+    folder = write_tables(tmp_path, embeddings=table)
+    found = sorted(map(tuple, queries.near_duplicate_embeddings(spark, folder).collect()))
     assert found == all_pairs_result(points, labels) + [(number, 0, number, True) for number in range(345, 357)]
 
 

@@ -81,7 +81,8 @@ def test_the_query_learns_from_training_rows_only(spark, tmp_path):
     np.testing.assert_allclose(found[["n_tokens", "n_known", "train_tokens", "base_score"]], expected, rtol=1e-10)
     n_bytes = np.array([len((text or "").encode()) + 1 for text in texts])
     np.testing.assert_allclose(found.score, -found.bits_per_byte * n_bytes * math.log10(2))
-    assert list(found.held_out) == held_out and (found.score < 0).all() and found.bits_per_byte[held_out.index(True)] > 4
+    assert list(found.held_out) == held_out and (found.score < 0).all()
+    assert found.bits_per_byte[held_out.index(True)] > 4
 
 
 def test_rare_words_are_joined_and_repeated_rows_all_count(spark):

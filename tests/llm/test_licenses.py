@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from retailspark.llm import __main__ as command_line
 from retailspark.llm.license_templates import CUES, RIGHTS_RESERVED, TEMPLATES
 from retailspark.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
 from retailspark.operators.frames import small_table
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_tables
 
 FILE_SCHEMA = "doc_id bigint, repository string, path string, text string"
 
@@ -48,7 +49,8 @@ def test_sparse_cosines_equal_dense_ones(spark):
     vectors = np.where(counts > 0, 1 + np.log(counts.clip(min=1)), 0) * idf
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors[len(known) :] @ vectors[: len(known)].T
-    found = sorted(match_templates(small_table(spark, enumerate(passages), "passage int, text string"), TEMPLATES).collect())
+    table = small_table(spark, enumerate(passages), "passage int, text string")
+    found = sorted(match_templates(table, TEMPLATES).collect())
     assert [row.license for row in found[:3]] == ["MIT", "GPL-2.0", "CC-BY-NC-4.0"]
     assert [row.similarity for row in found] == pytest.approx(cosines.max(axis=1))
 
@@ -89,3 +91,10 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(small_table(spark, [], FILE_SCHEMA)).collect() == []
+
+
+def test_the_command_line_scans_a_table_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    files = small_table(spark, [(0, "one", "LICENSE", MIT_FILE), (1, "one", "a/b.c", "code")], FILE_SCHEMA)
+    command_line.main(["licenses", "--input", write_tables(tmp_path, files=files), "--output", f"{tmp_path}/out"])
+    assert [row.license for row in spark.read.parquet(f"{tmp_path}/out").collect()] == ["MIT", "MIT"]

@@ -45,7 +45,7 @@ def plain_agenda(model, text, dropout, key=7):
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text("ab \né🍮\U00020000") | st.text(st.characters(codec="utf-8", exclude_characters="▁")), min_size=1))
+@given(texts=st.lists(st.text("ab \né🍮\U00020000") | st.text().filter(lambda text: "▁" not in text), min_size=1))
 def test_without_dropout_the_ids_are_the_librarys(codec, library, texts):
     assert encode(codec, texts, 0.0) == library.encode(texts, num_threads=1)
 
@@ -70,7 +70,8 @@ def test_the_keyed_coin_is_fair():
 
 def test_the_query_decodes_every_text_losslessly(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(80_000)]
-    found = sorted(queries.dropout_encodings(spark, write_tables(tmp_path, documents=documents(spark, texts))).collect())
+    folder = write_tables(tmp_path, documents=documents(spark, texts))
+    found = sorted(queries.dropout_encodings(spark, folder).collect())
     assert [row.lossless for row in found] == [True] * len(texts)
     assert [(row.ids, row.n_pieces) for row in found[:2]] == [(None, None), ([], 0)]
 

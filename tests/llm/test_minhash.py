@@ -8,7 +8,15 @@ import pytest
 
 from retailspark.llm import queries
 from retailspark.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_texts
-from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns, words_of, write_tables
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+    words_of,
+    write_tables,
+)
 
 
 def shingles(text):
@@ -18,7 +26,8 @@ def shingles(text):
 
 def all_pairs_result(texts):
     sets = dict(enumerate(map(shingles, texts)))
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets.items(), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if 100 * len(one & other) >= 75 * len(one | other) > 0]
     return [(one, len(sets[one]), root, one == root) for one, root in smallest_reachable(sets, links).items()]
 
 

@@ -48,7 +48,8 @@ def test_forward_backward_equals_enumeration():
 
 def test_line_features_by_hand():
     lines = measure_lines(pa.array(["Go go 12 ##\n \nend.", None, "end."]))
-    assert (list(lines.features.lengths), list(lines.numbers), list(lines.lengths)) == ([2, 0, 1], [0, 2, 0], [11, 4, 4])
+    assert list(lines.features.lengths) == [2, 0, 1]
+    assert (list(lines.numbers), list(lines.lengths)) == ([0, 2, 0], [11, 4, 4])
     first, _, lone = (dict(zip(FEATURES, values)) for values in lines.features.values)
     assert (first["upper_case"], first["digits"], first["symbols"]) == (1 / 8, 2 / 8, 2 / 8)
     assert (first["words_like_the_last"], first["distinct_words"], first["words_of_symbols"]) == (1 / 4, 3 / 4, 1 / 4)
