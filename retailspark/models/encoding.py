@@ -118,7 +118,8 @@ class Encoder:
     @property
     def code_ranges(self) -> list[range]:
         """The codes that belong to each text column."""
-        return [range(*ends) for ends in pairwise(accumulate((len(part.values) for part in self.indicators), initial=0))]
+        starts = accumulate((len(part.values) for part in self.indicators), initial=0)
+        return [range(*ends) for ends in pairwise(starts)]
 
     def value(self, feature: Column) -> Column:
         """The value that an encoded row has for the feature with this number."""

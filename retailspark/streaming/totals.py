@@ -153,7 +153,7 @@ def _follow_catalogue(limits: DataFrame, path: str, recompute: Callable[[list[st
     row_hash = F.xxhash64("product_id", zero_if_null("min_stock_level"), zero_if_null("max_stock_level"))
     current = dict(limits.groupBy("bucket").agg(checksum(row_hash).cast("string")).collect())
     noted = files.read_json_note(spark, path, {})
-    if changed := sorted(bucket for bucket in current.keys() | noted.keys() if current.get(bucket) != noted.get(bucket)):
+    if changed := sorted({bucket for bucket, _ in current.items() ^ noted.items()}):
         files.write_note(spark, path, json.dumps(noted | dict.fromkeys(changed, "changing")))
         recompute(changed)
         files.write_note(spark, path, json.dumps(current))

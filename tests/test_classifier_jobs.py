@@ -100,7 +100,8 @@ def test_quartile_study_keeps_up_with_the_history_baseline(spark, small, tmp_pat
 
 def test_embargoed_study_leaves_two_folds_out_of_every_fit(spark, small, tmp_path, short_searches):
     found = fetch(classifiers.embargoed_classifier_job(spark, small, str(tmp_path)))
-    assert set(found.model) == set(classifiers.FIXED_SETTINGS) and set(found.last_train_fold) == {found.fold_id.min() - 3}
+    assert set(found.model) == set(classifiers.FIXED_SETTINGS)
+    assert set(found.last_train_fold) == {found.fold_id.min() - 3}
     baseline = history_baseline(small)
     for (_, is_best), rows in found.groupby(["model", "is_best"]):
         assert roc_auc(rows[LABEL], rows.probability) >= baseline - (0.05 if is_best else 0.10)

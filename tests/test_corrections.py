@@ -84,11 +84,11 @@ def test_a_folder_with_other_data_is_left_alone(spark, three_orders, tmp_path):
     ],
     ids=["orders", "monthly_sales"],
 )
-def test_a_rerun_takes_in_new_orders_and_lines_and_spares_other_months(spark, three_orders, tmp_path, job, statement, table):
+def test_a_rerun_adds_new_orders_and_lines_to_their_months_only(spark, three_orders, tmp_path, job, statement, table):
     job(spark, three_orders, f"{tmp_path}/out")
     march = tmp_path / "out" / table / "order_month=2024-03"
     march_files = set(march.iterdir())
-    new_orders = [{"order_id": 4, "order_date": datetime(2024, 1, 20)}, {"order_id": 5, "order_date": datetime(2024, 5, 1)}]
+    new_orders = [{"order_id": number, "order_date": datetime(2024, month, 20)} for number, month in ((4, 1), (5, 5))]
     datasets.add_file(three_orders, "shop_orders", [*new_orders, *new_orders, {"order_id": 6}])
     line = {"product_id": 1, "quantity": 1, "unit_price": Decimal(2)}
     datasets.add_file(three_orders, "order_items", [line | {"order_id": number} for number in (4, 5, 6)])

@@ -91,6 +91,7 @@ def test_two_products_get_decisions_but_no_clusters(spark, tmp_path):
 
 def test_three_products_get_three_clusters(spark, tmp_path):
     products = [{"product_id": number, "shelf_life_days": number} for number in range(3)]
-    decided = sorted(decisions.portfolio_decision_job(spark, datasets.write_tables(tmp_path, products=products)).collect())
+    inputs = datasets.write_tables(tmp_path, products=products)
+    decided = sorted(decisions.portfolio_decision_job(spark, inputs).collect())
     assert sorted(row.kmeans_cluster for row in decided) == [0, 1, 2]
     assert [row.cluster_priority_rank for row in decided] == [1, 2, 3]

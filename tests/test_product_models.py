@@ -162,13 +162,17 @@ def test_tree_search_returns_a_greedy_tree_within_its_limits(spark, small, tmp_p
     categories = sql_frame("SELECT product_id, coalesce(category, 'Unknown') AS category FROM products", small)
     plain = sql_frame(ROLLING_CUTOFF_FEATURES, small).merge(categories)
     train, test = (rows.merge(plain) for rows in train_and_test(small))
-    features, unseen = (pd.get_dummies(rows[[*HISTORY_FEATURES, "category"]], prefix_sep="=").astype(float) for rows in (train, test))
+    columns = [*HISTORY_FEATURES, "category"]
+    features, unseen = (pd.get_dummies(rows[columns], prefix_sep="=").astype(float) for rows in (train, test))
     labels, weights = train[LABEL].to_numpy(), train.class_weight.to_numpy() / len(train)
     reached, chances = {1: (np.ones(len(train), bool), np.ones(len(test), bool))}, np.zeros(len(test))
     for node in nodes.itertuples():
         own, asked = reached.pop(node.node_no)
         assert (node.n_rows, node.n_positive) == (own.sum(), labels[own].sum())
-        gains = {name: split_gains(features[name].to_numpy()[own], labels[own], weights[own], node.min_leaf) for name in features}
+        gains = {
+            name: split_gains(values.to_numpy(), labels[own], weights[own], node.min_leaf)
+            for name, values in features[own].items()
+        }
         may_split, gain = node.node_no < 2**node.max_depth and node.n_rows >= node.min_split, 0
         chances[asked] = np.average(labels[own], weights=weights[own])
         if node.feature:
