@@ -33,7 +33,7 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") fo
 # Every language leaves these shares to the mean of all languages and to the uniform distribution.
 _POOLED_SHARE, _UNIFORM_SHARE = 0.01, 0.001
 _SLICE_BYTES = 1 << 22
-_LANGUAGES_PER_SWEEP = 8
+_WORDS_PER_LATTICE = 2048
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,10 @@ class LanguageIdentifier:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Texts by languages: the log-probability of the text's words."""
         words, uses = _distinct_words(texts)
-        lattice = Lattice(self.trie, text_bytes(words, prefix=b" "))
-        cuts = range(_LANGUAGES_PER_SWEEP, len(self.languages), _LANGUAGES_PER_SWEEP)
-        of_words = (lattice.log_likelihoods(models) for models in np.split(self.log_probabilities, cuts, axis=1))
-        return np.hstack([Ragged(scores.take(uses.values, axis=0), uses.offsets).sums() for scores in of_words])
+        parts = [words[start : start + _WORDS_PER_LATTICE] for start in range(0, len(words) or 1, _WORDS_PER_LATTICE)]
+        lattices = (Lattice(self.trie, text_bytes(part, prefix=b" ")) for part in parts)
+        of_words = np.vstack([lattice.log_likelihoods(self.log_probabilities) for lattice in lattices])
+        return np.column_stack([Ragged(scores[uses.values], uses.offsets).sums() for scores in of_words.T])
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         if not self.languages:
