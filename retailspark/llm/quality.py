@@ -61,7 +61,7 @@ def fit_quality_model(
     """Fit the model to a bounded sample of whole documents labelled 0 (bad) or 1 (good).
 
     Per class, documents are taken in the order of a hash until either bound is reached. Rows without an
-    id, with another label or without a word teach nothing, and a repeated label counts once. With nothing
+    id, with another label or without a word teach nothing, and a repeated row counts once. With nothing
     to learn from, every line is good with probability 0.5.
     """
     labelled = labels.select(key, F.col(label).try_cast("int")).toDF("id", "label").where("label IN (0, 1)")
@@ -71,6 +71,7 @@ def fit_quality_model(
     so_far = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chains = (
         sample.select("id", "label", measured.alias("lines"))
+        .distinct()
         .select("id", "label", "lines.*", F.size("lines.labelled").alias("n_lines"))
         .where(F.col("n_lines").between(1, max_lines_per_class))
         .withColumn("n_lines_so_far", F.sum("n_lines").over(so_far))

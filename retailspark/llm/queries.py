@@ -77,15 +77,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = documents.where(~held_out)
     mixed = fit_context_mixing(training).score("text")
     scored = documents.select("doc_id", held_out.alias("held_out"), mixed.alias("mixed"), "text")
-    return unigram_scores(scored, training).select(
-        "row.doc_id",
-        "row.held_out",
+    return unigram_scores(scored, training, keep=["doc_id", "held_out", "mixed"]).select(
+        "doc_id",
+        "held_out",
         "n_tokens",
         "n_known",
         "train_tokens",
         "base_score",
-        F.col("row.mixed.log10_probability").alias("score"),
-        "row.mixed.bits_per_byte",
+        F.col("mixed.log10_probability").alias("score"),
+        "mixed.bits_per_byte",
     )
 
 

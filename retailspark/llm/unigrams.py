@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,9 +19,13 @@ _PARTIAL_SCORE = "n_tokens long, n_common long, log_counts double, rare array<lo
 
 
 def unigram_scores(
-    documents: DataFrame, training: DataFrame, text: str = "text", max_broadcast_words: int = 1 << 20
+    documents: DataFrame,
+    training: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    max_broadcast_words: int = 1 << 20,
 ) -> DataFrame:
-    """Per row: ``row``, a struct of its other columns, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+    """Per row: the columns to ``keep``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token, which
     is all that a null or empty text has. The score sums ``log10((c + 1) / (N + V + 1))`` over them, for a
@@ -55,10 +61,9 @@ def unigram_scores(
             rare=pa.ListArray.from_arrays(rare_offsets, tokens[places < 0]),
         )
 
-    others = F.struct(*[documents[place] for place, name in enumerate(documents.columns) if name != text])
-    scored = documents.select(others.alias("row"), map_texts(score_common_words, _PARTIAL_SCORE, text).alias("so_far"))
+    scored = documents.select(F.struct(*keep), map_texts(score_common_words, _PARTIAL_SCORE, text)).toDF("row", "sums")
     # The row numbers are stored with the rows before anything is joined on them.
-    partial = materialize(scored.select("row", "so_far.*", F.monotonically_increasing_id().alias("row_number")))
+    partial = materialize(scored.select("row", "sums.*", F.monotonically_increasing_id().alias("row_number")))
     rare = (
         partial.select("row_number", F.explode("rare").alias("key"))
         .join(counts, "key")
@@ -67,7 +72,7 @@ def unigram_scores(
     )
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     return partial.join(rare, "row_number", "left").select(
-        "row",
+        "row.*",
         "n_tokens",
         (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
