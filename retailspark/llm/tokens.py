@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -12,10 +14,11 @@ import pyarrow as pa
 from pyspark import SparkContext
 from tokenizers import Tokenizer
 
-from retailspark.llm.arrays import Ragged, text_bytes
+from retailspark.llm.arrays import Ragged, offsets_of, text_bytes
 
 # The last UTF-8 byte of every white-space character; the highest of them is U+3000.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_IS_MARK, _IS_LETTER = (np.isin(np.arange(256), list(chars.encode())) for chars in (".,;:!?", string.ascii_letters))
 _WORD_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _MAX_REMEMBERED_WORDS = 1 << 19
 _MAX_REMEMBERED_LENGTH = 32
@@ -26,19 +29,25 @@ _ID = np.dtype("<u4")
 class WordCachingTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level BPE tokenizer starts a new token at every space that follows anything but white space.
-    Texts are cut there, and the tokenizer is asked only about words that the worker has not met yet.
+    A byte-level BPE tokenizer starts a new token at every space that follows anything but white space,
+    and at the punctuation mark that ends a word. Texts are cut there, and the tokenizer is asked only about
+    words that the worker has not met yet.
     """
 
     def __init__(self, context: SparkContext, path: str | os.PathLike):
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
         splits_words = _WORD_SPLITTER.items() <= (settings["pre_tokenizer"] or {}).items()
-        spans_words = any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
+        spans_words = any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in settings["added_tokens"])
         if not splits_words or spans_words or any(settings[step] for step in ("normalizer", "truncation", "padding")):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+        tokenizer = Tokenizer.from_str(definition)
+        # The vocabulary spells each byte as one character; added tokens are plain text.
+        token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
+        for added in settings["added_tokens"]:
+            token_bytes[added["id"]] = len(added["content"].encode())
         # A Python worker keeps its copy of a broadcast, and so its remembered words, from task to task.
-        self._shared = context.broadcast((Tokenizer.from_str(definition), {}))
+        self._shared = context.broadcast((tokenizer, token_bytes, {}))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of every text as little-endian unsigned 32-bit numbers. Null counts as empty."""
@@ -46,23 +55,36 @@ class WordCachingTokenizer:
         spaces = np.flatnonzero(data == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = ~_MAY_END_SPACE[data[spaces - 1]]
+        marks = spaces[spaces > 1] - 1
+        is_cut[marks[_IS_MARK[data[marks]] & _IS_LETTER[data[marks - 1]]]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_binary().dictionary_encode()
-        ids = text_bytes(pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices))
+        of_words = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = text_bytes(pa.array(of_words, pa.large_binary()).take(words.indices))
         return Ragged(ids.values.view(_ID), ids.offsets[np.searchsorted(cuts, offsets)] // _ID.itemsize)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        tokenizer, known = self._shared.value
+        tokenizer, token_bytes, known = self._shared.value
         found = list(map(known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            new_words = [words[place].decode() for place in places]
-            encoded = tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoded.ids, _ID).tobytes()
-            bounds = _ID.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(places) + 1))
-            has_room = len(known) < _MAX_REMEMBERED_WORDS
-            for place, (start, stop) in zip(places, pairwise(bounds.tolist())):
+        for places in _joinable_runs(words, [place for place, ids in enumerate(found) if ids is None]):
+            run = [words[place] for place in places]
+            ids = np.array(tokenizer.encode_batch_fast([b"".join(run).decode()], add_special_tokens=False)[0].ids, _ID)
+            bounds = _ID.itemsize * np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, run))))
+            packed, has_room = ids.tobytes(), len(known) < _MAX_REMEMBERED_WORDS
+            for place, word, (start, stop) in zip(places, run, pairwise(bounds.tolist())):
                 found[place] = packed[start:stop]
-                if has_room and len(words[place]) <= _MAX_REMEMBERED_LENGTH:
-                    known[words[place]] = found[place]
+                if has_room and len(word) <= _MAX_REMEMBERED_LENGTH:
+                    known[word] = found[place]
         return found
+
+
+def _joinable_runs(words: list[bytes], places: list[int]) -> Iterator[Sequence[int]]:
+    """Words that would be cut apart again can share a call of the tokenizer; any other gets its own."""
+    joinable, may_end_space = [], _MAY_END_SPACE.tolist()
+    for place in places:
+        if words[place].startswith(b" ") and not may_end_space[words[place][-1]]:
+            joinable.append(place)
+        else:
+            yield [place]
+    yield from batched(joinable, _WORDS_PER_CALL)
