@@ -49,23 +49,23 @@ SEARCH_GRIDS = {
 }
 
 # All sizes of one shape of ensemble come from a single fit, while every further shape costs another. So each
-# family sets many shallow trees against fewer deep ones, and tries both at several sizes.
+# family sets many shallow trees against fewer deep ones, and tries both at four sizes.
 ENSEMBLE_SHAPES = {
     "random_forest": [
-        {"n_trees": [200, 300, 500], "max_depth": 5, "min_leaf": 10, "max_features": "sqrt"},
-        {"n_trees": [100, 200, 300], "max_depth": 12, "min_leaf": 5, "max_features": "log2"},
+        {"n_trees": [100, 200, 300, 500], "max_depth": 5, "min_leaf": 10, "max_features": "sqrt"},
+        {"n_trees": [50, 100, 200, 300], "max_depth": 12, "min_leaf": 5, "max_features": "log2"},
     ],
     "extra_trees": [
-        {"n_trees": [200, 300, 500], "max_depth": 5, "min_leaf": 3, "max_features": "sqrt"},
-        {"n_trees": [100, 200, 300], "max_depth": 12, "min_leaf": 10, "max_features": "log2"},
+        {"n_trees": [100, 200, 300, 500], "max_depth": 5, "min_leaf": 3, "max_features": "sqrt"},
+        {"n_trees": [50, 100, 200, 300], "max_depth": 12, "min_leaf": 10, "max_features": "log2"},
     ],
     "gradient_boosting": [
-        {"n_trees": [100, 200, 300], "learning_rate": 0.05, "max_depth": 2, "subsample": 0.8},
-        {"n_trees": [25, 50, 100], "learning_rate": 0.1, "max_depth": 4, "subsample": 1.0},
+        {"n_trees": [50, 100, 200, 300], "learning_rate": 0.05, "max_depth": 2, "subsample": 0.8},
+        {"n_trees": [25, 50, 75, 100], "learning_rate": 0.1, "max_depth": 4, "subsample": 1.0},
     ],
     "hist_boosting": [
-        {"n_trees": [100, 200, 300], "learning_rate": 0.03, "max_depth": 3, "min_leaf": 20, "n_bins": 64},
-        {"n_trees": [25, 50, 100], "learning_rate": 0.1, "max_depth": 5, "min_leaf": 20, "n_bins": 64},
+        {"n_trees": [50, 100, 200, 300], "learning_rate": 0.03, "max_depth": 3, "min_leaf": 20, "n_bins": 64},
+        {"n_trees": [25, 50, 75, 100], "learning_rate": 0.1, "max_depth": 5, "min_leaf": 20, "n_bins": 64},
     ],
 }
 

@@ -36,7 +36,7 @@ def history_baseline(folder):
 
 
 def test_each_family_tries_up_to_eight_settings():
-    assert [len(families.candidates(name)) for name in families.CLASSIFIERS] == [6, 5, 8, 6, 6, 6, 6, 4, 8, 8]
+    assert [len(families.candidates(name)) for name in families.CLASSIFIERS] == [6, 5, 8, 8, 8, 8, 8, 4, 8, 8]
 
 
 def test_benchmark(spark, small, tmp_path, short_searches):
