@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retailspark.llm.batches import map_tiles
 from retailspark.llm.components import connected_components, with_component
+from retailspark.operators.frames import per_key
 from retailspark.session import materialize
 
 # Tells which of the rows numbered in the second argument match the row numbered in the first.
@@ -56,7 +57,9 @@ def pair_tiles(members: DataFrame) -> DataFrame:
     Adds ``tile`` and ``side``. A pair meets exactly once either on sides -1 and 1 of a tile of two
     blocks, or in a tile of a single block, whose side is 0.
     """
-    layout = members.groupBy("group").agg(
+    layout = per_key(
+        members,
+        ["group"],
         _n_blocks(F.when(~F.col("core"), F.col("weight"))).alias("n_outer"),
         _n_blocks(F.when(F.col("core"), F.col("weight"))).alias("n_core"),
     )
@@ -92,7 +95,7 @@ def _shared_groups(members: DataFrame) -> DataFrame:
 
 def _with_largest_as_core(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("group", "component").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    largest = per_key(sizes, ["group"], F.max(F.struct("count", "component"))["component"].alias("largest"))
     return members.join(largest, "group").withColumn("core", F.col("component") == F.col("largest")).drop("largest")
 
 

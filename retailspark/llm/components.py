@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailspark.operators.frames import per_key
 from retailspark.session import store
 
 
@@ -30,7 +31,7 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return per_key(edges, ["high"], F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

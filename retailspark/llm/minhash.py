@@ -16,6 +16,7 @@ from retailspark.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_
 from retailspark.llm.batches import map_texts
 from retailspark.llm.blocks import Matches, matching_components
 from retailspark.llm.components import with_component
+from retailspark.operators.frames import per_key
 from retailspark.session import materialize
 
 _SKETCH = "n_shingles long, digest binary, signature binary"
@@ -131,7 +132,7 @@ def near_duplicate_texts(
     )
 
     # Documents with equal sets are searched for once, under their smallest id.
-    originals = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("original"))
+    originals = per_key(sketches.where("n_shingles > 0"), ["digest"], F.min("id").alias("original"))
     copies = materialize(sketches.select("id", "digest", "n_shingles").join(originals, "digest", "left").drop("digest"))
     distinct = sketches.join(copies.where("id = original").select("id"), "id")
 
