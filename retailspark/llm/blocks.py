@@ -45,7 +45,7 @@ def matching_components(members: DataFrame, payloads: DataFrame, matcher: Callab
     large = shared.where("n_blocks > 1").select("group", "id", "weight")
     if not large.count():
         return components
-    unsettled = materialize(pair_tiles(_with_largest_as_core(materialize(with_component(large, components)))))
+    unsettled = materialize(pair_tiles(_with_largest_as_core(with_component(large, components))))
     if not unsettled.count():
         return components
     return connected_components(components.unionByName(links(unsettled)))
@@ -94,9 +94,11 @@ def _shared_groups(members: DataFrame) -> DataFrame:
 
 
 def _with_largest_as_core(members: DataFrame) -> DataFrame:
+    members = materialize(members)
     sizes = members.groupBy("group", "component").count()
     largest = per_key(sizes, ["group"], F.max(F.struct("count", "component"))["component"].alias("largest"))
-    return members.join(largest, "group").withColumn("core", F.col("component") == F.col("largest")).drop("largest")
+    marked = members.join(largest, "group").withColumn("core", F.col("component") == F.col("largest"))
+    return materialize(marked.drop("largest"))
 
 
 def _spanning_links(matcher: Callable[[pa.Array], Matches], tile: pa.RecordBatch) -> pa.RecordBatch:

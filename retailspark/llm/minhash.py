@@ -159,7 +159,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, for every document that ``near_duplicate_texts`` keeps."""
     dropped = near_duplicate_texts(documents, method, key, text).where(~F.col("kept"))
-    rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.struct("*").alias("row"))
+    rows = documents.select(F.col(key).cast("long"), F.xxhash64(text), F.struct("*")).toDF("doc_id", "version", "row")
     # The window and the join share one shuffle, before which every task has dropped its own repeats.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
     once = rows.dropna(subset="doc_id").withColumn("place", place).where("place = 1")
@@ -171,7 +171,7 @@ def _candidate_clusters(sketches: DataFrame, method: MinHash) -> DataFrame:
     bands = sketches.select("id", "signature", F.explode(F.lit(list(range(method.n_bands)))).alias("band"))
     minima = F.substring("signature", F.col("band") * method.band_size + 1, method.band_size)
     clusters = matching_components(
-        bands.select(F.xxhash64("band", minima).alias("group"), "id", F.lit(1 / method.block_documents).alias("weight")),
+        bands.select(F.xxhash64("band", minima), "id", F.lit(1 / method.block_documents)).toDF("group", "id", "weight"),
         sketches.select("id", F.col("signature").alias("payload")),
         method.signature_matcher,
     )

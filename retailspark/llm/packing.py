@@ -73,9 +73,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     The corpus is packed as one instance. Only the number of pieces of each length, at most ``capacity``
     rows, is collected; the plan made from it tells every piece its place by its rank among those of its
     length, ties going by ``doc_id`` and ``piece``. Sequences are numbered from 0 and have no gaps.
-    ``by_dominance`` marks the sequences that the reduction proved to be part of an optimal packing.
+    ``by_dominance`` marks the sequences that the reduction proved to be part of an optimal packing. The
+    ``ids`` themselves are left behind; ``assemble_sequences`` fetches them.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.drop("ids"))
     histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not set(histogram) <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
@@ -98,9 +99,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` and each piece's ``doc_ids`` and ``offsets``, from pieces with their ids."""
+def assemble_sequences(packed: DataFrame, pieces_with_ids: DataFrame) -> DataFrame:
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    filled = packed.join(pieces_with_ids.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return packed.groupBy("sequence_id").agg(
+    return filled.groupBy("sequence_id").agg(
         F.flatten(pieces["ids"]).alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets")
     )

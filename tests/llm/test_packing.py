@@ -124,7 +124,7 @@ def test_the_query_packs_every_token_once_without_gaps(spark, tmp_path):
 def test_sequences_hold_each_document_once_however_often_its_row_repeats(spark):
     table = documents(spark, [prose(40), prose(40), "short", "no id"], ids=[1, 1, 2, None])
     pieces = token_pieces(table, tokenizer_file(BYTE_PAIR_TOKENIZER), CAPACITY, end_id=50256, with_ids=True)
-    sequences = assemble_sequences(pack_pieces(pieces, CAPACITY)).collect()
+    sequences = assemble_sequences(pack_pieces(pieces, CAPACITY), pieces).collect()
     packed_ids = [token for row in sequences for token in row.ids]
     assert sorted(packed_ids) == sorted(plain_ids(prose(40)) + plain_ids("short") + [50256] * 2)
     assert max(len(row.ids) for row in sequences) == CAPACITY
