@@ -20,7 +20,7 @@ from retailspark.session import materialize
 # SPDX's word for a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|rb|c|h|cc|cpp|java|json)$)[^.]*)*$"
+_LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|rb|c|h|cc|cpp|java|json)$)[^.]*+)*$"
 _WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+){0,3}"
 _SENTENCE_END = r"\n|(?<=[.!?])\s(?=[A-Z])"
 # A line without a letter or digit, such as a lone comment sign, ends a paragraph; an empty one ends a block.

@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailspark.llm.arrays import Ragged, offsets_of, struct_array
+from retailspark.llm.arrays import Ragged, offsets_of, ranges, struct_array
 from retailspark.llm.batches import map_texts
 from retailspark.llm.chain_crf import Chains, fit_chain_crf
 from retailspark.llm.line_features import FEATURES, measure_lines, with_neighbours
 from retailspark.llm.sampling import sample_per_class
 
 _LABELLED_SHARE = 0.7
+# Every step of the fit takes as long as its longest chain, so a long document trains as several chains.
+_LINES_PER_TRAINING_CHAIN = 128
 # Neighbours and transitions are held back more, so that a line is judged mainly by what it holds itself.
 _OWN_PENALTY, _NEIGHBOUR_PENALTY, _TRANSITION_PENALTY = 1e-4, 1e-2, 1e-2
 
@@ -83,7 +85,8 @@ def fit_quality_model(
     lines = Ragged(own.reshape(-1, len(FEATURES)), offsets_of(chains["n_lines"].to_numpy()))
     known = is_labelled * (2 * chains["label"].to_numpy() - 1)[lines.owners()]
     penalties = np.repeat([_OWN_PENALTY, _NEIGHBOUR_PENALTY], [1 + len(FEATURES), 2 * len(FEATURES)])
-    return QualityModel(*fit_chain_crf(with_neighbours(lines), lines.offsets, known, penalties, _TRANSITION_PENALTY))
+    starts = np.append(np.flatnonzero(ranges(0, lines.lengths) % _LINES_PER_TRAINING_CHAIN == 0), len(known))
+    return QualityModel(*fit_chain_crf(with_neighbours(lines), starts, known, penalties, _TRANSITION_PENALTY))
 
 
 def _training_lines(texts: pa.Array) -> pa.Array:
