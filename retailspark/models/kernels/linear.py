@@ -10,6 +10,9 @@ import numpy as np
 # Relative differences below this are rounding noise: in a feature, a singular value or a gradient.
 NOISE = 1e-10
 MAX_LASSO_STEPS = 100_000
+# The lasso stops once its gradient has shrunk to the first share of where it began. Weight can creep between
+# collinear features for far longer, so after the last step the second share will do; anything more is an error.
+LASSO_AIM, LASSO_TOLERANCE = 1e-9, 1e-6
 
 
 class LinearFit(NamedTuple):
@@ -46,18 +49,20 @@ def fit_lasso(features: np.ndarray, target: np.ndarray, trials: Sequence[Mapping
     gram, pull = standard.T @ standard / len(target), (target - target.mean()) @ standard / len(target)
     rate = 1 / max(np.linalg.eigvalsh(gram)[-1], 1.0)
     shrinkage = rate * np.array([[trial["alpha"]] for trial in trials])
-    tolerance = 10 * NOISE * rate * np.abs(pull).max()
+    first_descent = rate * np.abs(pull).max()
     weights = ahead = np.zeros((len(trials), len(centre)))
     streak = np.zeros((len(trials), 1))
     for _ in range(MAX_LASSO_STEPS):
         moved = ahead + rate * (pull - ahead @ gram)
         moved -= moved.clip(-shrinkage, shrinkage)
         descent, progress, weights = moved - ahead, moved - weights, moved
-        if np.abs(descent).max() <= tolerance:
-            return [LinearFit(centre, weight * factor, target.mean()) for weight in weights]
+        if np.abs(descent).max() <= LASSO_AIM * first_descent:
+            break
         streak = (streak + 1) * ((descent * progress).sum(axis=1, keepdims=True) >= 0)
         ahead = weights + streak / (streak + 3) * progress
-    raise ArithmeticError(f"The lasso did not converge in {MAX_LASSO_STEPS} steps.")
+    if np.abs(descent).max() > LASSO_TOLERANCE * first_descent:
+        raise ArithmeticError(f"The lasso did not converge in {MAX_LASSO_STEPS} steps.")
+    return [LinearFit(centre, weight * factor, target.mean()) for weight in weights]
 
 
 def _standardization(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

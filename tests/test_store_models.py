@@ -99,3 +99,15 @@ def test_recursive_forest_learns_the_week_and_never_sees_the_held_out_days(spark
     np.testing.assert_allclose(revenue[1].predicted, revenue[1].actual, atol=1)
     assert list(revenue[2].predicted) == list(revenue[1].predicted)
     assert (revenue[3].predicted == 0).all()
+
+
+def test_recursive_forest_mostly_beats_repeating_the_last_day_in_busy_stores(spark, medium):
+    forecasts = fetch(store_models.store_recursive_forest(spark, medium), *SERIES, "step").groupby(SERIES).predicted
+    days = sql_frame(STORE_LAG_FEATURES, medium).sort_values("order_day")
+    daily_orders = days[days.target == "daily_orders"].groupby("store_id").actual.mean()
+    wins = [
+        brute_force.rmse(actual[-14:], forecasts.get_group(key)) < brute_force.rmse(actual[-14:], actual.iloc[-15])
+        for key, actual in days.groupby(SERIES).actual
+        if len(actual) >= 114 and daily_orders[key[0]] >= 2
+    ]
+    assert len(wins) > 10 and np.mean(wins) > 0.5
