@@ -5,9 +5,10 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
@@ -34,6 +35,8 @@ class TrainingSet:
     encoder: Encoder
     n_rows: int
     n_positive: int
+    _forms: dict[Callable, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def encode(cls, rows: DataFrame, key: Sequence[str], label: str, encoder: Encoder) -> TrainingSet:
@@ -60,6 +63,13 @@ class TrainingSet:
         if not self.has_both_classes:
             raise ValueError("The training rows do not hold both classes.")
 
+    def stored_as(self, convert: Callable[[TrainingSet], DataFrame]) -> DataFrame:
+        """The rows in another form, stored once however many learners ask for it."""
+        with self._lock:
+            if convert not in self._forms:
+                self._forms[convert] = materialize(convert(self))
+            return self._forms[convert]
+
     def weighted(self, balanced: bool) -> DataFrame:
         """The rows with a ``weight``: the one that balances the classes, or 1."""
         weight = balanced_weight("label", self.n_rows, self.n_positive) if balanced else F.lit(1.0)
