@@ -106,7 +106,7 @@ def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document, as counts and spans. Each document is a repository, owned by its source."""
     documents = read_table(spark, folder, "documents")
-    found = with_findings(documents, find_secrets(documents, repository="doc_id", owner="source"))
+    found = with_findings(documents, find_secrets(documents, repository="doc_id", owner="source"), keep=["doc_id"])
 
     def count(field: str, value: str) -> Column:
         return F.size(F.filter("findings", lambda finding: finding[field] == value)).cast("long").alias(f"n_{value}")
