@@ -20,7 +20,7 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 SLICE_BYTES = 1 << 20
 BUFFER_ROWS = 1 << 16
-COUNT_BUFFER_ROWS = 1 << 21
+COUNT_BUFFER_ROWS = 1 << 20
 
 
 def valid_text(text: Column | str) -> Column:

@@ -76,8 +76,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     training = documents.where(~held_out)
     mixed = fit_context_mixing(training).score("text")
-    scored = documents.select("doc_id", held_out.alias("held_out"), mixed.alias("mixed"), "text")
-    return unigram_scores(scored, training, keep=["doc_id", "held_out", "mixed"]).select(
+    # In one projection, both models share a Python worker and one copy of each text.
+    keep = ["doc_id", held_out.alias("held_out"), mixed.alias("mixed")]
+    return unigram_scores(documents, training, keep).select(
         "doc_id",
         "held_out",
         "n_tokens",

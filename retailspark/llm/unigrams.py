@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.llm.arrays import Ragged, offsets_of, struct_array, word_hashes
@@ -21,7 +21,7 @@ _PARTIAL_SCORE = "n_tokens long, n_common long, log_counts double, rare array<lo
 def unigram_scores(
     documents: DataFrame,
     training: DataFrame,
-    keep: Sequence[str] = ("doc_id",),
+    keep: Sequence[Column | str] = ("doc_id",),
     text: str = "text",
     max_broadcast_words: int = 1 << 20,
 ) -> DataFrame:
