@@ -41,7 +41,7 @@ LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     "spark.sql.files.openCostInBytes": "512k",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 _folder_lock = threading.Lock()
