@@ -42,6 +42,13 @@ _MATCH_LOG_ODDS = 2
 _NO_MATCH = 256
 _TEXTS_AT_ONCE = 32
 _SLICE_BYTES = 1 << 21
+# The hash table of a slice's grams starts small enough for the processor's cache, and grows as needed.
+_EXPECTED_GRAMS = 1 << 17
+# The eight numbers that belong to one byte, as a single item that is moved at once.
+_EIGHT_BITS = np.dtype("V32")
+# An input feeds the output for its own bit only: one of eight with the gate closed, and of eight with it open.
+_INPUTS = np.arange(8 * (ORDER + 1))
+_OUTPUTS = np.stack([_INPUTS % 8, _INPUTS % 8 + 8])
 
 
 @dataclass(frozen=True)
@@ -90,11 +97,11 @@ def byte_grams(texts: pa.Array) -> Ragged:
 
 def code_lengths(tables: list[np.ndarray], grams: Ragged) -> np.ndarray:
     """The negative natural logarithm of every text's probability."""
-    codes, distinct = pd.factorize(grams.values)
+    codes, distinct = pd.factorize(grams.values, size_hint=_EXPECTED_GRAMS)
     # A last row of zeros pads the final block of a text: it carries no evidence and teaches nothing.
-    counted = np.zeros((len(distinct) + 1, 8 * ORDER), np.float32)
+    counted = np.zeros((len(distinct) + 1, len(_INPUTS)), np.float32)
     for start in range(0, len(distinct), 4096):
-        counted[:-1][start : start + 4096] = _counted_log_odds(tables, distinct[start : start + 4096])
+        counted[:-1, :-8][start : start + 4096] = _counted_log_odds(tables, distinct[start : start + 4096])
     codes, misses = np.append(codes, -1), np.append(_match_misses(grams), np.int16(_NO_MATCH))
 
     nats = np.zeros(grams.n_rows)
@@ -104,10 +111,9 @@ def code_lengths(tables: list[np.ndarray], grams: Ragged) -> np.ndarray:
         for done in range(0, stops[0] - starts[0], BLOCK_BYTES):
             n_open = np.count_nonzero(starts + done < stops)
             places = starts[:n_open, None] + np.arange(done, done + BLOCK_BYTES)
-            inside = places < stops[:n_open, None]
-            places[~inside] = -1
-            costs = mixers.read(counted.take(codes[places], axis=0), misses[places])
-            nats[texts[:n_open]] += (costs * inside).sum(axis=1, dtype=np.float64)
+            padding = places >= stops[:n_open, None]
+            places[padding] = -1
+            nats[texts[:n_open]] += mixers.read(counted.take(codes[places], axis=0), misses[places], padding)
     return nats
 
 
@@ -119,30 +125,40 @@ class _Mixers:
     """
 
     def __init__(self, n_texts: int):
-        # Rows are outputs: eight bits, then what each adds when the gate is open. A bit sees its own inputs only.
-        self._wiring = np.tile(np.eye(8, dtype=np.float32), (2, ORDER + 1))
-        self._weights = np.tile(self._wiring * np.repeat(_FIRST_WEIGHTS, 8), (n_texts, 1, 1))
-        self._weights[:, 8:] = 0
+        # Per text: the weights that always apply, then what an open gate adds to them.
+        self._weights = np.zeros((n_texts, *_OUTPUTS.shape), np.float32)
+        self._weights[:, 0] = np.repeat(_FIRST_WEIGHTS, 8)
+        self._wiring = np.zeros((n_texts, len(_INPUTS), 16), np.float32)
         self._maps = np.zeros((n_texts, 2 * _MAX_LOG_ODDS + 1), np.float32)
-        self._centres = (_MAX_LOG_ODDS + self._maps.shape[1] * np.arange(n_texts, dtype=np.float32))[:, None, None]
-
-    def read(self, counted: np.ndarray, misses: np.ndarray) -> np.ndarray:
-        """Predict one block of each of the first texts, then learn from it. Returns nats, texts by bytes."""
-        n_texts = len(counted)
-        weights, maps = self._weights[:n_texts], self._maps[:n_texts]
-        inputs = np.concatenate([counted, _MATCH_INPUTS.take(misses, axis=0)], axis=2)
-        gate = (misses != _NO_MATCH).astype(np.float32)[:, None, :]
-        outputs = weights @ inputs.transpose(0, 2, 1)
-        mixed = np.clip(outputs[:, :8] + gate * outputs[:, 8:], -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        self._centres = (_MAX_LOG_ODDS + self._maps.shape[1] * np.arange(n_texts, dtype=np.float32))[:, None]
+
+    def read(self, inputs: np.ndarray, misses: np.ndarray, padding: np.ndarray) -> np.ndarray:
+        """Predict one block of each of the first texts, then learn from it. Returns the nats of each block.
+
+        ``inputs`` are texts by bytes by log odds; the last eight, those of the earlier byte, are filled in here.
+        """
+        n_texts = len(inputs)
+        weights, wiring, maps = self._weights[:n_texts], self._wiring[:n_texts], self._maps[:n_texts]
+        inputs.view(_EIGHT_BITS)[:, :, -1] = _MATCH_INPUTS.view(_EIGHT_BITS).take(misses)
+        wiring[:, _INPUTS, _OUTPUTS] = weights.cumsum(axis=1)
+        outputs = inputs @ wiring
+        gated = np.arange(0, 2 * misses.size, 2).reshape(misses.shape) + (misses != _NO_MATCH)
+        mixed = outputs.view(_EIGHT_BITS).take(gated).view(np.float32).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         cells = (np.rint(mixed) + self._centres[:n_texts]).astype(np.intp)
-        inverse_probability = 1 + np.exp(-mixed - maps.take(cells))
+        inverse_probability = 1 + np.exp((-maps).take(cells, mode="wrap") - mixed)
 
         errors = 1 - 1 / inverse_probability
-        steps = _MIXER_RATE * self._wiring * (np.concatenate([errors, gate * errors], axis=1) @ inputs)
-        weights += np.clip(steps, -_MAX_STEP, _MAX_STEP)
+        output_errors = np.zeros_like(outputs)
+        output_errors.view(_EIGHT_BITS).put(gated, errors.view(_EIGHT_BITS))
+        slopes = (inputs.transpose(0, 2, 1) @ output_errors)[:, _INPUTS, _OUTPUTS]
+        slopes[:, 0] += slopes[:, 1]
+        weights += (_MIXER_RATE * slopes).clip(-_MAX_STEP, _MAX_STEP)
         pulls = np.bincount(cells.ravel(), errors.ravel(), maps.size).reshape(maps.shape)
-        maps += np.clip(_MAP_RATE * (pulls - pulls[:, ::-1]), -_MAX_STEP, _MAX_STEP)
-        return np.log(inverse_probability).sum(axis=1)
+        maps += (_MAP_RATE * (pulls - pulls[:, ::-1])).clip(-_MAX_STEP, _MAX_STEP)
+
+        inverse_probability.reshape(*padding.shape, 8)[padding] = 1
+        # One logarithm serves eight bits; their product cannot overflow in double precision.
+        return np.log(inverse_probability.reshape(n_texts, 8, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
 
 
 def _match_inputs() -> np.ndarray:
