@@ -1,6 +1,6 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
-Every bit of a text is predicted five times: from corpus-wide counts under the hashed last one, two,
+Every bit of a text is predicted five times: from exact corpus-wide counts under the last one, two,
 three and four bytes, and from the byte that followed the same four bytes earlier in the text itself. A
 mixer adds the log odds of these predictions, with weights gated by the bit's place in its byte and by
 whether there was such an earlier byte. An adaptive map then corrects the mixed log odds.
@@ -12,25 +12,31 @@ They start afresh for each text, so a score is a true code length and does not d
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
-from retailspark.llm.arrays import LOWER_CASE, Ragged, byte_windows, mix, struct_array, text_bytes, translate
-from retailspark.llm.batches import BUFFER_ROWS, buffered, count_keys, map_texts
+from retailspark.llm.arrays import LOWER_CASE, Ragged, byte_windows, struct_array, text_bytes, translate
+from retailspark.llm.batches import count_keys, map_texts
+from retailspark.llm.context_counts import (
+    ORDER,
+    ContextCounts,
+    CountTable,
+    bit_counts,
+    context_keys,
+    count_contexts,
+    count_tables,
+)
 
-ORDER = 4
 BLOCK_BYTES = 256
 
 # UTF-8 never uses this byte, so it can mark the end of a text and fill the context at its start.
 _END = 0xFF
-# Per byte and bit: the bits so far behind a leading 1. Flipping the last of them gives the road not taken.
+# Per byte and bit: the bits so far behind a leading 1.
 _PATHS = (np.arange(256, 512)[:, None] >> np.arange(7, -1, -1)).astype(np.int32)
 # A context's counts are smoothed by this many observations drawn from the next shorter context.
 _SMOOTHING = 1.5
@@ -41,6 +47,7 @@ _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.002, 0.25
 _MATCH_LOG_ODDS = 2
 _NO_MATCH = 256
 _TEXTS_AT_ONCE = 32
+_GRAMS_AT_ONCE = 1 << 17
 _SLICE_BYTES = 1 << 21
 # The hash table of a slice's grams starts small enough for the processor's cache, and grows as needed.
 _EXPECTED_GRAMS = 1 << 17
@@ -53,37 +60,47 @@ _OUTPUTS = np.stack([_INPUTS % 8, _INPUTS % 8 + 8])
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """Hashed bit counts for contexts of 0 to ``ORDER`` bytes, as a broadcast list of arrays."""
+    """The counts of all contexts of 0 to ``ORDER`` bytes."""
 
-    tables: Broadcast
+    counts: ContextCounts
+
+    def with_rare_counts(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """The documents, ready for ``score``: each with those counts for its text that were too many to broadcast."""
+
+        def map_grams(function: Callable[[Ragged], pa.Array], schema: str) -> Column:
+            return map_texts(lambda texts: function(byte_grams(texts)), schema, text)
+
+        return self.counts.attach(documents, map_grams)
 
     def score(self, text: Column | str) -> Column:
         """A struct of ``log10_probability`` and ``bits_per_byte`` of the whole text, A to Z lower-cased.
 
-        The end of the text counts as one byte, so a null or empty text has a finite score too. Equal texts
-        get equal results.
+        Select it from ``with_rare_counts``; Spark rejects it on rows that lack counts it needs. The end of the
+        text counts as one byte, so a null or empty text has a finite score too. Equal texts get equal results.
         """
-        return map_texts(self._score, "log10_probability double, bits_per_byte double", text, slice_bytes=_SLICE_BYTES)
+        common = self.counts.common
 
-    def _score(self, texts: pa.Array) -> pa.Array:
-        grams = byte_grams(texts)
-        nats = code_lengths(self.tables.value, grams)
-        return struct_array(log10_probability=-nats / math.log(10), bits_per_byte=nats / math.log(2) / grams.lengths)
+        def score_texts(texts: pa.Array, *attached: pa.Array) -> pa.Array:
+            grams = byte_grams(texts)
+            nats = code_lengths(count_tables(common, *attached), grams)
+            bits = nats / math.log(2)
+            return struct_array(log10_probability=-nats / math.log(10), bits_per_byte=bits / grams.lengths)
 
+        schema = "log10_probability double, bits_per_byte double"
+        return map_texts(score_texts, schema, text, *self.counts.columns, slice_bytes=_SLICE_BYTES)
 
-def fit_context_mixing(documents: DataFrame, text: str = "text", table_bits: int = 22) -> ContextMixingModel:
+
+def fit_context_mixing(
+    documents: DataFrame, text: str = "text", max_broadcast_counts: int = 1 << 22
+) -> ContextMixingModel:
     """Count every bit of every text under each of its contexts.
 
-    No table has more than ``2 ** table_bits`` cells, which bounds what is collected and broadcast. A null
-    text counts as empty and a repeated row each time. Without rows, every bit starts out as a coin toss.
+    The commonest contexts, with at most ``max_broadcast_counts`` pairs of context and next byte, are looked up
+    in the task and the others are joined, so that bound changes no score. A null text counts as empty and a
+    repeated row each time. Without rows, every bit starts out as a coin toss.
     """
-    sizes = [1 << min(table_bits, 10 + 9 * order) for order in range(ORDER + 1)]
     grams = count_keys(documents, text, lambda texts: byte_grams(texts).values, _SLICE_BYTES)
-    cells = grams.mapInArrow(partial(_count_bits, sizes), "cell int, count double")
-    summed = cells.groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(sum(sizes), np.float32)
-    counts[summed[0].to_numpy()] = summed[1].to_numpy()
-    return ContextMixingModel(documents.sparkSession.sparkContext.broadcast(np.split(counts, np.cumsum(sizes)[:-1])))
+    return ContextMixingModel(count_contexts(grams, max_broadcast_counts))
 
 
 def byte_grams(texts: pa.Array) -> Ragged:
@@ -95,13 +112,14 @@ def byte_grams(texts: pa.Array) -> Ragged:
     return Ragged(grams, offsets)
 
 
-def code_lengths(tables: list[np.ndarray], grams: Ragged) -> np.ndarray:
+def code_lengths(tables: list[CountTable], grams: Ragged) -> np.ndarray:
     """The negative natural logarithm of every text's probability."""
     codes, distinct = pd.factorize(grams.values, size_hint=_EXPECTED_GRAMS)
     # A last row of zeros pads the final block of a text: it carries no evidence and teaches nothing.
     counted = np.zeros((len(distinct) + 1, len(_INPUTS)), np.float32)
-    for start in range(0, len(distinct), 4096):
-        counted[:-1, :-8][start : start + 4096] = _counted_log_odds(tables, distinct[start : start + 4096])
+    for start in range(0, len(distinct), _GRAMS_AT_ONCE):
+        some = slice(start, start + _GRAMS_AT_ONCE)
+        counted[:-1, :-8][some] = _counted_log_odds(tables, distinct[some])
     codes, misses = np.append(codes, -1), np.append(_match_misses(grams), np.int16(_NO_MATCH))
 
     nats = np.zeros(grams.n_rows)
@@ -186,31 +204,18 @@ def _match_misses(grams: Ragged) -> np.ndarray:
     return misses
 
 
-def _cells(grams: np.ndarray, order: int, size: int) -> np.ndarray:
-    """Grams by bits: the cell that counts this bit after this context. Its neighbour counts the other bit."""
-    contexts = (grams & np.uint64((1 << 8 * ORDER) - 1)) >> 8 * (ORDER - order)
-    slots = (mix(contexts) >> 35 << 1).astype(np.int32)
-    return (slots[:, None] + _PATHS.take((grams >> 8 * ORDER).astype(np.intp), axis=0)) & (size - 1)
-
-
-def _counted_log_odds(tables: list[np.ndarray], grams: np.ndarray) -> np.ndarray:
+def _counted_log_odds(tables: list[CountTable], grams: np.ndarray) -> np.ndarray:
     """Per gram, for each context of one byte or more and each bit: the log odds of the bit that came."""
-    log_odds, taken, not_taken = [], np.float32(0.5), np.float32(0.5)
-    for order, table in enumerate(tables):
-        cells = _cells(grams, order, len(table))
-        prior = np.float32(_SMOOTHING) / (taken + not_taken)
-        taken, not_taken = table.take(cells) + prior * taken, table.take(cells ^ 1) + prior * not_taken
+    log_odds = np.empty((len(grams), ORDER, 8), np.float32)
+    shares, codes = np.full((2, 1, 8), 0.5, np.float32), np.zeros(len(grams), np.intp)
+    for order in range(ORDER + 1):
+        keys, longer = np.unique(context_keys(grams, order), return_inverse=True)
+        shorter = np.empty(len(keys), np.intp)
+        shorter[longer], codes = codes, longer
+        shares = np.float32(_SMOOTHING) * shares.take(shorter, axis=1)
+        shares += np.array(bit_counts(tables, keys), np.float32)
+        shares /= shares[0] + shares[1]
         if order:
-            log_odds.append(np.log(np.maximum(taken, 1e-30)) - np.log(np.maximum(not_taken, 1e-30)))
-    return np.clip(np.hstack(log_odds), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-
-
-def _count_bits(sizes: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(sum(sizes))
-    for batch in buffered(batches, BUFFER_ROWS):
-        grams, uses = batch["key"].to_numpy().view(np.uint64), np.repeat(batch["count"].to_numpy().astype(float), 8)
-        for order, size in enumerate(sizes):
-            np.add.at(counts, sum(sizes[:order]) + _cells(grams, order, size).ravel(), uses)
-    cells = np.flatnonzero(counts)
-    for part in np.split(cells, range(BUFFER_ROWS, len(cells), BUFFER_ROWS)):
-        yield pa.record_batch({"cell": part.astype(np.int32), "count": counts[part]})
+            taken, not_taken = np.log(np.maximum(shares, 1e-30))
+            log_odds[:, order - 1] = (taken - not_taken).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS).take(codes, axis=0)
+    return log_odds.reshape(len(grams), -1)

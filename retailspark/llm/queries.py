@@ -75,10 +75,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     held_out = in_fold("doc_id", 7, 2)
     training = documents.where(~held_out)
-    mixed = fit_context_mixing(training).score("text")
+    model = fit_context_mixing(training)
     # In one projection, both models share a Python worker and one copy of each text.
-    keep = ["doc_id", held_out.alias("held_out"), mixed.alias("mixed")]
-    return unigram_scores(documents, training, keep).select(
+    keep = ["doc_id", held_out.alias("held_out"), model.score("text").alias("mixed")]
+    return unigram_scores(model.with_rare_counts(documents.select("doc_id", "text")), training, keep).select(
         "doc_id",
         "held_out",
         "n_tokens",

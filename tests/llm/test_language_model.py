@@ -11,6 +11,7 @@ import pytest
 
 from retailspark.llm import queries
 from retailspark.llm.arrays import Ragged
+from retailspark.llm.context_counts import GRAM_BITS, bit_counts, context_keys, count_tables
 from retailspark.llm.context_mixing import BLOCK_BYTES, ORDER, byte_grams, code_lengths, fit_context_mixing
 from retailspark.llm.unigrams import unigram_scores
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words_of, write_tables
@@ -32,7 +33,7 @@ def counted_scores(texts, training):
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    return fit_context_mixing(documents(spark, TRAINING_TEXTS), table_bits=18).tables.value
+    return count_tables(fit_context_mixing(documents(spark, TRAINING_TEXTS)).counts.common)
 
 
 def bits_per_byte(tables, *texts):
@@ -42,8 +43,48 @@ def bits_per_byte(tables, *texts):
 
 def test_every_bit_is_counted_once_per_context(tables):
     data = b"".join(ascii_lower(text).encode() + b"\xff" for text in TRAINING_TEXTS)
-    assert [table.sum() for table in tables] == [8 * len(data)] * (ORDER + 1)
-    assert list(tables[0][256:512]) == list(np.bincount(list(data), minlength=256))
+    ((keys, _),) = tables
+    taken, _ = bit_counts(tables, keys)
+    _, distinct = np.unique((keys[:, None] >> np.arange(7, -1, -1)) * 8 + np.arange(8), return_index=True)
+    assert list(np.bincount(keys[distinct // 8] >> GRAM_BITS, taken.ravel()[distinct])) == [8 * len(data)] * (ORDER + 1)
+    assert list(bit_counts(tables, np.arange(256))[0][:, -1]) == list(np.bincount(list(data), minlength=256))
+
+
+def bits_in_context(text):
+    data = b"\xff" * ORDER + ascii_lower(text).encode() + b"\xff"
+    for place in range(ORDER, len(data)):
+        bits = f"{data[place]:08b}"
+        for order in range(ORDER + 1):
+            yield from ((data[place - order : place], bits[:bit], bits[bit] == "1") for bit in range(8))
+
+
+def test_no_context_reads_the_counts_of_another(tables):
+    counts = Counter(bit for text in TRAINING_TEXTS for bit in bits_in_context(text))
+    text = f"{prose(30, 99)} {prose(30, lang='de')}"
+    grams = byte_grams(pa.array([text])).values
+    found = np.array([bit_counts(tables, context_keys(grams, order)) for order in range(ORDER + 1)])
+    expected = [[counts[*before, bit], counts[*before, not bit]] for *before, bit in bits_in_context(text)]
+    assert found.transpose(2, 0, 3, 1).reshape(-1, 2).tolist() == expected
+
+
+def test_unseen_contexts_back_off_however_many_others_were_seen(spark):
+    # Random letters, made up for the test. No digit is among them, so digits can only be told apart by their bits.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    model = fit_context_mixing(documents(spark, [noise]))
+    found = documents(spark, ["0123456789", "0987654321", "0246813579"]).select(model.score("text")).collect()
+    assert [row[0].bits_per_byte for row in found] == pytest.approx([found[0][0].bits_per_byte] * 3)
+
+
+@pytest.mark.parametrize("bound", [0, 2000])
+def test_counts_beyond_the_broadcast_bound_are_joined_and_change_no_score(spark, tables, bound):
+    model = fit_context_mixing(documents(spark, TRAINING_TEXTS), max_broadcast_counts=bound)
+    assert bound / 2 <= len(model.counts.common.value[0]) <= bound < len(tables[0][0])
+    texts = [prose(300, 77), prose(300, 77), prose(100, lang="de"), *ODD_TEXTS]
+    table = with_clashing_columns(documents(spark, texts, ids=[None] * len(texts)))
+    found = model.with_rare_counts(table).select("text", model.score("text")["bits_per_byte"]).collect()
+    scored, scores = zip(*found)
+    assert Counter(scored) == Counter(texts)
+    np.testing.assert_allclose(scores, bits_per_byte(tables, *scored), rtol=1e-6)
 
 
 @pytest.mark.parametrize("n_bytes", [1, 30, BLOCK_BYTES, 3 * BLOCK_BYTES + 17])
@@ -94,7 +135,7 @@ def test_rare_words_are_joined_and_repeated_rows_all_count(spark):
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     nothing, one = documents(spark, []), documents(spark, ["abc"])
-    model = fit_context_mixing(nothing, table_bits=10)
+    model = fit_context_mixing(nothing)
     assert one.select(model.score("text")).first()[0].bits_per_byte == pytest.approx(8)
     assert nothing.select(model.score("text")).collect() == unigram_scores(nothing, one).collect() == []
     assert unigram_scores(one, nothing).first()[1:] == (2, 0, 0, 0)
