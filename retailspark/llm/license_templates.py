@@ -107,6 +107,3 @@ TEMPLATES: list[tuple[str, str]] = [
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, passage) for spdx, passages in _PASSAGES.items() for passage in passages),
 ]
-
-# Every template holds one of these, in lower case; a passage without any is not worth comparing.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "cc by", "cc0", "gpl")

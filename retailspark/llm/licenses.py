@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailspark.llm.license_templates import CUES, RIGHTS_RESERVED, TEMPLATES
+from retailspark.llm.batches import valid_text
+from retailspark.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from retailspark.operators.frames import per_key
 from retailspark.session import materialize
 
@@ -31,7 +31,6 @@ _BLOCK_END = r"\n\r?\n"
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = tuple(TEMPLATES),
-    cues: Sequence[str] = CUES,
     min_similarity: float = 0.6,
     key: str = "doc_id",
     repository: str = "repository",
@@ -40,8 +39,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per file: ``doc_id``, ``repository``, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
 
-    Every sentence, paragraph and comment block with one of the lower-case ``cues`` is compared with the
-    ``templates`` (licence, text), wherever in the file it stands; a licence file is also compared as a whole.
+    Every sentence, paragraph and comment block is compared with the ``templates`` (licence, text),
+    wherever in the file it stands; a licence file is also compared as a whole.
     The best match of at least ``min_similarity`` gives the file its licence, with the origin ``notice`` or
     ``license_file``. A file without one has the origin ``inherited`` and the licence of the nearest directory
     above it, in its repository, that has a licence file; failing that, all four columns are null. A licence
@@ -60,7 +59,7 @@ def scan_licenses(
         }
     )
     # The file numbers are stored with the rows before anything is joined on them.
-    marks = {"passages": _passages(cues), "file": F.monotonically_increasing_id()}
+    marks = {"passages": _passages(templates, min_similarity), "file": F.monotonically_increasing_id()}
     scanned = materialize(rows.withColumns(marks).drop("text"))
 
     uses = scanned.select("file", F.explode("passages").alias("text")).withColumn("passage", F.xxhash64("text"))
@@ -115,15 +114,52 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     return per_key(cosines, ["passage"], nearest.alias("nearest")).select("passage", "nearest.*")
 
 
-def _passages(cues: Sequence[str]) -> Column:
-    """The distinct parts of ``text`` that hold a cue. Texts without any, the great majority, are never split."""
+def similarity_gate(templates: Sequence[tuple[str, str]], min_similarity: float) -> Callable[[str], bool]:
+    """A test that every passage passes whose cosine with some template is ``min_similarity`` or more.
 
-    def has_cue(part: Column) -> Column:
-        return reduce(or_, [F.contains(F.lower(part), F.lit(cue)) for cue in cues], F.lit(False))
-
-    whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
-    parts = F.concat(whole, *[F.split("text", end) for end in (_SENTENCE_END, _PARAGRAPH_END, _BLOCK_END)])
-    return F.when(has_cue(F.col("text")), F.array_distinct(F.filter(parts, has_cue)))
+    By the Cauchy-Schwarz inequality, a squared cosine is at most the product of the shares that the common terms
+    have in the squared lengths of the two vectors. Both shares are only ever overestimated here.
+    """
+    vocabulary, postings = _template_index(templates)
+    terms = {term: tuple(term.split()) if " " in term else term for term in vocabulary["term"].to_pylist()}
+    idf = dict(zip(terms.values(), vocabulary["idf"].to_pylist()))
+    # A pair is only there if both of its words are, so each of them answers for half of it.
+    by_template = Counter()
+    for posting in postings.to_pylist():
+        for word in (parts := posting["term"].split()):
+            by_template[word, posting["template"]] += posting["template_weight"] ** 2 / len(parts)
+    largest_share = {word: share for (word, _), share in reversed(by_template.most_common())}
+    find_words, unknown_square = re.compile(_WORD).findall, _idf(0, len(templates)) ** 2
+    # The margin covers the rounding of similarities.
+    floor = max(min_similarity - 1e-6, 0) ** 2
+
+    def could_match(passage: str) -> bool:
+        words = find_words(passage.lower())
+        known_words = largest_share.keys() & words
+        template_share = min(sum(map(largest_share.get, known_words)), 1)
+        if not known_words or template_share < floor:
+            return False
+        counts = Counter(filter(idf.__contains__, chain(words, pairwise(words))))
+        known = sum(((1 + math.log(n)) * idf[term]) ** 2 for term, n in counts.items())
+        # Every unknown word is an unknown term and, unless it comes last, begins an unknown pair.
+        unknown = max(2 * (len(set(words)) - len(known_words)) - 1, 0) * unknown_square
+        return template_share * known >= floor * (known + unknown)
+
+    return could_match
+
+
+def _passages(templates: Sequence[tuple[str, str]], min_similarity: float) -> Column:
+    """The distinct parts of ``text`` that could match a template. The others, the great majority, stay in the task."""
+    could_match = similarity_gate(templates, min_similarity)
+
+    def candidates(files: pa.Array) -> pa.Array:
+        passages = (own.values.to_numpy(zero_copy_only=False) if own.is_valid else () for own in files)
+        return pa.array([list(filter(could_match, own)) for own in passages], pa.list_(pa.string()))
+
+    text = valid_text("text")
+    whole = F.array(F.when(F.col("is_license_file"), text).otherwise(""))
+    parts = F.concat(whole, *[F.split(text, end) for end in (_SENTENCE_END, _PARAGRAPH_END, _BLOCK_END)])
+    return F.arrow_udf(candidates, "array<string>")(F.array_distinct(parts))
 
 
 def _word_pairs(words: Column) -> Column:

@@ -1,5 +1,6 @@
 """Cosines against dense vectors, and inheritance in a made-up tree of files."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,8 +8,8 @@ import numpy as np
 import pytest
 
 from retailspark.llm import __main__ as command_line
-from retailspark.llm.license_templates import CUES, RIGHTS_RESERVED, TEMPLATES
-from retailspark.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
+from retailspark.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from retailspark.llm.licenses import UNRECOGNISED, match_templates, scan_licenses, similarity_gate
 from retailspark.operators.frames import small_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_tables
 
@@ -55,8 +56,35 @@ def test_sparse_cosines_equal_dense_ones(spark):
     assert [row.similarity for row in found] == pytest.approx(cosines.max(axis=1))
 
 
-def test_every_template_holds_a_cue():
-    assert [text for _, text in TEMPLATES if not any(cue in text.lower() for cue in CUES)] == []
+def test_every_template_passes_the_gate_and_plain_prose_does_not():
+    assert all(map(similarity_gate(TEMPLATES, 1.0), [text for _, text in TEMPLATES]))
+    assert not any(map(similarity_gate(TEMPLATES, 0.6), [prose(9), prose(5000), ""]))
+
+
+def test_the_gate_passes_every_passage_that_reaches_the_threshold(spark):
+    # Deliberately garbled notices, made up for the test: words are dropped, repeated and replaced.
+    rng = random.Random(0)
+    passages = [
+        "-".join(rng.choices([word, "", f"{word} {word}", prose(1, rng.random())], odds)[0] for word in text.split())
+        for _, text in TEMPLATES
+        for odds in ([20, 1, 1, 1], [4, 1, 1, 1], [1, 1, 0, 0], [2, 0, 0, 1])
+    ]
+    found = match_templates(small_table(spark, enumerate(passages), "passage int, text string"), TEMPLATES).collect()
+    for threshold in np.arange(21) / 20:
+        reaching = [passages[row.passage] for row in found if row.similarity >= threshold]
+        assert reaching and all(map(similarity_gate(TEMPLATES, threshold), reaching))
+
+
+def test_a_notice_is_found_however_its_words_are_joined(spark):
+    cases = [
+        ("LICENSE", MIT_FILE, "MIT", "license_file"),
+        ("essay", "Distributed under CC-BY-NC 4.0.", "CC-BY-NC-4.0", "notice"),
+        ("poem", "All  rights\treserved.", RIGHTS_RESERVED, "notice"),
+        ("art/LICENSE", "Released under CC-BY-SA 4.0.", "CC-BY-SA-4.0", "license_file"),
+        ("art/a/b.c", "code", "CC-BY-SA-4.0", "inherited"),
+    ]
+    files = small_table(spark, [(number, "one", *case[:2]) for number, case in enumerate(cases)], FILE_SCHEMA)
+    assert [(row.license, row.origin) for row in sorted(scan_licenses(files).collect())] == [case[2:] for case in cases]
 
 
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
