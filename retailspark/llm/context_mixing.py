@@ -6,23 +6,28 @@ mixer adds the log odds of these predictions, with weights gated by the bit's pl
 whether there was such an earlier byte. An adaptive map then corrects the mixed log odds.
 
 Mixer and map learn online as a text is read: a block of bytes is predicted, and only then learned from.
-They start afresh for each text, so a score is a true code length and does not depend on other rows.
+Each text starts from the weights and the map that suit the whole training corpus best, so a score is a true
+code length and does not depend on the other rows that are scored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from retailspark.llm.arrays import LOWER_CASE, Ragged, byte_windows, struct_array, text_bytes, translate
 from retailspark.llm.batches import count_keys, map_texts
 from retailspark.llm.context_counts import (
+    GRAM_BITS,
     ORDER,
     ContextCounts,
     CountTable,
@@ -31,6 +36,8 @@ from retailspark.llm.context_counts import (
     count_contexts,
     count_tables,
 )
+from retailspark.llm.logistic_groups import Cases, fit_groups
+from retailspark.session import materialize
 
 BLOCK_BYTES = 256
 
@@ -41,7 +48,7 @@ _PATHS = (np.arange(256, 512)[:, None] >> np.arange(7, -1, -1)).astype(np.int32)
 # A context's counts are smoothed by this many observations drawn from the next shorter context.
 _SMOOTHING = 1.5
 _MAX_LOG_ODDS = 12
-# The starting weights of the four contexts, shortest first, and of the earlier byte.
+# The weights of the four contexts, shortest first, and of the earlier byte, before any training.
 _FIRST_WEIGHTS = np.array([0.0, 0.0, 0.1, 0.9, 0.0], np.float32)
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.002, 0.25
 _MATCH_LOG_ODDS = 2
@@ -58,11 +65,23 @@ _INPUTS = np.arange(8 * (ORDER + 1))
 _OUTPUTS = np.stack([_INPUTS % 8, _INPUTS % 8 + 8])
 
 
+@dataclass(frozen=True)
+class MixerStart:
+    """Weights by gate, bit and predictor, and what the map adds to mixed log odds of 0, 1, 2 and so on."""
+
+    weights: np.ndarray
+    corrections: np.ndarray
+
+
+UNTRAINED = MixerStart(np.tile(_FIRST_WEIGHTS, (2, 8, 1)), np.zeros(_MAX_LOG_ODDS + 1, np.float32))
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The counts of all contexts of 0 to ``ORDER`` bytes."""
+    """The counts of all contexts of 0 to ``ORDER`` bytes, and the mixer and map that every text starts from."""
 
     counts: ContextCounts
+    start: MixerStart
 
     def with_rare_counts(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """The documents, ready for ``score``: each with those counts for its text that were too many to broadcast."""
@@ -78,11 +97,11 @@ class ContextMixingModel:
         Select it from ``with_rare_counts``; Spark rejects it on rows that lack counts it needs. The end of the
         text counts as one byte, so a null or empty text has a finite score too. Equal texts get equal results.
         """
-        common = self.counts.common
+        common, start = self.counts.common, self.start
 
         def score_texts(texts: pa.Array, *attached: pa.Array) -> pa.Array:
             grams = byte_grams(texts)
-            nats = code_lengths(count_tables(common, *attached), grams)
+            nats = code_lengths(count_tables(common, *attached), grams, start)
             bits = nats / math.log(2)
             return struct_array(log10_probability=-nats / math.log(10), bits_per_byte=bits / grams.lengths)
 
@@ -93,14 +112,18 @@ class ContextMixingModel:
 def fit_context_mixing(
     documents: DataFrame, text: str = "text", max_broadcast_counts: int = 1 << 22
 ) -> ContextMixingModel:
-    """Count every bit of every text under each of its contexts.
+    """Count every bit of every text under each of its contexts, and train the mixer and the map on all of them.
 
     The commonest contexts, with at most ``max_broadcast_counts`` pairs of context and next byte, are looked up
     in the task and the others are joined, so that bound changes no score. A null text counts as empty and a
     repeated row each time. Without rows, every bit starts out as a coin toss.
     """
-    grams = count_keys(documents, text, lambda texts: byte_grams(texts).values, _SLICE_BYTES)
-    return ContextMixingModel(count_contexts(grams, max_broadcast_counts))
+    cases = count_keys(documents, text, _case_keys, _SLICE_BYTES)
+    # Cases are few bytes and much work, and those of one gram share their lookups.
+    gram, n_tasks = F.col("key").bitwiseAND((1 << GRAM_BITS) - 1), cases.sparkSession.sparkContext.defaultParallelism
+    cases = materialize(cases.repartition(n_tasks, gram).sortWithinPartitions(gram))
+    counts = count_contexts(cases, max_broadcast_counts)
+    return ContextMixingModel(counts, _fit_start(cases, counts))
 
 
 def byte_grams(texts: pa.Array) -> Ragged:
@@ -112,7 +135,7 @@ def byte_grams(texts: pa.Array) -> Ragged:
     return Ragged(grams, offsets)
 
 
-def code_lengths(tables: list[CountTable], grams: Ragged) -> np.ndarray:
+def code_lengths(tables: list[CountTable], grams: Ragged, mixer_start: MixerStart) -> np.ndarray:
     """The negative natural logarithm of every text's probability."""
     codes, distinct = pd.factorize(grams.values, size_hint=_EXPECTED_GRAMS)
     # A last row of zeros pads the final block of a text: it carries no evidence and teaches nothing.
@@ -125,7 +148,7 @@ def code_lengths(tables: list[CountTable], grams: Ragged) -> np.ndarray:
     nats = np.zeros(grams.n_rows)
     longest_first = np.argsort(-grams.lengths)
     for texts in np.split(longest_first, range(_TEXTS_AT_ONCE, grams.n_rows, _TEXTS_AT_ONCE)):
-        mixers, starts, stops = _Mixers(len(texts)), grams.offsets[texts], grams.offsets[texts + 1]
+        mixers, starts, stops = _Mixers(len(texts), mixer_start), grams.offsets[texts], grams.offsets[texts + 1]
         for done in range(0, stops[0] - starts[0], BLOCK_BYTES):
             n_open = np.count_nonzero(starts + done < stops)
             places = starts[:n_open, None] + np.arange(done, done + BLOCK_BYTES)
@@ -142,12 +165,12 @@ class _Mixers:
     knowing that bit only flips signs and gives the prediction no advantage.
     """
 
-    def __init__(self, n_texts: int):
+    def __init__(self, n_texts: int, start: MixerStart):
         # Per text: the weights that always apply, then what an open gate adds to them.
         self._weights = np.zeros((n_texts, *_OUTPUTS.shape), np.float32)
-        self._weights[:, 0] = np.repeat(_FIRST_WEIGHTS, 8)
+        self._weights[:] = np.diff(start.weights, axis=0, prepend=0).transpose(0, 2, 1).reshape(_OUTPUTS.shape)
         self._wiring = np.zeros((n_texts, len(_INPUTS), 16), np.float32)
-        self._maps = np.zeros((n_texts, 2 * _MAX_LOG_ODDS + 1), np.float32)
+        self._maps = np.tile(np.append(-start.corrections[:0:-1], start.corrections), (n_texts, 1))
         self._centres = (_MAX_LOG_ODDS + self._maps.shape[1] * np.arange(n_texts, dtype=np.float32))[:, None]
 
     def read(self, inputs: np.ndarray, misses: np.ndarray, padding: np.ndarray) -> np.ndarray:
@@ -204,8 +227,57 @@ def _match_misses(grams: Ragged) -> np.ndarray:
     return misses
 
 
-def _counted_log_odds(tables: list[CountTable], grams: np.ndarray) -> np.ndarray:
-    """Per gram, for each context of one byte or more and each bit: the log odds of the bit that came."""
+def _case_keys(texts: pa.Array) -> np.ndarray:
+    """Per byte, all that the mixer's inputs depend on: the bit length of its miss, above its gram."""
+    grams = byte_grams(texts)
+    lengths = np.array([miss.bit_length() << GRAM_BITS for miss in range(_NO_MATCH + 1)], np.uint64)
+    return grams.values | lengths.take(_match_misses(grams))
+
+
+def _fit_start(cases: DataFrame, counts: ContextCounts) -> MixerStart:
+    """The weights, and then the map, that give the shortest code to all training bytes, counted by ``_case_keys``."""
+
+    def map_grams(function: Callable[[Ragged], pa.Array], schema: str) -> Column:
+        def apply(keys: pa.Array) -> pa.Array:
+            return function(Ragged(keys.to_numpy(), np.arange(len(keys) + 1)))
+
+        return F.arrow_udf(apply, schema).asNondeterministic()("key")
+
+    rows = counts.attach(cases, map_grams).select("key", "count", *counts.columns)
+    rows = materialize(rows) if counts.columns else rows
+    weights = fit_groups(rows, partial(_mixer_cases, counts.common), UNTRAINED.weights.reshape(16, -1))
+    corrections = fit_groups(rows, partial(_map_cases, counts.common, weights), UNTRAINED.corrections[:, None])
+    return MixerStart(weights.reshape(UNTRAINED.weights.shape), corrections.ravel())
+
+
+def _mixer_cases(common: Broadcast, batch: pa.RecordBatch) -> Iterator[Cases]:
+    """The mixer's inputs, grouped by gate and bit."""
+    keys, uses = batch["key"].to_numpy(), batch["count"].to_numpy().astype(float)
+    # A byte that could see its own count would teach the mixer to trust the longest context blindly.
+    counted = _counted_log_odds(count_tables(common, *batch.columns[2:]), keys, own_uses=1)
+    misses = 1 << (keys >> GRAM_BITS) >> 1
+    inputs = np.hstack([counted, _MATCH_INPUTS[misses]])
+    for gate, chosen in enumerate([misses == _NO_MATCH, misses != _NO_MATCH]):
+        gated, gated_uses = np.asfortranarray(inputs[chosen]), uses[chosen]
+        for bit in range(8):
+            yield 8 * gate + bit, gated[:, bit::8], 0.0, gated_uses
+
+
+def _map_cases(common: Broadcast, weights: np.ndarray, batch: pa.RecordBatch) -> Iterator[Cases]:
+    """The mixed log odds, grouped by their rounded size. Their sign is the only input, which keeps the map odd."""
+    for group, inputs, _, uses in _mixer_cases(common, batch):
+        mixed = (inputs @ weights[group]).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        cells = np.rint(mixed).astype(np.int8)
+        for size in range(_MAX_LOG_ODDS + 1):
+            chosen = np.flatnonzero(np.abs(cells) == size)
+            yield size, np.sign(cells[chosen, None]), mixed[chosen], uses[chosen]
+
+
+def _counted_log_odds(tables: list[CountTable], grams: np.ndarray, own_uses: int = 0) -> np.ndarray:
+    """Per gram, for each context of one byte or more and each bit: the log odds of the bit that came.
+
+    Every gram is predicted as if it had been counted ``own_uses`` times less.
+    """
     log_odds = np.empty((len(grams), ORDER, 8), np.float32)
     shares, codes = np.full((2, 1, 8), 0.5, np.float32), np.zeros(len(grams), np.intp)
     for order in range(ORDER + 1):
@@ -213,7 +285,8 @@ def _counted_log_odds(tables: list[CountTable], grams: np.ndarray) -> np.ndarray
         shorter = np.empty(len(keys), np.intp)
         shorter[longer], codes = codes, longer
         shares = np.float32(_SMOOTHING) * shares.take(shorter, axis=1)
-        shares += np.array(bit_counts(tables, keys), np.float32)
+        taken, not_taken = bit_counts(tables, keys)
+        shares += np.array([taken - own_uses, not_taken], np.float32)
         shares /= shares[0] + shares[1]
         if order:
             taken, not_taken = np.log(np.maximum(shares, 1e-30))

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from retailspark.llm import queries
 from retailspark.llm.arrays import Ragged
 from retailspark.llm.context_counts import GRAM_BITS, bit_counts, context_keys, count_tables
-from retailspark.llm.context_mixing import BLOCK_BYTES, ORDER, byte_grams, code_lengths, fit_context_mixing
+from retailspark.llm.context_mixing import BLOCK_BYTES, ORDER, UNTRAINED, byte_grams, code_lengths, fit_context_mixing
 from retailspark.llm.unigrams import unigram_scores
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words_of, write_tables
 from tests.support import fetch
@@ -32,13 +33,18 @@ def counted_scores(texts, training):
 
 
 @pytest.fixture(scope="module")
-def tables(spark):
-    return count_tables(fit_context_mixing(documents(spark, TRAINING_TEXTS)).counts.common)
+def model(spark):
+    return fit_context_mixing(documents(spark, TRAINING_TEXTS))
 
 
-def bits_per_byte(tables, *texts):
+@pytest.fixture(scope="module")
+def tables(model):
+    return count_tables(model.counts.common)
+
+
+def bits_per_byte(model, *texts):
     grams = byte_grams(pa.array(texts, pa.string()))
-    return code_lengths(tables, grams) / math.log(2) / grams.lengths
+    return code_lengths(count_tables(model.counts.common), grams, model.start) / math.log(2) / grams.lengths
 
 
 def test_every_bit_is_counted_once_per_context(tables):
@@ -76,40 +82,53 @@ def test_unseen_contexts_back_off_however_many_others_were_seen(spark):
 
 
 @pytest.mark.parametrize("bound", [0, 2000])
-def test_counts_beyond_the_broadcast_bound_are_joined_and_change_no_score(spark, tables, bound):
-    model = fit_context_mixing(documents(spark, TRAINING_TEXTS), max_broadcast_counts=bound)
-    assert bound / 2 <= len(model.counts.common.value[0]) <= bound < len(tables[0][0])
+def test_counts_beyond_the_broadcast_bound_are_joined_and_change_no_score(spark, model, tables, bound):
+    bounded = fit_context_mixing(documents(spark, TRAINING_TEXTS), max_broadcast_counts=bound)
+    assert bound / 2 <= len(bounded.counts.common.value[0]) <= bound < len(tables[0][0])
     texts = [prose(300, 77), prose(300, 77), prose(100, lang="de"), *ODD_TEXTS]
     table = with_clashing_columns(documents(spark, texts, ids=[None] * len(texts)))
-    found = model.with_rare_counts(table).select("text", model.score("text")["bits_per_byte"]).collect()
+    found = bounded.with_rare_counts(table).select("text", bounded.score("text")["bits_per_byte"]).collect()
     scored, scores = zip(*found)
     assert Counter(scored) == Counter(texts)
-    np.testing.assert_allclose(scores, bits_per_byte(tables, *scored), rtol=1e-6)
+    np.testing.assert_allclose(scores, bits_per_byte(model, *scored), rtol=1e-6)
 
 
 @pytest.mark.parametrize("n_bytes", [1, 30, BLOCK_BYTES, 3 * BLOCK_BYTES + 17])
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(tables, n_bytes):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, tables, n_bytes):
     start = (prose(20, 99) * 20).encode()[:n_bytes]
     with_end = byte_grams(pa.array([start + bytes([byte]) for byte in range(256)])).values.reshape(256, -1)
     grams = with_end[:, :-1].copy()
     grams[:, -1] = grams[0, -1] | np.arange(256, dtype=np.uint64) << 8 * ORDER
-    longer = code_lengths(tables, Ragged(grams.ravel(), np.arange(257) * (n_bytes + 1)))
-    shorter = code_lengths(tables, Ragged(grams[0, :-1], np.array([0, n_bytes])))
+    longer = code_lengths(tables, Ragged(grams.ravel(), np.arange(257) * (n_bytes + 1)), model.start)
+    shorter = code_lengths(tables, Ragged(grams[0, :-1], np.array([0, n_bytes])), model.start)
     assert np.exp(shorter - longer).sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_the_model_learns_from_the_corpus_and_from_the_text_itself(tables):
+def test_the_model_learns_from_the_corpus_and_from_the_text_itself(model):
     noise = random.Random(0).randbytes(3000).hex()
     familiar, foreign, unpredictable, repeated = bits_per_byte(
-        tables, prose(800, 77), prose(800, lang="de"), noise, noise[:100] * 60
+        model, prose(800, 77), prose(800, lang="de"), noise, noise[:100] * 60
     )
     assert familiar < 2.2 < foreign and repeated < unpredictable / 2 and unpredictable > 4
 
 
-def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(tables):
+def test_a_text_shorter_than_a_block_gains_from_the_trained_mixer_and_map(model):
+    texts = [prose(25, seed)[: BLOCK_BYTES - 1] for seed in range(100, 400)]
+    starts = [model.start, replace(model.start, corrections=UNTRAINED.corrections), UNTRAINED]
+    trained, without_map, untrained = (bits_per_byte(replace(model, start=start), *texts).mean() for start in starts)
+    assert trained < without_map < untrained
+
+
+def test_the_trained_mixer_does_not_depend_on_partitioning(spark, model):
+    start = fit_context_mixing(documents(spark, TRAINING_TEXTS[::-1]).repartition(5)).start
+    np.testing.assert_allclose(start.weights, model.start.weights, atol=1e-6)
+    np.testing.assert_allclose(start.corrections, model.start.corrections, atol=1e-6)
+
+
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     texts = [prose(7 * seed, seed) for seed in range(50)] + ODD_TEXTS
-    alone = [bits_per_byte(tables, text)[0] for text in texts]
-    np.testing.assert_allclose(bits_per_byte(tables, *texts), alone, rtol=1e-6)
+    alone = [bits_per_byte(model, text)[0] for text in texts]
+    np.testing.assert_allclose(bits_per_byte(model, *texts), alone, rtol=1e-6)
 
 
 def test_the_query_learns_from_training_rows_only(spark, tmp_path):
