@@ -34,11 +34,19 @@ CLASSIFIERS: dict[str, Learner] = {
     "neural_net": fit_network,
 }
 
-# The values that the search draws each family's settings from.
+# The values that the search draws each family's settings from. Spark ML grows no tree deeper than 30.
+FOREST_GRID = {"n_trees": [200, 300, 500], "max_depth": [5, 8, 12, 30], "min_leaf": [3, 5, 10]}
+BOOSTING_GRID = {"n_trees": [100, 200, 300], "learning_rate": [0.03, 0.05, 0.1]}
 SEARCH_GRIDS = {
     "logistic": {"c": [0.05, 0.1, 0.3, 1.0, 3.0, 10.0]},
     "linear_svm": {"c": [0.05, 0.1, 0.3, 1.0, 3.0]},
     "decision_tree": {"max_depth": [3, 5, 8, 12], "min_leaf": [5, 10, 20], "min_split": [10, 20, 40]},
+    "random_forest": {**FOREST_GRID, "max_features": ["sqrt", "log2", 1.0]},
+    # Without random cuts, extra trees that try every feature would all be the same tree.
+    "extra_trees": {**FOREST_GRID, "max_features": ["sqrt", "log2"]},
+    "gradient_boosting": {**BOOSTING_GRID, "max_depth": [2, 3, 4], "subsample": [0.8, 1.0]},
+    # Spark ML limits depth, not leaves: these depths have room for 15, 31 and 63 leaves.
+    "hist_boosting": {**BOOSTING_GRID, "max_depth": [4, 5, 6], "min_leaf": [20], "n_bins": [64]},
     "naive_bayes": {"smoothing": [1e-9, 1e-8, 1e-7, 1e-6]},
     "nearest_neighbours": {"k": [5, 9, 15, 21], "weighted": [False, True], "p": [1, 2]},
     "neural_net": {
@@ -48,27 +56,6 @@ SEARCH_GRIDS = {
     },
 }
 
-# All sizes of one shape of ensemble come from a single fit, while every further shape costs another. So each
-# family sets many shallow trees against fewer deep ones, and tries both at four sizes.
-ENSEMBLE_SHAPES = {
-    "random_forest": [
-        {"n_trees": [100, 200, 300, 500], "max_depth": 5, "min_leaf": 10, "max_features": "sqrt"},
-        {"n_trees": [50, 100, 200, 300], "max_depth": 12, "min_leaf": 5, "max_features": "log2"},
-    ],
-    "extra_trees": [
-        {"n_trees": [100, 200, 300, 500], "max_depth": 5, "min_leaf": 3, "max_features": "sqrt"},
-        {"n_trees": [50, 100, 200, 300], "max_depth": 12, "min_leaf": 10, "max_features": "log2"},
-    ],
-    "gradient_boosting": [
-        {"n_trees": [50, 100, 200, 300], "learning_rate": 0.05, "max_depth": 2, "subsample": 0.8},
-        {"n_trees": [25, 50, 75, 100], "learning_rate": 0.1, "max_depth": 4, "subsample": 1.0},
-    ],
-    "hist_boosting": [
-        {"n_trees": [50, 100, 200, 300], "learning_rate": 0.03, "max_depth": 3, "min_leaf": 20, "n_bins": 64},
-        {"n_trees": [25, 50, 75, 100], "learning_rate": 0.1, "max_depth": 5, "min_leaf": 20, "n_bins": 64},
-    ],
-}
-
 
 class Split(NamedTuple):
     """Rows to fit on, and later rows to evaluate: those have their key, ``actual`` and ``features``."""
@@ -104,8 +91,6 @@ class Trial(NamedTuple):
 
 def candidates(family: str) -> list[Settings]:
     """The settings that the search tries for a family."""
-    if family in ENSEMBLE_SHAPES:
-        return [shape | {"n_trees": size} for shape in ENSEMBLE_SHAPES[family] for size in shape["n_trees"]]
     return random_settings(SEARCH_GRIDS[family], TRIALS_PER_FAMILY)
 
 

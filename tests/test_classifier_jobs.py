@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.support import f1_score, fetch, read_report, roc_auc, sql_frame
 
 KEY = ["product_id", "fold_id"]
+ENSEMBLES = ["random_forest", "extra_trees", "gradient_boosting", "hist_boosting"]
 
 
 def broken_learner(train, trials):
@@ -25,8 +26,9 @@ def broken_learner(train, trials):
 def short_searches(monkeypatch):
     """All families take part, but with two settings each and small ensembles."""
     monkeypatch.setattr(families, "TRIALS_PER_FAMILY", 2)
-    for family, (shallow, _) in list(families.ENSEMBLE_SHAPES.items()):
-        monkeypatch.setitem(families.ENSEMBLE_SHAPES, family, [shallow | {"n_trees": [5, 10]}])
+    for family in ENSEMBLES:
+        shallow = {name: values[:1] for name, values in families.SEARCH_GRIDS[family].items()}
+        monkeypatch.setitem(families.SEARCH_GRIDS, family, shallow | {"n_trees": [5, 10]})
         monkeypatch.setitem(classifiers.FIXED_SETTINGS[family], "n_trees", 10)
 
 
@@ -39,6 +41,15 @@ def test_each_family_tries_up_to_eight_settings():
     assert [len(families.candidates(name)) for name in families.CLASSIFIERS] == [6, 5, 8, 8, 8, 8, 8, 4, 8, 8]
 
 
+@pytest.mark.parametrize("family", ENSEMBLES)
+def test_ensembles_are_drawn_from_their_whole_grid_at_full_size(family):
+    drawn = families.candidates(family)
+    assert len({tuple(one.items()) for one in drawn}) == 8
+    assert len({tuple((one | {"n_trees": None}).items()) for one in drawn}) > 2
+    assert min(one["n_trees"] for one in drawn) >= (100 if "boosting" in family else 200)
+    assert len({one["max_depth"] for one in drawn}) >= 3
+
+
 def test_benchmark(spark, small, tmp_path, short_searches):
     found = fetch(classifiers.classifier_benchmark_job(spark, small, str(tmp_path)), "model", *KEY)
     test = sql_frame(PRODUCT_TRAINING_MATRIX, small).query("split == 'test'").sort_values(KEY)
