@@ -51,6 +51,16 @@ def test_hot_orders_and_products_are_split_in_the_master_table(spark, awkward, s
     assert "(skew=true) [order_id" in plan and "(skew=true) [product_id" in plan
 
 
+def test_shuffle_partitions_grow_with_the_input_and_are_not_merged_again(spark, tiny, small):
+    def partitions(folder):
+        own = spark.newSession()
+        own.conf.set("spark.retailspark.shuffle.partitionSize", "8k")
+        own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+        return monthly_sales(sales.read_sales(Catalog(own, folder))).rdd.getNumPartitions()
+
+    assert partitions(small) > 4 * partitions(tiny) > 4
+
+
 def test_only_the_needed_order_columns_are_read(spark, tiny, settings, final_plan):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(sales.product_pricing(spark, tiny))
