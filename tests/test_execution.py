@@ -9,6 +9,7 @@ from retailspark import cli, session
 from retailspark.jobs.decisions import portfolio_decision_job
 from retailspark.operators.frames import per_key
 from retailspark.operators.orders import order_master
+from retailspark.operators.profiling import quality_summary
 from retailspark.operators.ranking import Distribution
 from retailspark.operators.sales import monthly_sales, sales_lines
 from retailspark.plans import daily, folds, portfolio, sales
@@ -126,6 +127,11 @@ def test_ranks_stay_right_when_all_shuffle_output_is_lost(spark, awkward, settin
     assert sorted(classes.collect()) == before
 
 
+def test_the_quality_summary_groups_no_whole_file_split(spark, tiny, final_plan):
+    plan = final_plan(quality_summary({"order_items": Catalog(spark, tiny)["order_items"]}))
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
