@@ -119,6 +119,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return np.diff(running[np.cumsum(n_blocks) - 1], prepend=np.uint64(0))
 
 
+def span_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers per span that tell one under 16 bytes exactly from every other: they hold its bytes and length."""
+    windows, lengths = byte_windows(np.pad(data, (0, 8))), np.minimum(lengths, 16)
+    tails = windows[starts + 8] & _LOW_BYTES[np.clip(lengths - 8, 0, 7)]
+    return windows[starts] & _LOW_BYTES[np.minimum(lengths, 8)], tails | lengths.view(np.uint64) << 56
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """Per text, the 64-bit hashes of its words: runs between ASCII white space, with A to Z lower-cased."""
     data, offsets = text_bytes(texts, suffix=b" ")

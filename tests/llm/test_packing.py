@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from retailspark.llm import queries
+from retailspark.llm import queries, tokens
 from retailspark.llm.bin_plan import BinPlan
 from retailspark.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from retailspark.llm.tokens import WordCachingTokenizer
@@ -105,6 +105,24 @@ def test_cached_words_give_the_ids_of_the_whole_text(spark):
         WordCachingTokenizer(spark.sparkContext, tokenizer_file("word_bpe_49k.json"))
 
 
+def test_known_words_are_not_encoded_again_beside_accents_or_line_breaks(spark, monkeypatch):
+    tokenizer, asked = WordCachingTokenizer(spark.sparkContext, tokenizer_file(BYTE_PAIR_TOKENIZER)), []
+    tokenizer.encode(pa.array(["Un thé vert café noir.\nUn"]))
+    ids_of, text = tokenizer._ids_of, "Un café vert.\nUn thé noir"
+    monkeypatch.setattr(tokenizer, "_ids_of", lambda words: asked.extend(words) or ids_of(words))
+    assert list(tokenizer.encode(pa.array([text])).values) == plain_ids(text) and asked == []
+
+
+def test_words_that_share_a_slot_or_outlast_the_pool_keep_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 2)
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_IDS", 10_000)
+    tokenizer = WordCachingTokenizer(spark.sparkContext, tokenizer_file(BYTE_PAIR_TOKENIZER))
+    alike = [f"{'a' * length}{end}" for length in range(35) for end in ("", "b", "\0", "é", ".\n")]
+    text = " ".join(alike + [f"a{chr(code)}b" for code in range(0x500)])
+    for _ in range(5):
+        assert list(tokenizer.encode(pa.array([text])).values) == plain_ids(text)
+
+
 def test_the_query_packs_every_token_once_without_gaps(spark, tmp_path):
     texts = [*ODD_TEXTS, " a" * 2047, " a" * 2048, prose(50_000), *[prose(11 * seed, seed) for seed in range(80)] * 2]
     found = fetch(queries.packed_documents(spark, write_tables(tmp_path, documents=documents(spark, texts))))
