@@ -113,6 +113,13 @@ def test_guests_are_split_in_the_customer_join(spark, awkward, settings, final_p
     assert "(skew=true) [customer_id" in final_plan(order_master(mostly_guests, *lookups))
 
 
+def test_order_details_are_not_shuffled_once_per_line(spark, awkward, settings, final_plan):
+    settings(NO_BROADCASTS)
+    plan = final_plan(order_master(*[Catalog(spark, awkward)[name] for name in DELIVERY_TABLES]))
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "[order_id" in last_join and "Inner" in last_join
+
+
 def test_store_series_are_shuffled_once_for_all_their_windows(spark, tiny, final_plan):
     plan = final_plan(daily.store_rolling_features(spark, tiny))
     assert plan.count("Exchange") == 3 and "SinglePartition" not in plan
