@@ -1,6 +1,6 @@
 """Forecasters, classifiers and clustering.
 
-Trees, forests and boosting over a whole table are Spark ML's. The models that it lacks sum their
+Lone trees and boosting over a whole table are Spark ML's. Forests, and the models that it lacks, sum their
 statistics over all rows, pass by pass. A daily series, whose length the calendar bounds, is fitted in
 one task by the helpers in ``kernels``.
 """
